@@ -1,0 +1,39 @@
+"""Reading a fitted model: which features it relies on, and its rules as text."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tillcast.models.trees import LEAF
+from tillcast.sources.literals import small_frame
+
+
+def feature_importance(model: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rank ``features`` by their share of the squared error that one model's splits remove."""
+    splits = model.select("*", F.posexplode("feature").alias("node", "index")).where(F.col("index") != LEAF)
+    left, right = (F.col(side)[F.col("node")] for side in ("left", "right"))
+    n_rows, value = F.col("n_rows"), F.col("value")
+    reduction = n_rows[left] / n_rows[F.col("node")] * n_rows[right] * (value[left] - value[right]) ** 2
+    reductions = dict(splits.groupBy(F.col("features")[F.col("index")]).agg(F.sum(reduction)).collect())
+
+    total = sum(reductions.values()) or 1.0
+    shares = {name: reductions.get(name, 0.0) / total for name in features}
+    ranked = enumerate(sorted(shares, key=lambda name: (-shares[name], name)), 1)
+    rows = [(name, shares[name], rank) for rank, name in ranked]
+    return small_frame(model.sparkSession, rows, "feature string, importance double, importance_rank int")
+
+
+def describe_tree(model: DataFrame) -> str:
+    """The rules of a single-tree model as indented text."""
+    tree = model.first()
+    return "\n".join(_rules(tree, 0, "")) + "\n" if tree else "No tree: there were no training rows.\n"
+
+
+def _rules(tree: Row, node: int, indent: str) -> Iterator[str]:
+    if tree.feature[node] == LEAF:
+        yield f"{indent}predict {tree.value[node]:,.2f} ({tree.n_rows[node]:,} rows)"
+        return
+    for sign, child in (("<=", tree.left[node]), (">", tree.right[node])):
+        yield f"{indent}if {tree.features[tree.feature[node]]} {sign} {tree.threshold[node]:,.4f}:"
+        yield from _rules(tree, child, indent + "    ")

@@ -1,0 +1,173 @@
+"""Fitting one small model inside a task, for jobs that fit many of them side by side.
+
+``training`` sends a training set here only after counting it; larger ones go to ``cluster_fit``.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learner, RandomForest
+from tillcast.models.trees import LEAF, Tree
+
+WeightedTrees = Iterator[tuple[float, Tree]]
+
+
+class Examples:
+    """A training set with each feature cut into bins of neighbouring values."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, max_bins: int):
+        self.x, self.y, self.max_bins = x, y, max_bins
+        self.n_rows, self.n_features = x.shape
+        self.bins = np.empty(x.shape, np.min_scalar_type(max_bins - 1))
+        self.lowest = np.full((self.n_features, max_bins), np.inf)
+        self.highest = np.full((self.n_features, max_bins), -np.inf)
+        for feature, values in enumerate(x.T):
+            edges = np.unique(values)
+            if len(edges) > max_bins:
+                # Equal-width edges join the quantiles so that a few very large stores do not share one bin.
+                quantiles = np.quantile(values, np.linspace(0, 1, max_bins - max_bins // 4))
+                edges = np.union1d(quantiles, np.linspace(edges[0], edges[-1], max_bins // 4))
+            self.bins[:, feature] = np.searchsorted(edges, values)
+            np.minimum.at(self.lowest[feature], self.bins[:, feature], values)
+            np.maximum.at(self.highest[feature], self.bins[:, feature], values)
+
+    def pick_features(self, share: float, random: np.random.Generator, n_picks: int = 1) -> np.ndarray:
+        """``n_picks`` random subsets of the features, one per row."""
+        size = math.ceil(share * self.n_features)
+        return np.sort(random.random((n_picks, self.n_features)).argsort()[:, :size])
+
+
+def _best_splits(
+    data: Examples, rows: np.ndarray, node: np.ndarray, centred: np.ndarray, features: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best feature and threshold of each node, or ``LEAF``, from one histogram over all the nodes.
+
+    ``features`` has a row of candidates for each node, or a single row for all of them.
+    """
+    node_size, n_slots = np.bincount(node), features.shape[1]
+    bins = data.bins[rows][:, features[0]] if len(features) == 1 else data.bins[rows[:, None], features[node]]
+    first_cell = np.arange(len(node_size) * n_slots).reshape(-1, n_slots) * data.max_bins
+    cell_of = (first_cell.take(node, axis=0) + bins).ravel()
+    counts = np.bincount(cell_of)
+    cells = np.flatnonzero(counts > 0)
+    node_cells = np.searchsorted(cells, first_cell[:, 0])
+    per_node = np.diff(node_cells, append=len(cells))
+
+    # Each feature of a node holds all its rows and centred labels sum to 0, so running sums need no reset.
+    size = np.repeat(node_size, per_node)
+    rows_before = np.repeat((np.cumsum(node_size) - node_size) * n_slots, per_node)
+    n_left = (np.cumsum(counts[cells]) - rows_before) % size
+    left_sum = np.cumsum(np.bincount(cell_of, np.repeat(centred, n_slots))[cells])
+    allowed = (n_left >= min_leaf) & (size - n_left >= min_leaf)
+    gain = allowed * left_sum**2 / np.maximum(n_left * (size - n_left), 1)
+
+    best_gain = np.maximum.reduceat(gain, node_cells)
+    winners = np.flatnonzero(gain >= np.repeat(best_gain * (1 - 1e-9), per_node))
+    best = winners[np.searchsorted(winners, node_cells)]
+    slot, low_bin = np.divmod(cells[best], data.max_bins)
+    feature = features.ravel()[slot % features.size]
+    low, high = data.highest[feature, low_bin], data.lowest[feature, cells.take(best + 1, mode="clip") % data.max_bins]
+    middle = (low + high) / 2
+    return np.where(best_gain > 0, feature, LEAF), np.where(middle < high, middle, low)
+
+
+def grow_tree(
+    data: Examples,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    features_for: Callable[[int], np.ndarray],
+    max_depth: int,
+    min_split: int = 2,
+    min_leaf: int = 1,
+) -> Tree:
+    """Grow a tree level by level on ``rows``, which may repeat. ``features_for(n)`` offers n nodes their features."""
+    levels, first_id = [], 0
+    node, y = np.zeros(len(rows), np.intp), labels[rows]
+    while len(rows):
+        size = np.bincount(node)
+        mean = np.bincount(node, y) / size
+        centred = y - mean[node]
+        varies = np.bincount(node, np.abs(centred)) > 1e-12 * size * np.abs(mean)
+        is_open = varies & (size >= max(min_split, 2 * min_leaf)) & (len(levels) < max_depth)
+
+        feature, threshold = np.full(len(size), LEAF), np.zeros(len(size))
+        if is_open.any():
+            used, number = is_open[node], np.cumsum(is_open) - 1
+            feature[is_open], threshold[is_open] = _best_splits(
+                data, rows[used], number[node[used]], centred[used], features_for(is_open.sum()), min_leaf
+            )
+
+        splits = feature != LEAF
+        first_child = 2 * (np.cumsum(splits) - 1)
+        left = first_id + np.where(splits, len(size) + first_child, np.arange(len(size)))
+        levels.append((feature, threshold, left, left + splits, mean, size))
+        first_id += len(size)
+
+        moving = splits[node]
+        rows, y, node = rows[moving], y[moving], node[moving]
+        node = first_child[node] + (data.x[rows, feature[node]] > threshold[node])
+    return Tree(*map(np.concatenate, zip(*levels)))
+
+
+def _all_features(data: Examples) -> Callable[[int], np.ndarray]:
+    return lambda n_nodes: np.arange(data.n_features)[None]
+
+
+def _single_tree(data: Examples, learner: DecisionTree) -> WeightedTrees:
+    limits = learner.max_depth, learner.min_samples_split, learner.min_samples_leaf
+    yield 1.0, grow_tree(data, np.arange(data.n_rows), data.y, _all_features(data), *limits)
+
+
+def _forest(data: Examples, learner: RandomForest, numbers: range) -> WeightedTrees:
+    limits = learner.max_depth, learner.min_samples_split, learner.min_samples_leaf
+    random = np.random.default_rng([learner.seed, numbers.start])
+    for _ in numbers:
+        sample = np.sort(random.integers(data.n_rows, size=data.n_rows))
+        tree = grow_tree(data, sample, data.y, lambda n: data.pick_features(learner.feature_share, random, n), *limits)
+        yield 1 / learner.n_trees, tree
+
+
+def _adaboost(data: Examples, learner: AdaBoost) -> WeightedTrees:
+    random = np.random.default_rng(learner.seed)
+    weights = np.full(data.n_rows, 1 / data.n_rows)
+    for number in range(learner.n_rounds):
+        sample = np.repeat(np.arange(data.n_rows), random.multinomial(data.n_rows, weights))
+        tree = grow_tree(data, sample, data.y, _all_features(data), learner.max_depth)
+        errors = np.abs(tree.predict(data.x) - data.y)
+        vote = learner.vote((weights * errors).sum(), errors.max())
+        if vote is None:
+            if number == 0 or errors.max() == 0:
+                yield 1.0, tree
+            return
+        yield vote, tree
+        weights *= np.exp(-vote * (1 - errors / errors.max()))
+        weights /= weights.sum()
+
+
+def _gradient_boosting(data: Examples, learner: GradientBoosting) -> WeightedTrees:
+    random = np.random.default_rng(learner.seed)
+    mean = grow_tree(data, np.arange(data.n_rows), data.y, _all_features(data), max_depth=0)
+    yield 1.0, mean
+    residuals = data.y - mean.value[0]
+    for _ in range(learner.n_rounds):
+        sample = np.sort(random.permutation(data.n_rows)[: math.ceil(learner.row_share * data.n_rows)])
+        features = data.pick_features(learner.feature_share, random)
+        tree = grow_tree(data, sample, residuals, lambda n_nodes, chosen=features: chosen, learner.depth)
+        yield learner.learning_rate, tree
+        residuals -= learner.learning_rate * tree.predict(data.x)
+
+
+def fit_in_task(x: np.ndarray, y: np.ndarray, learner: Learner, numbers: range) -> WeightedTrees:
+    """The weighted trees of one model. Of a forest, only the trees with the given ``numbers``."""
+    data = Examples(x, y, learner.max_bins)
+    match learner:
+        case DecisionTree():
+            return _single_tree(data, learner)
+        case RandomForest():
+            return _forest(data, learner, numbers)
+        case AdaBoost():
+            return _adaboost(data, learner)
+        case GradientBoosting():
+            return _gradient_boosting(data, learner)
