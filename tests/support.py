@@ -1,17 +1,37 @@
-"""Helpers shared by the tests: data folders, plain SQL, and comparing results."""
+"""Helpers shared by the tests: the session, data folders, plain SQL, and comparing results."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.plain_sql import with_shared_relations
+from tillcast.session import build_session
+
+
+def start_session() -> SparkSession:
+    """The local session that all tests share."""
+    return build_session("local[4]", {"spark.sql.shuffle.partitions": "3", "spark.log.level": "ERROR"})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def sample_folder(name: str) -> str:
@@ -46,6 +66,17 @@ def query(sql: str, data_dir: str | Path) -> list[tuple]:
     return rows_of(run_sql(with_shared_relations(sql), data_dir))
 
 
+def altered_copy(data_dir: str, target: Path, **tables: str) -> str:
+    """Copy a data folder, replacing the named tables by the results of SQL over the original."""
+    target.mkdir(parents=True, exist_ok=True)
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in tables:
+            pq.write_table(run_sql(tables[path.stem], data_dir), target / path.name)
+        else:
+            (target / path.name).symlink_to(path)
+    return str(target)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.6e}") for value in row if isinstance(value, float)]
@@ -58,6 +89,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _close(first: object, second: object) -> bool:
+    if isinstance(first, tuple):
+        return len(first) == len(second) and all(map(_close, first, second))
     if isinstance(first, float) and isinstance(second, int | float):
         return math.isclose(first, second, rel_tol=1e-8, abs_tol=1e-6)
     return first == second
@@ -67,7 +100,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     """The result has exactly these rows, in any order and up to floating-point noise."""
     found, wanted = rows_of(result), sorted(expected, key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:5]}"
-    wrong = [(got, want) for got, want in zip(found, wanted) if len(got) != len(want) or not all(map(_close, got, want))]
+    wrong = [(got, want) for got, want in zip(found, wanted) if not _close(got, want)]
     assert not wrong, f"{len(wrong)} rows differ, the first:\n  found  {wrong[0][0]}\n  wanted {wrong[0][1]}"
 
 

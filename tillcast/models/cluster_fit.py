@@ -1,7 +1,7 @@
 """Fitting one model across the cluster with Spark ML. No task sees more than a slice of the examples."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -10,9 +10,10 @@ from pyspark.ml.regression import (
     GBTRegressor,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.statistics import feature_value
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learner, RandomForest
 from tillcast.models.trees import LEAF, Tree
 from tillcast.sources.scratch import materialize, new_scratch_folder
@@ -30,12 +31,25 @@ _SAVED_NODE = """
 """
 
 
-def fit_on_cluster(examples: DataFrame, n_rows: int, learner: Learner) -> DataFrame:
-    """Fit examples with the columns ``x`` and ``label``; return each tree's number, weight and node arrays."""
-    spark = examples.sparkSession
-    rows, folder = _laid_out(examples, n_rows), new_scratch_folder(spark)
+def feature_array(features: Sequence[str]) -> Column:
+    """The features as one array column ``x``. Without any, a constant lets a tree still predict the mean."""
+    return F.array(*([feature_value(name) for name in features] or [F.lit(0.0)])).alias("x")
+
+
+def lay_out(examples: DataFrame, n_rows: int) -> DataFrame:
+    """Turn ``x`` and ``label`` into Spark ML's input, placed and ordered by content so that fits can be repeated."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+    content = F.xxhash64("x", "label")
+    placed = examples.repartition(n_partitions, content).sortWithinPartitions(content)
+    return materialize(placed.select(array_to_vector("x").alias("features"), "label"))
+
+
+def fit_on_cluster(rows: DataFrame, learner: Learner) -> DataFrame:
+    """Fit laid-out examples, and return each tree's number, weight and node arrays."""
+    spark, folder = rows.sparkSession, new_scratch_folder(rows.sparkSession)
     if isinstance(learner, DecisionTree | AdaBoost):
-        fitted = _adaboost(rows, learner) if isinstance(learner, AdaBoost) else [(1.0, _estimator(learner).fit(rows))]
+        fitted = _adaboost(rows, learner) if isinstance(learner, AdaBoost) else [(1.0, estimator(learner).fit(rows))]
         weights = []
         for number, (weight, tree) in enumerate(fitted):
             tree.save(f"{folder}/{number}")
@@ -43,7 +57,7 @@ def fit_on_cluster(examples: DataFrame, n_rows: int, learner: Learner) -> DataFr
         number = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).cast("int")
         nodes = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/*/data").withColumn("tree", number)
     else:
-        model = _estimator(learner).fit(rows)
+        model = estimator(learner).fit(rows)
         model.save(folder)
         weights = [1 / learner.n_trees] * learner.n_trees if isinstance(learner, RandomForest) else model.treeWeights
         saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/data")
@@ -51,16 +65,7 @@ def fit_on_cluster(examples: DataFrame, n_rows: int, learner: Learner) -> DataFr
     return _one_row_per_tree(nodes).withColumn("weight", F.lit(list(weights))[F.col("tree")])
 
 
-def _laid_out(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Place and order the examples by their content, so that the same examples always give the same model."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    content = F.xxhash64("x", "label")
-    placed = examples.repartition(n_partitions, content).sortWithinPartitions(content)
-    return materialize(placed.select(array_to_vector("x").alias("features"), "label"))
-
-
-def _estimator(learner: Learner) -> DecisionTreeRegressor | RandomForestRegressor | GBTRegressor:
+def estimator(learner: Learner) -> DecisionTreeRegressor | RandomForestRegressor | GBTRegressor:
     """The Spark ML estimator of a learner, or of one of AdaBoost's trees. It has no minimum node size to split."""
     common = {"maxBins": learner.max_bins, "seed": learner.seed}
     match learner:
@@ -94,7 +99,7 @@ def _adaboost(rows: DataFrame, learner: AdaBoost) -> Iterator[tuple[float, Decis
     weight, error = F.col("weight"), F.abs(F.col("prediction") - F.col("label"))
     weighted = rows.withColumn("weight", F.lit(1.0))
     for number in range(learner.n_rounds):
-        tree = _estimator(learner).fit(weighted)
+        tree = estimator(learner).fit(weighted)
         scored = tree.transform(weighted)
         weighted_error, mean_weight, worst = scored.agg(F.avg(weight * error), F.avg(weight), F.max(error)).first()
         vote = learner.vote(weighted_error / mean_weight, worst)

@@ -24,7 +24,7 @@ class RandomForest:
     min_samples_split: int = 5
     min_samples_leaf: int = 2
     feature_share: float = 1 / 3
-    max_bins: int = 256
+    max_bins: int = 64
     seed: int = 42
 
 
@@ -35,7 +35,7 @@ class AdaBoost:
     n_rounds: int = 200
     max_depth: int = 3
     learning_rate: float = 1.0
-    max_bins: int = 256
+    max_bins: int = 64
     seed: int = 42
 
     def vote(self, mean_error: float, worst_error: float) -> float | None:
@@ -54,7 +54,7 @@ class GradientBoosting:
     row_share: float = 0.9
     feature_share: float = 0.9
     max_leaves: int | None = None
-    max_bins: int = 256
+    max_bins: int = 64
     seed: int = 42
 
     @property

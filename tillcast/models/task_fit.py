@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learner, RandomForest
-from tillcast.models.trees import LEAF, Tree
+from tillcast.models.trees import LEAF, Tree, cells_of
 
 WeightedTrees = Iterator[tuple[float, Tree]]
 
@@ -18,12 +18,12 @@ class Examples:
     """A training set with each feature cut into bins of neighbouring values."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, max_bins: int):
-        self.x, self.y, self.max_bins = x, y, max_bins
+        self.x, self.y, self.max_bins = np.asfortranarray(x), y, max_bins
         self.n_rows, self.n_features = x.shape
-        self.bins = np.empty(x.shape, np.min_scalar_type(max_bins - 1))
+        self.bins = np.empty(x.shape, np.min_scalar_type(max_bins - 1), order="F")
         self.lowest = np.full((self.n_features, max_bins), np.inf)
         self.highest = np.full((self.n_features, max_bins), -np.inf)
-        for feature, values in enumerate(x.T):
+        for feature, values in enumerate(self.x.T):
             edges = np.unique(values)
             if len(edges) > max_bins:
                 # Equal-width edges join the quantiles so that a few very large stores do not share one bin.
@@ -47,10 +47,13 @@ def _best_splits(
     ``features`` has a row of candidates for each node, or a single row for all of them.
     """
     node_size, n_slots = np.bincount(node), features.shape[1]
-    bins = data.bins[rows][:, features[0]] if len(features) == 1 else data.bins[rows[:, None], features[node]]
     first_cell = np.arange(len(node_size) * n_slots).reshape(-1, n_slots) * data.max_bins
-    cell_of = (first_cell.take(node, axis=0) + bins).ravel()
-    counts = np.bincount(cell_of)
+    cell_of = first_cell.take(node, axis=0)
+    if len(features) == 1:
+        cell_of += data.bins.T[features[0]].take(rows, axis=1).T
+    else:
+        cell_of += cells_of(data.bins, rows[:, None], features.take(node, axis=0))
+    counts = np.bincount(cell_of.ravel())
     cells = np.flatnonzero(counts > 0)
     node_cells = np.searchsorted(cells, first_cell[:, 0])
     per_node = np.diff(node_cells, append=len(cells))
@@ -59,7 +62,7 @@ def _best_splits(
     size = np.repeat(node_size, per_node)
     rows_before = np.repeat((np.cumsum(node_size) - node_size) * n_slots, per_node)
     n_left = (np.cumsum(counts[cells]) - rows_before) % size
-    left_sum = np.cumsum(np.bincount(cell_of, np.repeat(centred, n_slots))[cells])
+    left_sum = np.cumsum(np.bincount(cell_of.ravel(), np.repeat(centred, n_slots))[cells])
     allowed = (n_left >= min_leaf) & (size - n_left >= min_leaf)
     gain = allowed * left_sum**2 / np.maximum(n_left * (size - n_left), 1)
 
@@ -92,7 +95,7 @@ def grow_tree(
         varies = np.bincount(node, np.abs(centred)) > 1e-12 * size * np.abs(mean)
         is_open = varies & (size >= max(min_split, 2 * min_leaf)) & (len(levels) < max_depth)
 
-        feature, threshold = np.full(len(size), LEAF), np.zeros(len(size))
+        feature, threshold = np.full(len(size), LEAF, np.int32), np.zeros(len(size))
         if is_open.any():
             used, number = is_open[node], np.cumsum(is_open) - 1
             feature[is_open], threshold[is_open] = _best_splits(
@@ -101,13 +104,13 @@ def grow_tree(
 
         splits = feature != LEAF
         first_child = 2 * (np.cumsum(splits) - 1)
-        left = first_id + np.where(splits, len(size) + first_child, np.arange(len(size)))
+        left = first_id + np.where(splits, len(size) + first_child, np.arange(len(size))).astype(np.int32)
         levels.append((feature, threshold, left, left + splits, mean, size))
         first_id += len(size)
 
         moving = splits[node]
         rows, y, node = rows[moving], y[moving], node[moving]
-        node = first_child[node] + (data.x[rows, feature[node]] > threshold[node])
+        node = first_child[node] + (cells_of(data.x, rows, feature[node]) > threshold[node])
     return Tree(*map(np.concatenate, zip(*levels)))
 
 

@@ -16,6 +16,11 @@ TREE_SCHEMA = """
 LEAF = -1
 
 
+def cells_of(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``matrix[rows, columns]`` for a column-major matrix, in a form that is several times faster."""
+    return matrix.ravel("F").take(columns * np.intp(len(matrix)) + rows)
+
+
 class Tree(NamedTuple):
     """Rows go ``left`` if their ``feature`` is at most the ``threshold``. A leaf is its own child."""
 
@@ -28,9 +33,10 @@ class Tree(NamedTuple):
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row of ``x`` reaches."""
-        rows, node = np.arange(len(x)), np.zeros(len(x), np.intp)
+        x, rows, node = np.asfortranarray(x), np.arange(len(x)), np.zeros(len(x), np.intp)
+        children = np.column_stack([self.left, self.right]).astype(np.intp)
         while ((feature := self.feature[node]) != LEAF).any():
-            node = np.where(x[rows, feature] <= self.threshold[node], self.left[node], self.right[node])
+            node = children.take(2 * node + (cells_of(x, rows, feature) > self.threshold[node]))
         return self.value[node]
 
 
@@ -51,7 +57,7 @@ class Ensemble(NamedTuple):
 
     def inputs(self, rows: pa.Table) -> np.ndarray:
         """Align rows to the columns that the model was fitted on. Absent columns and nulls are 0."""
-        x = np.zeros((rows.num_rows, len(self.features)))
+        x = np.zeros((rows.num_rows, len(self.features)), order="F")
         for index, name in enumerate(self.features):
             if name in rows.column_names:
                 x[:, index] = rows[name].cast(pa.float64(), safe=False).fill_null(0.0)

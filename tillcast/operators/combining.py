@@ -6,25 +6,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.limits import BROADCAST_ROWS
 from tillcast.sources.scratch import materialize_sized
 
-BROADCAST_ROWS_SETTING = "spark.tillcast.maxBroadcastRows"
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", n_rows: int | None = None
+) -> DataFrame:
     """Attach a table with one row per key to facts in which one key may hold a large share of the rows.
 
-    The table is materialized and counted, and is broadcast only if it is small. Otherwise both sides
-    enter the join straight from a shuffle, the one plan shape in which adaptive execution splits a hot
-    key. Without keys, the table's single row becomes a scalar subquery.
+    The table is materialized and counted, unless the caller has done so and passes ``n_rows``. It is
+    broadcast only if it is small. Otherwise both sides enter the join straight from a shuffle, the one
+    plan shape in which adaptive execution splits a hot key. Without keys, the table's single row becomes
+    a scalar subquery.
     """
     if not keys:
         row = table.select(F.struct("*")).scalar()
         return facts.withColumn("_row", row).select(*facts.columns, "_row.*")
-    table, n_rows = materialize_sized(table, F.count("*"))
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return facts.join(F.broadcast(table) if n_rows <= limit else table, list(keys), how)
+    if n_rows is None:
+        table, n_rows = materialize_sized(table, F.count("*"))
+    is_small = n_rows <= BROADCAST_ROWS.of(facts.sparkSession)
+    return facts.join(table.hint("broadcast" if is_small else "merge"), list(keys), how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,11 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillcast.limits import ORDERED_ROWS_PER_TASK
 from tillcast.sources.scratch import materialize
 
-# A group known to have at most this many rows is ordered by one task.
-ONE_TASK_ROWS = 1_000_000
-
 NamedColumns = Mapping[str, Column] | None
 
 
@@ -66,7 +64,7 @@ def with_preceding(
         merged = {item.name: item.merge(carried(item.name), item.over(item.value, ordered)) for item in running}
         return rows.withColumns(merged).drop("_slice")
 
-    if largest_group <= ONE_TASK_ROWS:
+    if largest_group <= ORDERED_ROWS_PER_TASK.of(frame.sparkSession):
         return windowed(frame, keys, lambda name: F.lit(None))
 
     # Slice bounds come from a sample, so the slices must be fixed before they are read twice.

@@ -161,7 +161,9 @@ def sketched_series_counts(sales: DataFrame) -> DataFrame:
     counted = {"stores": F.col("store"), "depts": F.col("dept"), "series": F.xxhash64("store", "dept")}
     sketches = [F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in counted.items()]
     months = sales.groupBy(F.trunc("week_end", "month").alias("month")).agg(F.count("*").alias("n_rows"), *sketches)
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in counted]
+    # A sketch that was never merged estimates by its order of insertion. A union with itself forgets that.
+    merged = {name: F.hll_union_agg(F.hll_union(name, name)) for name in counted}
+    estimates = [F.hll_sketch_estimate(sketch).alias(f"approx_{name}") for name, sketch in merged.items()]
     totals = [F.zeroifnull(F.sum("n_rows")).alias("n_rows"), *estimates]
     monthly = months.groupBy(year_month("month").alias("year_month")).agg(*totals)
     return monthly.unionByName(months.agg(F.lit("all").alias("year_month"), *totals))

@@ -41,10 +41,10 @@ def order_statistics(
     probes = [min(1.0, max(0.0, share + side)) for share in shares for side in (-_MARGIN, _MARGIN)]
     sketch = F.when(F.count(value) > _SMALL_GROUP, F.percentile_approx(value, probes, SKETCH_ACCURACY))
     groups = rows.groupBy(*keys).agg(F.count(value).alias("n"), sketch.alias("_bounds"), *aggregates)
-    groups, largest = materialize_sized(groups, F.max("n"))
+    groups, n_groups, largest = materialize_sized(groups, F.count("*"), F.max("n"))
 
     values = rows.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_value"))
-    bounded = lookup(values, groups.select(*keys, "n", "_bounds"), keys, "inner")
+    bounded = lookup(values, groups.select(*keys, "n", "_bounds"), keys, "inner", n_groups)
     placed = with_preceding(
         _count_in_brackets(bounded, [*keys, "n"], len(shares)),
         [*keys, "_bracket"],

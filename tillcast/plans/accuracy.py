@@ -11,50 +11,51 @@ from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Tables
 
 
-def _log_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
+def _log_and_panel(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables.forecast_log, store_panel(tables.sales)
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.score(*_log_and_panel(spark, data_dir))
+def _scored(tables: Tables) -> DataFrame:
+    return evaluation.score(*_log_and_panel(tables))
 
 
-def forecast_metrics_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics_by_horizon(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """All error metrics per run, model and horizon, and pooled over the horizons."""
-    return evaluation.by_horizon(_scored(spark, data_dir), RUN_MODEL)
+    return evaluation.by_horizon(_scored(Tables(spark, data_dir, runs_dir)), RUN_MODEL)
 
 
-def best_horizon_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_horizon_per_model(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """The horizon at which each model does best on each metric, and by how much it beats its average."""
-    return evaluation.best_horizons(_scored(spark, data_dir))
+    return evaluation.best_horizons(_scored(Tables(spark, data_dir, runs_dir)))
 
 
-def chain_total_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_total_pivot(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Chain-wide weekly totals of actual sales and of each model's forecasts, side by side."""
-    return evaluation.chain_totals(*_log_and_panel(spark, data_dir))
+    return evaluation.chain_totals(*_log_and_panel(Tables(spark, data_dir, runs_dir)))
 
 
-def chain_total_wape(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_total_wape(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Each model's error on the chain's summed weekly line beside its error at store level."""
-    return evaluation.chain_wape(_scored(spark, data_dir))
+    return evaluation.chain_wape(_scored(Tables(spark, data_dir, runs_dir)))
 
 
-def tuning_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuning_before_after(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
     """Each tuned model's errors beside those of its untuned version, on the same store-weeks."""
-    return evaluation.before_and_after(*_log_and_panel(spark, data_dir))
+    return evaluation.before_and_after(*_log_and_panel(Tables(spark, data_dir, runs_dir)))
 
 
-def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_dir: str | None = None
+) -> DataFrame:
     """Publish, per run, every model's metrics by holiday segment and horizon group, the naive baseline first."""
-    return publish_by_run(evaluation.comparison(_scored(spark, data_dir)), out_dir)
+    return publish_by_run(evaluation.comparison(_scored(Tables(spark, data_dir, runs_dir))), out_dir)
 
 
 def error_breakdown(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_dir: str | None = None, split: Split = Split()
 ) -> DataFrame:
     """Publish, per run, errors by horizon, store speed, promotion, history, store type, holiday and size."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, runs_dir)
     panel = materialize(store_panel(tables.sales))
     sliced = evaluation.with_slice_attributes(panel, tables.conditions, tables.stores, split)
     return publish_by_run(evaluation.breakdown(evaluation.score(tables.forecast_log, sliced)), out_dir)

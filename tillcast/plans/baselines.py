@@ -1,7 +1,5 @@
 """The two baselines that every other model has to beat: a seasonal mean and a small tree."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +7,8 @@ from tillcast.columns import STORE_WEEK
 from tillcast.concurrency import map_concurrently, run_concurrently
 from tillcast.functions.metrics import error_terms, metric
 from tillcast.functions.segments import is_near_zero
-from tillcast.models.inspection import describe_tree
+from tillcast.models.baseline_tree import BaselineTree
 from tillcast.models.learners import BASELINE_TREE, DecisionTree
-from tillcast.models.prediction import for_each_model, predict
-from tillcast.models.training import fit_models
 from tillcast.operators.baselines import cold_start_levels, dept_backtest, seasonal_naive
 from tillcast.operators.features import baseline_features, feature_matrix, numeric_features
 from tillcast.operators.panel import dept_cells, roll_up, store_panel
@@ -50,21 +46,21 @@ def baseline_training_run(
         sales = materialize(roll_up(tables.sales).drop("n_rows", "n_depts"))
         rolled = {STORE_WEEK_SALES: sales, STORE_WEEK_REQUESTS: roll_up(tables.requests)}
         rows = hide_validation_labels(sales.withColumnRenamed("weekly_sales", "y").dropna(subset="y"), split)
-        failed_rollups, matrix = run_concurrently(
-            spark,
-            lambda: report_failures(column_checks(rolled, flag_conflict=F.count_if("flag_conflict")), strict),
-            lambda: materialize(feature_matrix(rows, tables.conditions, settings=features)),
-        )
-        run.details |= {"horizon_weeks": split.horizon_weeks, "failed_checks": failed_inputs + failed_rollups}
 
-        def tree_errors() -> dict[str, float | None]:
-            model = _fit_tree(matrix, baseline_features(features), tree)
-            Folder(spark, run.folder(REPORTS)).write_text("decision_tree.txt", describe_tree(model))
-            return _errors(_tree_forecasts(matrix, model))
+        def check_rollups() -> list[dict]:
+            return report_failures(column_checks(rolled, flag_conflict=F.count_if("flag_conflict")), strict)
 
-        sizes, run.metrics[NAIVE_MODEL], run.metrics[TREE_MODEL] = run_concurrently(
-            spark, lambda: _sizes(rows), lambda: _errors(seasonal_naive(rows).where(in_split("valid"))), tree_errors
+        def tree_errors() -> dict[str, float | None]:
+            columns = baseline_features(features)
+            matrix = _stored_matrix(rows, tables, features, columns)
+            model = BaselineTree(matrix.where(in_split("train")), columns, tree)
+            Folder(spark, run.folder(REPORTS)).write_text("decision_tree.txt", model.rules())
+            return _validation_errors(model.predict(matrix))
+
+        failed_rollups, sizes, run.metrics[NAIVE_MODEL], run.metrics[TREE_MODEL] = run_concurrently(
+            spark, check_rollups, lambda: _sizes(rows), lambda: _validation_errors(seasonal_naive(rows)), tree_errors
         )
+        run.details |= {"horizon_weeks": split.horizon_weeks, "failed_checks": failed_inputs + failed_rollups}
     return small_frame(
         spark,
         [(name, *sizes, errors["wmae"], errors["wmape"]) for name, errors in run.metrics.items()],
@@ -78,17 +74,14 @@ def _sizes(rows: DataFrame) -> tuple[int, int, int]:
     return tuple(rows.agg(F.count_if(~valid), F.count_if(valid), F.count_if(valid & is_near_zero("y_true"))).first())
 
 
-def _fit_tree(matrix: DataFrame, columns: Sequence[str], tree: DecisionTree) -> DataFrame:
-    return fit_models(matrix.where(in_split("train")), {TREE_MODEL: tree}, columns, "y")
-
-
-def _tree_forecasts(matrix: DataFrame, model: DataFrame) -> DataFrame:
-    return predict(for_each_model(matrix.where(in_split("valid")), [TREE_MODEL]), model)
+def _stored_matrix(rows: DataFrame, tables: Tables, features: Features, columns: list[str]) -> DataFrame:
+    matrix = feature_matrix(rows, tables.conditions, settings=features)
+    return materialize(matrix.select("split", "y", "y_true", "is_holiday", *columns))
 
 
-def _errors(forecasts: DataFrame) -> dict[str, float | None]:
+def _validation_errors(forecasts: DataFrame) -> dict[str, float | None]:
     metrics = [metric(name).alias(name) for name in ("wmae", "wmape")]
-    return forecasts.withColumns(error_terms()).agg(*metrics).first().asDict()
+    return forecasts.where(in_split("valid")).withColumns(error_terms()).agg(*metrics).first().asDict()
 
 
 def feature_block_ablation(
@@ -101,11 +94,12 @@ def feature_block_ablation(
     """Refit the baseline tree without each feature block in turn; a rise in error is what the block adds."""
     tables = Tables(spark, data_dir)
     rows = materialize(hide_validation_labels(store_panel(tables.sales), split))
-    matrix = materialize(feature_matrix(rows, tables.conditions, settings=features))
+    matrix = _stored_matrix(rows, tables, features, numeric_features(features))
     variants = {block: numeric_features(features, without=[block]) for block in ("none", *features.blocks)}
 
     def error_without(block: str) -> float | None:
-        return _errors(_tree_forecasts(matrix, _fit_tree(matrix, variants[block], tree)))["wmae"]
+        model = BaselineTree(matrix.where(in_split("train")), variants[block], tree)
+        return _validation_errors(model.predict(matrix))["wmae"]
 
     errors = dict(zip(variants, map_concurrently(spark, error_without, variants)))
     n_train, n_valid, _ = _sizes(rows)

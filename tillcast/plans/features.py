@@ -86,12 +86,16 @@ def store_target_encoding(spark: SparkSession, data_dir: str, split: Split = Spl
     return target_encoding(train, union_all([tables.sales, tables.requests]))
 
 
+def prepared_rows(tables: Tables, backtest: Backtest) -> DataFrame:
+    """The prepared splits, without writing them."""
+    return prepare_splits(tables.sales, tables.requests, tables.conditions, tables.stores, backtest.holdout_weeks)
+
+
 def prepared_splits_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, backtest: Backtest = Backtest()
 ) -> DataFrame:
     """Publish the model-ready ``train``, ``val`` and ``test`` sets together as CSV, and return them as stored."""
-    tables, folder = Tables(spark, data_dir), VersionedFolder(spark, out_dir)
-    prepared = prepare_splits(tables.sales, tables.requests, tables.conditions, tables.stores, backtest.holdout_weeks)
+    prepared, folder = prepared_rows(Tables(spark, data_dir), backtest), VersionedFolder(spark, out_dir)
     with folder.new_version() as version:
 
         def write(name: str) -> None:

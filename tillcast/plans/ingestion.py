@@ -40,7 +40,7 @@ def ingest_csv_folder(
     def numbered(lines: DataFrame) -> DataFrame:
         return deliveries.with_header_positions(number_lines(lines))
 
-    return _load(read_lines(spark, data_dir), numbered, VersionedFolder(spark, out_dir), strict)
+    return _load(read_lines(spark, str(data_dir)), numbered, VersionedFolder(spark, out_dir), strict)
 
 
 def _load(

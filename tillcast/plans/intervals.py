@@ -15,17 +15,21 @@ from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import Tables
 
 
-def _log_panel_timeline(spark: SparkSession, data_dir: str, split: Split) -> tuple[DataFrame, DataFrame, Timeline]:
-    tables = Tables(spark, data_dir)
+def _log_panel_timeline(tables: Tables, split: Split) -> tuple[DataFrame, DataFrame, Timeline]:
     panel = materialize(store_panel(tables.sales))
     return tables.forecast_log, panel, Timeline.of(panel, split)
 
 
 def conformal_intervals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split(), level: float = LEVEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs_dir: str | None = None,
+    split: Split = Split(),
+    level: float = LEVEL,
 ) -> DataFrame:
     """Publish, per run, every logged forecast with its actual sales and its interval."""
-    forecast_log, panel, timeline = _log_panel_timeline(spark, data_dir, split)
+    forecast_log, panel, timeline = _log_panel_timeline(Tables(spark, data_dir, runs_dir), split)
     forecasts = with_actuals(point_forecasts(forecast_log), panel, "left")
     widths = conformal.calibrate(forecast_log, panel, timeline, level)
     bounded = conformal.with_intervals(forecasts.select(*RUN_MODEL, *STORE_WEEK, "y_true", "y_pred"), widths)
@@ -33,26 +37,31 @@ def conformal_intervals(
 
 
 def conformal_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, split: Split = Split(), level: float = LEVEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs_dir: str | None = None,
+    split: Split = Split(),
+    level: float = LEVEL,
 ) -> DataFrame:
     """Publish, per run, how often the intervals hold and how wide they are: overall, by horizon and by history."""
-    forecast_log, panel, timeline = _log_panel_timeline(spark, data_dir, split)
+    forecast_log, panel, timeline = _log_panel_timeline(Tables(spark, data_dir, runs_dir), split)
     widths = conformal.calibrate(forecast_log, panel, timeline, level)
     return publish_by_run(conformal.coverage(forecast_log, panel, widths, split, level), out_dir)
 
 
 def conformal_quantiles_by_store(
-    spark: SparkSession, data_dir: str, split: Split = Split(), level: float = LEVEL
+    spark: SparkSession, data_dir: str, runs_dir: str | None = None, split: Split = Split(), level: float = LEVEL
 ) -> DataFrame:
     """A half-width for each store, so that large or volatile stores get wider intervals than the common one."""
-    forecast_log, panel, timeline = _log_panel_timeline(spark, data_dir, split)
+    forecast_log, panel, timeline = _log_panel_timeline(Tables(spark, data_dir, runs_dir), split)
     return conformal.store_half_widths(forecast_log, conformal.calibration_errors(forecast_log, panel, timeline), level)
 
 
 def approx_conformal_quantiles(
-    spark: SparkSession, data_dir: str, split: Split = Split(), level: float = LEVEL
+    spark: SparkSession, data_dir: str, runs_dir: str | None = None, split: Split = Split(), level: float = LEVEL
 ) -> DataFrame:
     """Single-pass half-widths per model and horizon group: slightly wide at worst, never too narrow."""
-    errors = conformal.calibration_errors(*_log_panel_timeline(spark, data_dir, split))
+    errors = conformal.calibration_errors(*_log_panel_timeline(Tables(spark, data_dir, runs_dir), split))
     grouped = errors.withColumn("horizon_group", horizon_group())
     return conformal.sketched_half_widths(grouped, [*RUN_MODEL, "horizon_group"], level)

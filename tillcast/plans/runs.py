@@ -1,4 +1,7 @@
-"""Bookkeeping over all runs: their state, settings, pointers and metric history."""
+"""Bookkeeping over all runs: their state, settings, pointers and metric history.
+
+``data_dir`` holds the tables ``run_manifests`` and ``run_history``, or is the training jobs' output folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,2 +1,2 @@
 -- Logged forecasts, each once.
-SELECT DISTINCT * REPLACE (nullif(y_pred, 'NaN') AS y_pred) FROM forecast_log
+SELECT DISTINCT * REPLACE (if(isnan(y_pred), NULL, y_pred) AS y_pred) FROM forecast_log

@@ -1,3 +1,4 @@
 -- The metric history with NaN as null.
-SELECT * REPLACE (nullif(wmae, 'NaN') AS wmae, nullif(wmape, 'NaN') AS wmape, nullif(coverage_95, 'NaN') AS coverage_95)
+SELECT run_id, started_at, job_name, model_name,
+       if(isnan(COLUMNS('wmae|wmape|coverage_95')), NULL, COLUMNS('wmae|wmape|coverage_95')), run_status
 FROM run_history

@@ -1,2 +1,2 @@
 -- Sales rows with NaN as null.
-SELECT * REPLACE (nullif(weekly_sales, 'NaN') AS weekly_sales) FROM dept_sales
+SELECT * REPLACE (if(isnan(weekly_sales), NULL, weekly_sales) AS weekly_sales) FROM dept_sales

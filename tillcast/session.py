@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and model scoring cost far more per byte than a scan, so even small shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

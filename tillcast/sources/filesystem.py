@@ -22,9 +22,9 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries of the folder in name order; none if it is absent."""
-        if not self.has("."):
+        if not self.has(""):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(".")))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at("")))
 
     def matching(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a glob pattern."""

@@ -52,7 +52,7 @@ class VersionedFolder:
         yield f"{self.path}/{name}"
         self._markers.claim(name + _COMMITTED)
 
-    def read_appended(self, schema: StructType | str, table: str = ".") -> DataFrame:
+    def read_appended(self, schema: StructType | str, table: str = "") -> DataFrame:
         """All versions of an append-only table together; empty before the first."""
         return self.spark.read.schema(schema).parquet(*(f"{version}/{table}" for version in self.versions()))
 
@@ -96,9 +96,9 @@ def publish_by_run(frame: DataFrame, path: str | None) -> DataFrame:
 
     Partitions are named by the escaped ``run_id``, because an id can hold any text.
     """
-    spark = frame.sparkSession
+    spark, escaped = frame.sparkSession, F.replace(F.url_encode("run_id"), F.lit("*"), F.lit("%2A"))
     with VersionedFolder(spark, path).new_version() as version:
-        frame.withColumn("run", F.url_encode("run_id")).write.partitionBy("run").parquet(version)
+        frame.withColumn("run", escaped).write.partitionBy("run").parquet(version)
     return spark.read.schema(frame.schema).parquet(version).drop("run")
 
 

@@ -119,7 +119,7 @@ class RunStore:
 
     def exists(self) -> bool:
         """Whether any run has started here."""
-        return self._folder(".").has("manifests")
+        return Folder(self._spark, self.root).has("manifests")
 
     def log(self, name: str) -> DataFrame:
         """What the runs recorded, as ``run_manifests``, ``run_history``, ``forecast_log`` or ``attribution_log``."""
@@ -129,7 +129,7 @@ class RunStore:
             "forecast_log": ("parquet", _FORECAST_SCHEMA, f"{PREDICTIONS}/runs/*/predictions_long"),
             "attribution_log": ("parquet", _ATTRIBUTION_SCHEMA, f"{REPORTS}/runs/*/attributions"),
         }[name]
-        return self._spark.read.load(self._folder(".").matching(pattern), file_format, schema)
+        return self._spark.read.load(Folder(self._spark, self.root).matching(pattern), file_format, schema)
 
 
 def _identity(run: Run) -> dict:

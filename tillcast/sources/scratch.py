@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,9 +19,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it gets a temporary folder for its lifetime.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (named and str(PurePosixPath(urlparse(named).path)) not in current):
+        context.setCheckpointDir(named or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -47,8 +50,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_sized(frame: DataFrame, size: Column) -> tuple[DataFrame, int]:
-    """Materialize a frame and evaluate the aggregate ``size`` over it in the same pass; null counts as 0."""
+def materialize_sized(frame: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """Materialize a frame and evaluate the aggregates ``sizes`` over it in the same pass; null counts as 0."""
     observed = Observation()
-    stored = materialize(frame.observe(observed, size.alias("size")))
-    return stored, observed.get["size"] or 0
+    stored = materialize(frame.observe(observed, *(size.alias(str(index)) for index, size in enumerate(sizes))))
+    measured = observed.get
+    return stored, *(measured[str(index)] or 0 for index in range(len(sizes)))
