@@ -18,7 +18,13 @@ from tillcast.session import build_session
 
 def start_session() -> SparkSession:
     """The local session that all tests share."""
-    return build_session("local[4]", {"spark.sql.shuffle.partitions": "3", "spark.log.level": "ERROR"})
+    options = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.log.level": "ERROR",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    return build_session("local[4]", options)
 
 
 @contextmanager

@@ -196,8 +196,8 @@ def test_group_forecasts_cover_39_weeks_with_a_fallback_for_new_stores(spark, od
     forecasts = boosting.horizon_group_forecast(spark, odd_chain, learner=BOOSTING)
     requested = """
         SELECT store, week_end, h::INT, CASE WHEN h <= 4 THEN '1-4' WHEN h <= 12 THEN '5-12' ELSE '13-39' END,
-               store IN (SELECT store FROM panel) AS known,
-               if(known, NULL, coalesce(
+               store IN (SELECT store FROM panel),
+               if(store IN (SELECT store FROM panel), NULL, coalesce(
                    (SELECT avg(y) FROM panel JOIN stores t USING (store) WHERE t.store_type = s.store_type),
                    (SELECT avg(y) FROM panel)))
         FROM (SELECT DISTINCT store, week_end, (week_end - (SELECT max(week_end) FROM panel)) / 7 AS h FROM dept_requests)

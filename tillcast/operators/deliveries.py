@@ -4,29 +4,40 @@ Files are unquoted, match columns by exact header name, and may order them freel
 turned into field positions once; every line is then parsed on its own, in any task.
 """
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import parse_value
 from tillcast.operators.combining import lookup
-from tillcast.sources.contracts import FILE_KINDS, NULL_TOKENS, Field
+from tillcast.sources.contracts import FILE_KINDS, NULL_TOKENS
 
 LINE_END = r"\r\n|\r|\n"
 FILE_COLUMNS = ["file_id", "file_kind", "file_name"]
-FIELDS = list(dict.fromkeys(field for contract in FILE_KINDS.values() for field in contract.fields))
 
 _LINES_PER_CHUNK = 10_000
+_VALUE_TYPES = sorted({field.type for contract in FILE_KINDS.values() for field in contract.fields})
+_RULES_SCHEMA = "map<string, array<struct<header: string, type: string, nullable: boolean, required: boolean>>>"
 
 
-def _in_contract(field: Field) -> Column:
-    return F.col("file_kind").isin([kind for kind, contract in FILE_KINDS.items() if field in contract.fields])
+def _rules() -> Column:
+    """The contract's fields for a row's ``file_kind``; null if the kind is unknown."""
+    by_kind = {kind: [asdict(field) for field in contract.fields] for kind, contract in FILE_KINDS.items()}
+    return F.try_element_at(F.from_json(F.lit(json.dumps(by_kind)), _RULES_SCHEMA), F.col("file_kind"))
 
 
 def _positions(header: Column) -> Column:
-    """Each field's place in the header, from 1; 0 if it is absent, null if it is foreign to the kind."""
+    """The place in the header of each of the contract's fields, from 1; 0 if it is absent."""
     names = F.split(header, ",")
-    places = [F.when(_in_contract(field), F.array_position(names, field.header)) for field in FIELDS]
-    return F.array(*places).cast("array<int>").alias("positions")
+    return F.transform(_rules(), lambda rule: F.array_position(names, rule["header"]).cast("int")).alias("positions")
+
+
+def _text_at(position: Column) -> Column:
+    """One of a line's ``fields``; null if the line has no value there."""
+    found = F.get("fields", position - 1)
+    return F.when(~found.isin(*NULL_TOKENS), found)
 
 
 def lines_of_texts(raw_files: DataFrame) -> DataFrame:
@@ -45,45 +56,43 @@ def with_header_positions(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Type every non-empty line and list all its ``failures``; a file's own failures go on its header line.
+    """List all ``failures`` of every non-empty line; a file's own failures go on its header line.
 
     ``file_ok`` is whether the file is of a known kind and has all required columns.
     """
     is_header = F.col("line_no") == 1
-    texts, values, failures, missing = {}, {}, [], []
-    for index, field in enumerate(FIELDS):
-        position, text = F.col("positions")[index], F.col(f"_{field.name}")
-        found = F.get("fields", position - 1)
-        texts[f"_{field.name}"] = F.when(~is_header & ~found.isin(*NULL_TOKENS), found)
-        values[field.name] = parse_value(text, field.type)
-
-        check = F.when(text.isNotNull() & F.col(field.name).isNull(), "type")
-        if not field.nullable:
-            check = check.when(~is_header & (position > 0) & text.isNull(), "null")
-        if field.required:
-            missing.append(position.eqNullSafe(0))
-            check = check.when(is_header & (position == 0), "missing_column")
-        failures.append(F.when(check.isNotNull(), F.struct(F.lit(field.header), check)))
-
-    typed = (
-        lines.where(is_header | (F.col("line") != ""))
-        .withColumn("fields", F.split("line", ","))
-        .withColumns(texts)
-        .withColumns(values)
-    )
-    listed = F.array_compact(F.array(*failures)).cast("array<struct<column_name:string, check_name:string>>")
-    file_ok = (F.col("file_kind").isin(*FILE_KINDS) & ~F.greatest(*missing)).alias("file_ok")
-    return typed.select(*FILE_COLUMNS, "line_no", "line", *values, listed.alias("failures"), file_ok)
+
+    def is_missing(rule: Column, position: Column) -> Column:
+        return rule["required"] & (position == 0)
+
+    def outcome(rule: Column, position: Column) -> Column:
+        text = _text_at(position)
+        ill_typed = [F.when(rule["type"] == name, parse_value(text, name).isNull()) for name in _VALUE_TYPES]
+        check = (
+            F.when(is_header, F.when(is_missing(rule, position), "missing_column"))
+            .when(text.isNull(), F.when((position > 0) & ~rule["nullable"], "null"))
+            .when(F.coalesce(*ill_typed), "type")
+        )
+        return F.struct(rule["header"].alias("column_name"), check.alias("check_name"))
+
+    failures = F.filter(F.zip_with(_rules(), "positions", outcome), lambda each: each["check_name"].isNotNull())
+    file_ok = F.array_contains(F.zip_with(_rules(), "positions", is_missing), True).eqNullSafe(False)
+    split = lines.where(is_header | (F.col("line") != "")).withColumn("fields", F.split("line", ","))
+    return split.select(*lines.columns, F.coalesce(failures, F.array()).alias("failures"), file_ok.alias("file_ok"))
 
 
 def _is_clean() -> Column:
-    return F.col("file_ok") & (F.size("failures") == 0)
+    return F.col("file_ok") & (F.array_size("failures") == 0)
 
 
 def accepted_lines(checked: DataFrame, kind: str) -> DataFrame:
-    """The typed rows of one kind of file that passed every check."""
+    """The lines of one kind of file that passed every check, as typed rows."""
     accepted = checked.where(_is_clean() & (F.col("line_no") > 1) & (F.col("file_kind") == kind))
-    return accepted.select("file_id", "line_no", "file_kind", *FILE_KINDS[kind].columns)
+    values = [
+        _text_at(F.col("positions")[index]).cast(field.type).alias(field.name)
+        for index, field in enumerate(FILE_KINDS[kind].fields)
+    ]
+    return accepted.withColumn("fields", F.split("line", ",")).select("file_id", "line_no", "file_kind", *values)
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:

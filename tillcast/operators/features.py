@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import CONDITIONS, INDICES, MACRO, MARKDOWNS, STORE_WEEK
 from tillcast.functions.calendar import is_pre_christmas_peak
+from tillcast.functions.money import cent_total
 from tillcast.functions.series import (
     PER_STORE,
     calendar_lags,
@@ -132,9 +133,10 @@ def with_holiday_calendar(rows: DataFrame, holiday_weeks: DataFrame) -> DataFram
     )
 
 
-def target_encoding(train: DataFrame, all_stores: DataFrame) -> DataFrame:
-    """Encode each store by its mean train ``y``; a store without train rows gets the overall mean."""
-    rows = train.select("store", "y").unionByName(all_stores.select("store"), allowMissingColumns=True)
+def target_encoding(sales: DataFrame, is_train: Column) -> DataFrame:
+    """Encode each store of the raw rows by its mean weekly train total, or the overall mean if it has none."""
+    train_week, train_amount = F.when(is_train, F.col("week_end")), F.when(is_train, F.col("weekly_sales"))
+    rows = sales.groupBy("store", train_week).agg(cent_total(train_amount).alias("y"))
     sums = rows.groupBy("store").agg(F.count("y").alias("n_train"), F.sum("y").alias("total"))
     overall = sums.agg(F.try_divide(F.sum("total"), F.sum("n_train"))).scalar()
     encoded = F.coalesce(F.try_divide("total", "n_train"), overall).alias("store_encoded")

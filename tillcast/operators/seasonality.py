@@ -40,11 +40,15 @@ def autocorrelation(panel: DataFrame, max_lag: int = 60) -> DataFrame:
         F.count("*").alias("n"),
         F.when(varies("y"), F.sum(F.col("c") * F.col("c"))).alias("energy"),
     )
-    lag, values, last = F.col("lag_rows"), F.col("values"), F.size("values") - 1
-    lags = stores.withColumn("lag_rows", F.explode(F.sequence(F.lit(0), F.least(last, F.lit(max_lag)))))
-    covariance = F.aggregate(F.sequence(lag, last), F.lit(0.0), lambda total, i: total + values[i - lag] * values[i])
-    acf = F.when(lag == 0, 1.0).otherwise(F.try_divide(covariance, "energy"))
-    result = lags.select("store", lag, "n", acf.alias("acf"), (Z_95 / F.sqrt("n")).alias("band"))
+    products = [F.expr(f"sum(c * get(values, place + {lag}))") for lag in range(max_lag + 1)]
+    acf = F.when(F.col("lag_rows") == 0, 1.0).otherwise(F.try_divide("product", "energy"))
+    result = (
+        stores.select("*", F.posexplode("values").alias("place", "c"))
+        .groupBy("store", "n", "energy")
+        .agg(F.posexplode(F.array(*products)).alias("lag_rows", "product"))
+        .where(F.col("lag_rows") < F.col("n"))
+        .select("store", "lag_rows", "n", acf.alias("acf"), (Z_95 / F.sqrt("n")).alias("band"))
+    )
     return result.withColumn("is_significant", F.abs("acf") > F.col("band"))
 
 

@@ -89,11 +89,11 @@ def _gain_bound(min_leaf_rows: int) -> Column:
     return F.when(splittable, F.greatest(_gain(largest_sum, first), _gain(largest_sum, last)))
 
 
-def _values_in_order(values: DataFrame, open_buckets: DataFrame, n_values: int) -> DataFrame:
+def _values_in_order(values: DataFrame, open_buckets: DataFrame, n_open: int, largest_open: int) -> DataFrame:
     """Each distinct value in the open buckets, with the rows, label sum and value before it."""
-    carried = [*_NODE_FACTS, "n_before", "sum_before"]
+    carried = [*_NODE_FACTS, "to_beat", "n_before", "sum_before"]
     distinct = (
-        lookup(values, open_buckets.select(*_BUCKET, "mean_y", *carried), _BUCKET, "inner")
+        lookup(values, open_buckets.select(*_BUCKET, "mean_y", *carried), _BUCKET, "inner", n_open)
         .groupBy(*_BUCKET, *carried, "x")
         .agg(F.count("*").alias("n"), F.sum(F.col("y") - F.col("mean_y")).alias("label_sum"))
     )
@@ -103,7 +103,7 @@ def _values_in_order(values: DataFrame, open_buckets: DataFrame, n_values: int)
         ["x"],
         sums={"n_inside": F.col("n"), "sum_inside": F.col("label_sum")},
         maxima={"x_before": F.col("x")},
-        largest_group=n_values,
+        largest_group=largest_open,
     )
     return ordered.where(F.col("n_inside") > 0).withColumns(
         {"n_before": F.col("n_before") + F.col("n_inside"), "sum_before": F.col("sum_before") + F.col("sum_inside")}
@@ -132,14 +132,19 @@ def best_splits(
     contest = _FEATURE if per_feature else ["node_id"]
     gain, node_mse = _candidate_gain(min_leaf_rows), F.col("node_mse")
     to_beat = F.zeroifnull(F.max(gain).over(Window.partitionBy(*contest))) - 2 * TIE_TOLERANCE * node_mse
-    buckets = _bucket_summaries(values).withColumn("is_open", _gain_bound(min_leaf_rows) * quality >= to_beat)
-    buckets, n_open_values = materialize_sized(buckets, F.sum(F.when(F.col("is_open"), F.col("n"))))
+    is_open = _gain_bound(min_leaf_rows) * quality >= F.col("to_beat")
+    buckets, n_open, largest_open = materialize_sized(
+        _bucket_summaries(values).withColumn("to_beat", to_beat).withColumn("is_open", is_open),
+        F.count_if("is_open"),
+        F.max(F.when(F.col("is_open"), F.col("n"))),
+    )
 
-    places = buckets.select(*_FEATURE, *_NODE_FACTS, "n_before", "sum_before", "x_before", "x")
-    if n_open_values:
-        inside = _values_in_order(values, buckets.where("is_open"), n_open_values)
+    places = buckets.select(*_FEATURE, *_NODE_FACTS, "to_beat", "n_before", "sum_before", "x_before", "x")
+    if n_open:
+        inside = _values_in_order(values, buckets.where("is_open"), n_open, largest_open)
         places = places.unionByName(inside.select(*places.columns))
-    candidates = places.select(
+    # The place before a feature's first value is no split. It stands in for features that have none.
+    candidates = places.where((gain >= F.col("to_beat")) | (F.col("n_before") == 0)).select(
         *_FEATURE,
         *_NODE_FACTS,
         F.when(gain.isNotNull(), _midpoint(F.col("x_before"), F.col("x"))).alias("threshold"),

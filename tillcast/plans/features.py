@@ -82,8 +82,7 @@ def holiday_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_target_encoding(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Encode every store with sales or requests by its mean weekly sales in the train window."""
     tables = Tables(spark, data_dir)
-    train = store_panel(tables.sales).where(is_train(split))
-    return target_encoding(train, union_all([tables.sales, tables.requests]))
+    return target_encoding(union_all([tables.sales, tables.requests]), is_train(split))
 
 
 def prepared_rows(tables: Tables, backtest: Backtest) -> DataFrame:

@@ -1,5 +1,6 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use. The jobs also run on any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,17 +9,36 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Windows and model scoring cost far more per byte than a scan, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries, so planning time matters: compile shared code once and describe plans briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine nobody else sizes the JVM or the shuffles.
+LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.memory": "6g",
+    "spark.driver.defaultJavaOptions": " ".join(
+        [
+            "-XX:+IgnoreUnrecognizedVMOptions",
+            "-XX:+UseParallelGC",
+            "-XX:+UseTransparentHugePages",
+            "-XX:MetaspaceSize=512m",
+            "-XX:ReservedCodeCacheSize=512m",
+        ]
+    ),
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillcast").config(map={**DEFAULTS, **(options or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tillcast").config(map={**DEFAULTS, **local, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
