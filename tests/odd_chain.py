@@ -13,8 +13,9 @@ HOLIDAYS = [week for week in [*PAST, *FUTURE] if friday(week).isocalendar().week
 
 # Store 4 opens late and is unlisted, 5 never changes, 6 has one week, 7 nets to zero and 8 reports midweek.
 OPEN_WEEKS = {1: PAST, 2: PAST, 3: [*range(-105, -40), *range(-31, 48)], 4: range(20, 48), 8: range(-70, 10)}
+STORES = [(1, "A", None), (2, "a ", 900), (3, "", 500), (5, None, 500), (7, "é", 1), (9, "A", 7), (11, "Z", 2)]
 
-# Deliberately broken deliveries.
+# Deliberately broken deliveries, made up for the tests.
 FILES = [
     ("train", "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,1,2012-01-06,10.5,TRUE\n\n1,1,2012-01-06,-3,false\n", 3),
     ("train", "IsHoliday,Date,Note,Weekly_Sales,Dept,Store,Store\r\nTrue,2012-02-29,é,7,2,3,x\r\n", 2),
@@ -38,7 +39,7 @@ _SETTINGS = {
 }
 _MANIFEST = {"config_snapshot": _SETTINGS, "metrics_summary": {"naive": {"wmae": 5.5, "wmape": 1}}, "horizon_weeks": 52}
 
-# Deliberately corrupted and ill-typed manifests, after two sound ones.
+# Deliberately corrupted and ill-typed manifests, made up for the tests, after two sound ones.
 DETAILS = [
     json.dumps(_MANIFEST),
     "\n " + json.dumps(_MANIFEST, indent=2) + "\n",
@@ -66,7 +67,7 @@ def write_odd_chain(folder: Path) -> None:
         "dept_sales": _with_copies(_sales(draw), draw),
         "dept_requests": _with_copies(_requests(draw), draw),
         "store_conditions": _with_copies(_conditions(draw), draw),
-        "stores": [(1, "A", None), (2, "a ", 900), (3, "", 500), (5, None, 500), (7, "é", 1), (9, "A", 7), (11, "Z", 2)],
+        "stores": STORES,
         "holiday_weeks": [(friday(week), "feast") for week in HOLIDAYS],
         "raw_files": [
             (number, kind, f"{kind}_{number}.csv", datetime(2013, 1, 1), expected, text)
@@ -167,7 +168,8 @@ def _attributions(draw):
                     }
                     for _ in range(6)
                 ]
-                yield "full/é 1", model, fold, 1, friday(week), draw.choice([effects, effects, [*effects, None], [], None])
+                logged = draw.choice([effects, effects, [*effects, None], [], None])
+                yield "full/é 1", model, fold, 1, friday(week), logged
 
 
 def _manifest_writes():

@@ -6,13 +6,14 @@ import pytest
 
 from tillcast.cli import job_arguments, jobs, main
 from tillcast.errors import SettingsError
+from tillcast.settings import Split
 from tillcast.sources.published import VersionedFolder
 
 
 def test_later_settings_change_only_the_fields_they_name():
     from_file = "[split]\nvalid_end_date = 2012-06-30\n[learners.random_forest]\nn_trees = 50\nmax_depth = 4"
     arguments = job_arguments(jobs()["end_to_end_forecast_run"], [from_file, "learners.random_forest.n_trees = 9"])
-    assert (arguments["split"].train_end_date, arguments["split"].valid_end_date) == (date(2011, 12, 31), date(2012, 6, 30))
+    assert arguments["split"] == Split(train_end_date=date(2011, 12, 31), valid_end_date=date(2012, 6, 30))
     forest = arguments["learners"].random_forest
     assert (forest.n_trees, forest.max_depth, forest.seed) == (9, 4, 42)
 

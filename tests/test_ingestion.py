@@ -45,7 +45,8 @@ def test_a_restart_loads_only_new_files_and_the_result_is_a_data_folder(spark, t
     assert ingestion.ingest_raw_files(spark, tmp_path, tmp_path / "out").count() == 2
 
     assert len(VersionedFolder(spark, tmp_path / "out").versions()) == 2
-    assert rows_of(Tables(spark, tmp_path / "out").sales) == [(1, 1, friday(0), 5.0, False), (1, 1, friday(1), 6.0, True)]
+    sales = Tables(spark, tmp_path / "out").sales
+    assert rows_of(sales) == [(1, 1, friday(0), 5.0, False), (1, 1, friday(1), 6.0, True)]
 
 
 def test_strict_ingestion_writes_nothing(spark, odd_chain, tmp_path):
@@ -61,6 +62,18 @@ def test_a_folder_of_files_loads_like_the_table_of_their_texts(spark, odd_chain,
     assert_rows(ingestion.ingest_csv_folder(spark, tmp_path).drop("file_id"), rows_of(from_table))
 
 
+def test_a_folder_is_loaded_file_by_file_whatever_the_names(spark, tmp_path):
+    (tmp_path / "in" / "drop 1").mkdir(parents=True)
+
+    def loaded_stores():
+        return rows_of(ingestion.ingest_csv_folder(spark, tmp_path / "in", tmp_path / "out").select("store"))
+
+    (tmp_path / "in" / "drop 1" / "stores [100%].csv").write_text("Store,Type,Size\n1,A,5")
+    assert loaded_stores() == loaded_stores() == [(1,)]
+    (tmp_path / "in" / "stores.csv").write_text("Store,Type,Size\n2,A,5")
+    assert loaded_stores() == [(1,), (2,)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     lines = [f"1,{line_no},2012-01-06,1,false\r\n" for line_no in range(2, 400)]
     (tmp_path / "train.csv").write_bytes((SALES_HEADER + "".join(lines)).encode())

@@ -59,8 +59,8 @@ def test_the_baseline_run_scores_both_models_and_records_itself(spark, odd_chain
 
     assert "If (" in (run_folder(spark, tmp_path, REPORTS) / "decision_tree.txt").read_text()
     assert rows_of(runs.run_metric_trend(spark, tmp_path).select("model_name", "wmae")) == [naive[::4], tree[::4]]
-    settings = runs.run_config_extract(spark, tmp_path).select("horizon_weeks", "max_depth", "min_samples_leaf", "n_models")
-    assert rows_of(settings) == [(52, 3, 10, 2)]
+    settings = runs.run_config_extract(spark, tmp_path)
+    assert rows_of(settings.select("horizon_weeks", "max_depth", "min_samples_leaf", "n_models")) == [(52, 3, 10, 2)]
 
 
 def test_a_strict_baseline_run_fails_and_is_recorded_as_failed(spark, odd_chain, tmp_path):
@@ -173,21 +173,22 @@ def test_early_stopping_uses_tune_weeks_only(spark, sample, tmp_path):
     assert sum((row.y_true - row.y_pred) ** 2 for row in tune) < sum((row.y_true - mean) ** 2 for row in tune)
 
     first_calib_week = result.where("split = 'calib'").agg(F.min("week_end")).first()[0]
-    changed = boosting.early_stopped_boosting(spark, with_other_sales_from(sample, tmp_path, first_calib_week), learner, 2)
+    changed_data = with_other_sales_from(sample, tmp_path, first_calib_week)
+    changed = boosting.early_stopped_boosting(spark, changed_data, learner, patience=2)
     assert rows_of(changed.where("split = 'tune'")) == rows_of(result.where("split = 'tune'"))
 
 
 def test_the_search_logs_its_trials_and_respects_the_time_limit(spark, odd_chain, tmp_path):
     trials = sorted(boosting.hyperparameter_search(spark, odd_chain, tmp_path, Search(time_limit_seconds=0)).collect())
-    [(n_tested,)] = query(
-        "SELECT count(*) FROM prepared WHERE split = 'train' AND week_end > (SELECT min(cut_week) FROM folds)", odd_chain
-    )
+    tested = "SELECT count(*) FROM prepared WHERE split = 'train' AND week_end > (SELECT min(cut_week) FROM folds)"
+    [(n_tested,)] = query(tested, odd_chain)
     assert [trial.trial for trial in trials] == list(range(8)) and {trial.n_scored for trial in trials} == {n_tested}
     assert trials[0][1:6] == (6, 0.05, 200, 1.0, 1.0)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.wmae == min(trial.wmae for trial in trials)
 
-    assert json.loads((run_folder(spark, tmp_path, REPORTS) / "best_settings.json").read_text())["n_rounds"] == best.n_rounds
+    saved = json.loads((run_folder(spark, tmp_path, REPORTS) / "best_settings.json").read_text())
+    assert saved["n_rounds"] == best.n_rounds
     recorded = dict(runs.run_metric_trend(spark, tmp_path).select("model_name", "wmae").collect())
     assert recorded == {"boosted_trees": trials[0].wmae, "boosted_trees_tuned": best.wmae}
 
@@ -200,11 +201,13 @@ def test_group_forecasts_cover_39_weeks_with_a_fallback_for_new_stores(spark, od
                if(store IN (SELECT store FROM panel), NULL, coalesce(
                    (SELECT avg(y) FROM panel JOIN stores t USING (store) WHERE t.store_type = s.store_type),
                    (SELECT avg(y) FROM panel)))
-        FROM (SELECT DISTINCT store, week_end, (week_end - (SELECT max(week_end) FROM panel)) / 7 AS h FROM dept_requests)
+        FROM (SELECT DISTINCT store, week_end, (week_end - (SELECT max(week_end) FROM panel)) / 7 AS h
+              FROM dept_requests)
         LEFT JOIN stores s USING (store)
         WHERE h IN (FROM range(1, 40))
     """
-    assert_rows(forecasts.withColumn("y_pred", F.when(~F.col("has_history"), F.col("y_pred"))), query(requested, odd_chain))
+    fallbacks_only = forecasts.withColumn("y_pred", F.when(~F.col("has_history"), F.col("y_pred")))
+    assert_rows(fallbacks_only, query(requested, odd_chain))
     levels = dict(forecasts.groupBy("store").avg("y_pred").collect())
     assert levels[1] > levels[2] > 0 and forecasts.where("y_pred IS NULL").isEmpty()
 
@@ -212,7 +215,8 @@ def test_group_forecasts_cover_39_weeks_with_a_fallback_for_new_stores(spark, od
 def test_every_holdout_forecast_is_explained_by_21_effects(spark, odd_chain, tmp_path):
     effects = explanation.tree_shapley_attributions(spark, odd_chain, tmp_path, BOOSTING)
     holdout = "SELECT store, week_end, coalesce(lag_4, 0) FROM prepared WHERE split = 'val'"
-    assert_rows(effects.where("feature = 'lag_4'").select("store", "week_end", "feature_value"), query(holdout, odd_chain))
+    one_feature = effects.where("feature = 'lag_4'").select("store", "week_end", "feature_value")
+    assert_rows(one_feature, query(holdout, odd_chain))
     sums = effects.groupBy("store", "week_end", "base_value", "y_pred").agg(F.sum("effect"), F.count("*")).collect()
     assert all(count == 21 and base + total == pytest.approx(y_pred) for _, _, base, y_pred, total, count in sums)
     assert explanation.attribution_importance(spark, odd_chain, runs_dir=tmp_path).count() == 21
@@ -243,8 +247,11 @@ def test_the_full_run_forecasts_every_window_with_conformal_bounds(odd_chain, fu
 def test_calibration_labels_change_no_validation_forecast(spark, odd_chain, full_run, tmp_path):
     changed_data = with_other_sales_from(odd_chain, tmp_path, friday(24))
     changed = end_to_end_forecast_run(spark, changed_data, learners=SMALL, search=Search(trials=1))
-    columns = ["model_name", "store", "week_end", "y_pred"]
-    assert_rows(changed.where("split <> 'test'").select(columns), rows_of(full_run[1].where("split <> 'test'").select(columns)))
+    before, after = (
+        run.where("split <> 'test'").select("model_name", "store", "week_end", "y_pred")
+        for run in (full_run[1], changed)
+    )
+    assert_rows(after, rows_of(before))
 
 
 def test_the_full_run_publishes_what_the_dashboard_needs(spark, odd_chain, full_run):

@@ -108,7 +108,7 @@ def relative_errors(examples, fitted):
     """Per model and horizon, the held-out error as a share of the labels' spread."""
     scored = predict(for_each_model(examples.where("id < 150"), LEARNERS), fitted, ["horizon"])
     error = F.sqrt(F.avg((F.col("y") - F.col("y_pred")) ** 2)) / F.stddev("y")
-    return {(name, horizon): share for name, horizon, share in scored.groupBy("model_name", "horizon").agg(error).collect()}
+    return {row[:2]: row[2] for row in scored.groupBy("model_name", "horizon").agg(error).collect()}
 
 
 def test_only_sets_within_the_limit_are_fitted_in_a_task_and_both_ways_learn(spark, examples, models, monkeypatch):
@@ -174,7 +174,8 @@ def test_shapley_values_equal_the_average_over_all_coalitions(arrays):
 
     def by_definition(row, feature):
         coalitions = [others for size in range(4) for others in combinations({0, 1, 2, 3} - {feature}, size)]
-        return sum((worth(row, {*kept, feature}) - worth(row, kept)) / 4 / math.comb(3, len(kept)) for kept in coalitions)
+        gains = {kept: worth(row, {*kept, feature}) - worth(row, kept) for kept in coalitions}
+        return sum(gain / (4 * math.comb(3, len(kept))) for kept, gain in gains.items())
 
     base_value, effects = shapley_values(model, x[:5])
     assert base_value == pytest.approx(worth(x[0], ()))

@@ -23,7 +23,8 @@ SHORT_LAGS = Features(blocks=("lag_rolling",), lags=(1, 2), windows=(2,))
 
 def panel_of(spark, *rows):
     """A panel from (store, week, y) triples."""
-    return small_frame(spark, [(store, friday(week), y) for store, week, y in rows], "store long, week_end date, y double")
+    dated = [(store, friday(week), y) for store, week, y in rows]
+    return small_frame(spark, dated, "store long, week_end date, y double")
 
 
 def feed_of(spark, *rows):
@@ -35,7 +36,10 @@ def feed_of(spark, *rows):
 def test_the_rollup_keeps_returns_and_repeats_and_completes_no_grid(spark):
     rows = [(1, 1, 0, 80.1, False), (1, 1, 0, 80.1, None), (1, 2, 0, -10.2, True), (2, 1, 3, None, None)]
     sales = small_frame(spark, [(store, dept, friday(week), *rest) for store, dept, week, *rest in rows], SALES.ddl)
-    assert rows_of(roll_up(sales)) == [(1, friday(0), 150.0, True, True, 3, 2), (2, friday(3), None, False, False, 1, 1)]
+    assert rows_of(roll_up(sales)) == [
+        (1, friday(0), 150.0, True, True, 3, 2),
+        (2, friday(3), None, False, False, 1, 1),
+    ]
     assert rows_of(store_panel(sales)) == [(1, friday(0), 150.0, True)]
 
 
@@ -65,7 +69,8 @@ def test_windows_out_of_order_are_refused():
 
 def test_folds_expand_and_always_train_before_they_test(spark):
     weeks = [friday(week) for week in range(5)]
-    assigned = walk_forward(panel_of(spark, *((1, week, float(week)) for week in range(5))), expanding_folds(weeks, 2, 2))
+    panel = panel_of(spark, *((1, week, float(week)) for week in range(5)))
+    assigned = walk_forward(panel, expanding_folds(weeks, 2, 2))
     assert rows_of(assigned.groupBy("fold", "role").agg(F.sort_array(F.collect_list("y")))) == [
         (1, "test", [1, 2]),
         (1, "train", [0]),

@@ -58,7 +58,8 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs://host/shared"})) == "hdfs://host/shared/application"
+    configured = cluster_session({CHECKPOINT_SETTING: "hdfs://host/shared"})
+    assert shared_folder(configured) == "hdfs://host/shared/application"
     with pytest.raises(SettingsError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
 

@@ -29,7 +29,8 @@ def test_sales_quantiles_are_values_near_the_wanted_rank(spark, data_dir):
 
 def test_series_counts_are_close_and_ignore_repeats(spark, data_dir, tmp_path):
     exact = """
-        SELECT coalesce(month, 'all'), count(*), count(DISTINCT store), count(DISTINCT dept), count(DISTINCT (store, dept))
+        SELECT coalesce(month, 'all'), count(*), count(DISTINCT store), count(DISTINCT dept),
+               count(DISTINCT (store, dept))
         FROM (SELECT *, strftime(week_end, '%Y-%m') AS month FROM dept_sales) GROUP BY ROLLUP (month)
     """
     estimates = approx_series_counts(spark, data_dir)
@@ -40,7 +41,9 @@ def test_series_counts_are_close_and_ignore_repeats(spark, data_dir, tmp_path):
 
 
 def test_estimates_of_many_series_do_not_depend_on_row_order(spark, sample, tmp_path):
-    many = "SELECT i % 300 AS store, i AS dept, DATE '2012-01-06' + 28 * (i % 3)::INT AS week_end FROM range(60000) t(i)"
+    many = """
+        SELECT i % 300 AS store, i AS dept, DATE '2012-01-06' + 28 * (i % 3)::INT AS week_end FROM range(60000) t(i)
+    """
     forward = approx_series_counts(spark, altered_copy(sample, tmp_path / "a", dept_sales=many))
     mixed = altered_copy(sample, tmp_path / "b", dept_sales=f"FROM ({many} UNION ALL {many}) ORDER BY hash(dept)")
     assert rows_of(approx_series_counts(spark, mixed).drop("n_rows")) == rows_of(forward.drop("n_rows"))

@@ -79,7 +79,11 @@ def test_a_late_row_updates_its_week_and_the_weeks_that_look_back_at_it(spark, t
 
     load("old", (10, 31), *((store, week, 10.004) for store in (1, 2) for week in range(4)))
     load("late", (11, 1), (1, 0, 5.004), (1, 4, 7.0))
-    merged = [(friday(0), "updated", 15.01, None), (friday(2), "updated", 10.0, 15.01), (friday(4), "inserted", 7.0, 10.0)]
+    merged = [
+        (friday(0), "updated", 15.01, None),
+        (friday(2), "updated", 10.0, 15.01),
+        (friday(4), "inserted", 7.0, 10.0),
+    ]
     assert changes() == merged
     assert changes() == merged
 

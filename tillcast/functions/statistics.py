@@ -32,6 +32,11 @@ def differs(first: Column, second: Column) -> Column:
     return F.coalesce(F.abs(first - second) > FEATURE_TOLERANCE, first.isNull() != second.isNull())
 
 
+def without_noise(value: Column | str) -> Column:
+    """A double cut to twelve significant digits, so that results which differ only by summation order tie."""
+    return F.format_string("%.11e", value).try_cast("double")
+
+
 def feature_value(name: str) -> Column:
     """A column as the tree learners see it: a double, with null as 0."""
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    return F.expr(f"coalesce(cast(`{name}` AS double), 0d)")

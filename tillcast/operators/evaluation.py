@@ -14,6 +14,7 @@ from tillcast.columns import RUN_MODEL, STORE_WEEK
 from tillcast.functions import segments
 from tillcast.functions.metrics import METRICS, count_and_metrics, error_terms, metric, summed_terms
 from tillcast.functions.money import cent_total
+from tillcast.functions.statistics import without_noise
 from tillcast.operators.combining import segment_rows
 from tillcast.operators.ordering import with_rank
 from tillcast.operators.panel import with_conditions, with_store_attributes
@@ -58,7 +59,7 @@ def best_horizons(scored: DataFrame, metrics: Sequence[str] = HORIZON_METRICS) -
         values.where(F.col("value").isNotNull())
         .groupBy(*RUN_MODEL, "metric")
         .agg(
-            F.min(F.struct("value", "horizon"))["horizon"].alias("best_horizon"),
+            F.min(F.struct(without_noise("value"), "horizon"))["horizon"].alias("best_horizon"),
             F.min("value").alias("best_value"),
             (F.try_divide(F.min("value"), F.avg("value")) - 1).alias("versus_mean"),
         )
@@ -174,5 +175,6 @@ def before_and_after(forecast_log: DataFrame, panel: DataFrame) -> DataFrame:
 
 def best_model(scored: DataFrame) -> str | None:
     """The model with the least holiday-weighted error, the first by name on a tie; none without rows."""
-    best = scored.groupBy("model_name").agg(metric("wmae").alias("wmae")).orderBy("wmae", "model_name").first()
+    errors = scored.groupBy("model_name").agg(without_noise(metric("wmae")).alias("wmae"))
+    best = errors.orderBy("wmae", "model_name").first()
     return best.model_name if best else None

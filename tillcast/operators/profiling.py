@@ -1,7 +1,6 @@
 """General profiles of a table: size, nulls, distributions and correlations."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tillcast.columns import INDICES, MARKDOWNS
 from tillcast.functions.calendar import year_month
 from tillcast.functions.money import to_cents
 from tillcast.functions.segments import has_markdown
-from tillcast.functions.statistics import pearson, sample_skewness
+from tillcast.functions.statistics import pearson, sample_skewness, without_noise
 from tillcast.operators.combining import labelled_rows, lookup, union_all
 from tillcast.operators.panel import weekly_conditions
 from tillcast.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
@@ -63,7 +62,7 @@ def _with_null_row(rows: DataFrame) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, moments and exact quartiles of each column. ``rows`` is read twice."""
-    by_column = {name: {"value": F.col(name).cast("double")} for name in columns}
+    doubles = _with_null_row(rows).select(*(F.col(name).cast("double") for name in columns))
     moments = [
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
@@ -71,7 +70,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("value").alias("max_value"),
         sample_skewness("value").alias("skew"),
     ]
-    values = _with_null_row(rows).select(labelled_rows("column_name", by_column))
+    values = doubles.unpivot([], list(columns), "column_name", "value")
     iqr = (F.col("q3") - F.col("q1")).alias("iqr")
     return exact_quantiles(values, ["column_name"], "value", QUARTILES, moments).select(
         "column_name", "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value", iqr, "skew"
@@ -83,13 +82,12 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
 
     One triangle of the matrix is aggregated, before any shuffle, and then mirrored.
     """
-    triangle = combinations_with_replacement(range(len(columns)), 2)
-    cells = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in triangle))
     halves = (
         _with_null_row(rows)
         .select(F.array(*(F.col(name).cast("double") for name in columns)).alias("values"))
-        .select("values", F.inline(cells))
-        .select("i", "j", F.get("values", "i").alias("a"), F.get("values", "j").alias("b"))
+        .select("values", F.posexplode("values").alias("i", "a"))
+        .select("i", "a", F.posexplode("values").alias("j", "b"))
+        .where(F.col("i") <= F.col("j"))
         .groupBy("i", "j")
         .agg(F.regr_count("a", "b").alias("n"), pearson("a", "b").alias("r"))
     )
@@ -99,7 +97,7 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
         names[F.col("cell")[0]].alias("column_a"),
         names[F.col("cell")[1]].alias("column_b"),
         "n",
-        F.when(F.col("i") == F.col("j"), F.signum("r")).otherwise(F.col("r")).alias("pearson_r"),
+        F.when(F.col("i") == F.col("j"), F.signum("r")).otherwise(without_noise("r")).alias("pearson_r"),
     )
     rank = F.row_number().over(Window.partitionBy("column_a").orderBy(r.desc(), "column_b"))
     return matrix.withColumn("target_rank", F.when((F.col("column_a") == target) & r.isNotNull(), rank))

@@ -7,7 +7,7 @@ from tillcast.columns import MACRO, STORE_WEEK
 from tillcast.functions import segments
 from tillcast.functions.calendar import holiday_name, year_month
 from tillcast.functions.money import cent_total, sum_of_cents, whole_cents
-from tillcast.functions.statistics import pearson
+from tillcast.functions.statistics import pearson, without_noise
 from tillcast.operators import profiling
 from tillcast.operators.combining import labelled_rows, lookup, segment_rows, union_all
 from tillcast.operators.ordering import with_preceding, with_rank
@@ -52,7 +52,7 @@ def store_levels(panel: DataFrame) -> DataFrame:
 
 def _store_variation(panel: DataFrame) -> DataFrame:
     """Store levels with the coefficient of variation ``cv``, for the stores that have one."""
-    varied = store_levels(panel).withColumn("cv", F.try_divide("std_sales", "mean_sales"))
+    varied = store_levels(panel).withColumn("cv", without_noise(F.try_divide("std_sales", "mean_sales")))
     return varied.where(F.col("cv").isNotNull())
 
 
@@ -96,19 +96,27 @@ def holiday_comparison(panel: DataFrame) -> DataFrame:
     return summary.select("holiday_name", "n", "mean_sales", "median_sales", "std_sales", millions)
 
 
-def promotion_comparison(panel: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Store-week sales with and without a promotion.
+def _campaign_weeks(panel: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The sales and ``promo`` segment of each store-week that has conditions, since the first promotion.
 
-    Only weeks since the first promotion count. Earlier weeks are all unpromoted, and would pass off
-    growth over time as an effect of promotions.
+    Earlier weeks are all unpromoted, and would pass off growth over time as an effect of promotions.
     """
     feed = weekly_conditions(conditions, [segments.has_markdown().alias("has_markdown")])
     start = feed.agg(F.min(F.when(F.col("has_markdown"), F.col("week_end"))).alias("campaign_start"))
     campaign = lookup(feed, start, []).where(F.col("week_end") >= F.col("campaign_start"))
-    rows = panel.join(campaign, STORE_WEEK).select(segments.promo_segment().alias("promo"), "campaign_start", "y")
-    quartiles = {"q1": 0.25, "median_sales": 0.5, "q3": 0.75}
-    mean = F.avg("y").alias("mean_sales")
-    return exact_quantiles(materialize(rows), ["promo", "campaign_start"], "y", quartiles, [mean])
+    promo = segments.promo_segment().alias("promo")
+    return materialize(panel.join(campaign, STORE_WEEK).select(promo, "campaign_start", F.col("y").alias("value")))
+
+
+def promotion_comparison(panel: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Mean and quartiles of store-week sales with and without a promotion, during the campaign."""
+    quartiles, mean = {"q1": 0.25, "median_sales": 0.5, "q3": 0.75}, F.avg("value").alias("mean_sales")
+    return exact_quantiles(_campaign_weeks(panel, conditions), ["promo", "campaign_start"], "value", quartiles, [mean])
+
+
+def promotion_boxes(panel: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Box plots of store-week sales with and without a promotion, during the campaign."""
+    return profiling.box_plots(_campaign_weeks(panel, conditions), ["promo"])
 
 
 def monthly_trend(panel: DataFrame) -> DataFrame:

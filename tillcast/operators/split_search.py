@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.statistics import feature_value, varies
-from tillcast.operators.combining import labelled_rows, lookup
+from tillcast.operators.combining import lookup
 from tillcast.operators.ordering import with_preceding
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.sources.scratch import materialize, materialize_sized
@@ -125,9 +125,9 @@ def best_splits(
     of the best gain and opens fewer buckets; the figures of the returned split are exact either way.
     ``rows`` is read at most twice.
     """
-    by_feature = {name: {"x": feature_value(name)} for name in features}
+    filled = rows.withColumns({name: feature_value(name) for name in features})
     bucket = F.signum("x") * F.rint(F.log1p(F.abs("x")) * _BUCKETS_PER_E_FOLD)
-    values = rows.select("node_id", "y", labelled_rows("feature", by_feature)).withColumn("bucket", bucket)
+    values = filled.unpivot(["node_id", "y"], list(features), "feature", "x").withColumn("bucket", bucket)
 
     contest = _FEATURE if per_feature else ["node_id"]
     gain, node_mse = _candidate_gain(min_leaf_rows), F.col("node_mse")

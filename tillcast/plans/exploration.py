@@ -89,6 +89,12 @@ def markdown_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_patterns.promotion_comparison(store_panel(tables.sales), tables.conditions)
 
 
+def markdown_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of sales with and without a promotion, to see whether a few extreme weeks make the difference."""
+    tables = Tables(spark, data_dir)
+    return sales_patterns.promotion_boxes(store_panel(tables.sales), tables.conditions)
+
+
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean store-week sales per calendar month."""
     return sales_patterns.monthly_trend(_panel(spark, data_dir))
@@ -183,7 +189,10 @@ def exploration_report(
             "holiday_effect": lambda: sales_patterns.holiday_comparison(panel),
             "weekly_sales_profile": lambda: sales_patterns.weekly_profile(panel, tables.holiday_weeks),
         },
-        "promotions": {"markdown_effect": lambda: sales_patterns.promotion_comparison(panel, conditions)},
+        "promotions": {
+            "markdown_effect": lambda: sales_patterns.promotion_comparison(panel, conditions),
+            "markdown_box_plots": lambda: sales_patterns.promotion_boxes(panel, conditions),
+        },
         "seasonality": {
             "monthly_sales_trend": lambda: sales_patterns.monthly_trend(panel),
             "chain_decomposition": lambda: seasonality.total_decomposition(panel),

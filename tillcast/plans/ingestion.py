@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillcast.columns import CONDITIONS, STORE_WEEK
 from tillcast.concurrency import map_concurrently
 from tillcast.operators import deliveries
-from tillcast.operators.combining import lookup, union_all
+from tillcast.operators.combining import union_all
 from tillcast.operators.panel import STORE_ATTRIBUTES, enrich_sales, roll_up
 from tillcast.operators.validation import report_rows, require_same_row_count, require_schema
 from tillcast.sources import contracts
-from tillcast.sources.csv_files import number_lines, read_lines
+from tillcast.sources.csv_files import list_files, read_lines
 from tillcast.sources.published import VersionedFolder, write_table, write_tables
 from tillcast.sources.scratch import materialize, materialize_sized
 from tillcast.sources.tables import Tables
@@ -32,32 +32,32 @@ def ingest_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def ingest_csv_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Like ``ingest_raw_files`` for a folder of ``train*.csv``, ``test*.csv``, ``features*.csv`` and ``stores*.csv``.
+    """Like ``ingest_raw_files``, for a folder of CSV files whose names start with their kind: ``train_04.csv``.
 
     Large files are read in parallel blocks. A file without any bytes counts as not delivered yet.
     """
 
-    def numbered(lines: DataFrame) -> DataFrame:
-        return deliveries.with_header_positions(number_lines(lines))
+    def lines_of(files: DataFrame) -> DataFrame:
+        return deliveries.with_header_positions(read_lines(files))
 
-    return _load(read_lines(spark, str(data_dir)), numbered, VersionedFolder(spark, out_dir), strict)
+    return _load(list_files(spark, str(data_dir)), lines_of, VersionedFolder(spark, out_dir), strict)
 
 
 def _load(
-    delivered: DataFrame, to_lines: Callable[[DataFrame], DataFrame], loads: VersionedFolder, strict: bool
+    files: DataFrame, lines_of: Callable[[DataFrame], DataFrame], loads: VersionedFolder, strict: bool
 ) -> DataFrame:
     """Commit the new files' tables, quarantine and file list together, as one load."""
     if loads.versions():
-        delivered = lookup(delivered, loads.read_appended("file_id bigint", "files"), ["file_id"], "left_anti")
-    checked, n_lines = materialize_sized(deliveries.check_lines(to_lines(delivered)), F.count("*"))
-    tables = {contract.table: deliveries.accepted_lines(checked, kind) for kind, contract in contracts.FILE_KINDS.items()}
+        files = files.join(loads.read_appended("file_id bigint", "files"), "file_id", "left_anti")
+    checked, n_lines = materialize_sized(deliveries.check_lines(lines_of(files)), F.count("*"))
+    typed = {rules.table: deliveries.accepted_lines(checked, kind) for kind, rules in contracts.FILE_KINDS.items()}
     if n_lines:
         quarantine = deliveries.quarantined_lines(checked)
         report_rows(quarantine.select("file_name", "line_no", "reason"), "lines break their contract", strict)
-        files = checked.where(F.col("line_no") == 1).select(*deliveries.FILE_COLUMNS, "file_ok")
+        headers = checked.where(F.col("line_no") == 1).select(*deliveries.FILE_COLUMNS, "file_ok")
         with loads.new_version() as version:
-            write_tables({**tables, "quarantine": quarantine, "files": files}, version)
-    loaded = union_all(loads.read_appended(table.schema, name) for name, table in tables.items())
+            write_tables({**typed, "quarantine": quarantine, "files": headers}, version)
+    loaded = union_all(loads.read_appended(table.schema, name) for name, table in typed.items())
     return loaded.select("file_id", "line_no", "file_kind", *contracts.SALES.columns, *CONDITIONS, *STORE_ATTRIBUTES)
 
 
@@ -82,9 +82,10 @@ def store_week_rollup(
     Store-weeks whose rows disagree on the holiday flag are logged; in strict mode nothing is published.
     """
     tables = Tables(spark, data_dir)
+    sales, requests = require_schema(contracts.SALES, tables.sales), require_schema(contracts.REQUESTS, tables.requests)
     sources = {
-        "train": (require_schema(contracts.SALES, tables.sales), contracts.STORE_WEEK_SALES),
-        "test": (require_schema(contracts.REQUESTS, tables.requests).drop("weekly_sales"), contracts.STORE_WEEK_REQUESTS),
+        "train": (sales, contracts.STORE_WEEK_SALES),
+        "test": (requests.drop("weekly_sales"), contracts.STORE_WEEK_REQUESTS),
     }
     with VersionedFolder(spark, out_dir).new_version() as version:
 

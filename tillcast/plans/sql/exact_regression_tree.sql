@@ -4,7 +4,8 @@ WITH RECURSIVE members AS (
     UNION ALL (
         WITH sides AS (
             SELECT node_id, feature, (x + lead(x) OVER low) / 2 AS threshold, count(*) OVER low AS n_left,
-                   count(*) OVER high AS n_right, n_left * var_pop(y) OVER low + n_right * var_pop(y) OVER high AS squares
+                   count(*) OVER high AS n_right,
+                   n_left * var_pop(y) OVER low + n_right * var_pop(y) OVER high AS squares
             FROM members JOIN tree_values USING (store, week_end, y)
             WHERE node_depth < 3
             WINDOW whole AS (PARTITION BY node_id),
@@ -23,5 +24,6 @@ WITH RECURSIVE members AS (
 )
 SELECT node_id, node_depth, count(*) AS n_rows, avg(y) AS mean_y, var_pop(y) AS node_mse, feature, threshold
 FROM members
-LEFT JOIN (SELECT DISTINCT node_id // 2 AS node_id, came_by AS feature, came_at AS threshold FROM members) USING (node_id)
+LEFT JOIN (SELECT DISTINCT node_id // 2 AS node_id, came_by AS feature, came_at AS threshold FROM members)
+    USING (node_id)
 GROUP BY ALL

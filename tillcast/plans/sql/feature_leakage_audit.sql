@@ -2,12 +2,14 @@ WITH variants AS (
     SELECT way, store, week_end, split, if(way = 'alone', split, '') AS part,
            if(split = 'train' OR way = 'visible', y, NULL) AS y
     FROM (
-        SELECT *, if(week_end <= '2012-01-02', 'train', 'valid') AS split, unnest(['standard', 'alone', 'visible']) AS way
+        SELECT *, if(week_end <= '2012-01-02', 'train', 'valid') AS split,
+               unnest(['standard', 'alone', 'visible']) AS way
         FROM panel
         WHERE week_end <= '2012-12-31'
     )
 ), earlier AS (
-    SELECT *, list(y) OVER (PARTITION BY way, store, part ORDER BY week_end ROWS BETWEEN 26 PRECEDING AND 1 PRECEDING) AS ys
+    SELECT *, list(y) OVER (PARTITION BY way, store, part ORDER BY week_end
+           ROWS BETWEEN 26 PRECEDING AND 1 PRECEDING) AS ys
     FROM variants
 ), computed AS (
     SELECT v.way, v.store, v.week_end, v.split, format('lag_{}w', n) AS feature, l.y AS v

@@ -5,7 +5,8 @@ WITH chosen AS (
     ORDER BY sum(w * e) / sum(w), model_name
     LIMIT 1
 ), wanted AS (
-    SELECT DISTINCT store, week_end, (SELECT run_id FROM chosen) AS run_id, (SELECT model_name FROM chosen) AS model_name
+    SELECT DISTINCT store, week_end, (SELECT run_id FROM chosen) AS run_id,
+           (SELECT model_name FROM chosen) AS model_name
     FROM dept_requests
 )
 SELECT wanted.*, y_pred AS forecast

@@ -10,6 +10,7 @@ WITH importances AS (
     FROM shared_features s JOIN shared_features o USING (run_id, model_name, fold_a, fold_b)
     GROUP BY ALL
 )
-SELECT run_id, model_name, fold_a, fold_b, count(*) AS n_features, nullif(corr(rank_a, rank_b), 'NaN') AS rank_correlation
+SELECT run_id, model_name, fold_a, fold_b, count(*) AS n_features,
+       nullif(corr(rank_a, rank_b), 'NaN') AS rank_correlation
 FROM ranks
 GROUP BY ALL

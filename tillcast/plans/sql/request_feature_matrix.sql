@@ -1,5 +1,6 @@
 WITH extended AS (
-    SELECT store, week_end, y FROM panel FULL JOIN (SELECT DISTINCT store, week_end FROM dept_requests) USING (store, week_end)
+    SELECT store, week_end, y
+    FROM panel FULL JOIN (SELECT DISTINCT store, week_end FROM dept_requests) USING (store, week_end)
 )
 SELECT store, week_end, floor((week_end - (SELECT max(week_end) FROM panel)) / 7)::INT AS horizon,
        store IN (SELECT store FROM panel) AS has_history,

@@ -7,7 +7,8 @@ WITH members AS (
            (manifest -> '$.horizon_weeks')::TEXT AS weeks_text
     FROM newest_writes
 )
-SELECT run_id, CASE WHEN details IS NULL THEN 'missing' WHEN manifest IS NULL THEN 'malformed' ELSE 'ok' END AS details_state,
+SELECT run_id,
+       CASE WHEN details IS NULL THEN 'missing' WHEN manifest IS NULL THEN 'malformed' ELSE 'ok' END AS details_state,
        try_cast(regexp_extract(train_end, '^"([0-9]{4}-[0-9]{2}-[0-9]{2})"$', 1) AS DATE) AS train_end_date,
        try_cast(regexp_extract(valid_end, '^"([0-9]{4}-[0-9]{2}-[0-9]{2})"$', 1) AS DATE) AS valid_end_date,
        valid_end_date - 7 * floor((valid_end_date - train_end_date) / 7)::INT AS train_cut,

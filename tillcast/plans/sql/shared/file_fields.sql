@@ -29,7 +29,8 @@ SELECT file_id, file_kind, line_no, column_name, field,
             WHEN NOT CASE WHEN column_name IN ('Store', 'Dept', 'Size') THEN regexp_full_match(field, '[0-9]{1,18}')
                           WHEN column_name = 'IsHoliday' THEN lower(field) IN ('true', 'false')
                           WHEN column_name = 'Type' THEN true
-                          WHEN column_name = 'Date' THEN regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND field >= '0001'
+                          WHEN column_name = 'Date' THEN regexp_full_match(field, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                              AND field >= '0001'
                                                          AND try_cast(field AS DATE) IS NOT NULL
                           ELSE regexp_full_match(field, '-?[0-9]+([.][0-9]+)?') END THEN 'type' END AS check_name
 FROM fields

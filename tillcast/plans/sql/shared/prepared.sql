@@ -13,7 +13,8 @@ WITH weeks AS (
            ),
            lag(weekly_sales, 1) OVER by_date AS lag_1, lag(weekly_sales, 4) OVER by_date AS lag_4,
            lag(weekly_sales, 12) OVER by_date AS lag_12, lag(weekly_sales, 52) OVER by_date AS lag_52,
-           (lag_1 + lag(weekly_sales, 2) OVER by_date + lag(weekly_sales, 3) OVER by_date + lag_4) / 4 AS rolling_mean_4w,
+           (lag_1 + lag(weekly_sales, 2) OVER by_date + lag(weekly_sales, 3) OVER by_date + lag_4) / 4
+               AS rolling_mean_4w,
            if(store_type IS NULL, NULL, dense_rank() OVER (ORDER BY store_type NULLS LAST) - 1)::INT AS type_encoded
     FROM weeks LEFT JOIN conditions USING (store, week_end, is_holiday) LEFT JOIN stores USING (store)
     WINDOW by_date AS (PARTITION BY store ORDER BY week_end)

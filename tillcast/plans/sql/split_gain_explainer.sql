@@ -14,7 +14,8 @@ WITH RECURSIVE explained AS (
             FROM members JOIN tree_values USING (store, week_end)
             WINDOW whole AS (PARTITION BY feature),
                    low AS (PARTITION BY feature ORDER BY x, store, week_end),
-                   high AS (PARTITION BY feature ORDER BY x, store, week_end ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+                   high AS (PARTITION BY feature ORDER BY x, store, week_end
+                       ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
         ), best AS (
             SELECT * EXCLUDE (least_mse), coalesce(node_mse - weighted_mse, 0) AS gain
             FROM (SELECT *, min(weighted_mse) OVER (PARTITION BY feature) AS least_mse FROM sides)

@@ -6,7 +6,8 @@ WITH pairs AS (
     SELECT count(*) OVER low AS n_left, count(*) OVER high AS n_right, (x + lead(x) OVER (ORDER BY x)) / 2 AS threshold,
            (n_left * var_pop(y) OVER low + n_right * var_pop(y) OVER high) / (n_left + n_right) AS weighted_mse
     FROM pairs
-    WINDOW low AS (ORDER BY x ROWS UNBOUNDED PRECEDING), high AS (ORDER BY x ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+    WINDOW low AS (ORDER BY x ROWS UNBOUNDED PRECEDING),
+           high AS (ORDER BY x ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
     QUALIFY lead(x) OVER (ORDER BY x) > x
 )
 SELECT *, threshold BETWEEN (SELECT quantile_cont(x, 0.005) FROM pairs) AND (SELECT quantile_cont(x, 0.995) FROM pairs)

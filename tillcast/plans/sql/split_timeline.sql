@@ -1,6 +1,7 @@
 WITH placed AS (
     SELECT store, week_end,
-           CASE WHEN week_end <= '2012-01-02' THEN 1 WHEN week_end IN (FROM calibration_weeks) THEN 3 ELSE 2 END AS place
+           CASE WHEN week_end <= '2012-01-02' THEN 1
+                WHEN week_end IN (FROM calibration_weeks) THEN 3 ELSE 2 END AS place
     FROM panel
     WHERE week_end <= '2012-12-31'
     UNION

@@ -1,6 +1,7 @@
 WITH centred AS (
     SELECT store, row_number() OVER (PARTITION BY store ORDER BY week_end) AS i, y - avg(y) OVER whole AS c,
-           count(*) OVER whole AS n, if(min(y) OVER whole < max(y) OVER whole, n * var_pop(y) OVER whole, NULL) AS squares
+           count(*) OVER whole AS n,
+           if(min(y) OVER whole < max(y) OVER whole, n * var_pop(y) OVER whole, NULL) AS squares
     FROM panel
     WINDOW whole AS (PARTITION BY store)
 )

@@ -6,6 +6,7 @@ WITH trended AS (
     FROM weekly_grid
     WINDOW by_date AS (PARTITION BY store ORDER BY week_end)
 )
-SELECT store, week_end, y, trend, if(n >= 104, raw_season - avg(raw_season) OVER (PARTITION BY store), NULL) AS seasonal,
+SELECT store, week_end, y, trend,
+       if(n >= 104, raw_season - avg(raw_season) OVER (PARTITION BY store), NULL) AS seasonal,
        y - trend - seasonal AS residual
 FROM (SELECT *, avg(y - trend) OVER (PARTITION BY store, i % 52) AS raw_season FROM trended)

@@ -1,6 +1,8 @@
 """CSV in and out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,31 +43,34 @@ def read_typed_csv(spark: SparkSession, path: str, contract: Contract) -> DataFr
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every ``*.csv`` file under ``folder``, ready for ``number_lines``.
+def _file_identity(uri: str) -> list[Column]:
+    """A file's id is a hash of its address, and its kind is the word that its name starts with."""
+    kind = F.regexp_extract(uri, "/([A-Za-z]*)[^/]*$", 1)
+    return [F.xxhash64(uri).alias("file_id"), kind.alias("file_kind"), F.col(uri).alias("file_name")]
 
-    A file's kind is the word that its name starts with, so ``train_0412.csv`` is a ``train`` file. Its id
-    is a hash of its path.
-    """
-    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return text.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.regexp_extract("_metadata.file_name", "^[A-Za-z]+", 0).alias("file_kind"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty ``*.csv`` file under a folder, without reading any of them."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return files.select(*_file_identity("_metadata.file_path"), "path")
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1, although many tasks read its blocks.
 
-    ``read_order`` is consecutive within a block, so only one row per block is sorted.
+def read_lines(files: DataFrame) -> DataFrame:
+    """The lines of listed files, numbered from 1 although many tasks read the blocks of a large one.
+
+    Only the paths are collected, which Spark holds for any scan. Within a block, lines get consecutive
+    ids, so just one row per block has to be sorted.
     """
-    lines = materialize(lines)
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n"), F.min("read_order").alias("first"))
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.select("path").collect()]
+    text = files.sparkSession.read.text(paths).select(
+        *_file_identity("_metadata.file_path"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+    )
+    lines = materialize(text)
+    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
     lines_before = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
-    shifts = blocks.select("file_id", "block", (lines_before + 1 - F.col("first")).alias("shift"))
-    line_no = (F.col("read_order") + F.col("shift")).cast("int").alias("line_no")
+    shifts = blocks.select("file_id", "block", (lines_before + 1 - F.col("first_id")).alias("shift"))
+    line_no = (F.col("id") + F.col("shift")).cast("int").alias("line_no")
     return lines.join(shifts, ["file_id", "block"]).select("file_id", "file_kind", "file_name", line_no, "line")

@@ -3,7 +3,7 @@
 Each write goes to a new numbered folder and counts only once its marker file exists. Nothing is
 overwritten, so a stopped job leaves earlier results intact, readers keep the version they started on, and
 no folder has to be renamed, which object stores cannot do atomically. Each folder expects one writer at a
-time. Old versions stay until the storage's own retention rules expire them.
+time. Versions that have been replaced stay until their owner removes them.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -31,10 +31,15 @@ class VersionedFolder:
         self.path = output_folder(spark, path)
         self._markers = Folder(spark, f"{self.path}/_versions")
 
+    def _numbers(self, marker: str) -> list[int]:
+        return sorted(int(name.removesuffix(marker)) for name in self._markers.names() if name.endswith(marker))
+
+    def _path_of(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
     def versions(self) -> list[str]:
         """The paths of the committed versions, oldest first."""
-        names = [name.removesuffix(_COMMITTED) for name in self._markers.names() if name.endswith(_COMMITTED)]
-        return [f"{self.path}/{name}" for name in sorted(names, key=lambda name: int(name[1:]))]
+        return [self._path_of(number) for number in self._numbers(_COMMITTED)]
 
     def latest(self) -> str:
         """The path of the newest committed version."""
@@ -46,11 +51,10 @@ class VersionedFolder:
     @contextmanager
     def new_version(self) -> Iterator[str]:
         """Yield an unused path, and commit it if the block ends without an error."""
-        taken = sum(name.endswith(_STARTED) for name in self._markers.names())
-        names = (f"v{number:06d}" for number in count(taken + 1))
-        name = next(name for name in names if self._markers.claim(name + _STARTED))
-        yield f"{self.path}/{name}"
-        self._markers.claim(name + _COMMITTED)
+        unused = count(max(self._numbers(_STARTED), default=0) + 1)
+        number = next(number for number in unused if self._markers.claim(f"{number}{_STARTED}"))
+        yield self._path_of(number)
+        self._markers.claim(f"{number}{_COMMITTED}")
 
     def read_appended(self, schema: StructType | str, table: str = "") -> DataFrame:
         """All versions of an append-only table together; empty before the first."""
@@ -66,7 +70,8 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write several tables side by side, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)))
+    stored = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, stored))
 
 
 def publish(frame: DataFrame, path: str | None) -> DataFrame:
@@ -163,6 +168,6 @@ class KeyedTable:
         return self._commit(changes, "changes" if n_parts else "full")
 
     def _commit(self, rows: DataFrame, part: str) -> DataFrame:
-        stamped = rows.withColumn("_version", F.lit(len(self._folder.versions()) + 1))
         with self._folder.new_version() as version:
+            stamped = rows.withColumn("_version", F.lit(int(version.rpartition("/v")[2])))
             return write_table(stamped, f"{version}/{part}").drop("_version")

@@ -1,7 +1,7 @@
 """Store-week totals and forecast accuracy, kept current while sales stream in.
 
 Adjustments can arrive months late and all of them count, so there is no watermark. The state is one small
-row per store-week; on a large chain, choose Spark's RocksDB state store to keep it off the heap.
+row per store-week, which the library's own session keeps in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
