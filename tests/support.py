@@ -21,8 +21,11 @@ def start_session() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "3",
         "spark.log.level": "ERROR",
-        # Thousands of tiny jobs never repay the optimizing compiler.
+        # Thousands of tiny jobs never repay the optimizing compiler, large memory pages or checksum files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.buffer.pageSize": "1m",
+        "spark.shuffle.checksum.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session("local[4]", options)
 

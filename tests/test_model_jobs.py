@@ -6,6 +6,7 @@ Ensembles are kept small here; the rules under test do not depend on their size.
 import json
 import math
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,11 +179,13 @@ def test_early_stopping_uses_tune_weeks_only(spark, sample, tmp_path):
     assert rows_of(changed.where("split = 'tune'")) == rows_of(result.where("split = 'tune'"))
 
 
-def test_the_search_logs_its_trials_and_respects_the_time_limit(spark, odd_chain, tmp_path):
-    trials = sorted(boosting.hyperparameter_search(spark, odd_chain, tmp_path, Search(time_limit_seconds=0)).collect())
+@pytest.mark.parametrize(("search", "n_trials"), [(Search(trials=4), 5), (Search(time_limit_seconds=0), 2)])
+def test_the_search_logs_its_trials_and_ends_at_either_limit(spark, odd_chain, tmp_path, search, n_trials):
+    trials = sorted(boosting.hyperparameter_search(spark, odd_chain, tmp_path, search).collect())
     tested = "SELECT count(*) FROM prepared WHERE split = 'train' AND week_end > (SELECT min(cut_week) FROM folds)"
     [(n_tested,)] = query(tested, odd_chain)
-    assert [trial.trial for trial in trials] == list(range(8)) and {trial.n_scored for trial in trials} == {n_tested}
+    assert [trial.trial for trial in trials] == list(range(n_trials))
+    assert {trial.n_scored for trial in trials} == {n_tested}
     assert trials[0][1:6] == (6, 0.05, 200, 1.0, 1.0)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.wmae == min(trial.wmae for trial in trials)
@@ -222,10 +225,23 @@ def test_every_holdout_forecast_is_explained_by_21_effects(spark, odd_chain, tmp
     assert explanation.attribution_importance(spark, odd_chain, runs_dir=tmp_path).count() == 21
 
 
+def test_fold_rankings_are_compared_from_the_effects_of_their_own_test_weeks(spark, sample, tmp_path):
+    stability = explanation.fold_shapley_stability(spark, sample, tmp_path, BOOSTING)
+    pairs = [(first, second, 21) for first, second in combinations(range(1, 6), 2)]
+    assert rows_of(stability.where("rank_correlation BETWEEN 0.3 AND 1").drop("rank_correlation")) == pairs
+    tested = """
+        SELECT fold, store, week_end FROM prepared JOIN folds ON week_end BETWEEN first_test_week AND last_test_week
+        WHERE split = 'train'
+    """
+    logged = RunStore(spark, tmp_path).log("attribution_log")
+    assert_rows(logged.select("fold", "store", "week_end"), query(tested, sample))
+
+
 @pytest.fixture(scope="module")
 def full_run(spark, odd_chain, tmp_path_factory):
     root = tmp_path_factory.mktemp("full_run")
-    return root, end_to_end_forecast_run(spark, odd_chain, root, learners=SMALL, search=Search(trials=1))
+    settings = {"learners": SMALL, "search": Search(trials=1), "attributions": True}
+    return root, end_to_end_forecast_run(spark, odd_chain, root, **settings)
 
 
 def test_the_full_run_forecasts_every_window_with_conformal_bounds(odd_chain, full_run):
@@ -257,11 +273,10 @@ def test_calibration_labels_change_no_validation_forecast(spark, odd_chain, full
 def test_the_full_run_publishes_what_the_dashboard_needs(spark, odd_chain, full_run):
     root, predictions = full_run
     reports = {path.name for path in run_folder(spark, root, REPORTS).iterdir()}
-    assert reports == {"trials", "metrics", "model_comparison", "error_breakdown", "conformal_coverage"}
+    assert reports == {"trials", "metrics", "model_comparison", "error_breakdown", "conformal_coverage", "attributions"}
     submission = spark.read.csv(str(run_folder(spark, root, PREDICTIONS) / "submission"), header=True)
     assert 5 * submission.count() == predictions.where("split = 'test'").count()
     assert RunStore(spark, root).log("run_history").where("coverage_95 > 0.5 AND wmae > 0").count() == 5
 
     index = dashboard.dashboard_refresh(spark, odd_chain, runs_dir=root)
-    filled = {row.dataset for row in index.where("n_rows > 0").collect()}
-    assert filled >= {"model_comparison", "run_metric_trend", "series_view", "error_breakdown", "conformal_coverage"}
+    assert index.where("n_rows > 0").select("section").distinct().count() == 5

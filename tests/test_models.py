@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, session_settings
 from tillcast.limits import BROADCAST_TREE_NODES, EXAMPLES_PER_TASK
-from tillcast.models import training
+from tillcast.models import prediction, training
 from tillcast.models.cluster_fit import estimator, feature_array, lay_out
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, RandomForest
 from tillcast.models.prediction import explain, for_each_model, predict, staged_rmse
@@ -139,7 +139,8 @@ def test_row_order_and_partitioning_do_not_change_a_model(examples, models):
     assert forecasts(examples, refitted) == forecasts(examples, models)
 
 
-def test_saved_models_predict_the_same_whether_broadcast_or_joined(spark, examples, models, tmp_path):
+def test_saved_models_predict_the_same_whether_broadcast_or_joined(spark, examples, models, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction, "_ROWS_PER_CHUNK", 400)
     for name in LEARNERS:
         save_models(models, [name], tmp_path)
     expected = forecasts(examples, models)
@@ -183,7 +184,7 @@ def test_shapley_values_equal_the_average_over_all_coalitions(arrays):
     assert not effects[:, FEATURES.index("constant")].any()
 
 
-def test_effects_add_up_to_the_forecast_in_every_chunk(examples, models):
+def test_effects_add_up_to_the_forecast(examples, models):
     explained = explain(for_each_model(examples, ["boosting", "tree"]), models, ["horizon"]).collect()
     assert len(explained) == 3000
     for row in explained:

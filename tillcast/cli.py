@@ -79,6 +79,7 @@ def _parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--settings", type=Path, help="a TOML file with the job's keyword arguments")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one line of such a file")
     parser.add_argument("--master", help="a Spark master such as local[8]; leave out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return parser
 
 
@@ -94,7 +95,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         publishes_itself = "out_dir" in arguments
         if options.out and publishes_itself:
             arguments["out_dir"] = options.out
-        result = known[options.job](build_session(options.master), options.data, **arguments)
+        spark = build_session(options.master, dict(setting.partition("=")[::2] for setting in options.conf))
+        result = known[options.job](spark, options.data, **arguments)
         if options.out and not publishes_itself:
             result = publish(result, options.out)
         result.show(truncate=False)

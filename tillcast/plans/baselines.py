@@ -42,8 +42,11 @@ def baseline_training_run(
     settings = {"data_dir": str(data_dir), "split": split, "features": features, "tree": tree}
     with RunStore(spark, out_dir).start("baseline_fit", [REPORTS], settings) as run:
         tables = Tables(spark, data_dir)
-        failed_inputs = report_failures(column_checks(tables.inputs), strict)
-        sales = materialize(roll_up(tables.sales).drop("n_rows", "n_depts"))
+        failed_inputs, sales = run_concurrently(
+            spark,
+            lambda: report_failures(column_checks(tables.inputs), strict),
+            lambda: materialize(roll_up(tables.sales).drop("n_rows", "n_depts")),
+        )
         rolled = {STORE_WEEK_SALES: sales, STORE_WEEK_REQUESTS: roll_up(tables.requests)}
         rows = hide_validation_labels(sales.withColumnRenamed("weekly_sales", "y").dropna(subset="y"), split)
 

@@ -25,8 +25,8 @@ STREAM_SCHEMAS = {
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Make every NaN a null. Spark takes NaN for a very large number, which would spoil sums and ranks."""
-    doubles = [name for name, kind in frame.dtypes if kind == "double"]
-    return frame.withColumns({name: F.nanvl(f"`{name}`", F.lit(None)) for name in doubles})
+    cleaned = [f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in frame.dtypes]
+    return frame.selectExpr(*cleaned)
 
 
 class Tables:
