@@ -17,7 +17,7 @@ from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, L
 from tillcast.models.store import load_models
 from tillcast.plans import accuracy, baselines, boosting, dashboard, direct, explanation, runs, scoring
 from tillcast.plans.full_run import end_to_end_forecast_run
-from tillcast.settings import Search
+from tillcast.settings import Backtest, Search
 from tillcast.sources.published import VersionedFolder
 from tillcast.sources.runs import PREDICTIONS, REPORTS, RunStore
 
@@ -129,6 +129,14 @@ def test_the_experiment_scores_all_models_on_the_same_rows(spark, odd_chain, tmp
     assert accuracy.chain_total_wape(spark, odd_chain, runs_dir=tmp_path).count() == 5
 
 
+def test_a_fold_too_short_to_learn_a_horizon_still_scores_every_model(spark, sample):
+    [(n_weeks,)] = query("SELECT count(DISTINCT week_end) FROM prepared WHERE split = 'train'", sample)
+    two_weeks_to_learn_from = Backtest(horizons=2, n_folds=1, test_weeks=n_weeks - 2)
+    metrics = direct.direct_horizon_experiment(spark, sample, learners=SMALL, backtest=two_weeks_to_learn_from)
+    unlearned = metrics.where("stage = 'cv' AND horizon = 2").collect()
+    assert [(row.n, row.mae) for row in unlearned] == [(unlearned[0].n, pytest.approx(unlearned[0].mae))] * 5
+
+
 def test_uploads_are_scored_by_model_or_by_formula(spark, odd_chain, tmp_path, caplog):
     scored = scoring.batch_score_uploads(spark, odd_chain, tmp_path)
     modelled = "model_name = 'decision_tree' AND horizon <= 10"
@@ -146,14 +154,14 @@ def test_uploads_are_scored_by_model_or_by_formula(spark, odd_chain, tmp_path, c
 def test_a_csv_is_scored_with_a_saved_model_whatever_columns_it_has(spark, odd_chain, tmp_path):
     direct.direct_tree_forecast(spark, odd_chain, tmp_path)
     upload = tmp_path / "upload.csv"
-    upload.write_text("Note,Lag_52,Rolling_Mean_4w,Weekly_Sales\nplan a,4000,8000,6000\nplan b,4000,8000,NA\n")
+    upload.write_text("No.,y_pred,Lag_52,Rolling_Mean_4w,Weekly_Sales\n01,high,4000,8000,6000\n02,,4000,8000,NA\n")
 
     def score(model_name):
         summary = scoring.score_csv(spark, upload, tmp_path / "models", model_name, 3, tmp_path / model_name).first()
         return summary, spark.read.csv(VersionedFolder(spark, tmp_path / model_name).latest(), header=True).collect()
 
     summary, rows = score("decision_tree")
-    assert [(row.Note, row.scored_by) for row in rows] == [("plan a", "model"), ("plan b", "model")]
+    assert [(row["No."], row.y_pred, row.scored_by) for row in rows] == [("01", "high", "model"), ("02", None, "model")]
     assert rows[0].predicted_sales == rows[1].predicted_sales and summary.n_labelled == 1
     summary, _ = score("random_forest")
     assert (summary.total_predicted, summary.mae) == (10_000.0, 1000.0)
