@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.limits import ORDERED_ROWS_PER_TASK
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize_sized
 
 NamedColumns = Mapping[str, Column] | None
 
@@ -68,9 +68,10 @@ def with_preceding(
         return windowed(frame, keys, lambda name: F.lit(None))
 
     # Slice bounds come from a sample, so the slices must be fixed before they are read twice.
-    sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = materialize_sized(ranged, F.max("_slice"))
     slice_keys = [*keys, "_slice"]
-    if sliced.rdd.getNumPartitions() <= 1:
+    if last_slice == 0:
         return windowed(sliced, slice_keys, lambda name: F.lit(None))
 
     summaries = sliced.groupBy(*slice_keys).agg(*(item.fold(item.value).alias(item.name) for item in running))
