@@ -54,8 +54,11 @@ class DecisionList:
 
 
 def _best_condition(features: pd.DataFrame, target: pd.Series) -> Condition | None:
-    """The condition of greatest gain; of equal ones, that with the widest gap around its threshold."""
-    best, best_merit = None, (0.0, np.inf)
+    """The condition of greatest gain, which counts up to double if no example lies near its threshold.
+
+    So a few wrong labels cannot pull a threshold out of a clear gap.
+    """
+    best, best_merit = None, 1e-9
     for name, column in features.items():
         by_value = target.groupby(column).agg(["sum", "size"])
         values, (hits, sizes) = by_value.index.to_numpy(float), by_value.cumsum().to_numpy(float).T
@@ -63,11 +66,9 @@ def _best_condition(features: pd.DataFrame, target: pd.Series) -> Condition | No
             continue
         gaps = np.diff(values) / (values[-1] - values[0])
         for above, hit, size in ((False, hits[:-1], sizes[:-1]), (True, hits[-1] - hits[:-1], sizes[-1] - sizes[:-1])):
-            gains = np.round(hit * np.log2(np.maximum(hit, 1) / size / target.mean()), 9)
-            at = np.lexsort([gaps, gains])[-1]
-            if (gains[at], gaps[at]) > best_merit:
-                best_merit = gains[at], gaps[at]
-                best = Condition(name, above, float(values[at] + values[at + 1]) / 2)
+            merits = hit * np.log2(np.maximum(hit, 1) / size / target.mean()) * (1 + gaps)
+            if merits[at := merits.argmax()] > best_merit:
+                best, best_merit = Condition(name, above, float(values[at] + values[at + 1]) / 2), merits[at]
     return best
 
 

@@ -72,7 +72,7 @@ GENERATORS = [
 _TRIGGER = r"[0-9@]|[\[(]at[\])]"
 
 _IS_WELL_FORMED: dict[str, Callable[[str], object]] = {
-    "email": regex.compile(r"\W(?!(?:png|jpe?g|gif|svg|css|js)$)\p{L}{2,12}$").search,
+    "email": regex.compile(r"\W\p{L}{2,12}$").search,
     "ip": _is_address,
     "card": lambda text: passes_luhn(_digits(text)),
     "phone": lambda text: 7 <= len(_digits(text)) <= 15,

@@ -27,11 +27,11 @@ _TELLING = {
 }
 # Shapes that are personal only after a word that says so:
 _AMBIGUOUS = {"phone": ("%#########", "%##-####", "%## %## ###"), "ssn": ("1##%#%###",), "card": ("%###############",)}
-# Dates, times, amounts, versions, file names and codes:
+# Dates, times, amounts, versions, prices and codes:
 _HARMLESS = (
     *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:3#:4#", "20##-0%-1# 1#:3#", "16########", "16###########"),
     *("$%#######", "%##.##", "%#.######", "%# ### ###", "%#.###.###", "%#-%#", "%##-%##", "%# %# %# %#", "978-%-###-#####-#"),
-    *("%.%#.9##.#", "????@2x.png", "??????@1.%.#", "**:**:**:**:**:**", "AB##############", "??-%#######", "/%########/?"),
+    *("%.%#.9##.#", "?????? @ %#.##", "**:**:**:**:**:**", "AB##############", "??-%#######", "/%########/?"),
 )
 _PLACEHOLDERS = {"#": string.digits, "%": "2345678", "?": string.ascii_lowercase, "*": "0123456789abcdef"}
 _SNIPPET_CHARACTERS = 120
