@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
-from tillcast.llm.frames import stage, whole_text
+from tillcast.llm.frames import join_staged, stage, whole_text
 from tillcast.llm.spans import let, running
-from tillcast.operators.combining import lookup
 from tillcast.operators.ordering import with_preceding
 
 # The order of turns that share a number; other roles come first.
@@ -80,8 +79,8 @@ def maximal_turns(log: DataFrame) -> DataFrame:
     distinct = openings.agg(F.min("entry.conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = hashed.where("position > 0").select(F.col("before").alias("whole")).distinct()
     maximal = distinct.join(continued, "whole", "left_anti").select(F.struct("conv_id").alias("conversation"), "n_copies")
-    kept = lookup(hashed, maximal, ["conversation"], "inner").select("entry", "n_copies", "position")
-    return lookup(turns, kept, ["entry"], "inner").select("entry.conv_id", "n_copies", "position", "role", "text")
+    kept = join_staged(hashed, maximal, ["conversation"], "inner").select("entry", "n_copies", "position")
+    return join_staged(turns, kept, ["entry"], "inner").select("entry.conv_id", "n_copies", "position", "role", "text")
 
 
 def _render(turns: Column, template: Template) -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import stage, written
+from tillcast.llm.frames import compact, stage, written
 from tillcast.operators.combining import lookup
 
 
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     its ends (after Liu and Tarjan, 2019). Links never multiply, and paths halve until only stars are left.
     """
     ordered = [F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")]
-    links = links.where("id <> other").select(*ordered)
+    links, n_links = stage(links.where("id <> other").select(*ordered))
     while True:
-        parents, n_parents = stage(links.groupBy("id").agg(F.min("other").alias("parent")))
+        parents, n_parents = stage(compact(links.groupBy("id").agg(F.min("other").alias("parent")), n_links))
         joined = lookup(links, parents, ["id"], "inner", n_parents)
         joined = lookup(joined, parents.toDF("other", "above"), ["other"], "left", n_parents)
         to_parent = F.col("other") == F.col("parent")
@@ -26,6 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "other").alias("other"),
             (~to_parent | F.col("above").isNotNull()).alias("has_moved"),
         )
-        links = written(moved.where("id <> other").groupBy(*ordered).agg(F.max("has_moved").alias("has_moved")))
+        distinct = moved.where("id <> other").groupBy(*ordered).agg(F.max("has_moved").alias("has_moved"))
+        links = written(compact(distinct, n_links))
         if links.where("has_moved").isEmpty():
             return links.select("id", F.col("other").alias("component"))

@@ -1,6 +1,6 @@
 """Steps that the operators share: durable intermediate results, and adding results to documents."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ from tillcast.sources.scratch import materialize_sized, new_scratch_folder
 # Texts are processed this many bytes at a time, which bounds a task's memory and stays in the CPU's cache.
 SLICE_BYTES = 1 << 20
 
+_ROWS_PER_TASK = 8_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,6 +31,15 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def compact(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Merge the partitions of a frame of about ``n_rows`` rows where they are tiny, keeping every core busy.
+
+    Links and candidates are far fewer than the documents for which the shuffles are sized.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.coalesce(max(cores, min(n_rows // _ROWS_PER_TASK, 2**31 - 1)))
+
+
 def stage(frame: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
     """Checkpoint a frame in the shared folder; returns it, its row count and the aggregates ``sizes``.
 
@@ -39,9 +49,16 @@ def stage(frame: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize_sized(frame, F.count("*"), *sizes)
+        stored, n_rows, *measured = materialize_sized(frame, F.count("*"), *sizes)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    return compact(stored, n_rows), n_rows, *measured
+
+
+def join_staged(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Stage and count a table, then broadcast it if it is small, or else join it so that hot keys are split."""
+    stored, n_rows = stage(table)
+    return lookup(facts, stored, keys, how, n_rows)
 
 
 def written(frame: DataFrame) -> DataFrame:

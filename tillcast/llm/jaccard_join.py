@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import attach, per_text, row_key, spare_name, stage, written
+from tillcast.llm.frames import attach, join_staged, per_text, row_key, spare_name, stage
 from tillcast.llm.linking import collisions, exact_threshold, is_enough, open_lists, settle_crowds, similar_pairs
 from tillcast.llm.words import Words, lists, set_digests, shingle_lists, shingle_sets, structs
-from tillcast.operators.combining import lookup, union_all
+from tillcast.operators.combining import union_all
 
 # Shuffling one subset costs about as much as this many comparisons in a list scan.
 SUBSET_COST = 50
@@ -60,7 +60,7 @@ def _screen(described: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    texts = lookup(docs.select(row_key().alias("row"), "text"), chosen, ["row"], "inner").dropDuplicates(_DIGEST)
+    texts = join_staged(docs.select(row_key().alias("row"), "text"), chosen, ["row"], "inner").dropDuplicates(_DIGEST)
     shingles = per_text(partial(shingle_lists, width=width), "array<long>").alias("shingles")
     return stage(texts.select(F.monotonically_increasing_id().alias("id"), *_DIGEST, "size", shingles))[0]
 
@@ -68,10 +68,10 @@ def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
 def _prefix_entries(sets: DataFrame, threshold: Fraction, subset_size: int) -> DataFrame:
     """The prefix shingles of each set. ``merit`` is the most it can share if its first matches include this one."""
     postings = sets.select("id", "size", F.explode("shingles").alias("key"))
-    shared, n_shared = stage(postings.groupBy("key").count().where("count > 1"))
+    shared = postings.groupBy("key").count().where("count > 1")
     remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY count DESC, key)")
-    ranked = lookup(postings, shared, ["key"], "inner", n_shared).withColumn("merit", remaining + subset_size - 1)
-    return stage(ranked.where(_may_link(F.col("merit"), threshold)).drop("count"))[0]
+    ranked = join_staged(postings, shared, ["key"], "inner").withColumn("merit", remaining + subset_size - 1)
+    return stage(ranked.where(_may_link(F.col("merit"), threshold)).withColumnRenamed("count", "length"))[0]
 
 
 def size_boundary(costs: Iterable[tuple[int, int, float]], subset_size: int) -> int:
@@ -127,16 +127,16 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, subset_size: in
     describe = partial(_describe, width, min(1.0, _SCREEN_MARGIN * (1 - threshold)))
     description = per_text(describe, "size long, high long, low long, screened array<long>")
     described, _ = stage(docs.select(row_key().alias("row"), F.inline(F.array(description))))
-    sets = _load_sets(docs, stage(_screen(described, ratio))[0], width)
+    sets = _load_sets(docs, _screen(described, ratio), width)
 
     entries, links = settle_crowds(_prefix_entries(sets, ratio, subset_size), sets, ratio)
     found = similar_pairs(_overlap_join(entries, ratio, subset_size, boundary), sets, ratio)
-    components = connected_components(written(links.union(found)))
+    components = connected_components(links.union(found))
 
     digests = sets.select("id", F.struct(*_DIGEST).alias("digest"))
-    rooted = lookup(components, digests.toDF("component", "root"), ["component"], "inner")
+    rooted = join_staged(components, digests.toDF("component", "root"), ["component"], "inner")
     roots = digests.join(rooted.hint("merge"), "id").select("digest", "root")
-    rows = lookup(described.select("row", "size", F.struct(*_DIGEST).alias("digest")), roots, ["digest"])
+    rows = join_staged(described.select("row", "size", F.struct(*_DIGEST).alias("digest")), roots, ["digest"], "left")
     return stage(rows.select("row", "size", F.when(F.col("size") > 0, F.coalesce("root", "digest")).alias("group")))[0]
 
 
@@ -157,8 +157,8 @@ def jaccard_components(
     rows = _grouped_rows(docs, width, threshold, subset_size, boundary)
     linkable = rows.where("group IS NOT NULL")
     groups = linkable.groupBy("group").agg(F.min("row.doc_id").alias("smallest"), F.count("*").alias("members"))
-    found = union_all([lookup(linkable, groups.where("members > 1"), ["group"]), rows.where("group IS NULL")])
-    return found.select(
+    grouped = join_staged(linkable, groups.where("members > 1"), ["group"], "left")
+    return union_all([grouped, rows.where("group IS NULL")]).select(
         "row.doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("smallest", "row.doc_id").alias("component_id"),
@@ -175,7 +175,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     rows = _grouped_rows(docs, width, threshold, 2, None).where("group IS NOT NULL")
     first = F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"].alias("first")
     groups = rows.groupBy("group").agg(first, F.count("*").alias("members")).where("members > 1")
-    ranked = lookup(rows, groups, ["group"], "inner").selectExpr("row AS key", "row = first AS value")
+    ranked = join_staged(rows, groups, ["group"], "inner").selectExpr("row AS key", "row = first AS value")
     # Only two kinds of rows need a decision: those that go, and first ones that are themselves repeated.
     decided = ranked.groupBy("key", "value").count().where("NOT value OR count > 1")
     decisions, n_decisions, n_repeated = stage(decided, F.count_if("value"))

@@ -1,6 +1,6 @@
 """From lists of sets that may be similar to the exact components of the similarity graph.
 
-An entry puts the set ``id`` on the list ``key``, and similar sets share a list. A large group of near copies
+An entry puts the set ``id``, which is not negative, on the list ``key``, and similar sets share a list. A large group of near copies
 makes long lists whose pairs would be far too many to check. But a pair that is already connected need not be
 checked at all. So long lists are first compared with a few pivots, which joins most of such a group into one
 class, and only pairs from different classes are left. No connection is lost by this.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import stage, written
+from tillcast.llm.frames import compact, join_staged, stage
 from tillcast.operators.combining import lookup
 
 # A list of more entries than this is compared with pivots first.
@@ -23,6 +23,7 @@ CROWDED = 32
 # A list of more entries than this is split among tasks.
 BLOCK_ENTRIES = 512
 _PIVOT_DRAWS = 4
+_NO_CLASS = -1
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -34,10 +35,10 @@ def exact_threshold(threshold: float) -> Fraction:
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Those of the distinct pairs ``(id, other)`` whose ``shingles`` in ``sets`` reach the Jaccard threshold."""
-    pairs, _ = stage(pairs)
-    involved = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    sets = lookup(sets.select("id", "shingles"), involved, ["id"], "left_semi")
-    both = pairs.join(sets.hint("merge"), "id").join(sets.toDF("other", "others").hint("merge"), "other")
+    (pairs, n_pairs), sets = stage(pairs), sets.select("id", "shingles")
+    needed = compact(pairs.select("other").distinct(), n_pairs)
+    others = lookup(sets.toDF("other", "others"), needed, ["other"], "left_semi", n_pairs)
+    both = lookup(sets, pairs, ["id"], "inner", n_pairs).join(others.hint("merge"), "other")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
     return both.where(is_enough(shared, F.size("shingles"), F.size("others"), threshold)).select("id", "other")
 
@@ -61,30 +62,34 @@ def open_lists(entries: DataFrame, pivot_merit: Column | None = None) -> DataFra
     lists = classes.groupBy("key").agg(F.sum("led").alias("length"), F.max(F.struct("led", "best", "class")).alias("top"))
     mixed = lists.where("top.led < length")
     described = mixed.selectExpr("key", "length", "top.class AS leader", "top.led", "top.best.id AS pivot")
-    return lookup(entries, described, ["key"], "inner")
+    return join_staged(entries, described, ["key"], "inner")
 
 
 def settle_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Link the members of crowded lists to pivots, for as long as that halves the pairs left in such lists.
 
-    ``entries`` is staged and has ``key``, ``id`` and a ``merit`` that is high for sets typical of their group.
-    The first pivots are chosen by merit and later ones by hash. Returns the ``open_lists`` that are left,
-    and the links found.
+    ``entries`` is staged. It has ``key``, ``id``, a bound on the list's ``length``, and a ``merit`` that is
+    high for sets typical of their group. The first pivots are chosen by merit and later ones by hash.
+    Returns the entries that are left, as ``open_lists`` in which short lists have no leader, and the links found.
     """
-    own_columns = entries.columns
-    entries, links = entries.withColumn("class", F.col("id")), entries.selectExpr("id", "id AS other").limit(0)
-    is_pending, pending_before = (F.col("length") > CROWDED) & (F.col("class") != F.col("leader")), math.inf
+    is_crowded, links = F.col("length") > CROWDED, entries.selectExpr("id", "id AS other").limit(0)
+    is_pending, pending_before, n_links = is_crowded & (F.col("class") != F.col("leader")), math.inf, 0
+
+    def classified(some: DataFrame) -> DataFrame:
+        return lookup(some, links, ["id"], "left", n_links).select(*entries.columns, F.coalesce("other", "id").alias("class"))
+
+    crowded = entries.where(is_crowded)
     for sweep in count():
         merit = F.xxhash64("id", F.pmod("key", F.lit(_PIVOT_DRAWS)), F.lit(sweep)) if sweep else F.col("merit")
-        entries, _, pending = stage(open_lists(entries, merit), F.sum(F.when(is_pending, F.col("length").cast("double"))))
+        still_open = open_lists(classified(crowded).drop("length"), merit)
+        crowded, _, pending = stage(still_open, F.sum(F.when(is_pending, F.col("length").cast("double"))))
         if not 0 < 2 * pending <= pending_before:
-            return entries, links
-        pending_before = pending
-        trials = entries.where(is_pending).selectExpr("id", "pivot AS other").distinct()
-        classes = connected_components(written(links.union(similar_pairs(trials, sets, threshold))))
-        links = classes.toDF("id", "other")
-        classified = lookup(entries, classes, ["id"], "left", classes.count())
-        entries = classified.select(*own_columns, F.coalesce("component", "id").alias("class"))
+            break
+        trials = crowded.where(is_pending).selectExpr("id", "pivot AS other").distinct()
+        links = connected_components(links.union(similar_pairs(trials, sets, threshold))).toDF("id", "other")
+        pending_before, n_links = pending, links.count()
+    short = classified(entries.where(~is_crowded)).withColumns({"leader": F.lit(_NO_CLASS), "led": F.lit(0)})
+    return short.unionByName(crowded.drop("pivot")), links
 
 
 def collisions(probes: DataFrame, listed: DataFrame, condition: Column | None = None) -> DataFrame:

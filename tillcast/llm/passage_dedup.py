@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import attach, per_text, row_key, stage, written
+from tillcast.llm.frames import attach, join_staged, per_text, row_key, stage
 from tillcast.llm.linking import collisions, exact_threshold, settle_crowds, similar_pairs
 from tillcast.llm.spans import SPANS, merge_spans, replace_spans, total_length
 from tillcast.llm.words import (
@@ -130,10 +130,10 @@ def _distinct_paragraphs(units: DataFrame) -> DataFrame:
 def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
     """The ``component`` of each paragraph ``id`` that is linked to a smaller one."""
     banded = paragraphs.select("id", "merit", F.explode("bands").alias("key"))
-    shared, n_shared = stage(banded.groupBy("key").count().where("count > 1").select("key"))
-    entries, _ = stage(lookup(banded, shared, ["key"], "left_semi", n_shared))
+    shared = banded.groupBy("key").count().where("count > 1").toDF("key", "length")
+    entries, _ = stage(join_staged(banded, shared, ["key"], "inner"))
 
-    places = lookup(paragraphs.select("id", "row", "start", "end"), entries.select("id").distinct(), ["id"], "left_semi")
+    places = join_staged(paragraphs, entries.select("id").distinct(), ["id"], "left_semi")
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
     wanted, _, n_places = stage(wanted, F.sum(F.size("places")))
     cut = F.expr("transform(places, own -> struct(own.id, substring(text, own.start + 1, own.end - own.start) AS text))")
@@ -144,7 +144,7 @@ def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passag
     threshold = exact_threshold(passages.threshold)
     entries, links = settle_crowds(entries, sets, threshold)
     found = similar_pairs(collisions(entries, entries).distinct(), sets, threshold)
-    return connected_components(written(links.union(found)))
+    return connected_components(links.union(found))
 
 
 def _keepers(docs: DataFrame, units: DataFrame, passages: Passages) -> DataFrame:
@@ -154,7 +154,7 @@ def _keepers(docs: DataFrame, units: DataFrame, passages: Passages) -> DataFrame
     linked = lookup(paragraphs, components, ["id"], "left", components.count())
     clustered, _ = stage(linked.select(*_DIGEST, "keeper", "last", F.coalesce("component", "id").alias("cluster")))
     clusters = clustered.groupBy("cluster").agg(F.min("keeper").alias("keeper"), F.max("last").alias("last"))
-    of_paragraphs = lookup(clustered.drop("keeper", "last"), clusters.where("keeper < last"), ["cluster"], "inner")
+    of_paragraphs = join_staged(clustered.drop("keeper", "last"), clusters.where("keeper < last"), ["cluster"], "inner")
 
     excerpts = units.select("owner", F.inline("excerpts")).groupBy(*_DIGEST)
     of_excerpts = excerpts.agg(F.min("owner").alias("keeper"), F.max("owner").alias("last")).where("keeper < last")
