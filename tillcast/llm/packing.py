@@ -134,7 +134,7 @@ def pack_windows(documents: Iterable[Piece], packing: Packing) -> Iterator[list[
 
 def _documents(encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     for batch in batches:
-        for rows in slices(batch["text"], 4 * SLICE_BYTES):
+        for rows in slices(batch["text"], 2 * SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"][rows])
             ids, bounds = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
             for doc_id, (start, end) in zip(batch["doc_id"][rows].to_pylist(), pairwise(bounds.tolist()), strict=True):

@@ -1,6 +1,7 @@
 """Token ids of a batch of texts, from a ``tokenizers`` file."""
 
 import json
+import os
 from itertools import chain, pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ from tillcast.llm.words import Ragged, between, bounds_of, lists
 
 # Every non-ASCII white space character starts with one of these bytes in UTF-8.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 64
 _BYTES_PER_BATCH = 1 << 17
 
@@ -59,7 +60,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the tokenizer's own per-thread caches would pile up in a reused worker.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_before_spaces(json.loads(definition))
@@ -95,8 +100,15 @@ class Encoder:
         if len(self._words) > _CACHED_WORDS or self._words.nbytes > 32 * _CACHED_WORDS:
             self._forget()
         words, bounds = _cut_before_spaces(texts)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        n_known, self._words = len(self._words), coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
-        ids = self._ids.take(coded.indices[n_known:])
+        coded = words.dictionary_encode()
+        # The cache probes the few words at hand, which needs a far smaller hash table than the reverse.
+        codes = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+        ids = self._ids.take(places).take(coded.indices)
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
