@@ -89,3 +89,27 @@ def test_a_late_row_updates_its_week_and_the_weeks_that_look_back_at_it(spark, t
 
     load("later", (11, 2), (2, 3, -1.0), (2, 2, 0.0))
     assert changes() == [(friday(3), "updated", 9.0, 10.0)]
+
+
+def test_files_with_equal_or_earlier_load_times_are_merged_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    def load(name, amount, *day):
+        write_rows(tmp_path, "dept_sales", [(1, 1, friday(0), amount, False, datetime(2012, *day))], name)
+
+    def refreshed(folder):
+        return rows_of(incremental_feature_refresh(spark, tmp_path, tmp_path / folder).drop("change_kind"))
+
+    def upsert_then_stop(table, changes, upsert=KeyedTable.upsert):
+        upsert(table, changes)
+        raise RuntimeError("stopped before the merge was committed")
+
+    load("old", 10.0, 10, 1)
+    load("new", 5.0, 11, 3)
+    assert refreshed("kept")[0][2] == 15.0
+    load("equal", 100.0, 11, 3)
+    load("earlier", 1000.0, 11, 2)
+    load("before_the_cut_off", 10_000.0, 9, 1)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(KeyedTable, "upsert", upsert_then_stop)
+        refreshed("kept")
+    merged = refreshed("kept")
+    assert merged[0][2] == 11_115.0 and merged == refreshed("kept") == refreshed("from_scratch")

@@ -1,7 +1,7 @@
 """Merging newly loaded sales into a stored feature table.
 
-The table keeps each store-week's unrounded total and latest load time. So a merge reads only the sales
-rows loaded since, and recomputes only the stores that they touch.
+The table keeps each store-week's unrounded total, and a stream keeps track of the files that it includes.
+So a merge reads only new files, whatever their rows' load times, and recomputes only the stores they touch.
 """
 
 from datetime import datetime
@@ -16,11 +16,13 @@ from tillcast.functions.money import sum_of_cents, whole_cents
 from tillcast.functions.statistics import differs
 from tillcast.operators.features import lag_rolling_block
 from tillcast.settings import Features
+from tillcast.sources.literals import small_frame
 from tillcast.sources.published import KeyedTable
-from tillcast.sources.scratch import materialize_sized
+from tillcast.sources.scratch import materialize_sized, output_folder
 from tillcast.sources.tables import Tables
+from tillcast.streaming.sinks import drain
 
-_TOTALS = [*STORE_WEEK, "cents", "loaded_at"]
+_TOTALS = [*STORE_WEEK, "cents", "n_rows"]
 
 
 def incremental_feature_refresh(
@@ -33,24 +35,34 @@ def incremental_feature_refresh(
     """Bring the stored lags and rolling means up to date, including the later weeks that a late row changes.
 
     A table that does not exist yet is first built from the rows loaded before ``cut_off``. ``change_kind``
-    tells what the latest merge did to each row. Loads must become visible in the order of ``loaded_at``.
+    tells what the latest merge did to each row. Rows carry the number of the merge that last changed them,
+    so a merge that is replayed after a stop is recognised and skipped.
     """
-    sales = Tables(spark, data_dir).sales.where(F.col("weekly_sales").isNotNull())
-    table = KeyedTable(spark, out_dir, STORE_WEEK)
+    out_dir = output_folder(spark, out_dir)
+    sales = Tables(spark, data_dir).stream("dept_sales").where(F.col("weekly_sales").isNotNull())
     columns = {name: value for name, value in lag_rolling_block(features).items() if "_std_" not in name}
-    if not table.exists():
-        first = _with_features(_totals(sales.where(F.col("loaded_at") < _instant(cut_off))), columns)
-        table.upsert(first.withColumns({"change_kind": F.lit("unchanged"), "merge": F.lit(0)}))
-
-    stored = table.read()
-    loaded_through, merge = stored.agg(F.max("loaded_at"), F.zeroifnull(F.max("merge"))).first()
-    new_rows = sales.where(F.col("loaded_at") > _instant(loaded_through)) if loaded_through else sales
-    load, n_loaded = materialize_sized(_totals(new_rows), F.count("*"))
-    if n_loaded:
-        merge += 1
-        table.upsert(_changes(stored, load, columns).withColumn("merge", F.lit(merge)))
-    change_kind = F.when(F.col("merge") == merge, F.col("change_kind")).otherwise("unchanged")
-    return table.read().select(*STORE_WEEK, "y", *columns, change_kind.alias("change_kind"))
+    path = f"{out_dir}/features"
+
+    def unmerged(rows: DataFrame) -> DataFrame:
+        marks = {"change_kind": F.lit("unchanged"), "merge": F.lit(-1)}
+        return _with_features(_totals(rows), columns).withColumns(marks)
+
+    def merge(rows: DataFrame, number: int) -> None:
+        table = KeyedTable(rows.sparkSession, path, STORE_WEEK)
+        if number == 0:
+            is_old = F.coalesce(F.col("loaded_at") < _instant(cut_off), F.lit(False))
+            if not table.exists():
+                table.upsert(unmerged(rows.where(is_old)))
+            rows = rows.where(~is_old)
+        stored, (load, n_loaded) = table.read(), materialize_sized(_totals(rows), F.count("*"))
+        if n_loaded and stored.where(F.col("merge") == number).isEmpty():
+            table.upsert(_changes(stored, load, columns).withColumn("merge", F.lit(number)))
+
+    drain(sales.writeStream.foreachBatch(merge), out_dir)
+    stored = KeyedTable(spark, path, STORE_WEEK).read(unmerged(small_frame(spark, [], sales.schema)).schema)
+    is_latest = F.col("merge") == F.lit(stored.agg(F.max("merge")).first()[0])
+    change_kind = F.when(is_latest, F.col("change_kind")).otherwise("unchanged")
+    return stored.select(*STORE_WEEK, "y", *columns, change_kind.alias("change_kind"))
 
 
 def _instant(moment: datetime) -> Column:
@@ -60,7 +72,7 @@ def _instant(moment: datetime) -> Column:
 
 def _totals(sales: DataFrame) -> DataFrame:
     cents = sum_of_cents(F.col("weekly_sales")).alias("cents")
-    return sales.groupBy(*STORE_WEEK).agg(cents, F.max("loaded_at").alias("loaded_at"))
+    return sales.groupBy(*STORE_WEEK).agg(cents, F.count("*").alias("n_rows"))
 
 
 def _with_features(totals: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -71,15 +83,15 @@ def _changes(stored: DataFrame, load: DataFrame, columns: dict[str, Column]) ->
     """The rows to upsert: those that the load adds to, and those whose features it moves."""
     touched = stored.join(load.select("store").distinct(), "store", "left_semi")
     both = touched.select(*_TOTALS).unionByName(load)
-    totals = both.groupBy(*STORE_WEEK).agg(F.sum("cents").alias("cents"), F.max("loaded_at").alias("loaded_at"))
+    totals = both.groupBy(*STORE_WEEK).agg(F.sum("cents").alias("cents"), F.sum("n_rows").alias("n_rows"))
 
     values, old = ["y", *columns], F.col("old")
-    before = touched.select(*STORE_WEEK, F.struct(*values, "loaded_at").alias("old"))
+    before = touched.select(*STORE_WEEK, F.struct(*values, "n_rows").alias("old"))
     moved = reduce(or_, (differs(F.col(name), old[name]) for name in values))
     return (
         _with_features(totals, columns)
         .join(before, STORE_WEEK, "left")
         .withColumn("change_kind", F.when(old.isNull(), "inserted").when(moved, "updated").otherwise("unchanged"))
-        .where(~old.eqNullSafe(F.struct(*values, "loaded_at")))
+        .where(~old.eqNullSafe(F.struct(*values, "n_rows")))
         .drop("old")
     )
