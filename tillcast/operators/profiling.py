@@ -97,9 +97,9 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
         names[F.col("cell")[0]].alias("column_a"),
         names[F.col("cell")[1]].alias("column_b"),
         "n",
-        F.when(F.col("i") == F.col("j"), F.signum("r")).otherwise(without_noise("r")).alias("pearson_r"),
+        F.when(F.col("i") == F.col("j"), F.signum("r")).otherwise(F.col("r")).alias("pearson_r"),
     )
-    rank = F.row_number().over(Window.partitionBy("column_a").orderBy(r.desc(), "column_b"))
+    rank = F.row_number().over(Window.partitionBy("column_a").orderBy(without_noise(r).desc(), "column_b"))
     return matrix.withColumn("target_rank", F.when((F.col("column_a") == target) & r.isNotNull(), rank))
 
 

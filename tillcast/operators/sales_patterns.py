@@ -52,7 +52,7 @@ def store_levels(panel: DataFrame) -> DataFrame:
 
 def _store_variation(panel: DataFrame) -> DataFrame:
     """Store levels with the coefficient of variation ``cv``, for the stores that have one."""
-    varied = store_levels(panel).withColumn("cv", without_noise(F.try_divide("std_sales", "mean_sales")))
+    varied = store_levels(panel).withColumn("cv", F.try_divide("std_sales", "mean_sales"))
     return varied.where(F.col("cv").isNotNull())
 
 
@@ -178,7 +178,7 @@ def volatility_ranking(panel: DataFrame, stores: DataFrame) -> DataFrame:
     """Listed stores ranked by the variation of their sales; the top tenth are flagged as volatile."""
     varied = materialize(with_store_attributes(_store_variation(panel), stores, "inner"))
     threshold = exact_quantiles(varied, [], "cv", {"cv_p90": 0.9}).select("cv_p90")
-    ranked = with_rank(varied, [], [F.desc("cv"), "store"], "cv_rank", size="n_stores")
+    ranked = with_rank(varied, [], [without_noise("cv").desc(), "store"], "cv_rank", size="n_stores")
     return lookup(ranked, threshold, []).select(
         "store",
         "store_type",
@@ -186,7 +186,7 @@ def volatility_ranking(panel: DataFrame, stores: DataFrame) -> DataFrame:
         "std_sales",
         "cv",
         "cv_p90",
-        (F.col("cv") > F.col("cv_p90")).alias("is_volatile"),
+        (without_noise("cv") > without_noise("cv_p90")).alias("is_volatile"),
         "cv_rank",
         *_top_and_bottom_five("cv_rank"),
     )
