@@ -45,6 +45,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set the environment variable TEST_DATA_DIR to the folder that holds {name}.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -3,8 +3,10 @@
 Ensembles are kept small here; the rules under test do not depend on their size.
 """
 
+import inspect
 import json
 import math
+import shutil
 from dataclasses import replace
 from itertools import combinations
 
@@ -12,17 +14,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import altered_copy, assert_rows, friday, query, rows_of
-from tillcast.errors import DataContractError
-from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
+from tillcast.errors import DataContractError, MissingResultsError
+from tillcast.models import tuning
+from tillcast.models.learners import UNTUNED_BOOSTING, AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.store import load_models
+from tillcast.models.trees import Tree
 from tillcast.plans import accuracy, baselines, boosting, dashboard, direct, explanation, runs, scoring
-from tillcast.plans.full_run import end_to_end_forecast_run
+from tillcast.plans.full_run import end_to_end_forecast_run, saved_run_forecast
 from tillcast.settings import Backtest, Search
 from tillcast.sources.published import VersionedFolder
 from tillcast.sources.runs import PREDICTIONS, REPORTS, RunStore
 
-BOOSTING = GradientBoosting(n_rounds=15, max_depth=3, learning_rate=0.3)
-SMALL = Learners(DecisionTree(), RandomForest(n_trees=8), AdaBoost(n_rounds=8), BOOSTING)
+BOOSTING = GradientBoosting(n_rounds=3, max_depth=3, learning_rate=0.5)
+SMALL = Learners(DecisionTree(max_depth=5), RandomForest(n_trees=4, max_depth=5), AdaBoost(n_rounds=2), BOOSTING)
+SHORT = Backtest(horizons=2)
 DIRECT_JOBS = {
     "decision_tree": direct.direct_tree_forecast,
     "random_forest": direct.direct_forest_forecast,
@@ -32,6 +37,13 @@ DIRECT_JOBS = {
 LAST_TRAIN_WEEK = "(SELECT max(week_end) FROM prepared WHERE split = 'train')"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def small_trials():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tuning, "SEARCH_SPACE", tuning.SEARCH_SPACE | {"max_depth": (3, 4), "n_rounds": (1, 2)})
+        yield
+
+
 def with_other_sales_from(data_dir, target, first_week):
     """A copy of the data in which sales are three times as high from the given week on."""
     scaled = f"if(week_end >= '{first_week}', 3 * weekly_sales, weekly_sales) AS weekly_sales"
@@ -83,30 +95,54 @@ def test_importances_are_shares_of_at_most_seven_splits(spark, odd_chain, tmp_pa
     ranked = explanation.tree_feature_importance(spark, odd_chain, tmp_path).orderBy("importance_rank").collect()
     shares = [row.importance for row in ranked]
     assert len(shares) == 20 and shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
-    assert not any(shares[7:]) and {row.feature: row.importance for row in ranked}["day_of_week"] < shares[0]
+    assert not any(shares[7:])
     stored = spark.read.csv(str(run_folder(spark, tmp_path, REPORTS) / "feature_importance"), header=True)
     assert stored.count() == 20
 
 
+def test_a_constant_feature_has_no_importance(spark, sample):
+    importance = dict(explanation.tree_feature_importance(spark, sample).select("feature", "importance").collect())
+    assert query("SELECT DISTINCT isodow(week_end) FROM panel", sample) == [(5,)] and importance["day_of_week"] == 0
+
+
+def test_each_store_encoding_gets_its_own_tree_of_train_means(spark, odd_chain, tmp_path):
+    trial = baselines.store_encoding_trial(spark, odd_chain, tmp_path)
+    encoded = """
+        SELECT unnest(['label', 'target']), store, week_end, split, unnest([code, mean]), y FROM (
+            SELECT *, dense_rank() OVER (ORDER BY store) - 1 AS code,
+                   coalesce(avg(y) FILTER (split = 'train') OVER (PARTITION BY store),
+                            avg(y) FILTER (split = 'train') OVER ()) AS mean
+            FROM (SELECT *, if(week_end <= '2012-01-02', 'train', 'valid') AS split FROM panel))
+    """
+    assert_rows(trial.drop("y_pred"), query(encoded, odd_chain))
+    leaves = trial.groupBy("store_encoding", "y_pred").agg(F.avg(F.expr("IF(split = 'train', y_true, NULL)"))).collect()
+    assert 4 <= len(leaves) <= 16 and all(y_pred == pytest.approx(mean) for _, y_pred, mean in leaves)
+    version = VersionedFolder(spark, tmp_path).latest()
+    label, target, errors = (spark.read.parquet(f"{version}/{name}") for name in ("label", "target", "errors"))
+    assert set(label.columns) ^ set(target.columns) == {"store_code", "store_encoded"}
+    assert errors.where("wmae > 0 AND wmape > 0").count() == 2
+
+
 @pytest.mark.parametrize("name", DIRECT_JOBS)
 def test_direct_forecasts_cover_the_holdout_and_beat_the_mean(spark, sample, tmp_path, name):
-    forecasts = DIRECT_JOBS[name](spark, sample, tmp_path, SMALL.by_name()[name])
+    backtest = Backtest() if name == "decision_tree" else SHORT
+    forecasts = DIRECT_JOBS[name](spark, sample, tmp_path, SMALL.by_name()[name], backtest)
     holdout = f"""
         SELECT store, horizon, target_week, y_true,
                (SELECT avg(y_true) FROM examples t WHERE t.horizon = e.horizon AND t.target_week <= e.origin_week)
-        FROM examples e WHERE origin_week = {LAST_TRAIN_WEEK}
+        FROM examples e WHERE origin_week = {LAST_TRAIN_WEEK} AND horizon <= {backtest.horizons}
     """
     found, wanted = rows_of(forecasts), query(holdout, sample)
     assert [row[:4] for row in found] == [row[:4] for row in wanted]
     assert sum(abs(row[3] - row[4]) for row in found) < 0.7 * sum(abs(row[3] - row[4]) for row in wanted)
     saved = load_models(spark, tmp_path / "models").select("model_name", "horizon").distinct()
-    assert_rows(saved, [(name, horizon) for horizon in range(1, 11)])
+    assert_rows(saved, [(name, horizon) for horizon in range(1, backtest.horizons + 1)])
 
 
 def test_holdout_labels_do_not_reach_the_direct_models(spark, odd_chain, tmp_path):
     [(first_holdout_week,)] = query("SELECT min(week_end) FROM prepared WHERE split = 'val'", odd_chain)
     original, changed = (
-        direct.direct_forest_forecast(spark, folder, learner=SMALL.random_forest)
+        direct.direct_forest_forecast(spark, folder, learner=SMALL.random_forest, backtest=SHORT)
         for folder in (odd_chain, with_other_sales_from(odd_chain, tmp_path, first_holdout_week))
     )
     assert rows_of(original.drop("y_true")) == rows_of(changed.drop("y_true"))
@@ -114,27 +150,30 @@ def test_holdout_labels_do_not_reach_the_direct_models(spark, odd_chain, tmp_pat
 
 
 def test_the_experiment_scores_all_models_on_the_same_rows(spark, odd_chain, tmp_path):
-    metrics = direct.direct_horizon_experiment(spark, odd_chain, tmp_path, learners=SMALL)
+    metrics = direct.direct_horizon_experiment(spark, odd_chain, tmp_path, None, SMALL, replace(SHORT, n_folds=2))
     naive = """
         SELECT 'naive52', if(fold = 0, 'val', 'cv'), h, count(*), avg(e), sqrt(avg(e * e)), sum(e) / sum(y_true),
                sum(w * e) / sum(w)
         FROM (SELECT *, abs(y_true - y_pred) AS e, if(is_holiday, 5, 1) AS w, unnest([0, horizon]) AS h
-              FROM naive52_predictions)
+              FROM naive52_predictions WHERE horizon <= 2 AND fold IN (0, 4, 5))
         GROUP BY ALL
     """
     assert_rows(metrics.where("model_name = 'naive52'"), query(naive, odd_chain))
     assert {row["count"] for row in metrics.groupBy("stage", "horizon", "n").count().collect()} == {5}
     assert metrics.where("rmse < mae - 1e-9").isEmpty()
-    assert load_models(spark, tmp_path / "models").select("model_name", "horizon").distinct().count() == 40
+    assert load_models(spark, tmp_path / "models").select("model_name", "horizon").distinct().count() == 8
     assert accuracy.chain_total_wape(spark, odd_chain, runs_dir=tmp_path).count() == 5
 
 
-def test_a_fold_too_short_to_learn_a_horizon_still_scores_every_model(spark, sample):
+def test_a_fold_too_short_to_learn_a_horizon_is_marked_and_still_scores_every_model(spark, sample, tmp_path, caplog):
     [(n_weeks,)] = query("SELECT count(DISTINCT week_end) FROM prepared WHERE split = 'train'", sample)
     two_weeks_to_learn_from = Backtest(horizons=2, n_folds=1, test_weeks=n_weeks - 2)
-    metrics = direct.direct_horizon_experiment(spark, sample, learners=SMALL, backtest=two_weeks_to_learn_from)
+    metrics = direct.direct_horizon_experiment(spark, sample, tmp_path, None, SMALL, two_weeks_to_learn_from)
     unlearned = metrics.where("stage = 'cv' AND horizon = 2").collect()
     assert [(row.n, row.mae) for row in unlearned] == [(unlearned[0].n, pytest.approx(unlearned[0].mae))] * 5
+    stored = spark.read.parquet(str(run_folder(spark, tmp_path, PREDICTIONS) / "backtest")).where("is_fallback")
+    assert_rows(stored.select("model_name", "horizon", "fold").distinct(), [(name, 2, 1) for name in SMALL.by_name()])
+    assert "(horizon, fold) [(2, 1)]" in caplog.text
 
 
 def test_uploads_are_scored_by_model_or_by_formula(spark, odd_chain, tmp_path, caplog):
@@ -167,15 +206,16 @@ def test_a_csv_is_scored_with_a_saved_model_whatever_columns_it_has(spark, odd_c
     assert (summary.total_predicted, summary.mae) == (10_000.0, 1000.0)
 
 
-def test_early_stopping_uses_tune_weeks_only(spark, sample, tmp_path):
-    learner = replace(BOOSTING, learning_rate=1.0)
+def test_early_stopping_stops_fitting_and_uses_tune_weeks_only(spark, sample, tmp_path, monkeypatch):
+    learner, fitted, read_tree = replace(BOOSTING, n_rounds=200, learning_rate=1.0), [], Tree.of
+    monkeypatch.setattr(Tree, "of", lambda model: fitted.append(model) or read_tree(model))
     result = boosting.early_stopped_boosting(spark, sample, learner, patience=2)
     holdout = """
         SELECT store, week_end, if(dense_rank() OVER (ORDER BY week_end) <= 5, 'tune', 'calib'), weekly_sales
         FROM prepared WHERE split = 'val'
     """
     assert_rows(result.drop("y_pred", "best_round"), query(holdout, sample))
-    assert 1 <= result.first().best_round < learner.n_rounds
+    assert 1 <= result.first().best_round == len(fitted) - 2
 
     [(mean,)] = query("SELECT avg(weekly_sales) FROM prepared WHERE split = 'train'", sample)
     tune = result.where("split = 'tune'").collect()
@@ -187,14 +227,20 @@ def test_early_stopping_uses_tune_weeks_only(spark, sample, tmp_path):
     assert rows_of(changed.where("split = 'tune'")) == rows_of(result.where("split = 'tune'"))
 
 
-@pytest.mark.parametrize(("search", "n_trials"), [(Search(trials=4), 5), (Search(time_limit_seconds=0), 2)])
+@pytest.mark.parametrize("job", [boosting.hyperparameter_search, end_to_end_forecast_run])
+def test_the_default_search_is_a_hundred_trials_or_an_hour(job):
+    assert inspect.signature(job).parameters["search"].default == Search(trials=100, time_limit_seconds=3600)
+
+
+@pytest.mark.parametrize(("search", "n_trials"), [(Search(trials=2), 3), (Search(time_limit_seconds=0), 2)])
 def test_the_search_logs_its_trials_and_ends_at_either_limit(spark, odd_chain, tmp_path, search, n_trials):
-    trials = sorted(boosting.hyperparameter_search(spark, odd_chain, tmp_path, search).collect())
+    untuned = replace(UNTUNED_BOOSTING, n_rounds=1)
+    trials = sorted(boosting.hyperparameter_search(spark, odd_chain, tmp_path, search, untuned).collect())
     tested = "SELECT count(*) FROM prepared WHERE split = 'train' AND week_end > (SELECT min(cut_week) FROM folds)"
     [(n_tested,)] = query(tested, odd_chain)
     assert [trial.trial for trial in trials] == list(range(n_trials))
     assert {trial.n_scored for trial in trials} == {n_tested}
-    assert trials[0][1:6] == (6, 0.05, 200, 1.0, 1.0)
+    assert trials[0][1:6] == (6, 0.05, 1, 1.0, 1.0)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.wmae == min(trial.wmae for trial in trials)
 
@@ -204,8 +250,23 @@ def test_the_search_logs_its_trials_and_ends_at_either_limit(spark, odd_chain, t
     assert recorded == {"boosted_trees": trials[0].wmae, "boosted_trees_tuned": best.wmae}
 
 
-def test_group_forecasts_cover_39_weeks_with_a_fallback_for_new_stores(spark, odd_chain):
-    forecasts = boosting.horizon_group_forecast(spark, odd_chain, learner=BOOSTING)
+@pytest.fixture(scope="module")
+def group_run(spark, odd_chain, tmp_path_factory):
+    root = tmp_path_factory.mktemp("group_run")
+    return root, boosting.horizon_group_forecast(spark, odd_chain, root, BOOSTING)
+
+
+def test_a_run_without_scored_rows_fails_the_refresh_and_leaves_the_last_one(spark, odd_chain, group_run, tmp_path):
+    published = VersionedFolder(spark, tmp_path)
+    with published.new_version() as last_good:
+        pass
+    with pytest.raises(MissingResultsError, match="has actual sales"):
+        dashboard.dashboard_refresh(spark, odd_chain, tmp_path, runs_dir=group_run[0])
+    assert published.latest() == last_good
+
+
+def test_group_forecasts_cover_39_weeks_with_a_fallback_for_new_stores(odd_chain, group_run):
+    _, forecasts = group_run
     requested = """
         SELECT store, week_end, h::INT, CASE WHEN h <= 4 THEN '1-4' WHEN h <= 12 THEN '5-12' ELSE '13-39' END,
                store IN (SELECT store FROM panel),
@@ -248,8 +309,7 @@ def test_fold_rankings_are_compared_from_the_effects_of_their_own_test_weeks(spa
 @pytest.fixture(scope="module")
 def full_run(spark, odd_chain, tmp_path_factory):
     root = tmp_path_factory.mktemp("full_run")
-    settings = {"learners": SMALL, "search": Search(trials=1), "attributions": True}
-    return root, end_to_end_forecast_run(spark, odd_chain, root, **settings)
+    return root, end_to_end_forecast_run(spark, odd_chain, root, learners=SMALL, search=Search(trials=1))
 
 
 def test_the_full_run_forecasts_every_window_with_conformal_bounds(odd_chain, full_run):
@@ -281,10 +341,39 @@ def test_calibration_labels_change_no_validation_forecast(spark, odd_chain, full
 def test_the_full_run_publishes_what_the_dashboard_needs(spark, odd_chain, full_run):
     root, predictions = full_run
     reports = {path.name for path in run_folder(spark, root, REPORTS).iterdir()}
-    assert reports == {"trials", "metrics", "model_comparison", "error_breakdown", "conformal_coverage", "attributions"}
+    errors = {"metrics", "model_comparison", "tuning_before_after", "error_breakdown"}
+    assert reports == {*errors, "trials", "conformal_coverage", "attributions"}
     submission = spark.read.csv(str(run_folder(spark, root, PREDICTIONS) / "submission"), header=True)
     assert 5 * submission.count() == predictions.where("split = 'test'").count()
-    assert RunStore(spark, root).log("run_history").where("coverage_95 > 0.5 AND wmae > 0").count() == 5
+    assert RunStore(spark, root).log("run_history").where("coverage_95 > 0.5 AND wmae > 0").count() == 6
 
     index = dashboard.dashboard_refresh(spark, odd_chain, runs_dir=root)
-    assert index.where("n_rows > 0").select("section").distinct().count() == 5
+    assert [row.n_rows > 0 for row in index.collect()] == [True] * 9
+    view = dashboard.latest_series_view(spark, odd_chain, root).collect()
+    assert view and all(row.y_pred_lower < row.boosted_trees_tuned < row.y_pred_upper for row in view)
+    assert_rows(accuracy.tuning_before_after(spark, odd_chain, root).select("model_name"), [("boosted_trees",)])
+
+
+def test_the_six_saved_models_reproduce_the_published_forecasts(spark, odd_chain, full_run, tmp_path):
+    root, predictions = full_run
+    again = saved_run_forecast(spark, odd_chain, tmp_path, root).collect()
+    assert 5 * len(again) == 6 * predictions.where("split <> 'tune'").count()
+    assert all(row.y_pred == pytest.approx(row.y_published) and row.half_width > 0 for row in again)
+    naive = """
+        WITH train AS (SELECT * FROM panel WHERE week_end <= '2012-01-02')
+        SELECT store, week_end, coalesce(
+            (SELECT avg(y) FROM train t WHERE t.store = v.store AND week(t.week_end) = week(v.week_end)),
+            (SELECT avg(y) FROM train))
+        FROM panel v WHERE week_end IN (FROM calibration_weeks)
+    """
+    seasonal = {row[1:3]: row.y_pred for row in again if (row.model_name, row.split) == ("naive", "calib")}
+    assert seasonal == pytest.approx({row[:2]: row[2] for row in query(naive, odd_chain)})
+    assert spark.read.parquet(VersionedFolder(spark, tmp_path / "tuning_before_after").latest()).count() == 1
+
+
+def test_a_missing_run_or_model_is_named(spark, odd_chain, full_run, tmp_path):
+    with pytest.raises(MissingResultsError, match="no successful full run other"):
+        saved_run_forecast(spark, odd_chain, runs_dir=full_run[0], run_id="other")
+    shutil.copytree(full_run[0], tmp_path / "damaged", ignore=shutil.ignore_patterns("seasonal_means"))
+    with pytest.raises(MissingResultsError, match="lack: seasonal_means"):
+        saved_run_forecast(spark, odd_chain, runs_dir=tmp_path / "damaged")

@@ -1,41 +1,41 @@
-"""The tree learners, in tasks and across the cluster, against definitions and held-out rows."""
+"""The tree learners against definitions and held-out rows."""
 
 import math
+import re
+import threading
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, session_settings
-from tillcast.limits import BROADCAST_TREE_NODES, EXAMPLES_PER_TASK
-from tillcast.models import prediction, training
-from tillcast.models.cluster_fit import estimator, feature_array, lay_out
-from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, RandomForest
-from tillcast.models.prediction import explain, for_each_model, predict, staged_rmse
+from tillcast.concurrency import map_concurrently
+from tillcast.limits import ALL_LIMITS
+from tillcast.models.cluster_fit import estimator
+from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
+from tillcast.models.prediction import explain, for_each_model, predict
+from tillcast.models.rounds import Round, drawn_features, gradient_rounds, until_no_gain
 from tillcast.models.shapley import shapley_values
 from tillcast.models.store import load_models, save_models
-from tillcast.models.task_fit import fit_in_task
 from tillcast.models.training import fit_models
-from tillcast.models.trees import LEAF, Ensemble
-from tillcast.models.tuning import SEARCH_SPACE, best_round, candidates
+from tillcast.models.trees import LEAF, Tree, feature_array
+from tillcast.models.tuning import SEARCH_SPACE, candidates
 from tillcast.settings import Search
 from tillcast.sources.literals import small_frame
 
 FEATURES = ["a", "b", "c", "constant"]
+PLAIN_BOOSTING = GradientBoosting(n_rounds=4, max_depth=3, learning_rate=0.5, row_share=1.0, feature_share=1.0)
 LEARNERS = {
-    "tree": DecisionTree(max_depth=6),
-    "forest": RandomForest(n_trees=30, max_depth=6, feature_share=0.75),
-    "adaboost": AdaBoost(n_rounds=11),
-    "boosting": GradientBoosting(n_rounds=12, max_depth=3, learning_rate=0.3),
+    "tree": DecisionTree(max_depth=5, min_samples_split=40, min_samples_leaf=7),
+    "forest": RandomForest(n_trees=10, max_depth=5),
+    "adaboost": AdaBoost(n_rounds=4),
+    "boosting": replace(PLAIN_BOOSTING, row_share=0.9, feature_share=0.75),
 }
 
 
-def ensemble(x, y, learner):
-    weights, trees = zip(*fit_in_task(x, y, learner, range(getattr(learner, "n_trees", 1))))
-    return Ensemble(FEATURES, isinstance(learner, AdaBoost), np.array(weights), list(trees))
-
-
 @pytest.fixture(scope="module")
 def arrays():
     random = np.random.default_rng(0)
@@ -60,93 +60,140 @@ def models(examples):
     return fit_models(examples.where("id >= 150"), LEARNERS, FEATURES, "y", ["horizon"])
 
 
-def greedy_fit(x, y, depth, min_leaf):
+def vectors(rows):
+    return rows.select(feature_array(FEATURES), F.col("y").alias("label"))
+
+
+def trees_of(models, name):
+    rows = models.where(f"horizon = 1 AND model_name = '{name}'").orderBy("tree").collect()
+    return [(row.weight, Tree(*(row[field] for field in Tree._fields))) for row in rows]
+
+
+def expected_forecast(tree, row, kept=range(4), node=0):
+    """A tree's forecast when all features but ``kept`` are averaged out by training rows."""
+    feature, children = tree.feature[node], (tree.left[node], tree.right[node])
+    if feature == LEAF:
+        return tree.value[node]
+    if feature in kept:
+        return expected_forecast(tree, row, kept, children[int(row[feature] > tree.threshold[node])])
+    return sum(tree.n_rows[child] * expected_forecast(tree, row, kept, child) for child in children) / tree.n_rows[node]
+
+
+def first_horizon(examples, models, name):
+    scored = predict(for_each_model(examples.where("horizon = 1"), [name]), models, ["horizon"])
+    return np.array([y_pred for _, y_pred in sorted(scored.select("id", "y_pred").collect())])
+
+
+def greedy_fit(x, y, depth, min_split, min_leaf):
     """The fitted values of a greedy tree, by trying every split."""
     splits = [x[:, feature] <= value for feature in range(x.shape[1]) for value in np.unique(x[:, feature])]
     allowed = [left for left in splits if min(left.sum(), (~left).sum()) >= min_leaf]
     fitted = np.full(len(y), y.mean())
-    if depth and allowed:
+    if depth and allowed and len(y) >= min_split:
         best = min(allowed, key=lambda left: round(left.sum() * y[left].var() + (~left).sum() * y[~left].var(), 6))
         for side in (best, ~best):
-            fitted[side] = greedy_fit(x[side], y[side], depth - 1, min_leaf)
+            fitted[side] = greedy_fit(x[side], y[side], depth - 1, min_split, min_leaf)
     return fitted
 
 
-def test_a_tree_on_few_distinct_values_is_the_greedy_tree(arrays):
+def test_a_tree_on_few_distinct_values_is_the_greedy_tree(arrays, examples, models):
     x, y = arrays
-    model = ensemble(x, y, DecisionTree(max_depth=5, min_samples_split=2, min_samples_leaf=7))
-    assert model.predict(x) == pytest.approx(greedy_fit(x, y, 5, 7))
+    assert first_horizon(examples, models, "tree")[150:] == pytest.approx(greedy_fit(x[150:], y[150:], 5, 40, 7))
 
 
-@pytest.mark.parametrize("learner", LEARNERS.values(), ids=LEARNERS)
-def test_learners_survive_one_row_and_constant_labels(arrays, learner):
-    x, _ = arrays
-    assert ensemble(x[:1], np.array([4.2]), learner).predict(x) == pytest.approx(np.full(len(x), 4.2))
-    assert ensemble(x, np.full(len(x), 0.1), learner).predict(x) == pytest.approx(np.full(len(x), 0.1))
+def test_every_learner_learns_each_set(examples, models):
+    scored = predict(for_each_model(examples.where("id < 150"), LEARNERS), models, ["horizon"])
+    error = F.sqrt(F.avg((F.col("y") - F.col("y_pred")) ** 2)) / F.stddev("y")
+    errors = [row[2] for row in scored.groupBy("model_name", "horizon").agg(error).collect()]
+    assert len(errors) == 8 and max(errors) < 0.35
 
 
-def test_binning_keeps_a_few_huge_values_apart():
-    x = np.r_[np.linspace(0, 1, 5000), [1e6] * 3][:, None]
-    assert ensemble(x, x[:, 0], DecisionTree(max_depth=1, max_bins=16)).predict(x[-1:]) == pytest.approx([1e6])
+def test_learners_survive_one_row_and_constant_labels(examples):
+    few = examples.where("id = 0 OR horizon = 2").withColumn("y", F.col("horizon") * 0.1)
+    scored = forecasts(examples, fit_models(few, LEARNERS, FEATURES, "y", ["horizon"]))
+    expected = [(name, horizon, horizon * 0.1) for name in LEARNERS for horizon in (1, 2)]
+    assert_rows(scored.select("model_name", "horizon", F.round("y_pred", 9)).distinct(), expected)
 
 
-def test_adaboost_predicts_the_weighted_median_and_stops_at_half_loss(arrays):
-    x, y = arrays
-    model = ensemble(x, y, AdaBoost(n_rounds=15))
-    for row, forecast in zip(x[:20], model.predict(x[:20])):
-        votes = np.array([tree.predict(row[None])[0] for tree in model.trees])
-        assert model.weights[votes < forecast].sum() < model.weights.sum() / 2 <= model.weights[votes <= forecast].sum()
+def test_all_learners_see_the_same_bins_and_forests_all_features():
+    assert {learner.max_bins for learner in Learners().by_name().values()} == {256}
+    assert RandomForest().feature_share == 1
+
+
+def test_adaboost_predicts_the_weighted_median_and_stops_at_half_loss(arrays, examples, models):
+    weights, trees = zip(*trees_of(models, "adaboost"))
+    weights = np.array(weights)
+    for row, forecast in zip(arrays[0][:50], first_horizon(examples, models, "adaboost")):
+        votes = np.array([expected_forecast(tree, row) for tree in trees])
+        assert weights[votes < forecast].sum() < weights.sum() / 2 <= weights[votes <= forecast].sum()
     assert [AdaBoost().vote(error, 10.0) for error in (2.0, 5.0, 0.0)] == [pytest.approx(math.log(4)), None, None]
 
 
-def test_boosted_trees_keep_within_the_leaf_limit(arrays):
-    model = ensemble(*arrays, GradientBoosting(n_rounds=3, max_leaves=31))
-    assert max((tree.feature == LEAF).sum() for tree in model.trees) <= 31
+def test_adaboost_weighs_each_tree_by_its_loss_under_the_updated_row_weights(arrays, models):
+    x, y = (own[150:] for own in arrays)
+    row_weights = np.ones(len(y))
+    for vote, tree in trees_of(models, "adaboost"):
+        errors = np.abs(y - [expected_forecast(tree, row) for row in x])
+        loss = np.average(errors, weights=row_weights) / errors.max()
+        assert vote == pytest.approx(math.log((1 - loss) / loss))
+        row_weights *= (loss / (1 - loss)) ** (1 - errors / errors.max())
 
 
-def relative_errors(examples, fitted):
-    """Per model and horizon, the held-out error as a share of the labels' spread."""
-    scored = predict(for_each_model(examples.where("id < 150"), LEARNERS), fitted, ["horizon"])
-    error = F.sqrt(F.avg((F.col("y") - F.col("y_pred")) ** 2)) / F.stddev("y")
-    return {row[:2]: row[2] for row in scored.groupBy("model_name", "horizon").agg(error).collect()}
+def test_boosting_draws_rows_and_features_once_per_round(models):
+    trees = [tree for _, tree in trees_of(models, "boosting")]
+    drawn = [drawn_features(LEARNERS["boosting"], 4, number) for number in range(len(trees))]
+    assert all(len(own) == 3 and set(tree.feature) <= {LEAF, *own} for tree, own in zip(trees, drawn))
+    assert len(set(map(frozenset, drawn))) > 1
+    assert all(640 < tree.n_rows[0] < 710 for tree in trees) and len({tree.n_rows[0] for tree in trees}) > 1
 
 
-def test_only_sets_within_the_limit_are_fitted_in_a_task_and_both_ways_learn(spark, examples, models, monkeypatch):
-    sizes_on_cluster = []
-    monkeypatch.setattr(training, "lay_out", lambda rows, size: sizes_on_cluster.append(size) or lay_out(rows, size))
-    with session_settings(spark, {EXAMPLES_PER_TASK.setting: "500"}):
-        mixed = fit_models(examples.where("id >= 150"), LEARNERS, FEATURES, "y", ["horizon"])
-    assert sizes_on_cluster == [750]
-    for errors in (relative_errors(examples, models), relative_errors(examples, mixed)):
-        assert len(errors) == 8 and max(errors.values()) < 0.35
+def leaf_depths(tree, node=0):
+    if tree.feature[node] == LEAF:
+        return [0]
+    return [depth + 1 for child in (tree.left[node], tree.right[node]) for depth in leaf_depths(tree, child)]
 
 
-@pytest.mark.parametrize("name", ["tree", "forest", "boosting"])
-def test_a_model_from_the_cluster_predicts_what_spark_ml_does(examples, name):
-    train = examples.where("horizon = 2")
-    laid_out = lay_out(train.select(feature_array(FEATURES), F.col("y").alias("label")), 600)
-    expected = estimator(LEARNERS[name]).fit(laid_out).transform(laid_out).select("label", "prediction")
-    lone_model = fit_models(train, {name: LEARNERS[name]}, FEATURES, "y")
-    assert_rows(predict(for_each_model(train, [name]), lone_model).select("y", "y_pred"), rows_of(expected))
+def test_pruned_trees_reach_full_depth_within_the_leaf_limit_and_watched_errors_are_exact(arrays, examples):
+    first = examples.where("horizon = 1")
+    learner = replace(PLAIN_BOOSTING, n_rounds=3, max_depth=6, max_leaves=31)
+    rounds = list(gradient_rounds(vectors(first.where("id >= 150")), learner, vectors(first.where("id < 150"))))
+    assert [(len(leaf_depths(own.tree)), max(leaf_depths(own.tree))) for own in rounds] == [(31, 6)] * 3
+    x, errors = (own[:150] for own in arrays)
+    for weight, tree, rmse in rounds:
+        errors = errors - [weight * expected_forecast(tree, row) for row in x]
+        assert rmse == pytest.approx(math.sqrt(np.mean(errors**2)))
 
 
-def forecasts(examples, fitted):
-    return rows_of(predict(for_each_model(examples, [*LEARNERS, "unknown"]), fitted, ["horizon"]))
+def test_fitting_ends_twenty_rounds_after_the_best_one():
+    errors = iter([5.0, 4.0, 3.0, *[3.0] * 20, 1.0, 0.5])
+    assert len(until_no_gain((Round(1.0, None, error) for error in errors), 20)) == 3
+    assert list(errors) == [1.0, 0.5]
+
+
+def test_stored_and_round_by_round_models_predict_what_spark_ml_does(examples, capsys):
+    train, by_rounds = examples.where("horizon = 2"), replace(PLAIN_BOOSTING, max_leaves=8)
+    learners = {"forest": RandomForest(5, 4, 2), "boosting": PLAIN_BOOSTING, "rounds": by_rounds}
+    fitted = fit_models(train, learners, FEATURES, "y")
+    ordered = vectors(train).repartition(1).sortWithinPartitions(F.xxhash64("x", "label"))
+    rows = ordered.withColumn("features", array_to_vector("x"))
+    for name, learner in learners.items():
+        expected = estimator(learner).fit(rows).transform(rows).select("label", "prediction")
+        assert_rows(predict(for_each_model(train, [name]), fitted).select("y", "y_pred"), rows_of(expected))
+    predict(for_each_model(train, learners), fitted).explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
-def test_row_order_and_partitioning_do_not_change_a_model(examples, models):
-    refitted = fit_models(examples.where("id >= 150").repartition(7), LEARNERS, FEATURES, "y", ["horizon"])
-    assert forecasts(examples, refitted) == forecasts(examples, models)
+def forecasts(examples, fitted):
+    return predict(for_each_model(examples, [*LEARNERS, "unknown"]), fitted, ["horizon"])
 
 
-def test_saved_models_predict_the_same_whether_broadcast_or_joined(spark, examples, models, tmp_path, monkeypatch):
-    monkeypatch.setattr(prediction, "_ROWS_PER_CHUNK", 400)
-    for name in LEARNERS:
-        save_models(models, [name], tmp_path)
-    expected = forecasts(examples, models)
+def test_no_size_limit_row_order_or_round_trip_changes_a_forecast(spark, examples, models, tmp_path):
+    expected = rows_of(forecasts(examples, models))
     assert len(expected) == 1500 * len(LEARNERS)
-    with session_settings(spark, {BROADCAST_TREE_NODES.setting: "0"}):
-        assert forecasts(examples, load_models(spark, tmp_path)) == expected
+    with session_settings(spark, {limit.setting: "0" for limit in ALL_LIMITS}):
+        refitted = fit_models(examples.where("id >= 150").repartition(7), LEARNERS, FEATURES, "y", ["horizon"])
+        save_models(refitted, LEARNERS, tmp_path)
+        assert rows_of(forecasts(examples, load_models(spark, tmp_path))) == expected
 
 
 def test_absent_columns_score_as_zero(examples, models):
@@ -156,54 +203,46 @@ def test_absent_columns_score_as_zero(examples, models):
     assert scored(examples.drop("b")) == scored(examples.withColumn("b", F.lit(0))) != scored(examples)
 
 
-def expected_forecast(tree, row, kept, node=0):
-    """A tree's forecast when all features but ``kept`` are averaged out by training rows."""
-    feature, children = tree.feature[node], (tree.left[node], tree.right[node])
-    if feature == LEAF:
-        return tree.value[node]
-    if feature in kept:
-        return expected_forecast(tree, row, kept, children[int(row[feature] > tree.threshold[node])])
-    return sum(tree.n_rows[child] * expected_forecast(tree, row, kept, child) for child in children) / tree.n_rows[node]
-
-
-def test_shapley_values_equal_the_average_over_all_coalitions(arrays):
-    x, y = arrays
-    model = ensemble(x, y, GradientBoosting(n_rounds=4, max_depth=6, learning_rate=0.5))
+def test_shapley_values_equal_the_average_over_all_coalitions(arrays, models):
+    x, trees = arrays[0], [*trees_of(models, "boosting"), *trees_of(models, "tree")]
 
     def worth(row, kept):
-        return sum(weight * expected_forecast(tree, row, kept) for weight, tree in zip(model.weights, model.trees))
+        return sum(weight * expected_forecast(tree, row, kept) for weight, tree in trees)
 
     def by_definition(row, feature):
         coalitions = [others for size in range(4) for others in combinations({0, 1, 2, 3} - {feature}, size)]
         gains = {kept: worth(row, {*kept, feature}) - worth(row, kept) for kept in coalitions}
         return sum(gain / (4 * math.comb(3, len(kept))) for kept, gain in gains.items())
 
-    base_value, effects = shapley_values(model, x[:5])
+    base_value, effects = shapley_values(trees, x[:5])
     assert base_value == pytest.approx(worth(x[0], ()))
     assert effects == pytest.approx(np.array([[by_definition(row, feature) for feature in range(4)] for row in x[:5]]))
     assert not effects[:, FEATURES.index("constant")].any()
 
 
 def test_effects_add_up_to_the_forecast(examples, models):
-    explained = explain(for_each_model(examples, ["boosting", "tree"]), models, ["horizon"]).collect()
+    sums = models.where("NOT by_median")
+    explained = explain(for_each_model(examples, ["boosting", "tree"]), sums, ["horizon"]).collect()
     assert len(explained) == 3000
     for row in explained:
         assert row.base_value + sum(entry.effect for entry in row.effects) == pytest.approx(row.y_pred)
 
 
-def test_staged_errors_are_those_of_the_truncated_model(examples, models):
-    rows = for_each_model(examples.where("horizon = 1"), ["boosting"])
-    model = models.where("horizon = 1 AND model_name = 'boosting'")
-    truncated = predict(rows, model.where("tree < 5")).agg(F.sqrt(F.avg((F.col("y") - F.col("y_pred")) ** 2)))
-    assert staged_rmse(rows, model, "y")[4] == pytest.approx(truncated.first()[0])
-
-
-def test_early_stopping_ignores_what_follows_its_patience():
-    errors = [5.0, 4.0, 4.0, 4.5, 1.0]
-    assert [best_round(errors, patience) for patience in (2, 3)] == [2, 5]
-
-
 def test_search_candidates_are_repeatable_and_within_the_space():
     start, *drawn = candidates(GradientBoosting(), Search())
     assert [start, *drawn] == list(candidates(GradientBoosting(), Search())) and len(drawn) == 100
     assert all(low <= getattr(learner, name) <= high for learner in drawn for name, (low, high) in SEARCH_SPACE.items())
+
+
+def test_the_first_failed_fit_ends_the_others(spark):
+    started = threading.Event()
+
+    def fit(fails):
+        if fails and started.wait():
+            raise ValueError("made to fail")
+        for _ in range(2000):
+            started.set()
+            spark.range(10**7).selectExpr("max(xxhash64(id))").collect()
+
+    with pytest.raises(ValueError, match="made to fail"):
+        map_concurrently(spark, fit, [False, True])

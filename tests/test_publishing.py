@@ -108,7 +108,7 @@ def test_prepared_splits_read_back_exactly_and_a_rerun_replaces_them(spark, odd_
 
     prepared_splits_build(spark, odd_chain, tmp_path, Backtest(holdout_weeks=3))
     assert read_prepared_splits(spark, tmp_path).count() == stored.count()
-    summary = json.loads(Path(VersionedFolder(spark, tmp_path).latest(), "summary.json").read_text())
+    summary = json.loads(Path(VersionedFolder(spark, tmp_path).latest(), "_summary.json").read_text())
     assert {split["split"]: split["n_weeks"] for split in summary}["val"] == 3
 
 

@@ -10,9 +10,11 @@ import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+import tillcast
 from tillcast import plans, streaming
 from tillcast.errors import SettingsError, TillcastError
 from tillcast.session import build_session
@@ -22,12 +24,17 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of ``plans`` and ``streaming`` that starts from a session and a data folder."""
+    """The jobs of ``plans`` and ``streaming``."""
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_of(modules)
+
+
+def jobs_of(modules: Sequence[ModuleType]) -> dict[str, Job]:
+    """The modules' public functions that start from a session and a data folder."""
     return {
         name: function
         for module in modules
@@ -42,9 +49,10 @@ def _overridden(current: Mapping[str, object], overrides: Mapping[str, object],
     for name, value in overrides.items():
         if name not in current:
             raise SettingsError(f"{where} has no setting '{name}'. It has: {', '.join(current) or 'none'}.")
-        if is_dataclass(current[name]) != isinstance(value, dict):
-            raise SettingsError(f"{where}.{name} must be {'a table' if is_dataclass(current[name]) else 'one value'}.")
-        if isinstance(value, dict):
+        is_table = is_dataclass(current[name]) or isinstance(current[name], Mapping)
+        if is_table != isinstance(value, dict):
+            raise SettingsError(f"{where}.{name} must be {'a table' if is_table else 'one value'}.")
+        if is_dataclass(current[name]):
             own = {field.name: getattr(current[name], field.name) for field in fields(current[name])}
             value = replace(current[name], **_overridden(own, value, f"{where}.{name}"))
         result[name] = tuple(value) if isinstance(value, list) else value
@@ -65,11 +73,11 @@ def job_arguments(job: Job, settings: Sequence[str]) -> dict[str, object]:
     return arguments
 
 
-def _parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
+def _parser(known: Mapping[str, Job], package: ModuleType) -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in sorted(known.items()))
     parser = argparse.ArgumentParser(
-        prog="tillcast",
-        description="Weekly retail sales forecasting on Apache Spark.",
+        prog=package.__name__,
+        description=package.__doc__.splitlines()[0],
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -84,9 +92,13 @@ def _parser(known: Mapping[str, Job]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. Returns the exit code."""
-    known = jobs()
-    options = _parser(known).parse_args(argv)
+    """Run one forecasting job. Returns the exit code."""
+    return run_job(jobs(), tillcast, argv)
+
+
+def run_job(known: Mapping[str, Job], package: ModuleType, argv: Sequence[str] | None = None) -> int:
+    """Run one of a package's jobs and show the start of its result. Returns the exit code."""
+    options = _parser(known, package).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillcast").setLevel(logging.INFO)
     try:

@@ -1,31 +1,47 @@
 """Running independent Spark jobs at the same time."""
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tillcast.sources.scratch import shared_folder
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 10
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+_SECONDS_BETWEEN_CANCELLATIONS = 0.1
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Call ``job`` on each item from a few threads, so that one job's stragglers leave no executor idle.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them too.
+    The threads inherit the caller's job group, so cancelling the caller cancels them too. The first failure
+    or an interrupt ends all the others, which may otherwise have hours of fitting ahead.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+    tag = uuid.uuid4().hex
 
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return job(item)
 
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+            while running := [future for future in futures if not future.done()]:
+                spark.sparkContext.cancelJobsWithTag(tag)
+                wait(running, _SECONDS_BETWEEN_CANCELLATIONS)
+    return [future.result() for future in futures]
+
+
+def run_concurrently[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs side by side and return their results in order."""
     return map_concurrently(spark, lambda job: job(), jobs)

@@ -28,10 +28,10 @@ def abs_error() -> Column:
     return F.abs(F.col("y_true") - F.col("y_pred"))
 
 
-def error_terms(holiday_weight: float = HOLIDAY_WEIGHT, epsilon: float = EPSILON) -> dict[str, Column]:
+def error_terms(holiday_weight: float | Column = HOLIDAY_WEIGHT, epsilon: float = EPSILON) -> dict[str, Column]:
     """The terms of a row that has ``y_true``, ``y_pred`` and a boolean ``is_holiday``."""
     error, actual = abs_error(), F.abs("y_true")
-    weight = F.when(F.col("is_holiday"), float(holiday_weight)).otherwise(1.0)
+    weight = F.when(F.col("is_holiday"), F.lit(holiday_weight).cast("double")).otherwise(1.0)
     return {
         "n": F.lit(1),
         "abs_error": error,

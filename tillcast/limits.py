@@ -1,7 +1,7 @@
 """How much data may be gathered in one place.
 
 Each limit guards a shortcut. The size is measured first, and beyond the limit a fully distributed way is
-taken instead. Any of them can be changed through its Spark setting.
+taken instead. Any of them can be changed through its Spark setting, and none changes a result.
 """
 
 from typing import NamedTuple
@@ -23,13 +23,10 @@ class Limit(NamedTuple):
 # Rows of a lookup table that is broadcast. A larger one is shuffled, with hot keys split.
 BROADCAST_ROWS = Limit("spark.tillcast.maxBroadcastRows", 250_000)
 
-# Nodes of all the models that are broadcast for scoring, at 36 bytes each. More are joined to chunks of rows.
+# Nodes of all the models that are broadcast for scoring, at 36 bytes each. More are applied in batches.
 BROADCAST_TREE_NODES = Limit("spark.tillcast.maxBroadcastTreeNodes", 1_000_000)
 
 # Rows of a group that one task puts in order. A larger group is split into ranges.
 ORDERED_ROWS_PER_TASK = Limit("spark.tillcast.maxOrderedRowsPerTask", 1_000_000)
 
-# Examples of one of several models that a task fits alone. A larger model is fitted across the cluster.
-EXAMPLES_PER_TASK = Limit("spark.tillcast.maxExamplesPerTask", 500_000)
-
-ALL_LIMITS = (BROADCAST_ROWS, BROADCAST_TREE_NODES, ORDERED_ROWS_PER_TASK, EXAMPLES_PER_TASK)
+ALL_LIMITS = (BROADCAST_ROWS, BROADCAST_TREE_NODES, ORDERED_ROWS_PER_TASK)

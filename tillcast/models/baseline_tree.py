@@ -7,20 +7,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.cluster_fit import estimator, feature_array, lay_out
+from tillcast.models.cluster_fit import estimator, partition_count
 from tillcast.models.learners import DecisionTree
+from tillcast.models.trees import feature_array
 
 
 class BaselineTree:
     """A tree fitted across the cluster to the label ``y``, with null features as 0.
 
-    Without any train rows there is no tree: its forecasts are null and no feature is important.
+    Without any train rows there is no tree: its forecasts are null and no feature is important. A caller
+    that has counted the train rows passes ``n_rows``.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str], learner: DecisionTree):
-        self.features = list(features)
-        examples, n_rows = train.select(feature_array(features), F.col("y").alias("label")), train.count()
-        self._model = estimator(learner).fit(lay_out(examples, n_rows)) if n_rows else None
+    def __init__(self, train: DataFrame, features: Sequence[str], learner: DecisionTree, n_rows: int | None = None):
+        self.features, n_rows = list(features), train.count() if n_rows is None else n_rows
+        # Placed and ordered by content, the same rows always give the same tree.
+        examples, content = train.select(feature_array(features), F.col("y").alias("label")), F.xxhash64("x", "label")
+        n_partitions = partition_count(n_rows, train.sparkSession.sparkContext.defaultParallelism)
+        placed = examples.repartition(n_partitions, content).sortWithinPartitions(content)
+        self._model = estimator(learner).fit(placed.withColumn("features", array_to_vector("x"))) if n_rows else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with the tree's forecast in ``y_pred``."""

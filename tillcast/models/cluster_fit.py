@@ -1,28 +1,26 @@
 """Fitting one model across the cluster with Spark ML. No task sees more than a slice of the examples."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressor,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillcast.functions.statistics import feature_value
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learner, RandomForest
-from tillcast.models.trees import LEAF, Tree
-from tillcast.sources.scratch import materialize, new_scratch_folder
+from tillcast.models.rounds import Round, adaboost_rounds, gradient_rounds
+from tillcast.models.trees import LEAF, TREE_SCHEMA, Tree
+from tillcast.sources.literals import small_frame
+from tillcast.sources.scratch import new_scratch_folder
 
 # Every tree level is one job, so small sets get few partitions and large ones as many as they need.
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 500_000
 
-_ROUNDS_PER_CHECKPOINT = 10
+# Histograms that a task holds at once. Several forests are fitted at a time.
+_FOREST_HISTOGRAM_MB = 64
 
 # The part of Spark ML's saved tree format that is read back.
 _SAVED_NODE = """
@@ -31,92 +29,69 @@ _SAVED_NODE = """
 """
 
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The features as one array column ``x``. Without any, a constant lets a tree still predict the mean."""
-    return F.array(*([feature_value(name) for name in features] or [F.lit(0.0)])).alias("x")
+def partition_count(n_rows: int, cores: int) -> int:
+    """How many partitions a set of examples gets if it has this many cores to itself."""
+    return max(1, min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
-def lay_out(examples: DataFrame, n_rows: int) -> DataFrame:
-    """Turn ``x`` and ``label`` into Spark ML's input, placed and ordered by content so that fits can be repeated."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(min(cores, math.ceil(n_rows / _MIN_PARTITION_ROWS)), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-    content = F.xxhash64("x", "label")
-    placed = examples.repartition(n_partitions, content).sortWithinPartitions(content)
-    return materialize(placed.select(array_to_vector("x").alias("features"), "label"))
-
-
-def fit_on_cluster(rows: DataFrame, learner: Learner) -> DataFrame:
-    """Fit laid-out examples, and return each tree's number, weight and node arrays."""
-    spark, folder = rows.sparkSession, new_scratch_folder(rows.sparkSession)
-    if isinstance(learner, DecisionTree | AdaBoost):
-        fitted = _adaboost(rows, learner) if isinstance(learner, AdaBoost) else [(1.0, estimator(learner).fit(rows))]
-        weights = []
-        for number, (weight, tree) in enumerate(fitted):
-            tree.save(f"{folder}/{number}")
-            weights.append(weight)
-        number = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).cast("int")
-        nodes = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/*/data").withColumn("tree", number)
-    else:
-        model = estimator(learner).fit(rows)
-        model.save(folder)
-        weights = [1 / learner.n_trees] * learner.n_trees if isinstance(learner, RandomForest) else model.treeWeights
-        saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/data")
-        nodes = saved.select(F.col("treeID").alias("tree"), "nodeData.*")
-    return _one_row_per_tree(nodes).withColumn("weight", F.lit(list(weights))[F.col("tree")])
-
-
-def estimator(learner: Learner) -> DecisionTreeRegressor | RandomForestRegressor | GBTRegressor:
-    """The Spark ML estimator of a learner, or of one of AdaBoost's trees. It has no minimum node size to split."""
-    common = {"maxBins": learner.max_bins, "seed": learner.seed}
+def estimator(
+    learner: DecisionTree | RandomForest | GradientBoosting,
+) -> DecisionTreeRegressor | RandomForestRegressor | GBTRegressor:
+    """The Spark ML estimator of a learner. It has no minimum node size to split and no limit on leaves."""
+    common = {"maxDepth": learner.max_depth, "maxBins": learner.max_bins, "seed": learner.seed}
     match learner:
-        case DecisionTree(max_depth=depth, min_samples_leaf=min_leaf):
-            return DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=min_leaf, **common)
-        case AdaBoost(max_depth=depth):
-            return DecisionTreeRegressor(maxDepth=depth, weightCol="weight", **common)
+        case DecisionTree():
+            return DecisionTreeRegressor(minInstancesPerNode=learner.min_samples_leaf, **common)
         case RandomForest():
             return RandomForestRegressor(
                 numTrees=learner.n_trees,
-                maxDepth=learner.max_depth,
                 minInstancesPerNode=learner.min_samples_leaf,
                 featureSubsetStrategy=str(float(learner.feature_share)),
                 cacheNodeIds=True,
+                maxMemoryInMB=_FOREST_HISTOGRAM_MB,
                 **common,
             )
         case GradientBoosting():
             # Spark ML fits each tree to twice the residuals, so half the step gives the asked learning rate.
-            return GBTRegressor(
-                maxIter=learner.n_rounds,
-                maxDepth=learner.depth,
-                stepSize=learner.learning_rate / 2,
-                subsamplingRate=learner.row_share,
-                featureSubsetStrategy=str(float(learner.feature_share)),
-                **common,
-            )
+            step = learner.learning_rate / 2
+            return GBTRegressor(maxIter=learner.n_rounds, stepSize=step, subsamplingRate=learner.row_share, **common)
 
 
-def _adaboost(rows: DataFrame, learner: AdaBoost) -> Iterator[tuple[float, DecisionTreeRegressionModel]]:
-    """Spark ML has no AdaBoost.R2, so weighted trees are fitted in turn and the rows reweighted in between."""
-    weight, error = F.col("weight"), F.abs(F.col("prediction") - F.col("label"))
-    weighted = rows.withColumn("weight", F.lit(1.0))
-    for number in range(learner.n_rounds):
-        tree = estimator(learner).fit(weighted)
-        scored = tree.transform(weighted)
-        weighted_error, mean_weight, worst = scored.agg(F.avg(weight * error), F.avg(weight), F.max(error)).first()
-        vote = learner.vote(weighted_error / mean_weight, worst)
-        if vote is None:
-            if number == 0 or worst == 0:
-                yield 1.0, tree
-            return
-        yield vote, tree
-        new_weight = weight / mean_weight * F.exp(-vote * (1 - error / worst))
-        weighted = scored.select("features", "label", new_weight.alias("weight"))
-        if (number + 1) % _ROUNDS_PER_CHECKPOINT == 0:
-            weighted = materialize(weighted)
-
-
-def _one_row_per_tree(nodes: DataFrame) -> DataFrame:
-    """Gather saved nodes into arrays. The depth limit bounds a tree's node count."""
-    is_leaf = F.col("leftChild") < 0
+def fit_on_cluster(rows: DataFrame, learner: Learner) -> DataFrame:
+    """Fit examples with ``x`` and ``label``, and return each tree's number, weight and node arrays.
+
+    Only the learner's settings decide how: those that no Spark ML ensemble has are fitted round by round.
+    """
+    spark = rows.sparkSession
+    if isinstance(learner, AdaBoost):
+        return tree_rows(spark, adaboost_rounds(rows, learner))
+    if isinstance(learner, GradientBoosting) and (learner.feature_share < 1 or learner.max_leaves):
+        return tree_rows(spark, gradient_rounds(rows, learner))
+
+    model, folder = estimator(learner).fit(rows.withColumn("features", array_to_vector("x"))), new_scratch_folder(spark)
+    model.save(folder)
+    if isinstance(learner, DecisionTree):
+        nodes = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/data").withColumn("tree", F.lit(0))
+        return _one_row_per_tree(nodes, learner.min_samples_split).withColumn("weight", F.lit(1.0))
+    saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/data")
+    nodes = saved.select(F.col("treeID").alias("tree"), "nodeData.*")
+    if isinstance(learner, RandomForest):
+        # From a handful of examples, a bootstrap sample can come out empty. Its tree would vote for 0.
+        grown = _one_row_per_tree(nodes, learner.min_samples_split).where("n_rows[0] > 0")
+        return grown.withColumn("weight", 1 / grown.agg(F.count("*")).scalar())
+    return _one_row_per_tree(nodes).withColumn("weight", F.when(F.col("tree") > 0, model.getStepSize()).otherwise(1.0))
+
+
+def tree_rows(spark: SparkSession, rounds: Iterable[Round]) -> DataFrame:
+    """The number, weight and node arrays of each round's tree."""
+    stored = StructType.fromDDL(TREE_SCHEMA)
+    schema = StructType([stored[name] for name in ("tree", "weight", *Tree._fields)])
+    return small_frame(spark, [(number, own.weight, *own.tree) for number, own in enumerate(rounds)], schema)
+
+
+def _one_row_per_tree(nodes: DataFrame, min_samples_split: int = 0) -> DataFrame:
+    """Gather saved nodes into arrays, with too small nodes as leaves. The depth bounds a tree's node count."""
+    is_leaf = (F.col("leftChild") < 0) | (F.col("rawCount") < min_samples_split)
     node = F.struct(
         "id",
         F.when(is_leaf, LEAF).otherwise(F.col("split.featureIndex")).alias("feature"),

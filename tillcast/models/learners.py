@@ -1,7 +1,10 @@
 """The settings of the four tree learners. All of them minimise squared error."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+# Thresholds per feature, at its quantiles.
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -11,7 +14,7 @@ class DecisionTree:
     max_depth: int = 12
     min_samples_split: int = 5
     min_samples_leaf: int = 2
-    max_bins: int = 256
+    max_bins: int = MAX_BINS
     seed: int = 42
 
 
@@ -23,8 +26,8 @@ class RandomForest:
     max_depth: int = 12
     min_samples_split: int = 5
     min_samples_leaf: int = 2
-    feature_share: float = 1 / 3
-    max_bins: int = 64
+    feature_share: float = 1.0
+    max_bins: int = MAX_BINS
     seed: int = 42
 
 
@@ -35,7 +38,7 @@ class AdaBoost:
     n_rounds: int = 200
     max_depth: int = 3
     learning_rate: float = 1.0
-    max_bins: int = 64
+    max_bins: int = MAX_BINS
     seed: int = 42
 
     def vote(self, mean_error: float, worst_error: float) -> float | None:
@@ -46,7 +49,10 @@ class AdaBoost:
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """A sum of small steps, each a tree fitted to what the earlier ones left unexplained."""
+    """One tree plus small steps, each a tree fitted to what the earlier ones left unexplained.
+
+    Every round draws its own share of the rows and of the features.
+    """
 
     n_rounds: int = 400
     max_depth: int = 6
@@ -54,20 +60,16 @@ class GradientBoosting:
     row_share: float = 0.9
     feature_share: float = 0.9
     max_leaves: int | None = None
-    max_bins: int = 64
+    max_bins: int = MAX_BINS
     seed: int = 42
 
-    @property
-    def depth(self) -> int:
-        """The greatest depth at which a tree keeps within both ``max_depth`` and ``max_leaves``."""
-        return min(self.max_depth, self.max_leaves.bit_length() - 1) if self.max_leaves else self.max_depth
-
 
 Learner = DecisionTree | RandomForest | AdaBoost | GradientBoosting
 
-# The small tree that every other model has to beat, and boosting before any tuning.
+# The small tree that every other model has to beat, boosting before any tuning, and its leaf-limited form.
 BASELINE_TREE = DecisionTree(max_depth=3, min_samples_split=20, min_samples_leaf=10)
 UNTUNED_BOOSTING = GradientBoosting(n_rounds=200, row_share=1.0, feature_share=1.0)
+MAIN_BOOSTING = replace(UNTUNED_BOOSTING, max_leaves=31)
 
 
 @dataclass(frozen=True)

@@ -1,71 +1,112 @@
-"""The stored form of a tree, and its evaluation on a block of rows inside a task."""
+"""The stored form of a tree: reading it from Spark ML, pruning it, and evaluating it in SQL."""
 
+import heapq
+import json
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# One row per tree. A model adds up its weighted trees, or takes their weighted median if ``by_median``.
-# The last six arrays have one entry per node, with the root first.
-TREE_SCHEMA = """
-    model_name string, features array<string>, by_median boolean, tree int, weight double,
+from tillcast.functions.statistics import feature_value
+
+# One entry per node, with the root first.
+_NODES = """
     feature array<int>, threshold array<double>, left array<int>, right array<int>,
     value array<double>, n_rows array<bigint>
 """
+# One row per tree. A model adds up its weighted trees, or takes their weighted median if ``by_median``.
+TREE_SCHEMA = f"""
+    model_name string, features array<string>, by_median boolean, max_depth int, tree int, weight double, {_NODES}
+"""
 
 LEAF = -1
 
 
-def cells_of(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """``matrix[rows, columns]`` for a column-major matrix, in a form that is several times faster."""
-    return matrix.ravel("F").take(columns * np.intp(len(matrix)) + rows)
+def feature_array(features: Sequence[str], present: Sequence[str] | None = None) -> Column:
+    """The features as one array column ``x``, with 0 for nulls and for those that are not ``present``.
 
+    Without any features, a constant lets a tree still predict the mean.
+    """
+    values = [feature_value(name) if present is None or name in present else F.lit(0.0) for name in features]
+    return F.array(*(values or [F.lit(0.0)])).alias("x")
 
-class Tree(NamedTuple):
-    """Rows go ``left`` if their ``feature`` is at most the ``threshold``. A leaf is its own child."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    n_rows: np.ndarray
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row of ``x`` reaches."""
-        x, rows, node = np.asfortranarray(x), np.arange(len(x)), np.zeros(len(x), np.intp)
-        children = np.column_stack([self.left, self.right]).astype(np.intp)
-        while ((feature := self.feature[node]) != LEAF).any():
-            node = children.take(2 * node + (cells_of(x, rows, feature) > self.threshold[node]))
-        return self.value[node]
+def leaf_sql(tree: str, x: str, max_depth: str | int) -> str:
+    """SQL for the number of the leaf that the feature array ``x`` reaches in the struct ``tree``."""
+    goes_left = f"get({x}, {tree}.feature[node]) <= {tree}.threshold[node]"
+    step = f"IF({goes_left}, {tree}.left[node], {tree}.right[node])"
+    return f"aggregate(array_repeat(0, {max_depth}), 0, (node, level) -> {step})"
 
 
-class Ensemble(NamedTuple):
-    """The trees of one model."""
+class Tree(NamedTuple):
+    """Rows go ``left`` if their ``feature`` is at most the ``threshold``. A leaf is its own child."""
 
-    features: list[str]
-    by_median: bool
-    weights: np.ndarray
-    trees: list[Tree]
+    feature: list[int]
+    threshold: list[float]
+    left: list[int]
+    right: list[int]
+    value: list[float]
+    n_rows: list[int]
 
     @classmethod
-    def from_rows(cls, rows: pa.Table) -> "Ensemble":
-        """Read one model's rows of ``TREE_SCHEMA``."""
-        order = np.argsort(rows["tree"].to_numpy())
-        trees = [Tree(*(rows[name][index].values.to_numpy() for name in Tree._fields)) for index in order]
-        return cls(rows["features"][0].as_py(), rows["by_median"][0].as_py(), rows["weight"].to_numpy()[order], trees)
-
-    def inputs(self, rows: pa.Table) -> np.ndarray:
-        """Align rows to the columns that the model was fitted on. Absent columns and nulls are 0."""
-        x = np.zeros((rows.num_rows, len(self.features)), order="F")
-        for index, name in enumerate(self.features):
-            if name in rows.column_names:
-                x[:, index] = rows[name].cast(pa.float64(), safe=False).fill_null(0.0)
-        return x
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """The model's forecast for each row of ``x``."""
-        if not self.by_median:
-            return sum(weight * tree.predict(x) for weight, tree in zip(self.weights, self.trees))
-        forecasts = np.column_stack([tree.predict(x) for tree in self.trees])
-        return np.quantile(forecasts, 0.5, axis=1, weights=self.weights, method="inverted_cdf")
+    def of(cls, model: DecisionTreeRegressionModel) -> "Tree":
+        """The splits and leaf values of a fitted tree. ``with_counts`` fills in the rest."""
+        nodes = []
+
+        def read(lines: Iterator[str]) -> int:
+            number, line = len(nodes), next(lines).strip()
+            if line.startswith("Predict: "):
+                nodes.append((LEAF, 0.0, number, number, float(line.removeprefix("Predict: ")), 0))
+                return number
+            nodes.append(None)
+            feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
+            left, _, right = read(lines), next(lines), read(lines)
+            nodes[number] = int(feature), float(threshold), left, right, 0.0, 0
+            return number
+
+        read(iter(model.toDebugString.splitlines()[1:]))
+        return cls(*map(list, zip(*nodes, strict=True)))
+
+    def with_counts(self, leaf_rows: Mapping[int, int]) -> "Tree":
+        """Give every node its training rows, and every inner node their mean value."""
+        value, n_rows = list(self.value), [leaf_rows.get(node, 0) for node in range(len(self.value))]
+        for node in reversed(range(len(value))):
+            if self.feature[node] != LEAF:
+                children = self.left[node], self.right[node]
+                n_rows[node] = sum(n_rows[child] for child in children)
+                value[node] = sum(n_rows[child] * value[child] for child in children) / n_rows[node]
+        return self._replace(value=value, n_rows=n_rows)
+
+    def pruned(self, max_leaves: int) -> "Tree":
+        """Keep the splits that growing the best leaf first would make, up to ``max_leaves`` leaves.
+
+        Nodes keep their numbers. Those below a new leaf can no longer be reached and take its value.
+        """
+
+        def open_split(node: int) -> None:
+            if self.feature[node] != LEAF:
+                left, right = self.left[node], self.right[node]
+                balance = self.n_rows[left] * self.n_rows[right] / self.n_rows[node]
+                heapq.heappush(splits, (-balance * (self.value[left] - self.value[right]) ** 2, node))
+
+        splits, kept = [], set()
+        open_split(0)
+        while splits and len(kept) + 1 < max_leaves:
+            _, node = heapq.heappop(splits)
+            kept.add(node)
+            open_split(self.left[node])
+            open_split(self.right[node])
+
+        tree = Tree(*map(list, self))
+        for node in sorted(set(range(len(self.value))) - kept):
+            tree.value[self.left[node]] = tree.value[self.right[node]] = tree.value[node]
+            tree.feature[node], tree.left[node], tree.right[node] = LEAF, node, node
+        return tree
+
+    def leaf(self, max_depth: int) -> Column:
+        """The number of the leaf that a row's feature array ``x`` reaches."""
+        literal = f"from_json('{json.dumps(self._asdict())}', '{_NODES}')"
+        return F.expr(f"transform(array({literal}), own -> {leaf_sql('own', 'x', max_depth)})[0]")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parsing import parse_value
-from tillcast.operators.combining import lookup
+from tillcast.operators.combining import lookup, union_all
 from tillcast.sources.contracts import FILE_KINDS, NULL_TOKENS
 
 LINE_END = r"\r\n|\r|\n"
@@ -116,11 +116,15 @@ def failure_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def row_counts(raw_files: DataFrame) -> DataFrame:
-    """Each file's lines after the header, empty ones included, against the number its sender announced."""
+def count_data_lines() -> Column:
+    """The lines of a ``file_text`` after its header, empty ones included; null for a null text."""
     text = F.col("file_text")
     ends_with_break = text.endswith("\n") | text.endswith("\r")
-    n_rows = (F.regexp_count(text, F.lit(LINE_END)) - ends_with_break.cast("int")).cast("bigint")
+    return (F.regexp_count(text, F.lit(LINE_END)) - ends_with_break.cast("int")).cast("bigint")
+
+
+def row_counts(raw_files: DataFrame) -> DataFrame:
+    """Each file's lines after the header, empty ones included, against the number its sender announced."""
     surplus = F.col("n_rows") - F.col("expected_rows")
     verdict = (
         F.when(F.col("n_rows").isNull(), "missing")
@@ -128,5 +132,56 @@ def row_counts(raw_files: DataFrame) -> DataFrame:
         .when(surplus == 0, "ok")
         .otherwise("warning")
     )
-    counted = raw_files.select("file_id", n_rows.alias("n_rows"), "expected_rows")
+    counted = raw_files.select("file_id", count_data_lines().alias("n_rows"), "expected_rows")
     return counted.withColumns({"surplus": surplus, "verdict": verdict})
+
+
+def current_files(files: DataFrame) -> DataFrame:
+    """Four rows per ``folder``, one for each kind, with the columns of its newest file; null if there is none."""
+    folder = F.regexp_replace("file_name", r"/?[^/]*\z", "").alias("folder")
+    details = files.drop("received_at", "file_id", "file_kind").columns
+    file = F.struct("received_at", "file_id", *details)
+    per_kind = [F.max(F.when(F.col("file_kind") == kind, file)).alias(kind) for kind in FILE_KINDS]
+    newest = files.groupBy(folder).agg(*per_kind)
+    return newest.unpivot("folder", list(FILE_KINDS), "file_kind", "file").select("folder", "file_kind", "file.*")
+
+
+def findings(current: DataFrame, failures: DataFrame) -> DataFrame:
+    """Every missing file, miscount and contract failure of the current files, which need their ``n_rows``."""
+
+    def finding(files: DataFrame, problem: str, n: Column, detail: Column) -> DataFrame:
+        described = [F.lit(problem).alias("problem"), n.alias("n"), detail.alias("detail")]
+        return files.select("folder", "file_kind", "file_name", *described)
+
+    miscount = F.format_string("%d rows instead of %d", "n_rows", "expected_rows")
+    failure = F.format_string("%s in %s, first on line %d", "check_name", "column_name", "first_line")
+    failing = current.where("n_rows IS NOT NULL").join(failures.drop("file_kind"), "file_id")
+    return union_all(
+        [
+            finding(current.where("n_rows IS NULL"), "missing", F.lit(1), F.lit("not delivered")),
+            finding(current.where("n_rows <> expected_rows"), "miscounted", F.lit(1), miscount),
+            finding(failing, "failures", F.col("n_bad"), failure),
+        ]
+    )
+
+
+def folder_verdicts(current: DataFrame, found: DataFrame) -> DataFrame:
+    """Per folder, its rows, the sums of its findings, and the gravest kind of them as its ``verdict``."""
+
+    def total(problem: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("problem") == problem, F.col("n"))))
+
+    verdict = (
+        F.when(total("missing") > 0, "incomplete")
+        .when(total("failures") > 0, "invalid")
+        .when(total("miscounted") > 0, "miscounted")
+        .otherwise("ready")
+    )
+    per_folder = union_all([current.select("folder", "n_rows"), found]).groupBy("folder")
+    return per_folder.agg(
+        total("missing").cast("int").alias("n_missing"),
+        F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+        total("miscounted").cast("int").alias("n_miscounted"),
+        total("failures").alias("n_failures"),
+        verdict.alias("verdict"),
+    )

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import RUN_MODEL, STORE_WEEK
 from tillcast.functions import segments
-from tillcast.functions.metrics import METRICS, count_and_metrics, error_terms, metric, summed_terms
+from tillcast.functions.metrics import HOLIDAY_WEIGHT, METRICS, count_and_metrics, error_terms, metric, summed_terms
 from tillcast.functions.money import cent_total
 from tillcast.functions.statistics import without_noise
-from tillcast.operators.combining import segment_rows
-from tillcast.operators.ordering import with_rank
+from tillcast.operators.combining import lookup, segment_rows
+from tillcast.operators.ordering import with_rank, with_tolerant_rank
 from tillcast.operators.panel import with_conditions, with_store_attributes
 from tillcast.operators.splitting import is_train
 from tillcast.settings import Split
+from tillcast.sources.scratch import materialize
 
 BASELINE_MODEL = "naive"
 TUNED_SUFFIX = "_tuned"
@@ -37,9 +38,9 @@ def with_actuals(forecasts: DataFrame, panel: DataFrame, how: str = "inner") ->
     return forecasts.join(panel.withColumnRenamed("y", "y_true"), STORE_WEEK, how)
 
 
-def score(forecast_log: DataFrame, panel: DataFrame) -> DataFrame:
+def score(forecast_log: DataFrame, panel: DataFrame, holiday_weight: float = HOLIDAY_WEIGHT) -> DataFrame:
     """The scored rows of a forecast log."""
-    return with_actuals(point_forecasts(forecast_log), panel).withColumns(error_terms())
+    return with_actuals(point_forecasts(forecast_log), panel).withColumns(error_terms(holiday_weight))
 
 
 def by_horizon(scored: DataFrame, keys: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -149,7 +150,7 @@ def breakdown(scored: DataFrame) -> DataFrame:
     )
 
 
-def before_and_after(forecast_log: DataFrame, panel: DataFrame) -> DataFrame:
+def before_and_after(forecast_log: DataFrame, panel: DataFrame, holiday_weight: float = HOLIDAY_WEIGHT) -> DataFrame:
     """Errors of each model ``X`` and of ``X_tuned`` on the store-weeks that both forecast."""
     forecasts, name = point_forecasts(forecast_log).drop("horizon"), F.col("model_name")
     untuned_name = F.left(name, F.length(name) - len(TUNED_SUFFIX))
@@ -161,7 +162,7 @@ def before_and_after(forecast_log: DataFrame, panel: DataFrame) -> DataFrame:
     per_stage = (
         with_actuals(pairs, panel)
         .unpivot([*RUN_MODEL, "y_true", "is_holiday"], stages, "stage", "y_pred")
-        .withColumns(error_terms())
+        .withColumns(error_terms(holiday_weight))
         .groupBy(*RUN_MODEL, "stage")
         .agg(*count_and_metrics("wmae", "wmape"))
     )
@@ -173,6 +174,45 @@ def before_and_after(forecast_log: DataFrame, panel: DataFrame) -> DataFrame:
     return wide.withColumn("wmae_gain", 1 - F.try_divide("wmae_after", "wmae_before"))
 
 
+def common_error_sums(forecast_log: DataFrame, panel: DataFrame, holiday_weights: Sequence[float]) -> DataFrame:
+    """Summed error terms per ``holiday_weight`` on the store-weeks that all of a run's models are scored on.
+
+    The sums keep horizon, holiday flag and the panel's ``has_history`` apart.
+    """
+    scored = materialize(with_actuals(point_forecasts(forecast_log), panel))
+    n_models = scored.groupBy("run_id").agg(F.count_distinct("model_name").alias("n_models"))
+    counted = scored.withColumn("n_here", F.count("*").over(Window.partitionBy("run_id", *STORE_WEEK)))
+    return (
+        lookup(counted, n_models, ["run_id"])
+        .where("n_here = n_models")
+        .withColumn("holiday_weight", F.explode(F.lit(sorted(set(holiday_weights)))))
+        .withColumns(error_terms(F.col("holiday_weight")))
+        .groupBy(*RUN_MODEL, "holiday_weight", "horizon", "is_holiday", "has_history")
+        .agg(*summed_terms())
+    )
+
+
+def model_ranking(sums: DataFrame) -> DataFrame:
+    """Per run and holiday weight: each model's errors, its gain over the baseline, and its rank."""
+    contest = ["run_id", "holiday_weight"]
+    errors = sums.groupBy(*RUN_MODEL, "holiday_weight").agg(*count_and_metrics("wmae", "wmape"))
+    baseline = F.max(F.when(F.col("model_name") == BASELINE_MODEL, F.col("wmae"))).over(Window.partitionBy(*contest))
+    gains = errors.withColumn("gain_over_naive", 1 - F.try_divide("wmae", baseline))
+    return with_tolerant_rank(gains, contest, F.col("wmae"), "model_name", "model_rank")
+
+
+def metrics_report(sums: DataFrame) -> DataFrame:
+    """Each model's errors in total, by horizon, by holiday segment, and for stores with and without history."""
+    slices = segment_rows(
+        total=F.lit("all"),
+        horizon=F.col("horizon").cast("string"),
+        holiday=segments.holiday_segment(),
+        history=segments.history_segment(),
+    )
+    sliced = sums.select("*", slices).groupBy(*RUN_MODEL, "holiday_weight", "dimension", "segment")
+    return sliced.agg(*count_and_metrics("wmae", "wmape"))
+
+
 def best_model(scored: DataFrame) -> str | None:
     """The model with the least holiday-weighted error, the first by name on a tie; none without rows."""
     errors = scored.groupBy("model_name").agg(without_noise(metric("wmae")).alias("wmae"))

@@ -26,7 +26,7 @@ from tillcast.functions.statistics import differs
 from tillcast.operators.combining import labelled_rows
 from tillcast.operators.ordering import label_codes
 from tillcast.operators.panel import weekly_conditions, with_conditions, with_store_attributes
-from tillcast.settings import Features
+from tillcast.settings import STORE_ENCODINGS, Features
 
 CALENDAR = ["cal_month", "cal_quarter", "day_of_week", "week_of_year"]
 
@@ -74,7 +74,7 @@ def numeric_features(settings: Features, without: Sequence[str] = ()) -> list[st
         "calendar": CALENDAR,
         "markdown": MARKDOWNS,
         "macro": MACRO,
-        "encoding": ["store_code"],
+        "encoding": [STORE_ENCODINGS[settings.store_encoding]],
     }
     used = [block for block in by_block if block in settings.blocks and block not in without]
     return [name for block in used for name in by_block[block]]
@@ -86,12 +86,16 @@ def baseline_features(settings: Features) -> list[str]:
 
 
 def feature_matrix(
-    rows: DataFrame, conditions: DataFrame, stores: DataFrame | None = None, settings: Features = Features()
+    rows: DataFrame,
+    conditions: DataFrame,
+    stores: DataFrame | None = None,
+    settings: Features = Features(),
+    n_rows: float = math.inf,
 ) -> DataFrame:
     """Add ``has_history`` and the chosen blocks to store-week rows. No block depends on another.
 
-    The encoding block numbers the stores, for which ``rows`` is read a second time, and adds their
-    attributes if ``stores`` is given.
+    The encoding block encodes the stores, for which ``rows`` is read again, and adds their attributes if
+    ``stores`` is given. A caller that has counted the rows saves a pass by giving ``n_rows``.
     """
     builders = {
         "lag_rolling": lambda: lag_rolling_block(settings),
@@ -106,11 +110,13 @@ def feature_matrix(
     from_feed = [name for name in CONDITIONS if name in columns]
     joined = with_conditions(rows, conditions, from_feed) if from_feed else rows
     matrix = joined.select(*rows.columns, *(column.alias(name) for name, column in columns.items()))
-    if "encoding" in settings.blocks:
-        matrix = matrix.join(label_codes(rows, "store", "store_code"), "store", "left")
-        if stores is not None:
-            matrix = with_store_attributes(matrix, stores)
-    return matrix
+    if "encoding" not in settings.blocks:
+        return matrix
+    if settings.store_encoding == "label":
+        encoded = label_codes(rows, "store", "store_code", n_rows)
+    else:
+        encoded = _store_means(rows).select("store", "store_encoded")
+    return matrix.join(encoded if stores is None else with_store_attributes(encoded, stores), "store", "left")
 
 
 def filled_indices(conditions: DataFrame) -> DataFrame:
@@ -136,7 +142,10 @@ def with_holiday_calendar(rows: DataFrame, holiday_weeks: DataFrame) -> DataFram
 def target_encoding(sales: DataFrame, is_train: Column) -> DataFrame:
     """Encode each store of the raw rows by its mean weekly train total, or the overall mean if it has none."""
     train_week, train_amount = F.when(is_train, F.col("week_end")), F.when(is_train, F.col("weekly_sales"))
-    rows = sales.groupBy("store", train_week).agg(cent_total(train_amount).alias("y"))
+    return _store_means(sales.groupBy("store", train_week).agg(cent_total(train_amount).alias("y")))
+
+
+def _store_means(rows: DataFrame) -> DataFrame:
     sums = rows.groupBy("store").agg(F.count("y").alias("n_train"), F.sum("y").alias("total"))
     overall = sums.agg(F.try_divide(F.sum("total"), F.sum("n_train"))).scalar()
     encoded = F.coalesce(F.try_divide("total", "n_train"), overall).alias("store_encoded")

@@ -16,6 +16,9 @@ from tillcast.sources.scratch import materialize_sized
 
 NamedColumns = Mapping[str, Column] | None
 
+# Results this close, relative to their size, are a tie.
+TIE_TOLERANCE = 1e-9
+
 
 class _Running(NamedTuple):
     """An aggregate, the rows it covers, and how a slice's own part merges with the part carried in."""
@@ -89,7 +92,16 @@ def with_rank(
     return ranked.withColumn(rank, F.col(rank) + 1)
 
 
-def label_codes(frame: DataFrame, column: str, code: str) -> DataFrame:
-    """Number the distinct non-null values of ``column`` from 0, in ascending order."""
+def with_tolerant_rank(frame: DataFrame, keys: Sequence[str], value: Column, name: str, rank: str) -> DataFrame:
+    """Number the few rows of each group from 1 by ascending ``value``; values that tie go by ``name``."""
+    group = Window.partitionBy(*keys)
+    ascending = group.orderBy(value, name)
+    rises = value - F.lag(value).over(ascending) > TIE_TOLERANCE * F.abs(value)
+    tiers = frame.withColumn("_rises", rises).withColumn("_tier", F.count_if("_rises").over(ascending))
+    return tiers.select(*frame.columns, F.row_number().over(group.orderBy("_tier", name)).alias(rank))
+
+
+def label_codes(frame: DataFrame, column: str, code: str, n_rows: float = float("inf")) -> DataFrame:
+    """Number the distinct non-null values of ``column`` from 0, ascending. ``n_rows`` is a known bound on them."""
     values = frame.select(column).where(F.col(column).isNotNull()).distinct()
-    return with_preceding(values, [], [column], sums={code: F.lit(1)})
+    return with_preceding(values, [], [column], sums={code: F.lit(1)}, largest_group=n_rows)

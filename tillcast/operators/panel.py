@@ -41,7 +41,7 @@ def dept_cells(sales: DataFrame) -> DataFrame:
     return _weekly_totals(sales, DEPT_SERIES)
 
 
-def roll_up(rows: DataFrame) -> DataFrame:
+def roll_up(rows: DataFrame, *further_aggregates: Column) -> DataFrame:
     """Sales or requests per store-week, with row counts and whether the rows' holiday flags conflict."""
     amount = F.col("weekly_sales") if "weekly_sales" in rows.columns else F.lit(None).cast("double")
     return rows.groupBy(*STORE_WEEK).agg(
@@ -50,6 +50,7 @@ def roll_up(rows: DataFrame) -> DataFrame:
         (any_flagged() & ~F.bool_and("is_holiday")).alias("flag_conflict"),
         F.count("*").alias("n_rows"),
         F.count_distinct("dept").alias("n_depts"),
+        *further_aggregates,
     )
 
 

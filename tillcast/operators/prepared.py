@@ -86,11 +86,17 @@ def in_prepared_order(rows: DataFrame) -> DataFrame:
     return rows.select(*STORE_WEEK, "split", *(name for name in PREPARED.columns if name not in STORE_WEEK))
 
 
-def split_summary(prepared: DataFrame) -> DataFrame:
-    """Rows, weeks and date range of each split."""
-    return prepared.groupBy("split").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("week_end").alias("n_weeks"),
-        F.min("week_end").alias("first_week"),
-        F.max("week_end").alias("last_week"),
-    )
+def split_summary() -> Column:
+    """Aggregate: the rows, weeks and date range of each split. The calendar bounds the sets of weeks."""
+
+    def summary(name: str) -> Column:
+        week = F.when(F.col("split") == name, F.col("week_end"))
+        return F.struct(
+            F.lit(name).alias("split"),
+            F.count(week).alias("n_rows"),
+            F.size(F.collect_set(week)).alias("n_weeks"),
+            F.min(week).alias("first_week"),
+            F.max(week).alias("last_week"),
+        )
+
+    return F.array(*map(summary, SPLITS))

@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.statistics import feature_value, varies
+from tillcast.limits import ORDERED_ROWS_PER_TASK
 from tillcast.operators.combining import lookup
-from tillcast.operators.ordering import with_preceding
+from tillcast.operators.ordering import TIE_TOLERANCE, with_preceding, with_tolerant_rank
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.sources.scratch import materialize, materialize_sized
 
 ROOT = 1
 
-# Errors this close, relative to their size, are a tie. The floor absorbs noise around a perfect split.
-TIE_TOLERANCE = 1e-9
+# Absorbs the noise around a perfect split, whose error is too small for a relative tolerance.
 _NOISE_FLOOR = 1e-14
 
 # Buckets are about 3% wide at any magnitude, so the range of a double holds fewer than 50,000 of them.
@@ -133,10 +133,11 @@ def best_splits(
     gain, node_mse = _candidate_gain(min_leaf_rows), F.col("node_mse")
     to_beat = F.zeroifnull(F.max(gain).over(Window.partitionBy(*contest))) - 2 * TIE_TOLERANCE * node_mse
     is_open = _gain_bound(min_leaf_rows) * quality >= F.col("to_beat")
-    buckets, n_open, largest_open = materialize_sized(
+    buckets, n_open, largest_open, n_places = materialize_sized(
         _bucket_summaries(values).withColumn("to_beat", to_beat).withColumn("is_open", is_open),
         F.count_if("is_open"),
         F.max(F.when(F.col("is_open"), F.col("n"))),
+        F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(1)),
     )
 
     places = buckets.select(*_FEATURE, *_NODE_FACTS, "to_beat", "n_before", "sum_before", "x_before", "x")
@@ -152,25 +153,25 @@ def best_splits(
         F.when(gain.isNotNull(), F.greatest(node_mse - gain, F.lit(0.0))).alias("weighted_mse"),
         F.zeroifnull(gain).alias("gain"),
     )
-    return _winners(materialize(candidates), contest)
+    return _winners(candidates, contest, n_places)
 
 
-def _winners(candidates: DataFrame, contest: Sequence[str]) -> DataFrame:
-    """The candidate with the least error in each contest."""
+def _winners(candidates: DataFrame, contest: Sequence[str], n_places: int) -> DataFrame:
+    """The candidate with the least error in each contest, of at most ``n_places`` candidates in all."""
     error, least = F.col("weighted_mse"), F.col("least_error")
-    minima = candidates.groupBy(*contest).agg(F.min(error).alias("least_error"))
+    if n_places <= ORDERED_ROWS_PER_TASK.of(candidates.sparkSession):
+        compared = candidates.withColumn("least_error", F.min(error).over(Window.partitionBy(*contest)))
+    else:
+        stored = materialize(candidates)
+        compared = lookup(stored, stored.groupBy(*contest).agg(F.min(error).alias("least_error")), contest)
     ties = least.isNull() | (error <= least * (1 + TIE_TOLERANCE) + F.col("node_mse") * _NOISE_FLOOR)
     first = F.min_by(F.struct(*candidates.columns), F.struct("feature", "threshold")).alias("first")
-    return lookup(candidates, minima, contest).where(ties).groupBy(*contest).agg(first).select("first.*")
+    return compared.where(ties).groupBy(*contest).agg(first).select("first.*")
 
 
 def with_gain_rank(splits: DataFrame) -> DataFrame:
     """Number each node's features from 1 by descending gain; gains that tie go by name."""
-    node, gain = Window.partitionBy("node_id"), F.col("gain")
-    by_gain = node.orderBy(gain.desc(), "feature")
-    drops = gain < F.lag(gain).over(by_gain) * (1 - TIE_TOLERANCE)
-    tiers = splits.withColumn("drops", drops).withColumn("tier", F.count_if("drops").over(by_gain))
-    return tiers.select(*splits.columns, F.row_number().over(node.orderBy("tier", "feature")).alias("gain_rank"))
+    return with_tolerant_rank(splits, ["node_id"], -F.col("gain"), "feature", "gain_rank")
 
 
 def explain_root_and_left(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,10 +1,17 @@
 """How good the logged forecasts were. Every run counts, failed or not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.columns import RUN_MODEL
+from tillcast.errors import SettingsError
+from tillcast.functions.metrics import HOLIDAY_WEIGHT
+from tillcast.functions.series import whole_series
 from tillcast.operators import evaluation
 from tillcast.operators.panel import store_panel
+from tillcast.operators.splitting import is_train
 from tillcast.settings import Split
 from tillcast.sources.published import publish_by_run
 from tillcast.sources.scratch import materialize
@@ -15,18 +22,22 @@ def _log_and_panel(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return tables.forecast_log, store_panel(tables.sales)
 
 
-def _scored(tables: Tables) -> DataFrame:
-    return evaluation.score(*_log_and_panel(tables))
+def _scored(tables: Tables, holiday_weight: float = HOLIDAY_WEIGHT) -> DataFrame:
+    return evaluation.score(*_log_and_panel(tables), holiday_weight)
 
 
-def forecast_metrics_by_horizon(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+def forecast_metrics_by_horizon(
+    spark: SparkSession, data_dir: str, runs_dir: str | None = None, holiday_weight: float = HOLIDAY_WEIGHT
+) -> DataFrame:
     """All error metrics per run, model and horizon, and pooled over the horizons."""
-    return evaluation.by_horizon(_scored(Tables(spark, data_dir, runs_dir)), RUN_MODEL)
+    return evaluation.by_horizon(_scored(Tables(spark, data_dir, runs_dir), holiday_weight), RUN_MODEL)
 
 
-def best_horizon_per_model(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+def best_horizon_per_model(
+    spark: SparkSession, data_dir: str, runs_dir: str | None = None, holiday_weight: float = HOLIDAY_WEIGHT
+) -> DataFrame:
     """The horizon at which each model does best on each metric, and by how much it beats its average."""
-    return evaluation.best_horizons(_scored(Tables(spark, data_dir, runs_dir)))
+    return evaluation.best_horizons(_scored(Tables(spark, data_dir, runs_dir), holiday_weight))
 
 
 def chain_total_pivot(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
@@ -39,23 +50,58 @@ def chain_total_wape(spark: SparkSession, data_dir: str, runs_dir: str | None =
     return evaluation.chain_wape(_scored(Tables(spark, data_dir, runs_dir)))
 
 
-def tuning_before_after(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+def tuning_before_after(
+    spark: SparkSession, data_dir: str, runs_dir: str | None = None, holiday_weight: float = HOLIDAY_WEIGHT
+) -> DataFrame:
     """Each tuned model's errors beside those of its untuned version, on the same store-weeks."""
-    return evaluation.before_and_after(*_log_and_panel(Tables(spark, data_dir, runs_dir)))
+    return evaluation.before_and_after(*_log_and_panel(Tables(spark, data_dir, runs_dir)), holiday_weight)
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs_dir: str | None = None,
+    holiday_weight: float = HOLIDAY_WEIGHT,
 ) -> DataFrame:
     """Publish, per run, every model's metrics by holiday segment and horizon group, the naive baseline first."""
-    return publish_by_run(evaluation.comparison(_scored(Tables(spark, data_dir, runs_dir))), out_dir)
+    return publish_by_run(evaluation.comparison(_scored(Tables(spark, data_dir, runs_dir), holiday_weight)), out_dir)
 
 
 def error_breakdown(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs_dir: str | None = None, split: Split = Split()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs_dir: str | None = None,
+    split: Split = Split(),
+    holiday_weight: float = HOLIDAY_WEIGHT,
 ) -> DataFrame:
     """Publish, per run, errors by horizon, store speed, promotion, history, store type, holiday and size."""
     tables = Tables(spark, data_dir, runs_dir)
     panel = materialize(store_panel(tables.sales))
     sliced = evaluation.with_slice_attributes(panel, tables.conditions, tables.stores, split)
-    return publish_by_run(evaluation.breakdown(evaluation.score(tables.forecast_log, sliced)), out_dir)
+    return publish_by_run(evaluation.breakdown(evaluation.score(tables.forecast_log, sliced, holiday_weight)), out_dir)
+
+
+def model_evaluation_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs_dir: str | None = None,
+    run_ids: Sequence[str] | None = None,
+    holiday_weights: Sequence[float] = (1, 5),
+    split: Split = Split(),
+) -> DataFrame:
+    """Rank each run's models against the naive baseline on the same store-weeks, under each holiday weight.
+
+    All runs are evaluated, or those in ``run_ids``. Each gets a JSON report of its errors in total, by
+    horizon, by holiday and for new stores, which replaces only its own earlier one.
+    """
+    if not holiday_weights or min(holiday_weights) <= 0:
+        raise SettingsError("Give at least one holiday weight, and only weights above 0.")
+    logged, panel = _log_and_panel(Tables(spark, data_dir, runs_dir))
+    chosen = logged if run_ids is None else logged.where(F.col("run_id").isin(list(run_ids)))
+    known = panel.withColumn("has_history", F.bool_or(is_train(split)).over(whole_series()))
+    sums = materialize(evaluation.common_error_sums(chosen, known, holiday_weights))
+    publish_by_run(evaluation.metrics_report(sums), out_dir, "json")
+    return evaluation.model_ranking(sums)

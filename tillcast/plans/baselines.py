@@ -1,29 +1,45 @@
 """The two baselines that every other model has to beat: a seasonal mean and a small tree."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import STORE_WEEK
 from tillcast.concurrency import map_concurrently, run_concurrently
-from tillcast.functions.metrics import error_terms, metric
+from tillcast.functions.metrics import HOLIDAY_WEIGHT, count_and_metrics, error_terms, metric
 from tillcast.functions.segments import is_near_zero
 from tillcast.models.baseline_tree import BaselineTree
 from tillcast.models.learners import BASELINE_TREE, DecisionTree
-from tillcast.operators.baselines import cold_start_levels, dept_backtest, seasonal_naive
+from tillcast.operators.baselines import cold_start_levels, dept_backtest, same_week_mean, seasonal_naive
+from tillcast.operators.combining import labelled_rows, union_all
 from tillcast.operators.features import baseline_features, feature_matrix, numeric_features
-from tillcast.operators.panel import dept_cells, roll_up, store_panel
+from tillcast.operators.panel import dept_cells, store_panel
 from tillcast.operators.splitting import hide_validation_labels, in_split
-from tillcast.operators.validation import column_checks, report_failures
-from tillcast.settings import Features, Split
-from tillcast.sources.contracts import STORE_WEEK_REQUESTS, STORE_WEEK_SALES
+from tillcast.operators.validation import (
+    announce_failures,
+    checked_copy,
+    checked_roll_up,
+    column_checks,
+    report_failures,
+)
+from tillcast.settings import STORE_ENCODINGS, Features, Split
+from tillcast.sources import contracts
 from tillcast.sources.filesystem import Folder
 from tillcast.sources.literals import small_frame
+from tillcast.sources.published import VersionedFolder, write_table
 from tillcast.sources.runs import REPORTS, RunStore
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_sized
 from tillcast.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 NAIVE_MODEL, TREE_MODEL = "naive_same_week_last_year", "simple_decision_tree"
 
+_LABELS = ["split", "y", "y_true", "is_holiday"]
+_METRICS = ["wmae", "wmape"]
+
 
 def baseline_training_run(
     spark: SparkSession,
@@ -32,59 +48,68 @@ def baseline_training_run(
     split: Split = Split(),
     features: Features = Features(),
     tree: DecisionTree = BASELINE_TREE,
+    holiday_weight: float = HOLIDAY_WEIGHT,
     strict: bool = False,
 ) -> DataFrame:
     """Validate, roll up, split by time, fit both baselines and score them on the validation window.
 
     The run gets its own id under ``out_dir``, with a manifest, history rows and the tree's rules as text.
-    Failed data checks are logged and recorded; in strict mode they fail the run.
+    Failed data checks are logged and recorded; in strict mode they fail the run. Each input is scanned once.
     """
     settings = {"data_dir": str(data_dir), "split": split, "features": features, "tree": tree}
+    settings["holiday_weight"] = holiday_weight
     with RunStore(spark, out_dir).start("baseline_fit", [REPORTS], settings) as run:
-        tables = Tables(spark, data_dir)
-        failed_inputs, sales = run_concurrently(
-            spark,
-            lambda: report_failures(column_checks(tables.inputs), strict),
-            lambda: materialize(roll_up(tables.sales).drop("n_rows", "n_depts")),
+        panel, conditions, failed_checks = _checked_inputs(spark, Tables(spark, data_dir), strict)
+        run.details |= {"horizon_weeks": split.horizon_weeks, "failed_checks": failed_checks}
+
+        columns, rows = baseline_features(features), hide_validation_labels(panel, split)
+        matrix = feature_matrix(rows, conditions, settings=features, n_rows=rows.count())
+        matrix = matrix.withColumn("week_of_year", F.weekofyear("week_end"))
+        matrix, n_train, *sizes, overall_mean = materialize_sized(
+            matrix.select(*_LABELS, *columns, same_week_mean().alias("seasonal")), *_sizes(), F.avg("y")
         )
-        rolled = {STORE_WEEK_SALES: sales, STORE_WEEK_REQUESTS: roll_up(tables.requests)}
-        rows = hide_validation_labels(sales.withColumnRenamed("weekly_sales", "y").dropna(subset="y"), split)
+        model = BaselineTree(matrix.where(in_split("train")), columns, tree, n_train)
+        Folder(spark, run.folder(REPORTS)).write_text("decision_tree.txt", model.rules())
 
-        def check_rollups() -> list[dict]:
-            return report_failures(column_checks(rolled, flag_conflict=F.count_if("flag_conflict")), strict)
-
-        def tree_errors() -> dict[str, float | None]:
-            columns = baseline_features(features)
-            matrix = _stored_matrix(rows, tables, features, columns)
-            model = BaselineTree(matrix.where(in_split("train")), columns, tree)
-            Folder(spark, run.folder(REPORTS)).write_text("decision_tree.txt", model.rules())
-            return _validation_errors(model.predict(matrix))
-
-        failed_rollups, sizes, run.metrics[NAIVE_MODEL], run.metrics[TREE_MODEL] = run_concurrently(
-            spark, check_rollups, lambda: _sizes(rows), lambda: _validation_errors(seasonal_naive(rows)), tree_errors
-        )
-        run.details |= {"horizon_weeks": split.horizon_weeks, "failed_checks": failed_inputs + failed_rollups}
+        seasonal = F.coalesce("seasonal", F.lit(overall_mean if n_train else None))
+        forecasts = {NAIVE_MODEL: seasonal, TREE_MODEL: F.col("y_pred")}
+        run.metrics = _validation_errors(model.predict(matrix), forecasts, holiday_weight)
     return small_frame(
         spark,
-        [(name, *sizes, errors["wmae"], errors["wmape"]) for name, errors in run.metrics.items()],
+        [(name, n_train, *sizes, errors["wmae"], errors["wmape"]) for name, errors in run.metrics.items()],
         "model_name string, n_train bigint, n_valid bigint, n_near_zero bigint, wmae double, wmape double",
     )
 
 
-def _sizes(rows: DataFrame) -> tuple[int, int, int]:
-    """The numbers of train rows, validation rows, and validation rows too near zero for a percentage error."""
-    valid = in_split("valid")
-    return tuple(rows.agg(F.count_if(~valid), F.count_if(valid), F.count_if(valid & is_near_zero("y_true"))).first())
+def _checked_inputs(spark: SparkSession, tables: Tables, strict: bool) -> tuple[DataFrame, DataFrame, list[dict]]:
+    """The panel and the conditions, both materialized, and every check that an input or a roll-up fails."""
+    inputs = tables.inputs
+    if any(contract.schema_failures(table.schema) for contract, table in inputs.items()):
+        report_failures(column_checks(inputs), strict)
+    checked = run_concurrently(
+        spark,
+        lambda: checked_roll_up(contracts.SALES, contracts.STORE_WEEK_SALES, tables.sales),
+        lambda: checked_roll_up(contracts.REQUESTS, contracts.STORE_WEEK_REQUESTS, tables.requests),
+        lambda: checked_copy(contracts.CONDITIONS, tables.conditions),
+        lambda: checked_copy(contracts.STORES, tables.stores),
+    )
+    (sales, _, conditions, _), failed = zip(*checked, strict=True)
+    panel = sales.withColumnRenamed("weekly_sales", "y").dropna(subset="y")
+    return panel, conditions, announce_failures([check for own in failed for check in own], strict)
 
 
-def _stored_matrix(rows: DataFrame, tables: Tables, features: Features, columns: list[str]) -> DataFrame:
-    matrix = feature_matrix(rows, tables.conditions, settings=features)
-    return materialize(matrix.select("split", "y", "y_true", "is_holiday", *columns))
+def _sizes() -> list[Column]:
+    """Aggregates: train rows, validation rows, and validation rows too near zero for a percentage error."""
+    valid = in_split("valid")
+    return [F.count_if(~valid), F.count_if(valid), F.count_if(valid & is_near_zero("y_true"))]
 
 
-def _validation_errors(forecasts: DataFrame) -> dict[str, float | None]:
-    metrics = [metric(name).alias(name) for name in ("wmae", "wmape")]
-    return forecasts.where(in_split("valid")).withColumns(error_terms()).agg(*metrics).first().asDict()
+def _validation_errors(rows: DataFrame, forecasts: dict[str, Column], holiday_weight: float) -> dict[str, dict]:
+    """The errors of each named forecast, from one aggregate; null without validation rows."""
+    long = labelled_rows("model_name", {name: {"y_pred": forecast} for name, forecast in forecasts.items()})
+    scored = rows.where(in_split("valid")).select("y_true", "is_holiday", long).withColumns(error_terms(holiday_weight))
+    found = {name: errors for name, *errors in scored.groupBy("model_name").agg(*map(metric, _METRICS)).collect()}
+    return {name: dict(zip(_METRICS, found.get(name, [None, None]), strict=True)) for name in forecasts}
 
 
 def feature_block_ablation(
@@ -93,19 +118,20 @@ def feature_block_ablation(
     split: Split = Split(),
     features: Features = Features(),
     tree: DecisionTree = BASELINE_TREE,
+    holiday_weight: float = HOLIDAY_WEIGHT,
 ) -> DataFrame:
     """Refit the baseline tree without each feature block in turn; a rise in error is what the block adds."""
     tables = Tables(spark, data_dir)
-    rows = materialize(hide_validation_labels(store_panel(tables.sales), split))
-    matrix = _stored_matrix(rows, tables, features, numeric_features(features))
+    rows, n_rows = materialize_sized(hide_validation_labels(store_panel(tables.sales), split), F.count("*"))
+    matrix = feature_matrix(rows, tables.conditions, settings=features, n_rows=n_rows)
+    matrix, n_train, n_valid, _ = materialize_sized(matrix.select(*_LABELS, *numeric_features(features)), *_sizes())
     variants = {block: numeric_features(features, without=[block]) for block in ("none", *features.blocks)}
 
     def error_without(block: str) -> float | None:
-        model = BaselineTree(matrix.where(in_split("train")), variants[block], tree)
-        return _validation_errors(model.predict(matrix))["wmae"]
+        forecasts = BaselineTree(matrix.where(in_split("train")), variants[block], tree, n_train).predict(matrix)
+        return _validation_errors(forecasts, {block: F.col("y_pred")}, holiday_weight)[block]["wmae"]
 
     errors = dict(zip(variants, map_concurrently(spark, error_without, variants)))
-    n_train, n_valid, _ = _sizes(rows)
     results = small_frame(
         spark,
         [(block, len(columns), n_train, n_valid, errors[block]) for block, columns in variants.items()],
@@ -114,16 +140,51 @@ def feature_block_ablation(
     return results.withColumn("wmae_change", F.col("wmae") - F.lit(errors["none"]))
 
 
+def store_encoding_trial(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split: Split = Split(),
+    features: Features = Features(),
+    tree: DecisionTree = BASELINE_TREE,
+    holiday_weight: float = HOLIDAY_WEIGHT,
+) -> DataFrame:
+    """Fit the baseline tree with stores encoded by rank and by mean train sales, and return both sets of forecasts.
+
+    Both feature matrices are published, with each encoding's validation ``errors``.
+    """
+    tables, blocks = Tables(spark, data_dir), tuple(dict.fromkeys([*features.blocks, "encoding"]))
+    hidden = hide_validation_labels(store_panel(tables.sales), split)
+    rows, n_train, n_valid, _ = materialize_sized(hidden, *_sizes())
+    with VersionedFolder(spark, out_dir).new_version() as version:
+
+        def forecasts_with(encoding: str) -> DataFrame:
+            settings = replace(features, blocks=blocks, store_encoding=encoding)
+            built = feature_matrix(rows.drop("y_true"), tables.conditions, tables.stores, settings, n_train + n_valid)
+            matrix = write_table(built, f"{version}/{encoding}")
+            model = BaselineTree(matrix.where(in_split("train")), baseline_features(settings), tree, n_train)
+            value = F.col(STORE_ENCODINGS[encoding]).cast("double").alias("store_value")
+            return model.predict(matrix).select(F.lit(encoding).alias("store_encoding"), *STORE_WEEK, value, "y_pred")
+
+        both = union_all(map_concurrently(spark, forecasts_with, STORE_ENCODINGS))
+        forecasts = materialize(both.where(F.lit(n_train > 0)).join(rows, STORE_WEEK))
+        scored = forecasts.where(in_split("valid")).withColumns(error_terms(holiday_weight))
+        errors = write_table(scored.groupBy("store_encoding").agg(*count_and_metrics(*_METRICS)), f"{version}/errors")
+    for row in sorted(errors.collect()):
+        log.info("With %s encoding, on %d validation rows: wmae %s, wmape %s", *row)
+    return forecasts.select("store_encoding", *STORE_WEEK, "split", "store_value", "y_true", "y_pred")
+
+
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Forecast each validation store-week by the store's train mean for that week of the year."""
-    forecasts = seasonal_naive(hide_validation_labels(store_panel(Tables(spark, data_dir).sales), split))
+    forecasts = seasonal_naive(materialize(hide_validation_labels(store_panel(Tables(spark, data_dir).sales), split)))
     columns = ["week_of_year", "y_true", "y_pred", "n_history", "used_fallback"]
     return forecasts.where(in_split("valid")).select(*STORE_WEEK, *columns)
 
 
 def dept_naive_backtest(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """The seasonal baseline's errors at department grain, with near-zero and cold-start cells set apart."""
-    return dept_backtest(hide_validation_labels(dept_cells(Tables(spark, data_dir).sales), split))
+    return dept_backtest(materialize(hide_validation_labels(dept_cells(Tables(spark, data_dir).sales), split)))
 
 
 def cold_start_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

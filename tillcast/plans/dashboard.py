@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import STORE_WEEK
 from tillcast.errors import MissingResultsError
+from tillcast.functions.metrics import HOLIDAY_WEIGHT
 from tillcast.operators import attributions, conformal, evaluation, run_log
 from tillcast.operators.panel import store_panel, store_weeks
 from tillcast.operators.splitting import Timeline
@@ -93,11 +94,12 @@ def dashboard_refresh(
     runs_dir: str | None = None,
     run_id: str | None = None,
     split: Split = Split(),
+    holiday_weight: float = HOLIDAY_WEIGHT,
 ) -> DataFrame:
     """Publish the datasets behind the five dashboard tabs for a run, by default the latest successful one.
 
-    Returns one row per dataset. A run without forecasts fails and leaves the last refresh in place.
-    Attributions are optional: without them their tab is empty and a warning says so.
+    Returns one row per dataset. A run without forecasts that can be scored fails and leaves the last
+    refresh in place. Attributions are optional: without them their tab is empty and a warning says so.
     """
     tables = Tables(spark, data_dir, runs_dir)
     run_id = run_id or run_log.latest_run_id(tables.manifests, PREDICTIONS)
@@ -106,27 +108,35 @@ def dashboard_refresh(
     logged, effects = _of_run(tables.forecast_log, run_id), _of_run(tables.attribution_log, run_id)
     if logged.isEmpty():
         raise MissingResultsError(f"Run {run_id} has no logged forecasts. Rerun it or choose another run.")
-    if effects.isEmpty():
+    panel = materialize(store_panel(tables.sales))
+    scored = evaluation.score(logged, panel, holiday_weight)
+    if scored.isEmpty():
+        raise MissingResultsError(f"No forecast of run {run_id} has actual sales to score it by. Choose another run.")
+    entries = materialize(attributions.entries_of(effects))
+    if entries.isEmpty():
         log.warning("Run %s logged no attributions, so its feature importance is empty.", run_id)
 
-    panel = materialize(store_panel(tables.sales))
     widths = materialize(conformal.calibrate(logged, panel, Timeline.of(panel, split)))
     has_tuned_model = not widths.where(F.col("model_name") == MAIN_MODEL).isEmpty()
     main_model = MAIN_MODEL if has_tuned_model else MAIN_MODEL.removesuffix(evaluation.TUNED_SUFFIX)
 
     def error_slices() -> DataFrame:
         sliced = evaluation.with_slice_attributes(panel, tables.conditions, tables.stores, split)
-        return evaluation.breakdown(evaluation.score(logged, sliced))
+        return evaluation.breakdown(evaluation.score(logged, sliced, holiday_weight))
 
     tabs = {
         "models": {
-            "model_comparison": lambda: evaluation.comparison(evaluation.score(logged, panel)),
-            "tuning_before_after": lambda: evaluation.before_and_after(logged, panel),
+            "model_comparison": lambda: evaluation.comparison(scored),
+            "tuning_before_after": lambda: evaluation.before_and_after(logged, panel, holiday_weight),
             "run_metric_trend": lambda: run_log.metric_trend(tables.history),
         },
         "series": {"series_view": lambda: conformal.series_view(logged, panel, widths, evaluation.MODELS, main_model)},
         "errors": {"error_breakdown": error_slices},
-        "features": {"feature_importance": lambda: attributions.global_importance(attributions.entries_of(effects))},
+        "features": {
+            "feature_importance": lambda: attributions.global_importance(entries),
+            "feature_dependence": lambda: attributions.dependence(entries),
+            "importance_stability": lambda: attributions.rank_stability(entries),
+        },
         "intervals": {"conformal_coverage": lambda: conformal.coverage(logged, panel, widths, split)},
     }
     return publish_pack(spark, tabs, out_dir).select(F.lit(run_id).alias("run_id"), "*")

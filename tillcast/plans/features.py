@@ -3,11 +3,10 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import DEPT_SERIES, STORE_WEEK
-from tillcast.concurrency import map_concurrently
 from tillcast.operators.combining import union_all
 from tillcast.operators.features import (
     feature_matrix,
@@ -17,16 +16,15 @@ from tillcast.operators.features import (
     with_holiday_calendar,
 )
 from tillcast.operators.panel import dept_cells, extend_with_requests, store_panel, store_weeks, weeks_after_last_sale
-from tillcast.operators.prepared import SPLITS, in_prepared_order, prepare_splits, split_summary
-from tillcast.operators.splitting import hide_validation_labels, in_split, is_train
-from tillcast.operators.validation import require_same_row_count
+from tillcast.operators.prepared import in_prepared_order, prepare_splits, split_summary
+from tillcast.operators.splitting import hide_validation_labels, is_train
+from tillcast.operators.validation import require_row_count
 from tillcast.settings import Backtest, Features, Split
 from tillcast.sources.contracts import PREPARED
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.filesystem import Folder
 from tillcast.sources.published import VersionedFolder, write_table
-from tillcast.sources.runs import to_json
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize_sized
 from tillcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,10 +40,10 @@ def feature_matrix_build(
     """Publish the feature matrix of the train and validation windows. No validation label is in it."""
     tables = Tables(spark, data_dir)
     hidden = hide_validation_labels(store_panel(tables.sales), split)
-    rows = materialize(hidden.select(*STORE_WEEK, "split", "y", "is_holiday"))
+    rows, n_rows = materialize_sized(hidden.select(*STORE_WEEK, "split", "y", "is_holiday"), F.count("*"))
     with VersionedFolder(spark, out_dir).new_version() as version:
-        matrix = write_table(feature_matrix(rows, tables.conditions, tables.stores, features), version)
-        require_same_row_count(rows, matrix, "Attaching conditions and stores")
+        matrix = write_table(feature_matrix(rows, tables.conditions, tables.stores, features, n_rows), version)
+        require_row_count(matrix, n_rows, "Attaching conditions and stores")
     return matrix
 
 
@@ -96,13 +94,11 @@ def prepared_splits_build(
     """Publish the model-ready ``train``, ``val`` and ``test`` sets together as CSV, and return them as stored."""
     prepared, folder = prepared_rows(Tables(spark, data_dir), backtest), VersionedFolder(spark, out_dir)
     with folder.new_version() as version:
-
-        def write(name: str) -> None:
-            write_csv(prepared.where(in_split(name)).select(*PREPARED.columns), f"{version}/{name}")
-
-        map_concurrently(spark, write, SPLITS)
-        summary = to_json([row.asDict() for row in sorted(split_summary(prepared).collect())])
-        Folder(spark, version).write_text("summary.json", summary)
+        observed = Observation()
+        counted = prepared.observe(observed, F.to_json(split_summary()).alias("splits"))
+        write_csv(counted, version, partition_by=["split"])
+        summary = observed.get["splits"]
+        Folder(spark, version).write_text("_summary.json", summary)
     log.info("Prepared splits: %s", summary)
     return read_prepared_splits(spark, folder.path)
 
@@ -110,5 +106,4 @@ def prepared_splits_build(
 def read_prepared_splits(spark: SparkSession, prepared_dir: str) -> DataFrame:
     """The three sets that ``prepared_splits_build`` last published, under their schema."""
     version = VersionedFolder(spark, prepared_dir).latest()
-    sets = [read_csv(spark, f"{version}/{name}", PREPARED.ddl).withColumn("split", F.lit(name)) for name in SPLITS]
-    return in_prepared_order(union_all(sets))
+    return in_prepared_order(read_csv(spark, version, f"{PREPARED.ddl}, split string"))

@@ -1,6 +1,7 @@
 """From delivered files to typed tables, and from department rows to store-weeks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,21 @@ from pyspark.sql import functions as F
 from tillcast.columns import CONDITIONS, STORE_WEEK
 from tillcast.concurrency import map_concurrently
 from tillcast.operators import deliveries
-from tillcast.operators.combining import union_all
+from tillcast.operators.combining import lookup, union_all
 from tillcast.operators.panel import STORE_ATTRIBUTES, enrich_sales, roll_up
-from tillcast.operators.validation import report_rows, require_same_row_count, require_schema
+from tillcast.operators.validation import report_rows, require_schema, require_unique_key
 from tillcast.sources import contracts
-from tillcast.sources.csv_files import list_files, read_lines
-from tillcast.sources.published import VersionedFolder, write_table, write_tables
+from tillcast.sources.csv_files import list_deliveries, list_files, read_lines
+from tillcast.sources.published import VersionedFolder, publish, write_table, write_tables
 from tillcast.sources.scratch import materialize, materialize_sized
 from tillcast.sources.tables import Tables
 
+_FINDINGS = {
+    "missing": "files are missing",
+    "miscounted": "files differ from their announced row count",
+    "failures": "contract checks fail",
+}
+
 
 def ingest_raw_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the CSV texts of ``raw_files`` into one typed table per kind, and return every line loaded so far.
@@ -74,6 +81,42 @@ def raw_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def delivery_folder_gate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    expected_rows: Mapping[str, int] = MappingProxyType({}),
+) -> DataFrame:
+    """Whether a run can start from each delivered folder: four files, within contract and as long as announced.
+
+    Only a folder's newest file of each kind counts. The files are those of ``raw_files``, or else the CSV
+    files under ``csv_dir``, with ``expected_rows`` by file name. Every missing file, miscount and contract
+    failure is published in ``out_dir``, and none of them stops the check.
+    """
+    if csv_dir is None:
+        files = Tables(spark, data_dir).read("raw_files")
+        counted = files.withColumn("n_rows", deliveries.count_data_lines()).drop("file_text")
+        current = materialize(deliveries.current_files(counted))
+        lines = deliveries.lines_of_texts(lookup(files, current.select("file_id"), ["file_id"], "left_semi"))
+    else:
+        current, lines = _current_csv_files(list_deliveries(spark, str(csv_dir), expected_rows))
+    found = publish(deliveries.findings(current, deliveries.failure_counts(deliveries.check_lines(lines))), out_dir)
+    for problem, wording in _FINDINGS.items():
+        report_rows(found.where(F.col("problem") == problem).select("folder", "file_kind", "detail"), wording)
+    return deliveries.folder_verdicts(current, found)
+
+
+def _current_csv_files(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current files with their ``n_rows``, and their lines. A file without bytes has one empty line."""
+    current = materialize(deliveries.current_files(listed))
+    lines = current.where("size = 0").selectExpr(*deliveries.FILE_COLUMNS, "1 AS line_no", "'' AS line")
+    if not current.where("size > 0").isEmpty():
+        lines = lines.union(read_lines(current.where("size > 0")))
+    counts = lines.groupBy("file_id").agg((F.count("*") - 1).alias("n_rows"))
+    return current.join(counts, "file_id", "left"), deliveries.with_header_positions(lines)
+
+
 def store_week_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -101,8 +144,10 @@ def store_week_rollup(
 
 
 def sales_with_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales row with its week's conditions and its store's attributes, checked to add or lose no row."""
+    """Every sales row with its week's conditions and its store's attributes.
+
+    The row count cannot change: both joins are left joins, the feed's repeats are dropped, and a repeated
+    store fails the job.
+    """
     tables = Tables(spark, data_dir)
-    enriched = enrich_sales(tables.sales, tables.conditions, tables.stores)
-    require_same_row_count(tables.sales, enriched, "Attaching conditions and stores")
-    return enriched
+    return enrich_sales(tables.sales, tables.conditions, require_unique_key(contracts.STORES, tables.stores))

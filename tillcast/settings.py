@@ -7,6 +7,9 @@ from tillcast.errors import SettingsError
 
 FEATURE_BLOCKS = ("lag_rolling", "calendar", "markdown", "macro", "encoding")
 
+# Each way to encode a store, and its column: the store's rank, or its mean train sales.
+STORE_ENCODINGS = {"label": "store_code", "target": "store_encoded"}
+
 
 @dataclass(frozen=True)
 class Split:
@@ -35,13 +38,16 @@ class Split:
 
 @dataclass(frozen=True)
 class Features:
-    """The feature blocks to build, and the lags and rolling windows in weeks."""
+    """The feature blocks to build, the lags and rolling windows in weeks, and how stores are encoded."""
 
     blocks: tuple[str, ...] = FEATURE_BLOCKS
     lags: tuple[int, ...] = (1, 4, 12, 26, 52)
     windows: tuple[int, ...] = (4, 12, 26)
+    store_encoding: str = "label"
 
     def __post_init__(self):
+        if self.store_encoding not in STORE_ENCODINGS:
+            raise SettingsError(f"Unknown store encoding '{self.store_encoding}'; choose from {list(STORE_ENCODINGS)}.")
         if unknown := sorted(set(self.blocks) - set(FEATURE_BLOCKS)):
             raise SettingsError(f"Unknown feature blocks {unknown}; choose from {list(FEATURE_BLOCKS)}.")
         if any(weeks < 1 for weeks in (*self.lags, *self.windows)):

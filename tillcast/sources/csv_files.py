@@ -1,20 +1,24 @@
 """CSV in and out."""
 
 import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources.contracts import NULL_TOKENS, Contract
+from tillcast.sources.filesystem import Folder
+from tillcast.sources.literals import small_frame
 from tillcast.sources.scratch import materialize
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files with headers, keeping white space as it is."""
-    frame.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    writer = frame.write.partitionBy(*partition_by)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,6 +59,21 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(*_file_identity("_metadata.file_path"), "path")
 
 
+def list_deliveries(spark: SparkSession, folder: str, expected_rows: Mapping[str, int]) -> DataFrame:
+    """Every ``*.csv`` file under a folder, empty ones too, with its time, its size and the rows expected of it.
+
+    Files are named by their path below the folder. ``expected_rows`` goes by that, or by the name alone.
+    """
+    files = [
+        (*file, expected_rows.get(file.name, expected_rows.get(file.name.rpartition("/")[2])))
+        for file in Folder(spark, folder).files()
+        if file.name.endswith(".csv")
+    ]
+    schema = "name string, path string, uri string, received_at bigint, size bigint, expected_rows bigint"
+    listed = small_frame(spark, files, schema).select(*_file_identity("uri"), "*")
+    return listed.withColumn("file_name", F.col("name")).drop("name", "uri")
+
+
 def read_lines(files: DataFrame) -> DataFrame:
     """The lines of listed files, numbered from 1 although many tasks read the blocks of a large one.
 

@@ -1,10 +1,22 @@
 """Small-file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's path below a folder, its full path plainly and as a URI, its time in milliseconds, and its size."""
+
+    name: str
+    path: str
+    uri: str
+    modified: int
+    size: int
+
+
 class Folder:
     """A folder, which need not exist yet. Nothing here replaces or removes a file."""
 
@@ -30,6 +42,15 @@ class Folder:
         """The full paths of the entries that match a glob pattern."""
         return [status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or []]
 
+    def files(self) -> Iterator[File]:
+        """The files in this folder and all below it."""
+        root, found = self._files.makeQualified(self._at("")).toString(), self._files.listFiles(self._at(""), True)
+        while found.hasNext():
+            status = found.next()
+            path = status.getPath().toString()
+            uri = self._hadoop_path(path).toUri().toString()
+            yield File(path.removeprefix(root).lstrip("/"), path, uri, status.getModificationTime(), status.getLen())
+
     def claim(self, name: str) -> bool:
         """Create an empty marker file; false if someone else already has."""
         return self._files.createNewFile(self._at(name))

@@ -96,18 +96,18 @@ def publish_pack(
     return small_frame(spark, index, "section string, dataset string, n_rows bigint, n_columns int")
 
 
-def publish_by_run(frame: DataFrame, path: str | None) -> DataFrame:
+def publish_by_run(frame: DataFrame, path: str | None, file_format: str = "parquet") -> DataFrame:
     """Replace the runs that ``frame`` holds and keep all others; return these runs as stored.
 
     Partitions are named by the escaped ``run_id``, because an id can hold any text.
     """
     spark, escaped = frame.sparkSession, F.replace(F.url_encode("run_id"), F.lit("*"), F.lit("%2A"))
     with VersionedFolder(spark, path).new_version() as version:
-        frame.withColumn("run", escaped).write.partitionBy("run").parquet(version)
-    return spark.read.schema(frame.schema).parquet(version).drop("run")
+        frame.withColumn("run", escaped).write.partitionBy("run").save(version, file_format)
+    return spark.read.load(version, file_format, frame.schema).drop("run")
 
 
-def read_by_run(spark: SparkSession, path: str) -> DataFrame:
+def read_by_run(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The newest rows of every run that ``publish_by_run`` has written to ``path``."""
     newest = {
         name: f"{version}/{name}"
@@ -117,7 +117,7 @@ def read_by_run(spark: SparkSession, path: str) -> DataFrame:
     }
     if not newest:
         raise MissingResultsError(f"No run has been published in {path} yet.")
-    return spark.read.parquet(*newest.values())
+    return spark.read.load(list(newest.values()), file_format)
 
 
 class KeyedTable:
