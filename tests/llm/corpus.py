@@ -28,7 +28,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\n\x0b\x0c\r "),
     (903, "One"),
-    (904, "no break \x1cfile \x00nul 😀 İ ﻿mark\r\nnext  line\n\nnext  line\n"),
+    (904, "no\u00a0break \x1cfile \x00nul 😀 İ \ufeffmark\r\nnext  line\n\nnext  line\n"),
     (905, prose("repeated row", 70)),
     (905, prose("repeated row", 70)),
     (906, prose("one id", 60)),

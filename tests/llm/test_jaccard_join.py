@@ -1,7 +1,6 @@
 """The size-aware join against comparing all pairs."""
 
 import random
-from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -55,7 +54,7 @@ def brute_force(rows, threshold):
 
 
 @pytest.mark.parametrize(("threshold", "subset_size", "boundary"), [(0.8, 2, 12), (0.7, 3, 1000), (0.5, 2, 0)])
-def test_components_equal_all_pairs_for_small_large_and_mixed_sets(spark, monkeypatch, threshold, subset_size, boundary):
+def test_components_equal_all_pairs_wherever_the_boundary_lies(spark, monkeypatch, threshold, subset_size, boundary):
     monkeypatch.setattr(linking, "BLOCK_ENTRIES", 16)
     monkeypatch.setattr(linking, "CROWDED", 32 if boundary == 12 else 1000)
     found = jaccard_components(documents(spark, ROWS), 5, threshold, subset_size, boundary)
@@ -66,7 +65,7 @@ def test_components_equal_all_pairs_for_small_large_and_mixed_sets(spark, monkey
 def test_exactly_one_row_of_each_component_stays(spark):
     by_id = sorted(ROWS, key=lambda row: (row[0] is None, row[0] or 0))
     docs = documents(spark, ROWS)
-    assert texts_of(drop_near_duplicates(docs), docs.columns) == in_order(by_id[own] for own in Counter(groups_of(by_id)))
+    assert texts_of(drop_near_duplicates(docs), docs.columns) == in_order(by_id[own] for own in set(groups_of(by_id)))
 
 
 def test_an_empty_table_has_no_components(spark):
@@ -80,7 +79,8 @@ def test_the_boundary_lies_where_subsets_stop_being_cheaper_than_scans():
 
 def test_components_of_long_paths_and_hubs(spark):
     draw = random.Random(4)
-    links = [*pairwise(range(12)), *pairwise(draw.sample(range(100, 124), 24)), *((999, own) for own in range(200, 300))]
+    links = [*pairwise(range(12)), *pairwise(draw.sample(range(100, 124), 24))]
+    links += [(999, own) for own in range(200, 300)]
     expected = smallest_reachable({node for link in links for node in link}, links)
     found = connected_components(small_frame(spark, [*links, (5, 5), (1, 0)], "id long, other long"))
     assert dict(found.collect()) == {node: own for node, own in expected.items() if node != own}

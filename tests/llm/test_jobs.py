@@ -45,9 +45,9 @@ def test_the_secret_report(spark, sample, texts):
 
 def test_the_personal_data_report(spark, sample, texts):
     kinds = list(test_pii.PATTERNS)
-    spans = {own: sorted(test_pii.brute_force(text), key=lambda span: kinds.index(span[0])) for own, text in texts.items()}
+    spans = [sorted(test_pii.brute_force(text), key=lambda span: kinds.index(span[0])) for text in texts.values()]
     report = jobs.personal_data_scan(spark, sample, n_examples=500).drop("spans")
-    assert_rows(report, [(own, *span_report(found, kinds)) for own, found in spans.items()])
+    assert_rows(report, [(own, *span_report(found, kinds)) for own, found in zip(texts, spans, strict=True)])
 
 
 def test_the_score_report(spark, sample, texts):
@@ -57,7 +57,8 @@ def test_the_score_report(spark, sample, texts):
 
 def test_the_quality_report(spark, sample, texts):
     report = jobs.quality_verdicts(spark, sample)
-    assert_rows(report.drop("kept", "rejected_by"), [(own, *test_quality.brute_force(text)) for own, text in texts.items()])
+    expected = [(own, *test_quality.brute_force(text)) for own, text in texts.items()]
+    assert_rows(report.drop("kept", "rejected_by"), expected)
     labelled = report.join(jobs.read_table(spark, sample, "labels"), "doc_id").where("NOT base_failed").collect()
     assert np.mean([row.kept == row.quality for row in labelled]) > 0.95
 
@@ -70,7 +71,7 @@ def test_the_shard_report(spark, sample, texts):
 
 def test_the_packing_report(spark, sample, texts):
     tokenizer, pieces = Tokenizer.from_file(jobs.default_tokenizer_file()), jobs.packed_pieces(spark, sample).collect()
-    ids = {own: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4") for own, text in texts.items()}
+    ids = {own: np.uint32([*tokenizer.encode(text, add_special_tokens=False).ids, 0]) for own, text in texts.items()}
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start :][: row.length].tobytes()) for row in pieces)
     n_tokens = sum(map(len, ids.values()))
     assert sum(row.length for row in pieces) == n_tokens > 0.99 * 1024 * len({row.sequence_id for row in pieces})
@@ -81,7 +82,8 @@ def folder(spark, tmp_path):
     """Labels that condemn the documents 0 to 5, and a benchmark of one item."""
     labels = [(own, int(own > 5)) for own in range(30)]
     small_frame(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    small_frame(spark, [(1, prose("item", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = [(1, prose("item", 12))]
+    small_frame(spark, items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -98,7 +100,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
         [*clean, secret, *set(odd)],
         [*clean, redacted, *set(odd)],
     ]
-    given = docs = documents(spark, [*clean, *junk, *copies, leak, secret, *ODD_ROWS]).withColumn("n_chars", F.length("text"))
+    rows = [*clean, *junk, *copies, leak, secret, *ODD_ROWS]
+    given = docs = documents(spark, rows).withColumn("n_chars", F.length("text"))
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, apply), expected in zip(filters, survivors, strict=True):
         docs = written(apply(spark, docs, folder))

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents, fold, prose, words_of
 from tests.support import assert_rows
 from tillcast.llm.lm_scoring import BOUNDARY, score_documents
 
-ROWS = [*((number, prose(number, 40)) for number in range(1, 20)), (30, "Unseen ЖЖЖ kaЖ ka"), (40, "q#7~ " * 9), *ODD_ROWS]
+ROWS = [*((own, prose(own, 40)) for own in range(1, 20)), (30, "Unseen ЖЖЖ kaЖ ka"), (40, "q#7~ " * 9), *ODD_ROWS]
 COLUMNS = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "unigram_score", "score"]
 
 

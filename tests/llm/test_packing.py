@@ -18,7 +18,7 @@ from tillcast.llm.packing import ID_TYPE, Packing, Piece, assemble_sequences, cl
 from tillcast.llm.tokenization import Encoder
 
 QUICKLY = settings(max_examples=200, deadline=None, database=None, derandomize=True)
-FRAGMENTS = [*"a7é日😀.'«\n\t\x1c  　\u0085", " ", " ", "  ", "'s", " the", "ア", "<|endoftext|>"]
+FRAGMENTS = [*"a7é日😀.'«\n\t\x1c\u00a0\u2003\u3000\u0085", " ", " ", "  ", "'s", " the", "ア", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

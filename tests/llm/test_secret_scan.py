@@ -19,7 +19,7 @@ TEXTS = [
     f"ghp_{'x' * 36} xoxb-{'1-' * 12} sk_live_{'y' * 24} AIza{'z' * 35} https://me:opensesame@example.org",
     f"eyJ{'h' * 9}.eyJ{'p' * 9}.{'s' * 20} -----BEGIN RSA PRIVATE KEY-----\nQUJD\n-----END RSA PRIVATE KEY-----",
     "toKen=abcdefghij a secret without a value, tok oke ken apart",
-    f"﻿{HEX}﻿" + f" é passwd={'p' * 8}" * 3000,
+    f"\ufeff{HEX}\ufeff" + f" é passwd={'p' * 8}" * 3000,
 ]
 ROWS = [*enumerate(TEXTS), (906, TEXTS[0]), (None, TEXTS[2]), *ODD_ROWS]
 
@@ -87,7 +87,7 @@ def test_queries_name_the_mandatory_trigrams_or_ask_for_a_full_scan(pattern, tri
     assert query.trigrams() == trigrams and (query == ANY_TEXT) == (not trigrams)
 
 
-PARTS = st.sampled_from(["a", "B", "ab", "cab", "[ab]", "[^a]", ".", "é", "c?", "(ab)+", "(bca|b.a)", "(a|bc)", "b{2}"])
+PARTS = st.sampled_from("a B ab cab [ab] [^a] . é c? (ab)+ (bca|b.a) (a|bc) b{2}".split())
 
 
 @settings(max_examples=100, deadline=None, database=None, derandomize=True)

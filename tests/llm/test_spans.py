@@ -2,23 +2,26 @@
 
 import random
 import re
+from itertools import permutations
 
 from pyspark.sql import functions as F
 
 from tillcast.llm.spans import SPANS, merge_spans, outermost, replace_spans
 from tillcast.sources.literals import small_frame
 
-TEXT = "aé😀﻿" * 10
+TEXT = "aé😀\ufeff" * 10
 
 
 def test_merging_nesting_and_replacing(spark):
     draw = random.Random(0)
-    cases = [[(start := draw.randrange(34), start + draw.randint(1, 6)) for _ in range(size % 12)] for size in range(99)]
+    cases = [[(at, at + draw.randint(1, 6)) for at in draw.choices(range(34), k=size % 12)] for size in range(99)]
     spans = F.col("spans")
-    expressions = [merge_spans(spans), outermost(spans, lambda span: F.lit(False)), replace_spans(F.lit(TEXT), spans, "#")]
-    for own, merged, outer, replaced in small_frame(spark, zip(cases), f"spans {SPANS}").select(spans, *expressions).collect():
+    results = small_frame(spark, zip(cases), f"spans {SPANS}").select(
+        spans, merge_spans(spans), outermost(spans, lambda span: F.lit(False)), replace_spans(F.lit(TEXT), spans, "#")
+    )
+    for own, merged, outer, replaced in results.collect():
         marked = "".join("#" if any(start <= at < end for start, end in own) else each for at, each in enumerate(TEXT))
         assert merged == [match.span() for match in re.finditer("#+", marked)]
         assert replaced == re.sub("#+", "#", marked)
-        nested = {span for span in own for other in own if other != span and other.start <= span.start < span.end <= other.end}
+        nested = {span for span, wide in permutations(set(own), 2) if wide.start <= span.start < span.end <= wide.end}
         assert outer == sorted(set(own) - nested)

@@ -78,7 +78,7 @@ def maximal_turns(log: DataFrame) -> DataFrame:
     openings = hashed.where("position = 0").groupBy("whole")
     distinct = openings.agg(F.min("entry.conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = hashed.where("position > 0").select(F.col("before").alias("whole")).distinct()
-    maximal = distinct.join(continued, "whole", "left_anti").select(F.struct("conv_id").alias("conversation"), "n_copies")
+    maximal = distinct.join(continued, "whole", "left_anti").selectExpr("struct(conv_id) AS conversation", "n_copies")
     kept = join_staged(hashed, maximal, ["conversation"], "inner").select("entry", "n_copies", "position")
     return join_staged(turns, kept, ["entry"], "inner").select("entry.conv_id", "n_copies", "position", "role", "text")
 

@@ -61,6 +61,15 @@ def join_staged(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return lookup(facts, stored, keys, how, n_rows)
 
 
+def sample_by_hash(rows: DataFrame, n_rows: int, key: Column, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows of about ``n_rows``: those whose ``key`` has the smallest hash, in its order.
+
+    A range of hashes is taken first. Otherwise every partition would send its own best rows to one place.
+    """
+    draw, share = F.pmod(F.xxhash64(key), F.lit(2**62)), min(1.0, (1.1 * limit + 100) / max(n_rows, 1))
+    return rows.where(draw < int(share * 2**62)).distinct().orderBy(draw, *rows.columns).limit(limit)
+
+
 def written(frame: DataFrame) -> DataFrame:
     """A frame written as Parquet in the shared folder and read again.
 

@@ -41,7 +41,7 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
 
 
 def _span_report(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
@@ -63,8 +63,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str, order: int = 4) -> DataFrame:
     """Each document's log10 probability under PPM and under word counts, both trained on nine tenths of them."""
     is_training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    scores = score_documents(_texts(spark, data_dir), is_training, order).withColumnRenamed("unigram_score", "base_score")
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    scores = score_documents(_texts(spark, data_dir), is_training, order)
+    base = ["n_tokens", "n_known", "train_tokens", F.col("unigram_score").alias("base_score")]
+    return scores.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:

@@ -128,7 +128,8 @@ def score_documents(
     is_training, grams_of = F.coalesce(is_training, F.lit(False)), partial(byte_grams, order)
 
     seen = F.col("n_train") > 0
-    words, _, train_tokens, vocabulary = stage(count_tokens(docs, word_tokens, is_training), F.sum("n_train"), F.count_if(seen))
+    word_counts = count_tokens(docs, word_tokens, is_training)
+    words, _, train_tokens, vocabulary = stage(word_counts, F.sum("n_train"), F.count_if(seen))
     unigram = F.log10((F.col("n_train") + smoothing) / (train_tokens + smoothing * (vocabulary + 1)))
     words = words.withColumns({"unigram_score": unigram, "n_known": seen.cast("double")})
     grams, _ = stage(count_tokens(docs, grams_of, is_training))

@@ -141,7 +141,9 @@ def _documents(encoder: Encoder, end_id: int, batches: Iterator[pa.RecordBatch])
                 yield Piece(doc_id, end - start, 0, ids[start:end])
 
 
-def _pack_partition(tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     windows = pack_windows(_documents(Encoder(tokenizer.value), packing.end_id, batches), packing)
     for some in batched(enumerate(windows), _WINDOWS_PER_BATCH):
         rows = []

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import DataContractError
-from tillcast.llm.frames import hold, per_text, stage, whole_text
+from tillcast.llm.frames import hold, per_text, sample_by_hash, stage, whole_text
 from tillcast.llm.pii_candidates import CANDIDATES, propose_spans
 from tillcast.llm.spans import outermost, replace_spans
 
@@ -72,7 +72,7 @@ def _labelled_candidates(examples: DataFrame, max_candidates: int) -> DataFrame:
     labelled = proposed.where("candidate.features IS NOT NULL").select(
         "draw", "candidate", F.coalesce(F.exists("spans", is_marked), F.lit(False)).cast("double").alias("label")
     )
-    return labelled.orderBy(*labelled.columns).limit(max_candidates)
+    return sample_by_hash(*stage(labelled), F.col("draw"), max_candidates)
 
 
 def fit_span_model(
@@ -97,8 +97,8 @@ def fit_span_model(
 
 def _select(docs: DataFrame, model: SpanModel, min_probability: Mapping[str, float]) -> tuple[DataFrame, str]:
     proposed, name = hold(docs, per_text(propose_spans, CANDIDATES))
-    thresholds = " ".join(f"WHEN '{kind}' THEN double('{model.threshold(own)}')" for kind, own in min_probability.items())
-    is_likely = f"{model.margin_sql} >= CASE candidate.kind {thresholds} END" if thresholds else "false"
+    cases = " ".join(f"WHEN '{kind}' THEN double('{model.threshold(own)}')" for kind, own in min_probability.items())
+    is_likely = f"{model.margin_sql} >= CASE candidate.kind {cases} END" if cases else "false"
     accepted = F.expr(
         f"transform(filter({name}, candidate -> candidate.features IS NULL OR {is_likely}),"
         " own -> struct(own.kind AS kind, own.start AS start, own.end AS `end`, own.features IS NULL AS by_rule))"

@@ -34,6 +34,11 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
 
 
+def _is_card(text: str) -> bool:
+    digits = _digits(text)
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _is_dotted_quad(text: str) -> bool:
     return all(int(part.lstrip("0")[:4] or "0") <= 255 for part in text.split("."))
 
@@ -51,7 +56,7 @@ def _is_address(text: str) -> bool:
 STRICT_RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "email": (regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), bool),
     "ip": (regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]+){3}"), _is_dotted_quad),
-    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), lambda text: 16 <= len(own := _digits(text)) <= 19 and passes_luhn(own)),
+    "card": (regex.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 8 <= len(_digits(text)) <= 15),
 }
 
@@ -135,7 +140,7 @@ def _line_candidates(line: str) -> Iterator[tuple[str, int, int, list[float] | N
 
 
 CANDIDATES = "array<struct<kind:string,start:int,end:int,features:array<double>>>"
-_CANDIDATE = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "features": pa.list_(pa.float64())})
+_CANDIDATE = pa.struct({"kind": pa.utf8(), "start": pa.int32(), "end": pa.int32(), "features": pa.list_(pa.float64())})
 
 
 def propose_spans(texts: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import whole_text
+from tillcast.llm.frames import sample_by_hash, whole_text
 from tillcast.llm.pii_candidates import CUES, OTHER_CUES, UNITS, iban_remainder, passes_luhn
 from tillcast.sources.literals import small_frame
 
@@ -27,12 +27,12 @@ _TELLING = {
 }
 # Shapes that are personal only after a word that says so:
 _AMBIGUOUS = {"phone": ("%#########", "%##-####", "%## %## ###"), "ssn": ("1##%#%###",), "card": ("%###############",)}
-# Dates, times, amounts, versions, prices and codes:
-_HARMLESS = (
-    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:3#:4#", "20##-0%-1# 1#:3#", "16########", "16###########"),
-    *("$%#######", "%##.##", "%#.######", "%# ### ###", "%#.###.###", "%#-%#", "%##-%##", "%# %# %# %#", "978-%-###-#####-#"),
-    *("%.%#.9##.#", "?????? @ %#.##", "**:**:**:**:**:**", "AB##############", "??-%#######", "/%########/?"),
-)
+# Shapes that are never personal:
+_TIMES = ("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "19##-20##", "1#:3#:4#", "20##-0%-1# 1#:3#", "16###########")
+_AMOUNTS = ("$%#######", "%#.######", "%# ### ###", "%#.###.###", "%#-%#", "%##-%##", "%# %# %# %#", "???? @ %#.##")
+_CODES = ("978-%-###-#####-#", "%.%#.9##.#", "**:**:**:**:**:**", "AB##############", "??-%#######", "/%########/?")
+_HARMLESS = (*_TIMES, *_AMOUNTS, *_CODES)
+
 _PLACEHOLDERS = {"#": string.digits, "%": "2345678", "?": string.ascii_lowercase, "*": "0123456789abcdef"}
 _SNIPPET_CHARACTERS = 120
 
@@ -79,8 +79,8 @@ def synthetic_examples(docs: DataFrame, n_examples: int = 8000, seed: int = 42)
     Their surroundings come from at most as many documents, chosen by hash and cleared of anything that
     might be personal itself. Without documents, the values stand alone.
     """
-    openings = docs.select(F.left(whole_text(), F.lit(_SNIPPET_CHARACTERS)).alias("snippet"))
-    chosen = openings.orderBy(F.xxhash64("snippet"), "snippet").limit(n_examples).collect()
+    openings = docs.select("doc_id", F.left(whole_text(), F.lit(_SNIPPET_CHARACTERS)).alias("snippet"))
+    chosen = sample_by_hash(openings, docs.count(), F.struct("doc_id", "snippet"), n_examples).collect()
     snippets = [re.sub(r"\S*[0-9@(\[]\S*", "", row.snippet) for row in chosen] or [""]
     chance = random.Random(seed)
     rows = [_example(snippets[number % len(snippets)], chance) for number in range(n_examples)]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.decision_list import DecisionList, learn_decision_list
-from tillcast.llm.frames import hold, per_text, stage
+from tillcast.llm.frames import hold, per_text, sample_by_hash, stage
 from tillcast.llm.words import Ragged, Words, between, hash_ranges, structs, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -106,8 +106,8 @@ def text_statistics() -> Column:
 
 
 def _features(statistics: Column) -> Column:
-    ratios = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in FEATURES.items()}
-    return F.struct(*(ratio.alias(name) for name, ratio in ratios.items()))
+    ratios = [statistics[part] / F.greatest(statistics[whole], F.lit(1)) for part, whole in FEATURES.values()]
+    return F.struct(*(ratio.alias(name) for name, ratio in zip(FEATURES, ratios, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -139,16 +139,13 @@ def learn_quality_rules(
     null id or quality are ignored, repeated ones count once, and conflicting ones both count. Without
     examples of both kinds no rule is learned, and only the limits apply.
     """
-
-    def sample(rows: DataFrame) -> DataFrame:
-        return rows.distinct().orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_examples)
-
-    verdicts = labels.select("doc_id", (F.col("quality") == 0).alias("is_poor")).dropna()
-    chosen, _ = stage(sample(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")))
+    verdicts = labels.select("doc_id", (F.col("quality") == 0).alias("is_poor")).dropna().distinct()
+    usable = stage(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen, n_chosen = stage(sample_by_hash(*usable, F.col("doc_id"), max_examples))
     measured, name = hold(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), text_statistics())
     within = measured.where(limits.broken_limit(F.col(name)).isNull())
-    examples = within.select("doc_id", "is_poor", _features(F.col(name)).alias("features"))
-    table = sample(examples.select("doc_id", "is_poor", "features.*")).toArrow().to_pandas()
+    examples = within.select("doc_id", "is_poor", F.inline(F.array(_features(F.col(name)))))
+    table = sample_by_hash(examples, n_chosen, F.col("doc_id"), max_examples).toArrow().to_pandas()
     return replace(limits, learned=learn_decision_list(table[list(FEATURES)], table["is_poor"]))
 
 

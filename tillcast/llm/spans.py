@@ -54,7 +54,7 @@ def outermost(spans: Column, always: Callable[[Column], Column]) -> Column:
         return F.filter(ordered, lambda span, at: always(span) | (at == 0) | (span["end"] > F.get(reaches, at - 1)))
 
     keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], ~always(span), span.alias("span")))
-    return let(F.sort_array(keyed)["span"], lambda ordered: let(_reaches(ordered), lambda ends: unnested(ordered, ends)))
+    return let(F.sort_array(keyed)["span"], lambda own: let(_reaches(own), lambda ends: unnested(own, ends)))
 
 
 def total_length(spans: Column) -> Column:

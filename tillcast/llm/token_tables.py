@@ -89,11 +89,13 @@ def sum_token_values(docs: DataFrame, keep: Sequence[Column], max_broadcast: int
         partial_sums.append(_frequent_sums(table, rows.where(is_frequent)).alias(name))
         rare[name] = rows.where(~is_frequent)
 
-    summed, _ = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("kept"), *partial_sums))
+    row = F.monotonically_increasing_id().alias("row")
+    summed, _ = stage(docs.select(row, F.struct(*keep).alias("kept"), *partial_sums))
     result, columns = summed, []
     for name, table in tables.items():
-        occurrences = summed.select("row", F.explode(f"{name}.rare").alias("token")).join(rare[name].hint("merge"), "token")
-        rest = occurrences.groupBy("row").agg(*(F.sum(value).alias(value) for value in table.values))
+        occurrences = summed.select("row", F.explode(f"{name}.rare").alias("token"))
+        valued = occurrences.join(rare[name].hint("merge"), "token")
+        rest = valued.groupBy("row").agg(*(F.sum(value).alias(value) for value in table.values))
         result = result.join(rest.hint("merge"), "row", "left")
         columns.append(F.col(f"{name}.n_tokens").alias(name))
         columns += [(F.col(f"{name}.{value}") + F.coalesce(value, F.lit(0))).alias(value) for value in table.values]
