@@ -20,6 +20,9 @@ from tillcast.llm.words import Ragged, lists, structs
 
 Tokenizer = Callable[[pa.Array], Ragged]
 
+# A task adds up its counts whenever it holds this many, and passes them on if that frees less than half.
+_COUNTS_PER_TASK = 1_000_000
+
 
 class TokenTable(NamedTuple):
     """A row for every ``token`` that ``tokenize`` finds in a corpus: its count ``n_all`` and double ``values``."""
@@ -29,17 +32,26 @@ class TokenTable(NamedTuple):
     values: Sequence[str]
 
 
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    by_token = pa.concat_tables(counts).group_by("token", use_threads=False)
+    totals = by_token.aggregate([("n_train", "sum"), ("n_all", "sum")])
+    return totals.rename_columns({"n_train_sum": "n_train", "n_all_sum": "n_all"})
+
+
 def _count(tokenize: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = []
     for batch in batches:
-        counts, is_training = [], batch["is_training"].to_numpy(zero_copy_only=False)
         for trains in (True, False):
-            texts = batch["text"].filter(is_training == trains)
+            texts = batch["text"].filter(batch["is_training"].to_numpy(zero_copy_only=False) == trains)
             for rows in slices(texts, 2 * SLICE_BYTES):
                 tokens, n_all = np.unique(tokenize(texts[rows]).values, return_counts=True)
                 counts.append(pa.table({"token": tokens, "n_train": n_all * trains, "n_all": n_all}))
-        by_token = pa.concat_tables(counts).group_by("token", use_threads=False)
-        totals = by_token.aggregate([("n_train", "sum"), ("n_all", "sum")])
-        yield from totals.rename_columns({"n_train_sum": "n_train", "n_all_sum": "n_all"}).to_batches()
+                if sum(map(len, counts)) > _COUNTS_PER_TASK:
+                    counts = [_added_up(counts)]
+                    if 2 * len(counts[0]) > _COUNTS_PER_TASK:
+                        yield from counts.pop().to_batches()
+    if counts:
+        yield from _added_up(counts).to_batches()
 
 
 def count_tokens(docs: DataFrame, tokenize: Tokenizer, is_training: Column) -> DataFrame:
