@@ -5,10 +5,8 @@ document, and the pattern runs only on documents that satisfy its query. A rule
 runs on every document.
 """
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +46,7 @@ RULES = (
     Rule("url", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
 )
 
+_CHUNK = 1024
 _FINDINGS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -56,31 +55,37 @@ def _posting_id() -> Column:
     return F.xxhash64("doc_id")
 
 
-def _one_of(strings: Sequence[str]) -> str:
-    """A pattern for sorted strings of equal length that tests each common prefix once."""
-    if not strings[0]:
-        return ""
-    branches = groupby(strings, key=lambda string: string[0])
-    return f"(?:{'|'.join(re.escape(first) + _one_of([own[1:] for own in rest]) for first, rest in branches)})"
+def _code(trigram: str) -> Column:
+    return F.hash(F.lit(trigram))
+
+
+def _is_among(trigrams: Collection[str]) -> Column:
+    return F.col("trigram").isin([_code(trigram) for trigram in sorted(trigrams)])
 
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
-    """The postings ``(trigram, document)`` of the lower-cased texts: of all trigrams, or of the given ones.
+    """The postings ``(trigram, document)`` of the lower-cased texts: of all byte trigrams, or of the given ones.
 
-    A stored full index, sorted by trigram, answers new rules from a few of its row groups.
+    Both columns are hashes. A stored full index, sorted by trigram, answers new rules from a few row groups.
     """
-    wanted = _one_of(sorted(trigrams)) if trigrams else "[ -~]{3}"
-    found = F.regexp_extract_all(F.lower(whole_text()), F.lit(f"(?=({wanted}))"), 1)
-    return docs.select(F.explode(F.array_distinct(found)).alias("trigram"), _posting_id().alias("document"))
+    # Overlapping chunks keep the row that is repeated for each position small, however long the text.
+    chunks = f"transform(sequence(1, length(bytes) + 1, {_CHUNK}), at -> substring(bytes, at, {_CHUNK + 2}))"
+    postings = (
+        docs.select(_posting_id().alias("document"), F.lower(whole_text()).cast("binary").alias("bytes"))
+        .selectExpr("document", f"explode({chunks}) AS chunk")
+        .selectExpr("*", "explode(sequence(1, greatest(length(chunk) - 2, 1))) AS at")
+        .selectExpr("hash(substring(chunk, at, 3)) AS trigram", "document")
+    )
+    return (postings.where(_is_among(trigrams)) if trigrams else postings).distinct()
 
 
 def candidate_rules(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
     """Per ``document`` that satisfies a query, the numbers of those it satisfies, in ``rules``."""
 
     def is_posted(trigram: str) -> Column:
-        return F.bool_or(F.col("trigram") == trigram)
+        return F.bool_or(F.col("trigram") == _code(trigram))
 
-    postings = index.where(F.col("trigram").isin(sorted(_trigrams_of(queries))))
+    postings = index.where(_is_among(_trigrams_of(queries)))
     satisfied = [F.when(query.evaluate(is_posted), number) for number, query in queries.items()]
     per_document = postings.groupBy("document").agg(F.array(*satisfied).alias("rules"))
     return per_document.withColumn("rules", F.array_compact("rules")).where(F.size("rules") > 0)
@@ -101,8 +106,8 @@ def _verify(text: Column, number: int, rule: Rule) -> Column:
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), F.try_add)
         secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group) if rule.group else matches
         findings = F.zip_with(matches, ends, finding).cast(_FINDINGS)
-        long_enough = F.zip_with(findings, secrets, lambda own, secret: F.when(F.length(secret) >= rule.min_length, own))
-        return F.when(F.size(matches) > 0, F.array_compact(long_enough))
+        passed = F.zip_with(findings, secrets, lambda own, secret: F.when(F.length(secret) >= rule.min_length, own))
+        return F.when(F.size(matches) > 0, F.array_compact(passed))
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
 
