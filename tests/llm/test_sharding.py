@@ -43,6 +43,9 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, monke
     groups = [list(own) for _, own in groupby(found, key=lambda row: row[2])]
     assert len(groups) == len({text for _, text in rows}) and all(own[0].shard == own[-1].shard for own in groups)
     assert max(loads.values()) == smallest_maximum([sum(row[3] for row in own) for own in groups], n_shards)
+    if rows is VARIED:
+        largest_group = max(sum(row[3] for row in own) for own in groups)
+        assert len(loads) == n_shards and max(loads.values()) - min(loads.values()) <= largest_group
     if rows is WITH_HOT_GROUP:
         *others, hot = sorted(loads.values())
         assert hot == 90 * 208 and max(others) < 1.3 * sum(others) / (n_shards - 1)

@@ -2,11 +2,11 @@
 
 Groups that must stay together are laid end to end in the order of their hash. A binary search finds the
 smallest capacity at which filling one shard after the other needs no more shards than there are, which makes
-the largest shard as small as any contiguous cut can. The search reads only the groups around its cuts.
+the largest shard as small as any contiguous cut can. Filling greedily leaves the last shard short, so the cuts
+are then evened out within that capacity. Only the groups around the cuts are ever read.
 """
 
 from bisect import bisect_right
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -53,12 +53,20 @@ class ShardPlan:
         return among(0, len(self.first_keys))
 
 
-class _Fill(NamedTuple):
-    """The outcome of a greedy fill. It is certain only if no cut was ``guessed`` in a page not yet read."""
+class _Layout:
+    """The groups read so far. An unread stretch is taken as divisible anywhere, and noted in ``guessed``."""
 
-    fits: bool
-    first_keys: list[int]
-    guessed: list[int]
+    def __init__(self, total: int):
+        self.total = total
+        self.known: list[Group] = []
+        self.guessed: set[int] = set()
+
+    def at(self, position: int) -> Group:
+        place = bisect_right(self.known, position, key=lambda group: group.start) - 1
+        if place >= 0 and position < self.known[place].end:
+            return self.known[place]
+        self.guessed.add(position)
+        return Group(position, position + 1, 0)
 
 
 def record_size() -> Column:
@@ -66,32 +74,42 @@ def record_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD
 
 
-def _fill(known: Sequence[Group], total: int, n_shards: int, capacity: int) -> _Fill:
-    position, first_keys, guessed = 0, [], []
+def _greedy_ends(layout: _Layout, n_shards: int, capacity: int) -> list[int]:
+    """How far the first 0, 1, 2 ... shards reach if each takes all that fits, or else a single group."""
+    ends = [0]
     for _ in range(n_shards):
-        limit = position + capacity
-        if limit >= total:
-            return _Fill(True, first_keys, guessed)
-        at = bisect_right(known, limit, key=lambda group: group.start) - 1
-        if at < 0 or known[at].end <= limit:
-            position = limit
-            guessed.append(limit)
-        elif known[at].start > position:
-            position = known[at].start
-            first_keys.append(known[at].key)
-        elif (position := known[at].end) < total:
-            first_keys.append(known[at].key + 1)
-    return _Fill(position >= total, first_keys, guessed)
-
-
-def _smallest_capacity(known: Sequence[Group], total: int, n_shards: int) -> int:
-    too_small, enough = -1, total
+        if ends[-1] + capacity >= layout.total:
+            ends.append(layout.total)
+        else:
+            too_much = layout.at(ends[-1] + capacity)
+            ends.append(too_much.start if too_much.start > ends[-1] else too_much.end)
+    return ends
+
+
+def _smallest_capacity(layout: _Layout, n_shards: int) -> int:
+    too_small, enough = -1, layout.total
     while enough - too_small > 1:
         middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if _fill(known, total, n_shards, middle).fits else (middle, enough)
+        fits = _greedy_ends(layout, n_shards, middle)[-1] == layout.total
+        too_small, enough = (too_small, middle) if fits else (middle, enough)
     return enough
 
 
+def _even_cuts(layout: _Layout, n_shards: int, capacity: int) -> list[Group]:
+    """The first group of each shard but the first. From the end, each shard takes about its share of the rest."""
+    reach, end, firsts = _greedy_ends(layout, n_shards, capacity), layout.total, []
+    for n_before in range(n_shards - 1, 0, -1):
+        if end == 0:
+            break
+        even = end * n_before // (n_before + 1)
+        around = layout.at(even)
+        nearest = around.start if even - around.start <= around.end - even else around.end
+        earliest = layout.at(end - capacity - 1).end if end > capacity else 0
+        end = min(max(nearest, earliest), layout.at(end - 1).start, reach[n_before])
+        firsts.append(layout.at(end))
+    return [group for group in reversed(firsts) if group.start > 0]
+
+
 def _read_pages(placed: DataFrame, page_size: int, pages: list[int]) -> list[Group]:
     first, last = F.expr(f"start div {page_size}"), F.expr(f"(`end` - 1) div {page_size}")
     reaches_in = (first < last) & F.exists(F.lit(pages), lambda page: page.between(first, last))
@@ -112,14 +130,16 @@ def plan_shards(rows: DataFrame, n_shards: int, size: Column, group: Column) ->
     placed, _ = stage(placed.selectExpr("start", "start + size AS `end`", "key"))
     page_size = min(_MAX_PAGE_SIZE, _PAGE_GROUPS * total // max(n_groups, 1))
 
-    known: list[Group] = []
+    layout = _Layout(total)
     while True:
-        capacity = _smallest_capacity(known, total, n_shards)
-        fitting, failing = (_fill(known, total, n_shards, own) for own in (capacity, max(capacity - 1, 0)))
-        pages = sorted({position // page_size for position in fitting.guessed + failing.guessed})
-        if not pages:
-            return ShardPlan(capacity, tuple(fitting.first_keys))
-        known = sorted({*known, *_read_pages(placed, page_size, pages)})
+        capacity = _smallest_capacity(layout, n_shards)
+        layout.guessed.clear()
+        _greedy_ends(layout, n_shards, max(capacity - 1, 0))
+        firsts = _even_cuts(layout, n_shards, capacity)
+        if not layout.guessed:
+            return ShardPlan(capacity, tuple(group.key for group in firsts))
+        pages = sorted({position // page_size for position in layout.guessed})
+        layout.known = sorted({*layout.known, *_read_pages(placed, page_size, pages)})
 
 
 def assign_shards(rows: DataFrame, n_shards: int, size: Column, group: Column) -> DataFrame:

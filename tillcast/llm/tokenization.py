@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
