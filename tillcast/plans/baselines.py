@@ -18,6 +18,7 @@ from tillcast.operators.features import baseline_features, feature_matrix, numer
 from tillcast.operators.panel import dept_cells, store_panel
 from tillcast.operators.splitting import hide_validation_labels, in_split
 from tillcast.operators.validation import (
+    Checked,
     announce_failures,
     checked_copy,
     checked_roll_up,
@@ -59,11 +60,12 @@ def baseline_training_run(
     settings = {"data_dir": str(data_dir), "split": split, "features": features, "tree": tree}
     settings["holiday_weight"] = holiday_weight
     with RunStore(spark, out_dir).start("baseline_fit", [REPORTS], settings) as run:
-        panel, conditions, failed_checks = _checked_inputs(spark, Tables(spark, data_dir), strict)
+        sales, conditions, failed_checks = _checked_inputs(spark, Tables(spark, data_dir), strict)
         run.details |= {"horizon_weeks": split.horizon_weeks, "failed_checks": failed_checks}
 
+        panel = sales.rows.withColumnRenamed("weekly_sales", "y").dropna(subset="y")
         columns, rows = baseline_features(features), hide_validation_labels(panel, split)
-        matrix = feature_matrix(rows, conditions, settings=features, n_rows=rows.count())
+        matrix = feature_matrix(rows, conditions.rows, settings=features, n_rows=sales.n_rows)
         matrix = matrix.withColumn("week_of_year", F.weekofyear("week_end"))
         matrix, n_train, *sizes, overall_mean = materialize_sized(
             matrix.select(*_LABELS, *columns, same_week_mean().alias("seasonal")), *_sizes(), F.avg("y")
@@ -81,8 +83,8 @@ def baseline_training_run(
     )
 
 
-def _checked_inputs(spark: SparkSession, tables: Tables, strict: bool) -> tuple[DataFrame, DataFrame, list[dict]]:
-    """The panel and the conditions, both materialized, and every check that an input or a roll-up fails."""
+def _checked_inputs(spark: SparkSession, tables: Tables, strict: bool) -> tuple[Checked, Checked, list[dict]]:
+    """The rolled-up sales, the conditions, and every check that an input or a roll-up fails."""
     inputs = tables.inputs
     if any(contract.schema_failures(table.schema) for contract, table in inputs.items()):
         report_failures(column_checks(inputs), strict)
@@ -93,9 +95,8 @@ def _checked_inputs(spark: SparkSession, tables: Tables, strict: bool) -> tuple[
         lambda: checked_copy(contracts.CONDITIONS, tables.conditions),
         lambda: checked_copy(contracts.STORES, tables.stores),
     )
-    (sales, _, conditions, _), failed = zip(*checked, strict=True)
-    panel = sales.withColumnRenamed("weekly_sales", "y").dropna(subset="y")
-    return panel, conditions, announce_failures([check for own in failed for check in own], strict)
+    sales, _, conditions, _ = checked
+    return sales, conditions, announce_failures([check for own in checked for check in own.failed], strict)
 
 
 def _sizes() -> list[Column]:
