@@ -16,13 +16,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, join_staged, per_text, row_key, spare_name, stage
-from tillcast.llm.linking import collisions, exact_threshold, is_enough, open_lists, settle_crowds, similar_pairs
+from tillcast.llm.linking import (
+    collisions,
+    exact_threshold,
+    may_link,
+    open_lists,
+    prefix_entries,
+    settle_crowds,
+    similar_pairs,
+)
 from tillcast.llm.words import Words, lists, set_digests, shingle_lists, shingle_sets, structs
 from tillcast.operators.combining import union_all
 
@@ -36,13 +44,8 @@ _SCREEN_MARGIN = 1.6
 
 def _describe(width: int, screened_share: float, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(Words(texts).hashes(), width)
-    screened = sets.where(sets.values >> 32 < int(screened_share * 2**32))
-    return structs(size=sets.sizes, **set_digests(sets), screened=lists(screened.values.view(np.int64), screened.bounds))
-
-
-def _may_link(overlap: Column, threshold: Fraction) -> Column:
-    """Whether a set of ``size`` can reach the threshold with any other if it shares at most ``overlap``."""
-    return overlap.cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
+    screened, bounds = sets.where(sets.values >> 32 < int(screened_share * 2**32))
+    return structs(size=sets.sizes, **set_digests(sets), screened=lists(screened.view(np.int64), bounds))
 
 
 def _screen(described: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,7 +59,7 @@ def _screen(described: DataFrame, threshold: Fraction) -> DataFrame:
     private = owners.where("high = last").groupBy("high").agg(F.count("*").alias("n_private"))
     distinct = described.where("size > 0").groupBy(*_DIGEST, "size").agg(F.min("row").alias("row"))
     counted = distinct.join(private.hint("merge"), "high", "left").fillna(0, ["n_private"])
-    return counted.where(_may_link(F.col("size") - F.col("n_private"), threshold)).drop("n_private")
+    return counted.where(may_link(F.col("size") - F.col("n_private"), threshold)).drop("n_private")
 
 
 def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
@@ -65,15 +68,6 @@ def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     return stage(texts.select(F.monotonically_increasing_id().alias("id"), *_DIGEST, "size", shingles))[0]
 
 
-def _prefix_entries(sets: DataFrame, threshold: Fraction, subset_size: int) -> DataFrame:
-    """The prefix shingles of each set. ``merit`` is the most it can share if its first matches include this one."""
-    postings = sets.select("id", "size", F.explode("shingles").alias("key"))
-    shared = postings.groupBy("key").count().where("count > 1")
-    remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY count DESC, key)")
-    ranked = join_staged(postings, shared, ["key"], "inner").withColumn("merit", remaining + subset_size - 1)
-    return stage(ranked.where(_may_link(F.col("merit"), threshold)).withColumnRenamed("count", "length"))[0]
-
-
 def size_boundary(costs: Iterable[tuple[int, int, float]], subset_size: int) -> int:
     """The largest prefix size that counts as small, from rows of size, number of sets and cost of scanning."""
     boundary, saving, best_saving = 0, 0, 0
@@ -91,7 +85,8 @@ def _subset_entries(prefixes: DataFrame, subset_size: int) -> DataFrame:
         later = F.explode(F.sequence(F.col("last") + 1, F.size("prefix") - 1))
         subsets = subsets.where(F.col("last") + 1 < F.size("prefix")).withColumn("last", later)
         chosen = F.col("prefix")[F.col("last")]
-        subsets = subsets.withColumns({"key": F.xxhash64("key", chosen["key"]), "merit": F.least("merit", chosen["merit"])})
+        extended = {"key": F.xxhash64("key", chosen["key"]), "merit": F.least("merit", chosen["merit"])}
+        subsets = subsets.withColumns(extended)
     return subsets.select("key", "id", "size", "class", "merit")
 
 
@@ -104,16 +99,14 @@ def _overlap_join(entries: DataFrame, threshold: Fraction, subset_size: int, bou
         costs = prefixes.groupBy(F.size("prefix")).agg(F.count("*"), F.sum("cost"))
         boundary = size_boundary(costs.collect(), subset_size)
 
-    is_small = F.size("prefix") <= boundary
-    small, large = (prefixes.where(side).select("id", "size", "class", F.inline("prefix")) for side in (is_small, ~is_small))
+    is_small, posting = F.size("prefix") <= boundary, ["id", "size", "class", F.inline("prefix")]
+    small, large = prefixes.where(is_small).select(*posting), prefixes.where(~is_small).select(*posting)
     subsets = open_lists(_subset_entries(prefixes.where(is_small), subset_size))
-    most_shared = F.least("probe.merit", "listed.merit", "probe.size", "listed.size")
-    can_link = is_enough(most_shared, F.col("probe.size"), F.col("listed.size"), threshold)
-    hits = union_all(
-        collisions(probes, listed, can_link).withColumn("shared", F.lit(shared))
-        for probes, listed, shared in ((subsets, subsets, subset_size), (large, large.union(small), 1), (small, large, 1))
-    )
-    return hits.groupBy("id", "other").agg(F.sum("shared").alias("shared")).where(f"shared >= {subset_size}").drop("shared")
+    # Who probes, who is listed, and how many shared shingles a meeting proves.
+    meetings = [(subsets, subsets, subset_size), (large, large.union(small), 1), (small, large, 1)]
+    hits = union_all(collisions(*sides, threshold).withColumn("shared", F.lit(shared)) for *sides, shared in meetings)
+    overlaps = hits.groupBy("id", "other").agg(F.sum("shared").alias("shared"))
+    return overlaps.where(F.col("shared") >= subset_size).drop("shared")
 
 
 def _grouped_rows(docs: DataFrame, width: int, threshold: float, subset_size: int, boundary: int | None) -> DataFrame:
@@ -129,7 +122,7 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, subset_size: in
     described, _ = stage(docs.select(row_key().alias("row"), F.inline(F.array(description))))
     sets = _load_sets(docs, _screen(described, ratio), width)
 
-    entries, links = settle_crowds(_prefix_entries(sets, ratio, subset_size), sets, ratio)
+    entries, links = settle_crowds(stage(prefix_entries(sets, ratio, subset_size))[0], sets, ratio)
     found = similar_pairs(_overlap_join(entries, ratio, subset_size, boundary), sets, ratio)
     components = connected_components(links.union(found))
 

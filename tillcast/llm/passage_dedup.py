@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, join_staged, per_text, row_key, stage
-from tillcast.llm.linking import collisions, exact_threshold, settle_crowds, similar_pairs
+from tillcast.llm.linking import CROWDED, collisions, exact_threshold, prefix_entries, settle_crowds, similar_pairs
 from tillcast.llm.spans import SPANS, merge_spans, replace_spans, total_length
 from tillcast.llm.words import (
     Ragged,
@@ -37,7 +37,7 @@ from tillcast.operators.combining import lookup
 
 _DIGEST = ["high", "low"]
 _UNIT = "start:int,end:int,high:long,low:long"
-_UNITS = f"paragraphs array<struct<{_UNIT},bands:array<long>>>, excerpts array<struct<{_UNIT}>>"
+_UNITS = f"paragraphs array<struct<{_UNIT},size:long,bands:array<long>>>, excerpts array<struct<{_UNIT}>>"
 _LAST_OWNER = 2**63 - 1
 
 
@@ -89,7 +89,7 @@ def _paragraphs(words: Words, hashes: Ragged, passages: Passages) -> pa.Array:
     sets = shingle_sets(Ragged(lines.values[is_long[lines.owners]], bounds_of(sizes)), passages.width)
     keys = band_keys(sets, *passages.bands())
     bands = lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-    found = structs(**words.spans(first, first + sizes), **set_digests(sets), bands=bands)
+    found = structs(**words.spans(first, first + sizes), **set_digests(sets), size=sets.sizes, bands=bands)
     return lists(found, np.searchsorted(first, words.bounds))
 
 
@@ -116,34 +116,40 @@ def _units(passages: Passages, texts: pa.Array) -> pa.Array:
 
 
 def _distinct_paragraphs(units: DataFrame) -> DataFrame:
-    """Each distinct paragraph with an ``id``, its owners, its copies as ``merit``, and one of its places."""
+    """Each distinct paragraph with an ``id``, its first and last owner, and one of its places."""
     copies = units.select("row", "owner", F.inline("paragraphs")).groupBy(*_DIGEST)
     distinct = copies.agg(
         F.min("owner").alias("keeper"),
         F.max("owner").alias("last"),
-        F.count("*").alias("merit"),
-        F.min(F.struct("row", "start", "end", "bands")).alias("place"),
+        F.min(F.struct("row", "start", "end", "size", "bands")).alias("place"),
     )
     return stage(distinct.select(F.monotonically_increasing_id().alias("id"), "*", "place.*").drop("place"))[0]
 
 
 def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
-    """The ``component`` of each paragraph ``id`` that is linked to a smaller one."""
-    banded = paragraphs.select("id", "merit", F.explode("bands").alias("key"))
+    """The ``component`` of each paragraph ``id`` that is linked to a smaller one.
+
+    A crowded bucket holds many paragraphs that are alike but not alike enough. Its members are paired by
+    their rarest shingles instead, which finds all similar pairs among them and few others.
+    """
+    banded = paragraphs.select("id", "size", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").count().where("count > 1").toDF("key", "length")
-    entries, _ = stage(join_staged(banded, shared, ["key"], "inner"))
+    colliding, _ = stage(join_staged(banded, shared, ["key"], "inner"))
 
-    places = join_staged(paragraphs, entries.select("id").distinct(), ["id"], "left_semi")
+    places = join_staged(paragraphs, colliding.select("id").distinct(), ["id"], "left_semi")
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
     wanted, _, n_places = stage(wanted, F.sum(F.size("places")))
-    cut = F.expr("transform(places, own -> struct(own.id, substring(text, own.start + 1, own.end - own.start) AS text))")
-    texts = lookup(docs.select(row_key().alias("row"), "text"), wanted, ["row"], "inner", n_places).select(F.inline(cut))
+    cut = "inline(transform(places, own -> struct(own.id, substr(text, own.start + 1, own.end - own.start) AS text)))"
+    texts = lookup(docs.select(row_key().alias("row"), "text"), wanted, ["row"], "inner", n_places).selectExpr(cut)
     shingles = per_text(partial(shingle_lists, width=passages.width), "array<long>")
     sets, _ = stage(texts.dropDuplicates(["id"]).select("id", shingles.alias("shingles")))
 
     threshold = exact_threshold(passages.threshold)
-    entries, links = settle_crowds(entries, sets, threshold)
-    found = similar_pairs(collisions(entries, entries).distinct(), sets, threshold)
+    in_crowds = colliding.where(F.col("length") > CROWDED).select("id", "size").distinct()
+    by_shingle = prefix_entries(join_staged(sets, in_crowds, ["id"], "inner"), threshold)
+    by_band = colliding.where(F.col("length") <= CROWDED).withColumn("merit", F.col("size"))
+    entries, links = settle_crowds(stage(by_band.unionByName(by_shingle))[0], sets, threshold)
+    found = similar_pairs(collisions(entries, entries, threshold).distinct(), sets, threshold)
     return connected_components(links.union(found))
 
 
@@ -178,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     units, _ = stage(docs.select(row_key().alias("row"), owner, found))
     keepers, n_keepers = stage(_keepers(docs, units, passages))
 
-    both = F.concat(F.transform("paragraphs", lambda own: own.dropFields("bands")), "excerpts")
+    both = F.concat(F.transform("paragraphs", lambda own: own.dropFields("size", "bands")), "excerpts")
     repeats = lookup(units.select("row", "owner", F.inline(both)), keepers, _DIGEST, "inner", n_keepers)
     cuts = F.collect_set(F.when(F.col("owner") > F.col("keeper"), F.struct("start", "end")))
     per_row = repeats.groupBy(F.col("row").alias("key")).agg(merge_spans(cuts).alias("value"))
