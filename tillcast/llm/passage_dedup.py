@@ -104,9 +104,9 @@ def _excerpts(words: Words, hashes: Ragged, passages: Passages) -> pa.Array:
         covered += step
     chosen = smallest[hashes.remaining >= passages.sure_words].astype(np.uint32).astype(np.int64)
     first = chosen[np.diff(chosen, prepend=-1) > 0]
-    beyond, sums = first + passages.min_words, np.cumulative_sum(hashes.values, include_initial=True)
-    digests = {"high": windows[first].view(np.int64), "low": (sums[beyond] - sums[first]).view(np.int64)}
-    return lists(structs(**words.spans(first, beyond), **digests), np.searchsorted(first, words.bounds))
+    digests = {"high": windows[first].view(np.int64), "low": np.zeros_like(first)}
+    found = structs(**words.spans(first, first + passages.min_words), **digests)
+    return lists(found, np.searchsorted(first, words.bounds))
 
 
 def _units(passages: Passages, texts: pa.Array) -> pa.Array:
