@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,7 @@ from tillcast.sources.scratch import materialize_sized, new_scratch_folder
 SLICE_BYTES = 1 << 20
 
 _ROWS_PER_TASK = 8_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,6 +102,15 @@ def attach(docs: DataFrame, key: Column, table: DataFrame, n_rows: int) -> tuple
     return lookup(docs.withColumn(by, key), named, [by], "left", n_rows).drop(by), name
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few slices at a time, unless the session has a batch size of its own.
+
+    By default a batch can be 64 MB, of which a task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts. A range exceeds ``max_bytes`` by less than its last text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -110,6 +120,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that a vectorised function computes from slices of the whole texts."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
-from tillcast.llm.frames import SLICE_BYTES, slices, whole_text
+from tillcast.llm.frames import SLICE_BYTES, slices, use_small_batches, whole_text
 from tillcast.llm.tokenization import Encoder
 
 ID_TYPE = np.dtype("<u4")
@@ -168,6 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing = Pack
     partition is sorted first, so a repeated task packs alike. Other columns are ignored, and an empty table
     gives no pieces. ``tokenizer_file`` is read where the job is submitted and sent to the executors.
     """
+    use_small_batches(docs.sparkSession)
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).sortWithinPartitions("doc_id", "text")
     schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.frames import SLICE_BYTES, per_text, slices, stage, whole_text
+from tillcast.llm.frames import SLICE_BYTES, per_text, slices, stage, use_small_batches, whole_text
 from tillcast.llm.words import Ragged, lists, structs
 
 Tokenizer = Callable[[pa.Array], Ragged]
@@ -56,6 +56,7 @@ def _count(tokenize: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def count_tokens(docs: DataFrame, tokenize: Tokenizer, is_training: Column) -> DataFrame:
     """Per distinct ``token``, its count in the training documents, ``n_train``, and in all, ``n_all``."""
+    use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"), is_training.alias("is_training"))
     counts = texts.mapInArrow(partial(_count, tokenize), "token long, n_train long, n_all long")
     return counts.groupBy("token").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))
