@@ -1,10 +1,13 @@
 """The jobs' reports on the sample data, and the pipeline from end to end."""
 
+import subprocess
+import sys
 import zlib
 from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,7 +16,7 @@ from tests.llm import test_lm_scoring, test_pii, test_quality, test_secret_scan
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_rows, assert_same_table, run_sql
 from tillcast.cli import jobs_of
-from tillcast.llm import jobs, plain_sql
+from tillcast.llm import jobs, lm_scoring, packing, pii_candidates, plain_sql
 from tillcast.llm.frames import written
 from tillcast.sources.literals import small_frame
 
@@ -32,6 +35,13 @@ def test_the_command_line_offers_ten_jobs():
     assert len(jobs_of([jobs])) == 10
 
 
+def test_tasks_need_no_copy_of_the_package(tmp_path):
+    shipped = cloudpickle.dumps((lm_scoring.word_tokens, pii_candidates.propose_spans, packing.pack_windows))
+    load = "import pickle, sys, pyarrow; sys.modules['tillcast'] = None; tasks = pickle.load(sys.stdin.buffer)"
+    run = "[task(pyarrow.array(['12 34 56'])) for task in tasks[:2]]"
+    subprocess.run([sys.executable, "-c", f"{load}; {run}"], input=shipped, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.near_duplicate_groups])
 def test_reports_equal_their_sql(spark, sample, job):
     assert_same_table(job(spark, sample), run_sql(getattr(plain_sql, job.__name__.upper()), sample))

@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from tillcast import errors
+
 # Tasks receive the code they need with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
