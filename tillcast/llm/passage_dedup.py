@@ -133,8 +133,8 @@ def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passag
     their rarest shingles instead, which finds all similar pairs among them and few others.
     """
     banded = paragraphs.select("id", "size", F.explode("bands").alias("key"))
-    shared = banded.groupBy("key").count().where("count > 1").toDF("key", "length")
-    colliding, _ = stage(join_staged(banded, shared, ["key"], "inner"))
+    shared, _ = stage(banded.groupBy("key").count().where("count > 1").toDF("key", "length"))
+    colliding, _ = stage(banded.join(shared.hint("merge"), "key"))
 
     places = join_staged(paragraphs, colliding.select("id").distinct(), ["id"], "left_semi")
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
@@ -182,10 +182,10 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_OWNER)).alias("owner")
     found = F.inline(F.array(per_text(partial(_units, passages), _UNITS)))
     units, _ = stage(docs.select(row_key().alias("row"), owner, found))
-    keepers, n_keepers = stage(_keepers(docs, units, passages))
+    keepers, _ = stage(_keepers(docs, units, passages))
 
     both = F.concat(F.transform("paragraphs", lambda own: own.dropFields("size", "bands")), "excerpts")
-    repeats = lookup(units.select("row", "owner", F.inline(both)), keepers, _DIGEST, "inner", n_keepers)
+    repeats = units.select("row", "owner", F.inline(both)).join(keepers.hint("merge"), _DIGEST)
     cuts = F.collect_set(F.when(F.col("owner") > F.col("keeper"), F.struct("start", "end")))
     per_row = repeats.groupBy(F.col("row").alias("key")).agg(merge_spans(cuts).alias("value"))
     per_row, n_rows, n_spans = stage(per_row, F.sum(F.size("value")))
