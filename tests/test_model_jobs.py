@@ -295,7 +295,8 @@ def test_every_holdout_forecast_is_explained_by_21_effects(spark, odd_chain, tmp
 
 
 def test_fold_rankings_are_compared_from_the_effects_of_their_own_test_weeks(spark, sample, tmp_path):
-    stability = explanation.fold_shapley_stability(spark, sample, tmp_path, BOOSTING)
+    learner = replace(BOOSTING, n_rounds=15, learning_rate=0.3)
+    stability = explanation.fold_shapley_stability(spark, sample, tmp_path, learner)
     pairs = [(first, second, 21) for first, second in combinations(range(1, 6), 2)]
     assert rows_of(stability.where("rank_correlation BETWEEN 0.3 AND 1").drop("rank_correlation")) == pairs
     tested = """

@@ -1,7 +1,7 @@
 """Tree learners.
 
-A fitted model is data: a DataFrame with one row per tree, which is saved as Parquet and joined to the rows
-it scores. ``training`` fits models, ``prediction`` applies them and ``store`` keeps them.
+A fitted model is data: a DataFrame with one row per tree, which is saved as Parquet and applied as a SQL
+expression. ``training`` fits models, ``prediction`` applies them and ``store`` keeps them.
 """
 
 import sys

@@ -178,7 +178,8 @@ def store_encoding_trial(
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, split: Split = Split()) -> DataFrame:
     """Forecast each validation store-week by the store's train mean for that week of the year."""
-    forecasts = seasonal_naive(materialize(hide_validation_labels(store_panel(Tables(spark, data_dir).sales), split)))
+    panel = store_panel(Tables(spark, data_dir).sales).drop("is_holiday")
+    forecasts = seasonal_naive(materialize(hide_validation_labels(panel, split)))
     columns = ["week_of_year", "y_true", "y_pred", "n_history", "used_fallback"]
     return forecasts.where(in_split("valid")).select(*STORE_WEEK, *columns)
 
