@@ -16,21 +16,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, join_staged, per_text, row_key, spare_name, stage
-from tillcast.llm.linking import (
-    collisions,
-    exact_threshold,
-    may_link,
-    open_lists,
-    prefix_entries,
-    settle_crowds,
-    similar_pairs,
-)
+from tillcast.llm.linking import collisions, exact_threshold, is_enough, open_lists, settle_crowds, similar_pairs
 from tillcast.llm.words import Words, lists, set_digests, shingle_lists, shingle_sets, structs
 from tillcast.operators.combining import union_all
 
@@ -48,6 +40,11 @@ def _describe(width: int, screened_share: float, texts: pa.Array) -> pa.Array:
     return structs(size=sets.sizes, **set_digests(sets), screened=lists(screened.view(np.int64), bounds))
 
 
+def _may_link(overlap: Column, threshold: Fraction) -> Column:
+    """Whether a set of ``size`` can reach the threshold with any other if it shares at most ``overlap``."""
+    return overlap.cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
+
+
 def _screen(described: DataFrame, threshold: Fraction) -> DataFrame:
     """One ``row`` for each distinct set that the shingles which it has to itself do not rule out.
 
@@ -59,7 +56,7 @@ def _screen(described: DataFrame, threshold: Fraction) -> DataFrame:
     private = owners.where("high = last").groupBy("high").agg(F.count("*").alias("n_private"))
     distinct = described.where("size > 0").groupBy(*_DIGEST, "size").agg(F.min("row").alias("row"))
     counted = distinct.join(private.hint("merge"), "high", "left").fillna(0, ["n_private"])
-    return counted.where(may_link(F.col("size") - F.col("n_private"), threshold)).drop("n_private")
+    return counted.where(_may_link(F.col("size") - F.col("n_private"), threshold)).drop("n_private")
 
 
 def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
@@ -68,6 +65,18 @@ def _load_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     return stage(texts.select(F.monotonically_increasing_id().alias("id"), *_DIGEST, "size", shingles))[0]
 
 
+def _prefix_entries(sets: DataFrame, threshold: Fraction, n_matches: int) -> DataFrame:
+    """List each set under so many of its rarest ``shingles`` that similar sets meet on ``n_matches`` lists.
+
+    An entry's ``merit`` is the most that the set can share with another if this is among their first meetings.
+    """
+    postings = sets.select("id", "size", F.explode("shingles").alias("key"))
+    shared = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY length DESC, key)")
+    ranked = join_staged(postings, shared, ["key"], "inner").withColumn("merit", remaining + n_matches - 1)
+    return ranked.where(_may_link(F.col("merit"), threshold))
+
+
 def size_boundary(costs: Iterable[tuple[int, int, float]], subset_size: int) -> int:
     """The largest prefix size that counts as small, from rows of size, number of sets and cost of scanning."""
     boundary, saving, best_saving = 0, 0, 0
@@ -102,9 +111,11 @@ def _overlap_join(entries: DataFrame, threshold: Fraction, subset_size: int, bou
     is_small, posting = F.size("prefix") <= boundary, ["id", "size", "class", F.inline("prefix")]
     small, large = prefixes.where(is_small).select(*posting), prefixes.where(~is_small).select(*posting)
     subsets = open_lists(_subset_entries(prefixes.where(is_small), subset_size))
+    most_shared = F.least("probe.merit", "listed.merit", "probe.size", "listed.size")
+    can_link = is_enough(most_shared, F.col("probe.size"), F.col("listed.size"), threshold)
     # Who probes, who is listed, and how many shared shingles a meeting proves.
     meetings = [(subsets, subsets, subset_size), (large, large.union(small), 1), (small, large, 1)]
-    hits = union_all(collisions(*sides, threshold).withColumn("shared", F.lit(shared)) for *sides, shared in meetings)
+    hits = union_all(collisions(*sides, can_link).withColumn("shared", F.lit(shared)) for *sides, shared in meetings)
     overlaps = hits.groupBy("id", "other").agg(F.sum("shared").alias("shared"))
     return overlaps.where(F.col("shared") >= subset_size).drop("shared")
 
@@ -122,7 +133,8 @@ def _grouped_rows(docs: DataFrame, width: int, threshold: float, subset_size: in
     described, _ = stage(docs.select(row_key().alias("row"), F.inline(F.array(description))))
     sets = _load_sets(docs, _screen(described, ratio), width)
 
-    entries, links = settle_crowds(stage(prefix_entries(sets, ratio, subset_size))[0], sets, ratio)
+    entries, _ = stage(_prefix_entries(sets, ratio, subset_size))
+    entries, links = settle_crowds(entries, sets, ratio, F.col("merit"))
     found = similar_pairs(_overlap_join(entries, ratio, subset_size, boundary), sets, ratio)
     components = connected_components(links.union(found))
 

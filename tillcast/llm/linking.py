@@ -1,7 +1,6 @@
 """From lists of sets that may be similar to the exact components of the similarity graph.
 
-An entry puts the set ``id``, which is not negative, on the list ``key``, and similar sets share a list. It
-also has the set's ``size`` and a ``merit``: the most that the set can share with one that it must meet there.
+An entry puts the set ``id``, which is not negative, on the list ``key``, and similar sets share a list.
 
 A large group of near copies makes long lists whose pairs would be far too many to check. But a pair that is
 already connected need not be checked at all. So long lists are first compared with a few pivots, which joins
@@ -42,29 +41,15 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     others = lookup(sets.toDF("other", "others"), needed, ["other"], "left_semi", n_pairs)
     both = lookup(sets, pairs, ["id"], "inner", n_pairs).join(others.hint("merge"), "other")
     shared = F.size(F.array_intersect("shingles", "others")).cast("long")
-    return both.where(_is_enough(shared, F.size("shingles"), F.size("others"), threshold)).select("id", "other")
+    return both.where(is_enough(shared, F.size("shingles"), F.size("others"), threshold)).select("id", "other")
 
 
-def _is_enough(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
+def is_enough(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """Whether two sets of these sizes reach the threshold if they have ``overlap`` elements in common."""
     sizes = size.cast("long") + other_size
     return overlap.cast("long") * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
-def may_link(overlap: Column, threshold: Fraction) -> Column:
-    """Whether a set of ``size`` can reach the threshold with any other if it shares at most ``overlap``."""
-    return overlap.cast("long") * threshold.denominator >= F.col("size") * threshold.numerator
-
-
-def prefix_entries(sets: DataFrame, threshold: Fraction, n_matches: int = 1) -> DataFrame:
-    """List each set under so many of its rarest ``shingles`` that similar sets meet on ``n_matches`` lists."""
-    postings = sets.select("id", "size", F.explode("shingles").alias("key"))
-    shared = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
-    remaining = F.expr("row_number() OVER (PARTITION BY id ORDER BY length DESC, key)")
-    ranked = join_staged(postings, shared, ["key"], "inner").withColumn("merit", remaining + n_matches - 1)
-    return ranked.where(may_link(F.col("merit"), threshold))
-
-
 def open_lists(entries: DataFrame, pivot_merit: Column | None = None) -> DataFrame:
     """The entries of the lists that hold more than one ``class``.
 
@@ -81,12 +66,14 @@ def open_lists(entries: DataFrame, pivot_merit: Column | None = None) -> DataFra
     return join_staged(entries, described, ["key"], "inner")
 
 
-def settle_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+def settle_crowds(
+    entries: DataFrame, sets: DataFrame, threshold: Fraction, typicality: Column
+) -> tuple[DataFrame, DataFrame]:
     """Link the members of crowded lists to pivots, for as long as that halves the pairs left in such lists.
 
-    ``entries`` is staged and has a bound on each list's ``length``. The first pivots are those of greatest
-    merit, which are typical of their group, and later ones are drawn by hash. Returns the entries that are
-    left, as ``open_lists`` in which short lists have no leader, and the links found.
+    ``entries`` is staged and has a bound on each list's ``length``. The first pivots are the entries of
+    greatest ``typicality``, and later ones are drawn by hash. Returns the entries that are left, as
+    ``open_lists`` in which short lists have no leader, and the links found.
     """
     is_crowded, links = F.col("length") > CROWDED, entries.selectExpr("id", "id AS other").limit(0)
     is_pending, pending_before, n_links = is_crowded & (F.col("class") != F.col("leader")), math.inf, 0
@@ -97,7 +84,7 @@ def settle_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> t
 
     crowded = entries.where(is_crowded)
     for sweep in count():
-        merit = F.xxhash64("id", F.pmod("key", F.lit(_PIVOT_DRAWS)), F.lit(sweep)) if sweep else F.col("merit")
+        merit = F.expr(f"xxhash64(id, pmod(key, {_PIVOT_DRAWS}), {sweep})") if sweep else typicality
         still_open = open_lists(classified(crowded).drop("length"), merit)
         crowded, _, pending = stage(still_open, F.sum(F.when(is_pending, F.col("length").cast("double"))))
         if not 0 < 2 * pending <= pending_before:
@@ -109,12 +96,13 @@ def settle_crowds(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> t
     return short.unionByName(crowded.drop("pivot")), links
 
 
-def collisions(probes: DataFrame, listed: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row ``(id, other)``, larger id first, per list on which sets of different classes and enough merit meet.
+def collisions(probes: DataFrame, listed: DataFrame, condition: Column) -> DataFrame:
+    """A row ``(id, other)``, larger id first, per list on which sets of different classes meet.
 
     Both frames are parts of the same ``open_lists``. The leading class of a list does not probe, so its own
     pairs are never even looked at. Of two other entries the smaller id probes. Long lists are split into
-    blocks, each of which meets all the probes.
+    blocks, each of which meets all the probes. A meeting counts if ``condition`` holds for its ``probe`` and
+    its ``listed`` entry.
     """
     n_blocks = F.ceil(F.col("length") / BLOCK_ENTRIES)
     probes = probes.where("class <> leader").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -123,7 +111,5 @@ def collisions(probes: DataFrame, listed: DataFrame, threshold: Fraction) -> Dat
         "probe.key = listed.key AND probe.block = listed.block AND probe.class <> listed.class"
         " AND (listed.class = listed.leader OR probe.id < listed.id)"
     )
-    most_shared = F.least("probe.merit", "listed.merit", "probe.size", "listed.size")
-    can_link = _is_enough(most_shared, F.col("probe.size"), F.col("listed.size"), threshold)
-    pairs = probes.alias("probe").join(listed.alias("listed").hint("merge"), meet & can_link)
+    pairs = probes.alias("probe").join(listed.alias("listed").hint("merge"), meet & condition)
     return pairs.selectExpr("greatest(probe.id, listed.id) AS id", "least(probe.id, listed.id) AS other")

@@ -9,17 +9,18 @@ document with the smallest id and is cut from the others.
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.llm.components import connected_components
 from tillcast.llm.frames import attach, join_staged, per_text, row_key, stage
-from tillcast.llm.linking import CROWDED, collisions, exact_threshold, prefix_entries, settle_crowds, similar_pairs
+from tillcast.llm.linking import collisions, exact_threshold, is_enough, settle_crowds, similar_pairs
 from tillcast.llm.spans import SPANS, merge_spans, replace_spans, total_length
 from tillcast.llm.words import (
     Ragged,
@@ -38,6 +39,7 @@ from tillcast.operators.combining import lookup
 _DIGEST = ["high", "low"]
 _UNIT = "start:int,end:int,high:long,low:long"
 _UNITS = f"paragraphs array<struct<{_UNIT},size:long,bands:array<long>>>, excerpts array<struct<{_UNIT}>>"
+_PARITIES = [f"parity_{number}" for number in range(8)]
 _LAST_OWNER = 2**63 - 1
 
 
@@ -126,30 +128,51 @@ def _distinct_paragraphs(units: DataFrame) -> DataFrame:
     return stage(distinct.select(F.monotonically_increasing_id().alias("id"), "*", "place.*").drop("place"))[0]
 
 
-def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
-    """The ``component`` of each paragraph ``id`` that is linked to a smaller one.
+def _parity_bits() -> dict[str, Column]:
+    """512 bits, of which each of a set's ``shingles`` flips one."""
+    flip = "IF(shiftright(own, 6) & 3 = {}, bits ^ shiftleft(1L, int(own & 63)), bits)"
+    flips = {name: flip.format(number) for number, name in enumerate(_PARITIES)}
+    return {name: F.expr(f"aggregate(shingles, 0L, (bits, own) -> {own})") for name, own in flips.items()}
+
+
+def _worth_verifying(threshold: Fraction) -> Column:
+    """Whether two colliding paragraphs can be similar, in only one of the buckets that they share.
 
-    A crowded bucket holds many paragraphs that are alike but not alike enough. Its members are paired by
-    their rarest shingles instead, which finds all similar pairs among them and few others.
+    Sets differ in at least as many shingles as parity bits. That spares fetching the shingles of the many
+    pairs in a group of near copies that are alike but not alike enough.
     """
-    banded = paragraphs.select("id", "size", F.explode("bands").alias("key"))
-    shared, _ = stage(banded.groupBy("key").count().where("count > 1").toDF("key", "length"))
-    colliding, _ = stage(banded.join(shared.hint("merge"), "key"))
+    differing = " + ".join(f"bit_count(probe.{name} ^ listed.{name})" for name in _PARITIES)
+    most_shared = F.expr(f"least(probe.size, listed.size, (probe.size + listed.size - ({differing})) div 2)")
+    is_first = F.expr("probe.key <= array_min(array_intersect(probe.keys, listed.keys))")
+    return is_enough(most_shared, F.col("probe.size"), F.col("listed.size"), threshold) & is_first
+
 
-    places = join_staged(paragraphs, colliding.select("id").distinct(), ["id"], "left_semi")
+def _load_sets(docs: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    """The ``shingles`` of each paragraph ``id``, read again from its place in a document."""
     wanted = places.groupBy("row").agg(F.collect_list(F.struct("id", "start", "end")).alias("places"))
     wanted, _, n_places = stage(wanted, F.sum(F.size("places")))
     cut = "inline(transform(places, own -> struct(own.id, substr(text, own.start + 1, own.end - own.start) AS text)))"
     texts = lookup(docs.select(row_key().alias("row"), "text"), wanted, ["row"], "inner", n_places).selectExpr(cut)
-    shingles = per_text(partial(shingle_lists, width=passages.width), "array<long>")
-    sets, _ = stage(texts.dropDuplicates(["id"]).select("id", shingles.alias("shingles")))
-
-    threshold = exact_threshold(passages.threshold)
-    in_crowds = colliding.where(F.col("length") > CROWDED).select("id", "size").distinct()
-    by_shingle = prefix_entries(join_staged(sets, in_crowds, ["id"], "inner"), threshold)
-    by_band = colliding.where(F.col("length") <= CROWDED).withColumn("merit", F.col("size"))
-    entries, links = settle_crowds(stage(by_band.unionByName(by_shingle))[0], sets, threshold)
-    found = similar_pairs(collisions(entries, entries, threshold).distinct(), sets, threshold)
+    shingles = per_text(partial(shingle_lists, width=width), "array<long>")
+    return stage(texts.dropDuplicates(["id"]).select("id", shingles.alias("shingles")))[0]
+
+
+def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passages) -> DataFrame:
+    """The ``component`` of each paragraph ``id`` that is linked to a smaller one."""
+    banded = paragraphs.select("id", F.explode("bands").alias("key"))
+    shared, _ = stage(banded.groupBy("key").count().where("count > 1").toDF("key", "length"))
+    buckets = F.collect_list(F.struct("key", "length")).alias("buckets")
+    per_paragraph = banded.join(shared.hint("merge"), "key").groupBy("id")
+    colliding, n_colliding = stage(per_paragraph.agg(buckets, F.sum("length").alias("company")))
+
+    places = lookup(paragraphs, colliding.select("id"), ["id"], "left_semi", n_colliding)
+    sets, threshold = _load_sets(docs, places, passages.width), exact_threshold(passages.threshold)
+    sketches = sets.withColumns({"size": F.size("shingles"), **_parity_bits()}).drop("shingles")
+    sketched = colliding.join(sketches.hint("merge"), "id")
+    entries, _ = stage(sketched.selectExpr("*", "buckets.key AS keys", "inline(buckets)").drop("buckets"))
+
+    entries, links = settle_crowds(entries, sets, threshold, F.col("company"))
+    found = similar_pairs(collisions(entries, entries, _worth_verifying(threshold)), sets, threshold)
     return connected_components(links.union(found))
 
 
