@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, session_settings
@@ -17,7 +18,7 @@ from tillcast.limits import ALL_LIMITS
 from tillcast.models.cluster_fit import estimator
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.prediction import explain, for_each_model, predict
-from tillcast.models.rounds import Round, drawn_features, gradient_rounds, until_no_gain
+from tillcast.models.rounds import Round, adaboost_rounds, drawn_features, gradient_rounds, until_no_gain
 from tillcast.models.shapley import shapley_values
 from tillcast.models.store import load_models, save_models
 from tillcast.models.training import fit_models
@@ -246,3 +247,22 @@ def test_the_first_failed_fit_ends_the_others(spark):
 
     with pytest.raises(ValueError, match="made to fail"):
         map_concurrently(spark, fit, [False, True])
+
+
+@pytest.fixture
+def tree_inputs(monkeypatch):
+    """The plan and the number of partitions of every frame that a single tree is fitted to."""
+    seen, fit = [], DecisionTreeRegressor.fit
+
+    def recorded(regressor, rows):
+        seen.append((rows._jdf.queryExecution().optimizedPlan().toString(), rows.rdd.getNumPartitions()))
+        return fit(regressor, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", recorded)
+    return seen
+
+
+def test_later_adaboost_rounds_read_cached_vectors(examples, tree_inputs):
+    assert len(list(adaboost_rounds(vectors(examples.where("horizon = 1")), AdaBoost(n_rounds=2)))) == 2
+    plan, _ = tree_inputs[-1]
+    assert re.search(r"InMemoryRelation \[[^]]*features#", plan) and "lambdafunction" not in plan
