@@ -266,3 +266,8 @@ def test_later_adaboost_rounds_read_cached_vectors(examples, tree_inputs):
     assert len(list(adaboost_rounds(vectors(examples.where("horizon = 1")), AdaBoost(n_rounds=2)))) == 2
     plan, _ = tree_inputs[-1]
     assert re.search(r"InMemoryRelation \[[^]]*features#", plan) and "lambdafunction" not in plan
+
+
+def test_drawing_features_interprets_no_expression_per_value(examples, tree_inputs):
+    list(gradient_rounds(vectors(examples), replace(LEARNERS["boosting"], n_rounds=2)))
+    assert ["lambdafunction" in plan for plan, _ in tree_inputs] == [False, False]
