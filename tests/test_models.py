@@ -21,7 +21,7 @@ from tillcast.models.prediction import explain, for_each_model, predict
 from tillcast.models.rounds import Round, adaboost_rounds, drawn_features, gradient_rounds, until_no_gain
 from tillcast.models.shapley import shapley_values
 from tillcast.models.store import load_models, save_models
-from tillcast.models.training import fit_models
+from tillcast.models.training import TrainingSets, fit_models
 from tillcast.models.trees import LEAF, Tree, feature_array
 from tillcast.models.tuning import SEARCH_SPACE, candidates
 from tillcast.settings import Search
@@ -271,3 +271,9 @@ def test_later_adaboost_rounds_read_cached_vectors(examples, tree_inputs):
 def test_drawing_features_interprets_no_expression_per_value(examples, tree_inputs):
     list(gradient_rounds(vectors(examples), replace(LEARNERS["boosting"], n_rounds=2)))
     assert ["lambdafunction" in plan for plan, _ in tree_inputs] == [False, False]
+
+
+def test_a_few_watched_rows_add_one_partition_to_each_round(examples, tree_inputs):
+    sets, watched = TrainingSets(examples.where("id >= 150"), FEATURES, "y"), examples.where("id < 150")
+    sets.fit_until_no_gain("model", replace(PLAIN_BOOSTING, n_rounds=2), watched.repartition(16), patience=2)
+    assert [n_partitions for _, n_partitions in tree_inputs] == [1, 2]
