@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, session_settings
 from tillcast.concurrency import map_concurrently
 from tillcast.limits import ALL_LIMITS
+from tillcast.models import shapley
 from tillcast.models.cluster_fit import estimator
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.prediction import explain, for_each_model, predict
@@ -277,3 +278,17 @@ def test_a_few_watched_rows_add_one_partition_to_each_round(examples, tree_input
     sets, watched = TrainingSets(examples.where("id >= 150"), FEATURES, "y"), examples.where("id < 150")
     sets.fit_until_no_gain("model", replace(PLAIN_BOOSTING, n_rounds=2), watched.repartition(16), patience=2)
     assert [n_partitions for _, n_partitions in tree_inputs] == [1, 2]
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(models, monkeypatch):
+    x, trees = np.random.default_rng(1).uniform(-10, 30, (5000, 4)), trees_of(models, "boosting")
+    one_by_one = np.vstack([shapley_values(trees, row[None])[1] for row in x[::50]])
+    n_explained, leaf_effects = [], shapley._leaf_effects
+
+    def counted(values, paths, columns):
+        n_explained.append(columns.shape[1])
+        return leaf_effects(values, paths, columns)
+
+    monkeypatch.setattr(shapley, "_leaf_effects", counted)
+    assert shapley_values(trees, x)[1][::50] == pytest.approx(one_by_one)
+    assert max(n_explained) < len(x) / 10
