@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, session_settings
 from tillcast.concurrency import map_concurrently
 from tillcast.limits import ALL_LIMITS
-from tillcast.models import shapley
+from tillcast.models import cluster_fit, shapley, training
 from tillcast.models.cluster_fit import estimator
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.prediction import explain, for_each_model, predict
@@ -292,3 +292,11 @@ def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(models, monkeypat
     monkeypatch.setattr(shapley, "_leaf_effects", counted)
     assert shapley_values(trees, x)[1][::50] == pytest.approx(one_by_one)
     assert max(n_explained) < len(x) / 10
+
+
+def test_sets_that_do_not_fit_in_memory_together_are_fitted_in_turn(spark, examples, monkeypatch):
+    threads, fit = set(), training.fit_on_cluster
+    monkeypatch.setattr(training, "fit_on_cluster", lambda *own: threads.add(threading.get_ident()) or fit(*own))
+    monkeypatch.setattr(cluster_fit, "_CACHED_ROWS_PER_CORE", 1000 // spark.sparkContext.defaultParallelism)
+    assert fit_models(examples, {"tree": DecisionTree(max_depth=1)}, FEATURES, "y", ["horizon"]).count() == 2
+    assert len(threads) == 1
