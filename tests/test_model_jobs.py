@@ -9,6 +9,8 @@ import math
 import shutil
 from dataclasses import replace
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from tillcast.plans.full_run import end_to_end_forecast_run, saved_run_forecast
 from tillcast.settings import Backtest, Search
 from tillcast.sources.published import VersionedFolder
 from tillcast.sources.runs import PREDICTIONS, REPORTS, RunStore
+from tillcast.sources.scratch import shared_folder
 
 BOOSTING = GradientBoosting(n_rounds=3, max_depth=3, learning_rate=0.5)
 SMALL = Learners(DecisionTree(max_depth=5), RandomForest(n_trees=4, max_depth=5), AdaBoost(n_rounds=2), BOOSTING)
@@ -378,3 +381,13 @@ def test_a_missing_run_or_model_is_named(spark, odd_chain, full_run, tmp_path):
     shutil.copytree(full_run[0], tmp_path / "damaged", ignore=shutil.ignore_patterns("seasonal_means"))
     with pytest.raises(MissingResultsError, match="lack: seasonal_means"):
         saved_run_forecast(spark, odd_chain, runs_dir=tmp_path / "damaged")
+
+
+def copied_training_sets(spark):
+    return set(Path(urlparse(shared_folder(spark)).path).glob("*/training_set=*"))
+
+
+def test_the_models_for_uploads_need_no_copy_of_the_features_per_horizon(spark, odd_chain):
+    before = copied_training_sets(spark)
+    assert not scoring.batch_score_uploads(spark, odd_chain).where("scored_by = 'model'").isEmpty()
+    assert copied_training_sets(spark) == before
