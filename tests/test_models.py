@@ -300,3 +300,9 @@ def test_sets_that_do_not_fit_in_memory_together_are_fitted_in_turn(spark, examp
     monkeypatch.setattr(cluster_fit, "_CACHED_ROWS_PER_CORE", 1000 // spark.sparkContext.defaultParallelism)
     assert fit_models(examples, {"tree": DecisionTree(max_depth=1)}, FEATURES, "y", ["horizon"]).count() == 2
     assert len(threads) == 1
+
+
+def test_sets_that_are_read_in_place_give_the_trees_of_copied_ones(examples, models):
+    train = examples.where("id >= 150")
+    in_place = fit_models(train, {"tree": LEARNERS["tree"]}, FEATURES, "y", ["horizon"], in_place=True)
+    assert rows_of(in_place) == rows_of(models.where("model_name = 'tree'"))
