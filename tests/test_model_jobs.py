@@ -391,3 +391,9 @@ def test_the_models_for_uploads_need_no_copy_of_the_features_per_horizon(spark,
     before = copied_training_sets(spark)
     assert not scoring.batch_score_uploads(spark, odd_chain).where("scored_by = 'model'").isEmpty()
     assert copied_training_sets(spark) == before
+
+
+def test_the_experiment_needs_no_copy_of_the_features_per_fold(spark, odd_chain):
+    before, backtest = copied_training_sets(spark), Backtest(horizons=1, n_folds=1)
+    assert direct.direct_horizon_experiment(spark, odd_chain, learners=SMALL, backtest=backtest).count() == 20
+    assert copied_training_sets(spark) == before
