@@ -15,7 +15,7 @@ from tillcast.functions import segments
 from tillcast.functions.metrics import HOLIDAY_WEIGHT, METRICS, count_and_metrics, error_terms, metric, summed_terms
 from tillcast.functions.money import cent_total
 from tillcast.functions.statistics import without_noise
-from tillcast.operators.combining import lookup, segment_rows
+from tillcast.operators.combining import labelled_rows, lookup, segment_rows, spread
 from tillcast.operators.ordering import with_rank, with_tolerant_rank
 from tillcast.operators.panel import with_conditions, with_store_attributes
 from tillcast.operators.splitting import is_train
@@ -29,8 +29,11 @@ HORIZON_METRICS = ("mae", "rmse", "wape", "wmae")
 
 
 def point_forecasts(forecast_log: DataFrame) -> DataFrame:
-    """The log's non-null forecasts, each once. Rows with the same key are copies."""
-    return forecast_log.where(F.col("y_pred").isNotNull()).dropDuplicates([*RUN_MODEL, *STORE_WEEK])
+    """The log's non-null forecasts, each once. Rows with the same key are copies.
+
+    A large log is shuffled by store-week, which also serves the join with actual sales.
+    """
+    return spread(forecast_log, STORE_WEEK).where(F.col("y_pred").isNotNull()).dropDuplicates([*RUN_MODEL, *STORE_WEEK])
 
 
 def with_actuals(forecasts: DataFrame, panel: DataFrame, how: str = "inner") -> DataFrame:
@@ -153,12 +156,16 @@ def breakdown(scored: DataFrame) -> DataFrame:
 def before_and_after(forecast_log: DataFrame, panel: DataFrame, holiday_weight: float = HOLIDAY_WEIGHT) -> DataFrame:
     """Errors of each model ``X`` and of ``X_tuned`` on the store-weeks that both forecast."""
     forecasts, name = point_forecasts(forecast_log).drop("horizon"), F.col("model_name")
-    untuned_name = F.left(name, F.length(name) - len(TUNED_SUFFIX))
-    tuned = forecasts.where(name.endswith(TUNED_SUFFIX)).withColumn("model_name", untuned_name)
-    pairs = forecasts.withColumnRenamed("y_pred", "before").join(
-        tuned.select(*RUN_MODEL, *STORE_WEEK, F.col("y_pred").alias("after")), [*RUN_MODEL, *STORE_WEEK]
+    untuned_name = F.when(name.endswith(TUNED_SUFFIX), F.left(name, F.length(name) - len(TUNED_SUFFIX)))
+    roles = {"before": {"model_name": name}, "after": {"model_name": untuned_name}}
+    stages = list(roles)
+    pairs = (
+        forecasts.select("run_id", *STORE_WEEK, "y_pred", labelled_rows("stage", roles))
+        .dropna(subset=RUN_MODEL)
+        .groupBy(*RUN_MODEL, *STORE_WEEK)
+        .agg(*(F.max(F.when(F.col("stage") == stage, F.col("y_pred"))).alias(stage) for stage in stages))
+        .where("before IS NOT NULL AND after IS NOT NULL")
     )
-    stages = ["before", "after"]
     per_stage = (
         with_actuals(pairs, panel)
         .unpivot([*RUN_MODEL, "y_true", "is_holiday"], stages, "stage", "y_pred")
