@@ -169,8 +169,8 @@ def sketched_series_counts(sales: DataFrame) -> DataFrame:
 
 def weekly_missing(conditions: DataFrame) -> DataFrame:
     """Per week and sparse column, how many stores report and how many of them lack a value."""
-    counts = [F.count_if(F.col(name).isNull()).alias(name) for name in SPARSE_CONDITIONS]
-    feed = weekly_conditions(conditions, SPARSE_CONDITIONS)
+    counts = [F.count_if(name).alias(name) for name in SPARSE_CONDITIONS]
+    feed = weekly_conditions(conditions, [F.col(name).isNull().alias(name) for name in SPARSE_CONDITIONS])
     weeks = feed.groupBy("week_end").agg(F.count("*").alias("n_rows"), *counts)
     long = weeks.unpivot(["week_end", "n_rows"], SPARSE_CONDITIONS, "column_name", "n_null")
     return long.select("week_end", "column_name", "n_rows", "n_null")

@@ -102,7 +102,7 @@ def _campaign_weeks(panel: DataFrame, conditions: DataFrame) -> DataFrame:
     Earlier weeks are all unpromoted, and would pass off growth over time as an effect of promotions.
     """
     feed = weekly_conditions(conditions, [segments.has_markdown().alias("has_markdown")])
-    start = feed.agg(F.min(F.when(F.col("has_markdown"), F.col("week_end"))).alias("campaign_start"))
+    start = conditions.agg(F.min(F.when(segments.has_markdown(), F.col("week_end"))).alias("campaign_start"))
     campaign = lookup(feed, start, []).where(F.col("week_end") >= F.col("campaign_start"))
     promo = segments.promo_segment().alias("promo")
     return materialize(panel.join(campaign, STORE_WEEK).select(promo, "campaign_start", F.col("y").alias("value")))
