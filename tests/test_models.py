@@ -16,6 +16,7 @@ from tests.support import assert_rows, rows_of, session_settings
 from tillcast.concurrency import map_concurrently
 from tillcast.limits import ALL_LIMITS
 from tillcast.models import cluster_fit, shapley, training
+from tillcast.models.baseline_tree import BaselineTree
 from tillcast.models.cluster_fit import estimator
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.prediction import explain, for_each_model, predict
@@ -306,3 +307,9 @@ def test_sets_that_are_read_in_place_give_the_trees_of_copied_ones(examples, mod
     train = examples.where("id >= 150")
     in_place = fit_models(train, {"tree": LEARNERS["tree"]}, FEATURES, "y", ["horizon"], in_place=True)
     assert rows_of(in_place) == rows_of(models.where("model_name = 'tree'"))
+
+
+def test_the_baseline_tree_orders_and_converts_its_examples_once(examples, tree_inputs):
+    BaselineTree(examples, FEATURES, DecisionTree(max_depth=1))
+    [(plan, _)] = tree_inputs
+    assert plan.startswith("InMemoryRelation")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.cluster_fit import estimator, partition_count
+from tillcast.models.cluster_fit import fit_estimator, partition_count
 from tillcast.models.learners import DecisionTree
 from tillcast.models.trees import feature_array
 
@@ -25,7 +25,7 @@ class BaselineTree:
         examples, content = train.select(feature_array(features), F.col("y").alias("label")), F.xxhash64("x", "label")
         n_partitions = partition_count(n_rows, train.sparkSession.sparkContext.defaultParallelism)
         placed = examples.repartition(n_partitions, content).sortWithinPartitions(content)
-        self._model = estimator(learner).fit(placed.withColumn("features", array_to_vector("x"))) if n_rows else None
+        self._model = fit_estimator(placed, learner) if n_rows else None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with the tree's forecast in ``y_pred``."""

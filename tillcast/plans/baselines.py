@@ -11,6 +11,7 @@ from tillcast.concurrency import map_concurrently, run_concurrently
 from tillcast.functions.metrics import HOLIDAY_WEIGHT, count_and_metrics, error_terms, metric
 from tillcast.functions.segments import is_near_zero
 from tillcast.models.baseline_tree import BaselineTree
+from tillcast.models.cluster_fit import fits_at_once
 from tillcast.models.learners import BASELINE_TREE, DecisionTree
 from tillcast.operators.baselines import cold_start_levels, dept_backtest, same_week_mean, seasonal_naive
 from tillcast.operators.combining import labelled_rows, union_all
@@ -132,7 +133,7 @@ def feature_block_ablation(
         forecasts = BaselineTree(matrix.where(in_split("train")), variants[block], tree, n_train).predict(matrix)
         return _validation_errors(forecasts, {block: F.col("y_pred")}, holiday_weight)[block]["wmae"]
 
-    errors = dict(zip(variants, map_concurrently(spark, error_without, variants)))
+    errors = dict(zip(variants, map_concurrently(spark, error_without, variants, fits_at_once(spark, n_train))))
     results = small_frame(
         spark,
         [(block, len(columns), n_train, n_valid, errors[block]) for block, columns in variants.items()],
