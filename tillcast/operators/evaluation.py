@@ -73,7 +73,7 @@ def best_horizons(scored: DataFrame, metrics: Sequence[str] = HORIZON_METRICS) -
 def side_by_side(forecast_log: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per run and logged store-week, with a column of forecasts for each of ``models``."""
     columns = [F.max(F.when(F.col("model_name") == model, F.col("y_pred"))).alias(model) for model in models]
-    return forecast_log.groupBy("run_id", *STORE_WEEK).agg(*columns)
+    return spread(forecast_log, STORE_WEEK).groupBy("run_id", *STORE_WEEK).agg(*columns)
 
 
 def chain_totals(forecast_log: DataFrame, panel: DataFrame, models: Sequence[str] = MODELS) -> DataFrame:
