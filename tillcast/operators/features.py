@@ -6,6 +6,7 @@ promotion" and is kept as null; learners decide how to treat it.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tillcast.operators.combining import labelled_rows
 from tillcast.operators.ordering import label_codes
 from tillcast.operators.panel import weekly_conditions, with_conditions, with_store_attributes
 from tillcast.settings import STORE_ENCODINGS, Features
+from tillcast.sources.scratch import materialize
 
 CALENDAR = ["cal_month", "cal_quarter", "day_of_week", "week_of_year"]
 
@@ -112,13 +114,30 @@ def feature_matrix(
     matrix = joined.select(*rows.columns, *(column.alias(name) for name, column in columns.items()))
     if "encoding" not in settings.blocks:
         return matrix
-    if settings.store_encoding == "label":
-        encoded = label_codes(rows, "store", "store_code", n_rows)
-    else:
-        encoded = _store_means(rows).select("store", "store_encoded")
+    encoded = encoded_stores(rows, settings, n_rows)
     return matrix.join(encoded if stores is None else with_store_attributes(encoded, stores), "store", "left")
 
 
+def encoded_stores(rows: DataFrame, settings: Features, n_rows: float = math.inf) -> DataFrame:
+    """Each store of ``rows`` with its value under the chosen store encoding."""
+    if settings.store_encoding == "label":
+        return label_codes(rows, "store", "store_code", n_rows)
+    return _store_means(rows).select("store", "store_encoded")
+
+
+def matrices_by_encoding(
+    rows: DataFrame, conditions: DataFrame, stores: DataFrame, settings: Features, n_rows: float = math.inf
+) -> dict[str, DataFrame]:
+    """The feature matrix under each store encoding. They differ in one column, so the others are built once."""
+    labelled = feature_matrix(rows, conditions, stores, replace(settings, store_encoding="label"), n_rows)
+    means = encoded_stores(rows, replace(settings, store_encoding="target"))
+    both = materialize(labelled.join(means, "store", "left"))
+    return {
+        encoding: both.select(*(own if name == STORE_ENCODINGS["label"] else name for name in labelled.columns))
+        for encoding, own in STORE_ENCODINGS.items()
+    }
+
+
 def filled_indices(conditions: DataFrame) -> DataFrame:
     """The feed's indices with each store's last published value carried forward and flagged."""
     return weekly_conditions(conditions, INDICES).withColumns(flagged_forward_fill(INDICES))

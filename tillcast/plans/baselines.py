@@ -15,7 +15,7 @@ from tillcast.models.cluster_fit import fits_at_once
 from tillcast.models.learners import BASELINE_TREE, DecisionTree
 from tillcast.operators.baselines import cold_start_levels, dept_backtest, same_week_mean, seasonal_naive
 from tillcast.operators.combining import labelled_rows, union_all
-from tillcast.operators.features import baseline_features, feature_matrix, numeric_features
+from tillcast.operators.features import baseline_features, feature_matrix, matrices_by_encoding, numeric_features
 from tillcast.operators.panel import dept_cells, store_panel
 from tillcast.operators.splitting import hide_validation_labels, in_split
 from tillcast.operators.validation import (
@@ -158,18 +158,20 @@ def store_encoding_trial(
     tables, blocks = Tables(spark, data_dir), tuple(dict.fromkeys([*features.blocks, "encoding"]))
     hidden = hide_validation_labels(store_panel(tables.sales), split)
     rows, n_train, n_valid, _ = materialize_sized(hidden, *_sizes())
+    settings = replace(features, blocks=blocks)
+    matrices = matrices_by_encoding(rows, tables.conditions, tables.stores, settings, n_train + n_valid)
     with VersionedFolder(spark, out_dir).new_version() as version:
 
         def forecasts_with(encoding: str) -> DataFrame:
-            settings = replace(features, blocks=blocks, store_encoding=encoding)
-            built = feature_matrix(rows.drop("y_true"), tables.conditions, tables.stores, settings, n_train + n_valid)
-            matrix = write_table(built, f"{version}/{encoding}")
-            model = BaselineTree(matrix.where(in_split("train")), baseline_features(settings), tree, n_train)
+            matrix, columns = matrices[encoding], baseline_features(replace(settings, store_encoding=encoding))
+            write_table(matrix.drop("y_true"), f"{version}/{encoding}")
+            model = BaselineTree(matrix.where(in_split("train")), columns, tree, n_train)
             value = F.col(STORE_ENCODINGS[encoding]).cast("double").alias("store_value")
-            return model.predict(matrix).select(F.lit(encoding).alias("store_encoding"), *STORE_WEEK, value, "y_pred")
+            named = model.predict(matrix).withColumn("store_encoding", F.lit(encoding))
+            return named.select("store_encoding", *STORE_WEEK, *_LABELS, value, "y_pred")
 
-        both = union_all(map_concurrently(spark, forecasts_with, STORE_ENCODINGS))
-        forecasts = materialize(both.where(F.lit(n_train > 0)).join(rows, STORE_WEEK))
+        both = union_all(map_concurrently(spark, forecasts_with, STORE_ENCODINGS, fits_at_once(spark, n_train)))
+        forecasts = materialize(both.where(F.lit(n_train > 0)).dropna(subset=STORE_WEEK))
         scored = forecasts.where(in_split("valid")).withColumns(error_terms(holiday_weight))
         errors = write_table(scored.groupBy("store_encoding").agg(*count_and_metrics(*_METRICS)), f"{version}/errors")
     for row in sorted(errors.collect()):
