@@ -109,8 +109,8 @@ def dashboard_refresh(
     if logged.isEmpty():
         raise MissingResultsError(f"Run {run_id} has no logged forecasts. Rerun it or choose another run.")
     panel = materialize(store_panel(tables.sales))
-    scored = evaluation.score(logged, panel, holiday_weight)
-    if scored.isEmpty():
+    comparison = materialize(evaluation.comparison(evaluation.score(logged, panel, holiday_weight)))
+    if comparison.isEmpty():
         raise MissingResultsError(f"No forecast of run {run_id} has actual sales to score it by. Choose another run.")
     entries = materialize(attributions.entries_of(effects))
     if entries.isEmpty():
@@ -126,7 +126,7 @@ def dashboard_refresh(
 
     tabs = {
         "models": {
-            "model_comparison": lambda: evaluation.comparison(scored),
+            "model_comparison": lambda: comparison,
             "tuning_before_after": lambda: evaluation.before_and_after(logged, panel, holiday_weight),
             "run_metric_trend": lambda: run_log.metric_trend(tables.history),
         },
