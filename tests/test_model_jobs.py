@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.support import altered_copy, assert_rows, friday, query, rows_of
 from tillcast.errors import DataContractError, MissingResultsError
-from tillcast.models import tuning
+from tillcast.models import training, tuning
 from tillcast.models.learners import UNTUNED_BOOSTING, AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
 from tillcast.models.store import load_models
 from tillcast.models.trees import Tree
@@ -397,3 +397,32 @@ def test_the_experiment_needs_no_copy_of_the_features_per_fold(spark, odd_chain)
     before, backtest = copied_training_sets(spark), Backtest(horizons=1, n_folds=1)
     assert direct.direct_horizon_experiment(spark, odd_chain, learners=SMALL, backtest=backtest).count() == 20
     assert copied_training_sets(spark) == before
+
+
+@pytest.fixture(scope="module")
+def watched_run(spark, odd_chain, tmp_path_factory):
+    """A full run's folder, the learner and trees of each of its fits, and the training sets that it stored."""
+    root, before = tmp_path_factory.mktemp("watched_run"), copied_training_sets(spark)
+    fits, fit = [], training.fit_on_cluster
+
+    def recorded(rows, learner):
+        trees = fit(rows, learner)
+        fits.append((learner, trees))
+        return trees
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "fit_on_cluster", recorded)
+        end_to_end_forecast_run(spark, odd_chain, root, learners=SMALL, search=Search(trials=1), attributions=False)
+    return root, fits, copied_training_sets(spark) - before
+
+
+def test_the_full_run_saves_the_boosted_models_of_its_search_without_fitting_them_again(spark, watched_run):
+    root, fits, _ = watched_run
+    tried = list(tuning.candidates(BOOSTING, Search(trials=1)))
+    assert len(fits) == 5 and set(dict(fits)) == {*SMALL.by_name().values(), *tried}
+    best = spark.read.parquet(str(run_folder(spark, root, REPORTS) / "trials")).where("is_best").first().trial
+    saved = spark.read.parquet(str(run_folder(spark, root, PREDICTIONS) / "models" / "trees"))
+    columns = ["tree", "weight", *Tree._fields]
+    for name, learner in {"boosted_trees": BOOSTING, "boosted_trees_tuned": tried[best]}.items():
+        own = saved.where(F.col("model_name") == name)
+        assert rows_of(own.select(*columns)) == rows_of(dict(fits)[learner].select(*columns))
