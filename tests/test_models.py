@@ -25,7 +25,7 @@ from tillcast.models.shapley import shapley_values
 from tillcast.models.store import load_models, save_models
 from tillcast.models.training import TrainingSets, fit_models
 from tillcast.models.trees import LEAF, Tree, feature_array
-from tillcast.models.tuning import SEARCH_SPACE, candidates
+from tillcast.models.tuning import SEARCH_SPACE, candidates, run_search
 from tillcast.settings import Search
 from tillcast.sources.literals import small_frame
 
@@ -313,3 +313,21 @@ def test_the_baseline_tree_orders_and_converts_its_examples_once(examples, tree_
     BaselineTree(examples, FEATURES, DecisionTree(max_depth=1))
     [(plan, _)] = tree_inputs
     assert plan.startswith("InMemoryRelation")
+
+
+def test_a_slow_trial_does_not_hold_up_the_later_ones(spark, examples, monkeypatch):
+    search, last_began, overtaken = Search(trials=2), threading.Event(), []
+    first, _, last = candidates(PLAIN_BOOSTING, search)
+
+    def fit_zero(rows, learner):
+        if learner == last:
+            last_began.set()
+        if learner == first:
+            overtaken.append(last_began.wait(60))
+        return cluster_fit.tree_rows(spark, [Round(1.0, Tree([LEAF], [0.0], [0], [0], [0.0], [1]))])
+
+    monkeypatch.setattr(training, "fit_on_cluster", fit_zero)
+    rows = examples.selectExpr(*FEATURES, "id % 5 AS fold", "7D AS y_true", "false AS is_holiday")
+    trials = run_search(rows, rows, FEATURES, PLAIN_BOOSTING, search, ["fold"])
+    assert overtaken == [True] * 5
+    assert [(trial.number, trial.n_scored, trial.wmae) for trial in trials] == [(n, 1500, 7.0) for n in range(3)]
