@@ -426,3 +426,8 @@ def test_the_full_run_saves_the_boosted_models_of_its_search_without_fitting_the
     for name, learner in {"boosted_trees": BOOSTING, "boosted_trees_tuned": tried[best]}.items():
         own = saved.where(F.col("model_name") == name)
         assert rows_of(own.select(*columns)) == rows_of(dict(fits)[learner].select(*columns))
+
+
+def test_the_search_and_the_saved_models_share_one_copy_of_the_train_rows(watched_run):
+    _, _, stored_sets = watched_run
+    assert len(stored_sets) == 1

@@ -328,6 +328,6 @@ def test_a_slow_trial_does_not_hold_up_the_later_ones(spark, examples, monkeypat
 
     monkeypatch.setattr(training, "fit_on_cluster", fit_zero)
     rows = examples.selectExpr(*FEATURES, "id % 5 AS fold", "7D AS y_true", "false AS is_holiday")
-    trials = run_search(rows, rows, FEATURES, PLAIN_BOOSTING, search, ["fold"])
+    trials = run_search(TrainingSets(rows, FEATURES, "y_true", ["fold"]), rows, PLAIN_BOOSTING, search, ["fold"])
     assert overtaken == [True] * 5
     assert [(trial.number, trial.n_scored, trial.wmae) for trial in trials] == [(n, 1500, 7.0) for n in range(3)]
