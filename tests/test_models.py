@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, session_settings
 from tillcast.concurrency import map_concurrently
 from tillcast.limits import ALL_LIMITS
-from tillcast.models import cluster_fit, shapley, training
+from tillcast.models import cluster_fit, prediction, shapley, training
 from tillcast.models.baseline_tree import BaselineTree
 from tillcast.models.cluster_fit import estimator
 from tillcast.models.learners import AdaBoost, DecisionTree, GradientBoosting, Learners, RandomForest
@@ -331,3 +331,15 @@ def test_a_slow_trial_does_not_hold_up_the_later_ones(spark, examples, monkeypat
     trials = run_search(TrainingSets(rows, FEATURES, "y_true", ["fold"]), rows, PLAIN_BOOSTING, search, ["fold"])
     assert overtaken == [True] * 5
     assert [(trial.number, trial.n_scored, trial.wmae) for trial in trials] == [(n, 1500, 7.0) for n in range(3)]
+
+
+def test_the_rows_decide_how_many_tasks_explain_them(spark, examples, models, monkeypatch):
+    def n_tasks():
+        explained = explain(for_each_model(examples, ["tree"]), models.where("NOT by_median"), ["horizon"])
+        return explained.rdd.getNumPartitions()
+
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert n_tasks() == cores
+        monkeypatch.setattr(prediction, "_EXPLAINED_ROWS_PER_TASK", 500 // cores)
+        assert n_tasks() == 3 * cores
