@@ -11,7 +11,7 @@ from tillcast.functions.metrics import error_terms, metric
 from tillcast.functions.series import series
 from tillcast.operators import features
 from tillcast.operators.baselines import seasonal_naive
-from tillcast.operators.panel import roll_up, store_panel
+from tillcast.operators.panel import roll_up, store_panel, with_conditions
 from tillcast.operators.splitting import Fold, Timeline, expanding_folds, hide_validation_labels, walk_forward
 from tillcast.plans.quality import feature_leakage_audit
 from tillcast.settings import FEATURE_BLOCKS, Features, Split
@@ -163,3 +163,16 @@ def test_holiday_errors_weigh_five_times_and_zero_sales_stay_finite(spark):
 
     assert_rows(metrics((50.0, 20.0, False), (-200.0, -160.0, True)), [(35.0, 1250**0.5, 0.28, 230 / 6, 1.6 / 6)])
     assert_rows(metrics((0.0, 2.0, None)), [(2.0, 2.0, None, 2.0, 2e8)])
+
+
+@pytest.mark.parametrize("by_store", [False, True])
+def test_conditions_reach_each_row_of_their_own_store_week_once(spark, by_store):
+    first, second = friday(0), friday(1)
+    keys = [(1, first), (1, first), (1, second), (2, first), (3, first), (None, first), (1, None)]
+    rows = small_frame(spark, [(y, *key) for y, key in enumerate(keys)], "y int, store long, week_end date")
+    delivered = [(1, first, 5.0), (2, first, None), (3, second, 6.0), (None, first, 7.0), (1, None, 8.0)] * 2
+    feed = small_frame(spark, delivered, "store long, week_end date, cpi double")
+    attached = with_conditions(rows, feed, ["cpi", F.col("cpi").isNull().alias("is_late")], by_store)
+    found = [(5.0, False), (5.0, False), (None, None), (None, True), *[(None, None)] * 3]
+    assert attached.columns == ["store", "week_end", "y", "cpi", "is_late"]
+    assert_rows(attached, [(*key, y, *found[y]) for y, key in enumerate(keys)])
