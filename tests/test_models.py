@@ -303,6 +303,28 @@ def test_sets_that_do_not_fit_in_memory_together_are_fitted_in_turn(spark, examp
     assert len(threads) == 1
 
 
+def test_forests_that_outgrow_memory_are_fitted_in_turn_on_all_cores(spark, examples, monkeypatch):
+    cores, fit, forest_fits = spark.sparkContext.defaultParallelism, training.fit_on_cluster, []
+    both_trees = threading.Barrier(2, timeout=60)
+
+    def recorded(rows, learner):
+        if isinstance(learner, RandomForest):
+            forest_fits.append((threading.get_ident(), rows.rdd.getNumPartitions(), rows.count()))
+        else:
+            both_trees.wait()
+        return fit(rows, learner)
+
+    monkeypatch.setattr(training, "fit_on_cluster", recorded)
+    monkeypatch.setattr(cluster_fit, "_CACHED_ROWS_PER_CORE", 10_000 // cores)
+    monkeypatch.setattr(cluster_fit, "_MIN_PARTITION_ROWS", 10)
+    learners = {"forest": RandomForest(max_depth=1), "tree": DecisionTree(max_depth=1)}
+    placed = examples.repartition(cores, "id").localCheckpoint()
+    fitted = fit_models(placed, learners, FEATURES, "y", ["horizon"], in_place=True)
+    assert_rows(fitted.groupBy("model_name").count(), [("forest", 400), ("tree", 2)])
+    thread = forest_fits[0][0]
+    assert forest_fits == [(thread, cores, 900), (thread, cores, 600)]
+
+
 def test_sets_that_are_read_in_place_give_the_trees_of_copied_ones(examples, models):
     train = examples.where("id >= 150")
     in_place = fit_models(train, {"tree": LEARNERS["tree"]}, FEATURES, "y", ["horizon"], in_place=True)
