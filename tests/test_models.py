@@ -275,6 +275,17 @@ def test_drawing_features_interprets_no_expression_per_value(examples, tree_inpu
     assert ["lambdafunction" in plan for plan, _ in tree_inputs] == [False, False]
 
 
+def test_later_boosting_rounds_of_every_set_reuse_the_compiled_code(spark, examples):
+    compilations = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    # With a seed of its own, the learner finds no code that another test has compiled.
+    learner = replace(LEARNERS["boosting"], seed=7)
+    first, second = (
+        [compilations.getCount() for _ in gradient_rounds(vectors(examples.where(f"horizon = {horizon}")), learner)]
+        for horizon in (1, 2)
+    )
+    assert first[1:] == [first[1]] * 3 and second == [second[0]] * 4
+
+
 def test_a_few_watched_rows_add_one_partition_to_each_round(examples, tree_inputs):
     sets, watched = TrainingSets(examples.where("id >= 150"), FEATURES, "y"), examples.where("id < 150")
     sets.fit_until_no_gain("model", replace(PLAIN_BOOSTING, n_rounds=2), watched.repartition(16), patience=2)
