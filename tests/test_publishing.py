@@ -47,6 +47,7 @@ def test_upserts_keep_each_keys_newest_row_through_compaction(spark, tmp_path):
         table.upsert(small_frame(spark, changes.items(), "key int, value string"))
         expected |= changes
         assert dict(table.read().collect()) == expected
+        assert dict(table.last_written().collect()) == changes
 
 
 def cluster_session(settings):

@@ -6,10 +6,12 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, friday, rows_of, run_sql, write_rows
+from tests.support import assert_rows, assert_same_table, friday, rows_of, run_sql, write_rows
 from tillcast.plain_sql import statements
 from tillcast.settings import Features
+from tillcast.sources import tables
 from tillcast.sources.published import KeyedTable
 from tillcast.streaming.conditions import stream_latest_macro
 from tillcast.streaming.features import incremental_feature_refresh
@@ -113,3 +115,55 @@ def test_files_with_equal_or_earlier_load_times_are_merged_once_despite_a_stop(s
         refreshed("kept")
     merged = refreshed("kept")
     assert merged[0][2] == 11_115.0 and merged == refreshed("kept") == refreshed("from_scratch")
+
+
+def load_sales(folder, month, *rows):
+    """Add a file of (store, week, amount) rows that were loaded in the given month of 2012."""
+    loaded_at = month and datetime(2012, month, 1)
+    sales = [(store, 1, None if week is None else friday(week), y, False, loaded_at) for store, week, y in rows]
+    write_rows(folder, "dept_sales", sales, f"month-{month}")
+
+
+def test_a_refresh_reads_the_sales_and_the_stored_table_once(spark, tmp_path, monkeypatch):
+    def counted(frame, counter):
+        return frame.where(F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()())
+
+    n_sales, n_stored, read = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), KeyedTable.read
+    monkeypatch.setattr(tables, "nan_as_null", lambda frame: counted(frame, n_sales))
+    monkeypatch.setattr(KeyedTable, "read", lambda *arguments: counted(read(*arguments), n_stored))
+    load_sales(tmp_path, 10, *((1, week, 10.0) for week in range(6)))
+    load_sales(tmp_path, 11, (1, 3, 5.0), (1, 6, 7.0))
+    incremental_feature_refresh(spark, tmp_path)
+    assert (n_sales.value, n_stored.value) == (8, 6)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_refresh_with_null_keys_repeats_and_an_empty_load(spark, tmp_path):
+    def refreshed():
+        return incremental_feature_refresh(spark, tmp_path, tmp_path / "out", features=Features(lags=(), windows=(1,)))
+
+    load_sales(tmp_path, 10, (1, 0, 1.0), (1, 1, 2.0), (2, None, 3.0), (2, 0, 4.0), (None, 0, 5.0), (3, 0, 6.0))
+    load_sales(tmp_path, 11, (1, None, 7.0), (1, 2, 8.0), (1, 2, 8.0), (2, 1, 9.0), (None, 1, 10.0), (3, 1, None))
+    load_sales(tmp_path, None, (4, 0, 11.0))
+    merged = [
+        (1, None, 7.0, None, "inserted"),
+        (1, friday(0), 1.0, 7.0, "updated"),
+        (1, friday(1), 2.0, 1.0, "unchanged"),
+        (1, friday(2), 16.0, 2.0, "inserted"),
+        (2, None, 3.0, None, "inserted"),
+        (2, friday(0), 4.0, 3.0, "unchanged"),
+        (2, friday(1), 9.0, 4.0, "inserted"),
+        (3, friday(0), 6.0, None, "unchanged"),
+        (4, friday(0), 11.0, None, "inserted"),
+        (None, friday(0), 5.0, None, "unchanged"),
+        (None, friday(1), 10.0, None, "inserted"),
+    ]
+    assert_rows(refreshed(), merged)
+    load_sales(tmp_path, 12, (1, 0, None))
+    assert_rows(refreshed(), merged)
+
+
+@pytest.mark.parametrize(("month", "change_kind"), [(10, "unchanged"), (11, "inserted")])
+def test_a_refresh_with_all_sales_on_one_side_of_the_cut_off(spark, tmp_path, month, change_kind):
+    load_sales(tmp_path, month, (1, 0, 10.0))
+    assert_rows(incremental_feature_refresh(spark, tmp_path).select("y", "change_kind"), [(10.0, change_kind)])

@@ -160,6 +160,10 @@ class KeyedTable:
             rows = rows.groupBy(*self._keys).agg(*newest)
         return rows.select(*columns)
 
+    def last_written(self) -> DataFrame:
+        """The rows of the newest version alone: the last upsert, or the whole table if it was just compacted."""
+        return self._folder.spark.read.parquet(self._live_parts()[0]).drop("_version")
+
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Insert or replace the rows of ``changes``, which holds each key once. Returns them as stored."""
         n_parts = len(self._live_parts())

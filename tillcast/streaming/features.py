@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from tillcast.columns import STORE_WEEK
 from tillcast.functions.money import sum_of_cents, whole_cents
 from tillcast.functions.statistics import differs
+from tillcast.operators.combining import lookup, union_all
 from tillcast.operators.features import lag_rolling_block
 from tillcast.settings import Features
 from tillcast.sources.literals import small_frame
 from tillcast.sources.published import KeyedTable
-from tillcast.sources.scratch import materialize_sized, output_folder
+from tillcast.sources.scratch import materialize, materialize_sized, output_folder
 from tillcast.sources.tables import Tables
 from tillcast.streaming.sinks import drain
 
 _TOTALS = [*STORE_WEEK, "cents", "n_rows"]
 
+# The merge number of the rows that the table was first built from.
+_UNMERGED = -1
+
 
 def incremental_feature_refresh(
     spark: SparkSession,
@@ -43,24 +47,28 @@ def incremental_feature_refresh(
     columns = {name: value for name, value in lag_rolling_block(features).items() if "_std_" not in name}
     path = f"{out_dir}/features"
 
-    def unmerged(rows: DataFrame) -> DataFrame:
-        marks = {"change_kind": F.lit("unchanged"), "merge": F.lit(-1)}
-        return _with_features(_totals(rows), columns).withColumns(marks)
+    def unmerged(totals: DataFrame) -> DataFrame:
+        marks = {"change_kind": F.lit("unchanged"), "merge": F.lit(_UNMERGED)}
+        return _with_features(totals, columns).withColumns(marks)
 
     def merge(rows: DataFrame, number: int) -> None:
         table = KeyedTable(rows.sparkSession, path, STORE_WEEK)
         if number == 0:
             is_old = F.coalesce(F.col("loaded_at") < _instant(cut_off), F.lit(False))
+            by_age = materialize(_totals(rows, is_old.alias("is_old")))
             if not table.exists():
-                table.upsert(unmerged(rows.where(is_old)))
-            rows = rows.where(~is_old)
-        stored, (load, n_loaded) = table.read(), materialize_sized(_totals(rows), F.count("*"))
-        if n_loaded and stored.where(F.col("merge") == number).isEmpty():
-            table.upsert(_changes(stored, load, columns).withColumn("merge", F.lit(number)))
+                table.upsert(unmerged(by_age.where("is_old").select(*_TOTALS)))
+            totals = by_age.where(~F.col("is_old")).select(*_TOTALS)
+        else:
+            totals = _totals(rows)
+        load, n_loaded = materialize_sized(totals, F.count("*"))
+        if n_loaded and _last_merge(table) < number:
+            table.upsert(_changes(table.read(), load, columns).withColumn("merge", F.lit(number)))
 
     drain(sales.writeStream.foreachBatch(merge), out_dir)
-    stored = KeyedTable(spark, path, STORE_WEEK).read(unmerged(small_frame(spark, [], sales.schema)).schema)
-    is_latest = F.col("merge") == F.lit(stored.agg(F.max("merge")).first()[0])
+    table = KeyedTable(spark, path, STORE_WEEK)
+    stored = table.read(unmerged(_totals(small_frame(spark, [], sales.schema))).schema)
+    is_latest = F.col("merge") == _last_merge(table)
     change_kind = F.when(is_latest, F.col("change_kind")).otherwise("unchanged")
     return stored.select(*STORE_WEEK, "y", *columns, change_kind.alias("change_kind"))
 
@@ -70,28 +78,49 @@ def _instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _totals(sales: DataFrame) -> DataFrame:
+def _totals(sales: DataFrame, *further_keys: Column) -> DataFrame:
     cents = sum_of_cents(F.col("weekly_sales")).alias("cents")
-    return sales.groupBy(*STORE_WEEK).agg(cents, F.count("*").alias("n_rows"))
+    return sales.groupBy(*STORE_WEEK, *further_keys).agg(cents, F.count("*").alias("n_rows"))
 
 
 def _with_features(totals: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return totals.withColumn("y", whole_cents(F.col("cents")) / 100).withColumns(columns)
 
 
+def _last_merge(table: KeyedTable) -> int:
+    """The number of the table's latest merge. Every merge writes rows, so the newest version holds it."""
+    if not table.exists():
+        return _UNMERGED
+    # The filter lets Parquet skip a newly built table by its statistics.
+    merged = table.last_written().where(F.col("merge") > _UNMERGED)
+    return merged.agg(F.coalesce(F.max("merge"), F.lit(_UNMERGED))).first()[0]
+
+
 def _changes(stored: DataFrame, load: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """The rows to upsert: those that the load adds to, and those whose features it moves."""
-    touched = stored.join(load.select("store").distinct(), "store", "left_semi")
-    both = touched.select(*_TOTALS).unionByName(load)
-    totals = both.groupBy(*STORE_WEEK).agg(F.sum("cents").alias("cents"), F.sum("n_rows").alias("n_rows"))
+    """The rows to upsert: those that the load adds to, and those whose features it moves.
 
+    Features only look back, so the weeks before a store's first loaded one are settled and lend only their totals.
+    """
     values, old = ["y", *columns], F.col("old")
-    before = touched.select(*STORE_WEEK, F.struct(*values, "n_rows").alias("old"))
+    # Sales without a week sort first, so they can move any week of their store.
+    week = F.coalesce("week_end", F.lit("0001-01-01").cast("date"))
+    starts = load.groupBy("store").agg(F.min(week).alias("first_loaded"))
+    is_settled = F.col("week_end") < F.col("first_loaded")
+    touched = lookup(stored, starts, ["store"], "inner").select(
+        *_TOTALS, is_settled.alias("is_settled"), F.when(~is_settled, F.struct(*values, "n_rows")).alias("old")
+    )
+    both = union_all([touched, load])
+    totals = both.groupBy(*STORE_WEEK).agg(
+        F.sum("cents").alias("cents"),
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.bool_or("is_settled"), F.lit(False)).alias("is_settled"),
+        F.first("old", ignorenulls=True).alias("old"),
+    )
+
     moved = reduce(or_, (differs(F.col(name), old[name]) for name in values))
     return (
         _with_features(totals, columns)
-        .join(before, STORE_WEEK, "left")
         .withColumn("change_kind", F.when(old.isNull(), "inserted").when(moved, "updated").otherwise("unchanged"))
-        .where(~old.eqNullSafe(F.struct(*values, "n_rows")))
-        .drop("old")
+        .where(~F.col("is_settled") & ~old.eqNullSafe(F.struct(*values, "n_rows")))
+        .drop("is_settled", "old")
     )
