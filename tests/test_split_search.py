@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_rows, query, rows_of
+from tillcast.operators import split_search
 from tillcast.operators.split_search import best_splits, grow_exact_tree, with_gain_rank
 from tillcast.plans.explanation import approx_best_splits
 from tillcast.sources.literals import small_frame
@@ -41,6 +42,43 @@ def test_best_splits_are_exact_on_awkward_features(spark, min_leaf):
     assert_rows(found.select("feature", "threshold", "n_left", "weighted_mse"), expected)
 
 
+def test_only_the_values_near_the_best_split_are_ordered(spark, monkeypatch):
+    def counted(distinct, *arguments, order=split_search.with_preceding, **options):
+        n_ordered.append(distinct.count())
+        return order(distinct, *arguments, **options)
+
+    n_ordered, random = [], np.random.default_rng(3)
+    monkeypatch.setattr(split_search, "with_preceding", counted)
+    x = random.uniform(1000, 1200, 5000)
+    y = x / 100 + random.normal(size=len(x))
+    found = best_splits(node_rows(spark, y, x=x), ["x"])
+    assert_rows(found.select("threshold", "n_left", "weighted_mse"), [by_trying_all(x, y)])
+    assert sum(n_ordered) < len(x) / 3
+
+
+@pytest.mark.parametrize("options", [{"quality": 0.7}, {"per_feature": False, "min_leaf_rows": 700}])
+def test_narrowing_the_open_buckets_changes_no_split(spark, monkeypatch, options):
+    random = np.random.default_rng(5)
+    features = {"a": random.normal(-100, 5, 2000), "b": random.normal(100, 5, 2000).round(1)}
+    rows = node_rows(spark, np.abs(features["a"] + 102) + random.standard_t(3, 2000), **features)
+    monkeypatch.setattr(split_search, "_NARROWING_SHARE", 1)
+    expected = rows_of(best_splits(rows, list(features), **options))
+    monkeypatch.setattr(split_search, "_NARROWING_SHARE", 0)
+    assert_rows(best_splits(rows, list(features), **options), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_splits_of_null_features_repeated_rows_constant_labels_and_no_rows(spark):
+    def split_of(*pairs):
+        rows = small_frame(spark, [(1, *pair) for pair in pairs], "node_id int, x double, y double")
+        return best_splits(rows, ["x"]).select("threshold", "n_left", "weighted_mse")
+
+    assert_rows(split_of(*[(None, 1.0), (0.002, 3.0), (0.004, 9.0), (0.006, 9.0)] * 2), [(0.003, 4, 0.5)])
+    assert_rows(split_of((None, 1.0), (None, 3.0)), [(None, None, None)])
+    assert_rows(split_of(*((1000 + step / 8, 0.1) for step in range(30))), [(1000.0625, 1, 0.0)])
+    assert_rows(split_of(), [])
+
+
 def test_ties_go_to_the_first_feature_and_the_lowest_threshold(spark):
     rows = node_rows(spark, [0.1, 0.7, 0.7, 0.1], b=[1, 2, 3, 4], a=[400, 300, 200, 100])
     assert rows_of(best_splits(rows, ["b", "a"], per_feature=False).select("feature", "threshold")) == [("a", 150.0)]

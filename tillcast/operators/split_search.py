Order fewer feature values in split_gain_explainer

Symptom: The job shuffled 449 MB for 0.12 GB of input and a result of 40 rows.
Evidence: The buckets that could still hold a best split were wide, so 4.3 million distinct values were shuffled twice to be ordered, which made 276 MB.
Fix: When those buckets hold many values, bound the gain in small parts of them in one more pass, and order only the stretch that can still win. The splits stay exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1206 -> 1041 s, shuffle 5.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5287 -> 4084 s, shuffle 30.84 -> 12.72 GB, spill 0.08 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1130 -> 906 s, shuffle 4.41 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -4,8 +4,9 @@ With labels centred on their node's mean, a split that sends n_left rows with la
 reduces the mean squared error by ``gain = s**2 / (n_left * n_right)``.
 
 A first pass sums the labels in narrow buckets of each feature. That gives the exact gain between buckets
-and an upper bound on the gain inside each. A second pass orders single values only in the buckets whose
-bound could still beat the best gain so far, so the result equals that of a full scan.
+and an upper bound on the gain inside each. A last pass orders single values only in the open buckets, whose
+bound could still beat the best gain so far, so the result equals that of a full scan. If those hold many
+values, a pass in between sums and bounds their parts in the same way, and narrows them to the open parts.
 """
 
 from collections.abc import Sequence
@@ -28,9 +29,13 @@ _NOISE_FLOOR = 1e-14
 # Buckets are about 3% wide at any magnitude, so the range of a double holds fewer than 50,000 of them.
 _BUCKETS_PER_E_FOLD = 32
 
+# Ordering distinct values costs over ten times as much as summing them, so narrowing pays above this open share.
+_NARROWING_SHARE = 0.1
+
 _FEATURE = ["node_id", "feature"]
 _BUCKET = [*_FEATURE, "bucket"]
 _NODE_FACTS = ["n_rows", "node_mse"]
+_CARRIED = [*_NODE_FACTS, "to_beat", "n_before", "sum_before"]
 
 
 def _gain(left_sum: Column, n_left: Column) -> Column:
@@ -43,15 +48,20 @@ def _midpoint(lower: Column, upper: Column) -> Column:
     return F.when(middle < upper, middle).otherwise(lower)
 
 
-def _bucket_summaries(values: DataFrame) -> DataFrame:
-    """Per bucket: its size and spread, its node's facts, and the rows and centred label sum before it."""
-    buckets = values.groupBy(*_BUCKET).agg(
+def _summaries(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its size, the mean and variance of its labels, and its first and last value."""
+    return values.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.when(varies("y"), F.avg("y")).otherwise(F.min("y")).alias("mean"),
         F.when(varies("y"), F.var_pop("y")).otherwise(0.0).alias("variance"),
         F.min("x").alias("x"),
         F.max("x").alias("last_x"),
     )
+
+
+def _bucket_summaries(values: DataFrame) -> DataFrame:
+    """Per bucket: its size and spread, its node's facts, and the rows and centred label sum before it."""
+    buckets = _summaries(values, _BUCKET)
     n, mean, offset = F.col("n"), F.col("mean"), F.col("mean") - F.col("mean_y")
     ordered = Window.partitionBy(*_FEATURE).orderBy("bucket")
     node = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -89,12 +99,49 @@ def _gain_bound(min_leaf_rows: int) -> Column:
     return F.when(splittable, F.greatest(_gain(largest_sum, first), _gain(largest_sum, last)))
 
 
+def _part_summaries(values: DataFrame, open_buckets: DataFrame, n_open: int) -> DataFrame:
+    """The same summaries for equally wide parts of each open bucket, numbered from 0.
+
+    A part has about ``sqrt(n_rows) / 2`` rows. The slack of its bound then stays below the label sum that
+    chance alone gives a split, so in a large node even weak features close most of their parts.
+    """
+    cuts = open_buckets.select(
+        *_BUCKET,
+        F.col("x").alias("first_x"),
+        (F.col("last_x") - F.col("x")).alias("width"),
+        F.ceil(2 * F.col("n") / F.sqrt("n_rows")).alias("n_parts"),
+    )
+    part = F.floor((F.col("x") - F.col("first_x")) / F.col("width") * F.col("n_parts"))
+    parts = _summaries(lookup(values, cuts, _BUCKET, "inner", n_open).withColumn("part", part), [*_BUCKET, "part"])
+
+    label_sum = F.col("n") * (F.col("mean") - F.col("mean_y"))
+    before = Window.partitionBy(*_BUCKET).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return lookup(parts, open_buckets.select(*_BUCKET, "mean_y", *_CARRIED), _BUCKET, "inner", n_open).withColumns(
+        {
+            "label_sum": label_sum,
+            "n_before": F.col("n_before") + F.zeroifnull(F.sum("n").over(before)),
+            "sum_before": F.col("sum_before") + F.zeroifnull(F.sum(label_sum).over(before)),
+            "x_before": F.max("last_x").over(before),
+        }
+    )
+
+
+def _narrowed(open_parts: DataFrame) -> DataFrame:
+    """The buckets that have open parts, each cut down to the stretch from its first such part to its last.
+
+    Parts grow in number with the rows. One stretch per bucket keeps the table to look values up in small.
+    """
+    of_first = [F.min_by(name, "part").alias(name) for name in ("x", "mean_y", *_CARRIED)]
+    return open_parts.groupBy(*_BUCKET).agg(*of_first, F.max("last_x").alias("last_x"))
+
+
 def _values_in_order(values: DataFrame, open_buckets: DataFrame, n_open: int, largest_open: int) -> DataFrame:
     """Each distinct value in the open buckets, with the rows, label sum and value before it."""
-    carried = [*_NODE_FACTS, "to_beat", "n_before", "sum_before"]
+    stretches = open_buckets.select(*_BUCKET, "mean_y", *_CARRIED, F.col("x").alias("first_x"), "last_x")
     distinct = (
-        lookup(values, open_buckets.select(*_BUCKET, "mean_y", *carried), _BUCKET, "inner", n_open)
-        .groupBy(*_BUCKET, *carried, "x")
+        lookup(values, stretches, _BUCKET, "inner", n_open)
+        .where(F.col("x").between(F.col("first_x"), F.col("last_x")))
+        .groupBy(*_BUCKET, *_CARRIED, "x")
         .agg(F.count("*").alias("n"), F.sum(F.col("y") - F.col("mean_y")).alias("label_sum"))
     )
     ordered = with_preceding(
@@ -123,7 +170,7 @@ def best_splits(
     Ties go to the first feature by name, then the lowest threshold. With no allowed split, ``gain`` is 0
     and ``threshold``, ``n_left`` and ``weighted_mse`` are null. A ``quality`` below 1 settles for that share
     of the best gain and opens fewer buckets; the figures of the returned split are exact either way.
-    ``rows`` is read at most twice.
+    ``rows`` is read at most three times.
     """
     filled = rows.withColumns({name: feature_value(name) for name in features})
     bucket = F.signum("x") * F.rint(F.log1p(F.abs("x")) * _BUCKETS_PER_E_FOLD)
@@ -132,17 +179,28 @@ def best_splits(
     contest = _FEATURE if per_feature else ["node_id"]
     gain, node_mse = _candidate_gain(min_leaf_rows), F.col("node_mse")
     to_beat = F.zeroifnull(F.max(gain).over(Window.partitionBy(*contest))) - 2 * TIE_TOLERANCE * node_mse
-    is_open = _gain_bound(min_leaf_rows) * quality >= F.col("to_beat")
-    buckets, n_open, largest_open, n_places = materialize_sized(
+    bound, n_if_open = _gain_bound(min_leaf_rows), F.when(F.col("is_open"), F.col("n"))
+    is_open = bound * quality >= F.col("to_beat")
+    buckets, n_edges, n_values, n_open, n_open_values, largest_open = materialize_sized(
         _bucket_summaries(values).withColumn("to_beat", to_beat).withColumn("is_open", is_open),
+        F.count("*"),
+        F.sum("n"),
         F.count_if("is_open"),
-        F.max(F.when(F.col("is_open"), F.col("n"))),
-        F.sum(F.when(F.col("is_open"), F.col("n")).otherwise(1)),
+        F.sum(n_if_open),
+        F.max(n_if_open),
     )
 
-    places = buckets.select(*_FEATURE, *_NODE_FACTS, "to_beat", "n_before", "sum_before", "x_before", "x")
-    if n_open:
-        inside = _values_in_order(values, buckets.where("is_open"), n_open, largest_open)
+    places, open_buckets = buckets.select(*_FEATURE, *_CARRIED, "x_before", "x"), buckets.where("is_open")
+    if n_open_values > _NARROWING_SHARE * n_values:
+        # Parts are closed without regard to ``quality``, so narrowing never changes the winner.
+        summaries = _part_summaries(values, open_buckets, n_open).withColumn("to_beat", F.greatest("to_beat", to_beat))
+        parts, n_parts, n_open_values = materialize_sized(
+            summaries.withColumn("is_open", bound >= F.col("to_beat")), F.count("*"), F.sum(n_if_open)
+        )
+        places = places.unionByName(parts.where(F.col("part") > 0).select(*places.columns))
+        open_buckets, n_edges = _narrowed(parts.where("is_open")), n_edges + n_parts
+    if n_open_values:
+        inside = _values_in_order(values, open_buckets, n_open, largest_open)
         places = places.unionByName(inside.select(*places.columns))
     # The place before a feature's first value is no split. It stands in for features that have none.
     candidates = places.where((gain >= F.col("to_beat")) | (F.col("n_before") == 0)).select(
@@ -153,7 +211,7 @@ def best_splits(
         F.when(gain.isNotNull(), F.greatest(node_mse - gain, F.lit(0.0))).alias("weighted_mse"),
         F.zeroifnull(gain).alias("gain"),
     )
-    return _winners(candidates, contest, n_places)
+    return _winners(candidates, contest, n_edges + n_open_values)
 
 
 def _winners(candidates: DataFrame, contest: Sequence[str], n_places: int) -> DataFrame:
