Shuffle the sales once in dept_lag_rolling_features

Symptom: The job shuffled 323 MB for 0.09 GB of sales.
Evidence: Grouping by store, department and week merged under 1% of the rows but shuffled 147 MB, and the windows shuffled the cells again by series, 176 MB.
Fix: Deal a large table out by series once and sum repeated weeks in the sort that the windows need anyway. A count over the key columns sizes the tasks and finds series with very many repeats, which are still summed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1373 -> 1416 s, shuffle 3.68 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.17 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 604 -> 403 MB; at 6 GB of input CPU 7071 -> 6754 s, shuffle 22.55 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 6.99 GB, longest task 54 -> 11 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1011 -> 1121 s, shuffle 2.81 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 2.16 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillcast.limits import BROADCAST_ROWS, GROUPED_ROWS_PER_TASK
 from tillcast.sources.scratch import materialize_sized
 
+# Rows are counted by this many hash slots of their keys, so the counts stay few however many keys there are.
+_KEY_SLOTS = 1024
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", n_rows: int | None = None
@@ -45,6 +48,22 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(usual, math.ceil(n_rows / limit)) if limit else usual, *keys)
 
 
+def tasks_and_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """How many tasks a table needs if it is dealt out by ``keys``, and which rows have a key that would swamp one.
+
+    Only the key columns are read. The keys that share a hash slot with a hot one count as hot too.
+    """
+    spark, slot = rows.sparkSession, F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    n_rows, limit = sum(sizes.values()), GROUPED_ROWS_PER_TASK.of(spark)
+    is_hot = slot.isin([own for own, size in sizes.items() if size > max(limit, 2 * n_rows / _KEY_SLOTS)])
+    if n_rows <= limit:
+        return 1, is_hot
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(usual, math.ceil(n_rows / limit)) if limit else usual
+    return n_tasks, is_hot
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import CONDITIONS, DEPT_SERIES, INDICES, STORE_WEEK
-from tillcast.functions.money import cent_total
+from tillcast.functions.money import cent_total, sum_of_cents, whole_cents
 from tillcast.functions.segments import has_markdown
 from tillcast.functions.series import series
-from tillcast.operators.combining import lookup, union_all
+from tillcast.operators.combining import lookup, tasks_and_hot_keys, union_all
 
 STORE_ATTRIBUTES = ["store_type", "store_size"]
 
@@ -32,13 +32,38 @@ def _weekly_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.where(F.col("y").isNotNull())
 
 
+def _sorted_weekly_totals(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same totals of rows that are dealt out by ``keys``, left in the order that windows over a series need."""
+    in_order = series(keys)
+    same_week = in_order.rangeBetween(0, 0)
+    totals = sales.sortWithinPartitions(*keys, F.unix_date("week_end")).select(
+        *keys,
+        "week_end",
+        (whole_cents(sum_of_cents(F.col("weekly_sales")).over(same_week)) / 100).alias("y"),
+        F.coalesce(F.bool_or("is_holiday").over(same_week), F.lit(False)).alias("is_holiday"),
+        (F.row_number().over(in_order) == F.rank().over(in_order)).alias("_is_first"),
+    )
+    return totals.where(F.col("_is_first") & F.col("y").isNotNull()).drop("_is_first")
+
+
 def store_panel(sales: DataFrame) -> DataFrame:
     """The total ``y`` and the holiday flag of each store-week that has an amount."""
     return _weekly_totals(sales, ["store"])
 
 
-def dept_cells(sales: DataFrame) -> DataFrame:
-    """The total ``y`` and the holiday flag of each store, department and week that has an amount."""
+def dept_cells(sales: DataFrame, by_series: bool = False) -> DataFrame:
+    """The total ``y`` and the holiday flag of each store, department and week that has an amount.
+
+    A grouping merges hardly any rows here, and windows over each series would shuffle them all a second time.
+    ``by_series`` gives the same cells by sorting a large table by series, where such windows find them in place.
+    """
+    if by_series:
+        n_tasks, is_hot = tasks_and_hot_keys(sales, DEPT_SERIES)
+        if n_tasks > 1:
+            # A series with very many repeats is summed first, so that the calendar bounds it.
+            summed = _weekly_totals(sales.where(is_hot), DEPT_SERIES).withColumnRenamed("y", "weekly_sales")
+            rows = sales.where(~is_hot).select(*summed.columns).unionByName(summed)
+            return _sorted_weekly_totals(rows.repartition(n_tasks, *DEPT_SERIES), DEPT_SERIES)
     return _weekly_totals(sales, DEPT_SERIES)
 
 

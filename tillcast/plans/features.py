@@ -62,7 +62,7 @@ def request_feature_matrix(spark: SparkSession, data_dir: str, features: Feature
 
 def dept_lag_rolling_features(spark: SparkSession, data_dir: str, features: Features = Features()) -> DataFrame:
     """Calendar lags and trailing statistics of every store-department series."""
-    cells = dept_cells(Tables(spark, data_dir).sales).drop("is_holiday")
+    cells = dept_cells(Tables(spark, data_dir).sales, by_series=True).drop("is_holiday")
     return cells.withColumns(lag_rolling_block(features, DEPT_SERIES))
 
 
