@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, query, rows_of
 from tillcast.operators import split_search
@@ -67,6 +68,15 @@ def test_narrowing_the_open_buckets_changes_no_split(spark, monkeypatch, options
     assert_rows(best_splits(rows, list(features), **options), expected)
 
 
+def test_many_nulls_alone_cost_no_third_pass(spark):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    mostly_null = [(1, None, 1.0)] * 97 + [(1, 0.0002, 5.0), (1, 0.01, 5.0), (1, 9.0, 5.0)]
+    rows = small_frame(spark, mostly_null, "node_id int, x double, y double")
+    assert_rows(best_splits(rows.where(counted()), ["x"]).select("threshold", "n_left"), [(0.0001, 97)])
+    assert n_read.value == 200
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_splits_of_null_features_repeated_rows_constant_labels_and_no_rows(spark):
     def split_of(*pairs):

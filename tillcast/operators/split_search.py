Skip the split search's extra pass for nulls alone

Symptom: The pass added for split_gain_explainer also ran in approx_best_splits, where it saved almost no shuffle.
Evidence: Null lags all become the value 0, but each one counted as a value to order.
Fix: Leave the bucket of 0 out when deciding whether the extra pass pays.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1206 -> 1041 s, shuffle 5.12 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5287 -> 4084 s, shuffle 30.84 -> 12.72 GB, spill 0.08 -> 0.00 GB, read 5.58 -> 5.58 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 1130 -> 906 s, shuffle 4.41 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -181,17 +181,19 @@ def best_splits(
     to_beat = F.zeroifnull(F.max(gain).over(Window.partitionBy(*contest))) - 2 * TIE_TOLERANCE * node_mse
     bound, n_if_open = _gain_bound(min_leaf_rows), F.when(F.col("is_open"), F.col("n"))
     is_open = bound * quality >= F.col("to_beat")
-    buckets, n_edges, n_values, n_open, n_open_values, largest_open = materialize_sized(
+    buckets, n_edges, n_values, n_open, n_open_values, n_to_narrow, largest_open = materialize_sized(
         _bucket_summaries(values).withColumn("to_beat", to_beat).withColumn("is_open", is_open),
         F.count("*"),
         F.sum("n"),
         F.count_if("is_open"),
         F.sum(n_if_open),
+        # Bucket 0 holds the nulls, which are a single value to order however many they are.
+        F.sum(F.when(F.col("bucket") != 0, n_if_open)),
         F.max(n_if_open),
     )
 
     places, open_buckets = buckets.select(*_FEATURE, *_CARRIED, "x_before", "x"), buckets.where("is_open")
-    if n_open_values > _NARROWING_SHARE * n_values:
+    if n_to_narrow > _NARROWING_SHARE * n_values:
         # Parts are closed without regard to ``quality``, so narrowing never changes the winner.
         summaries = _part_summaries(values, open_buckets, n_open).withColumn("to_beat", F.greatest("to_beat", to_beat))
         parts, n_parts, n_open_values = materialize_sized(
